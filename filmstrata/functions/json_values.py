@@ -18,8 +18,7 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _END_MARK = "end of document 6f1c9a"
 _EXACT = "decimal(38,19)"
-_EXACT_GREATEST = "9" * 19
-_EXACT_SMALLEST = "1e-19"
+_SHORT_DECIMAL = r"[+-]?[0-9]{1,19}(?:\.[0-9]{1,19})?"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -74,44 +73,45 @@ def as_string(value: Column) -> Column:
 
 def as_strict_integer(value: Column) -> Column:
     """A JSON integer of 64 bits, written without fraction or exponent."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", _spelling(value).try_cast("bigint"))
 
 
-def _is_number(kind: Column) -> Column:
-    return kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE")
+def _spelling(value: Column) -> Column:
+    """How a number is written, in a string or not. This costs a fraction of a cast to string."""
+    return F.btrim(F.to_json(value), F.lit('"'))
 
 
-def _exact_decimal(text: Column) -> Column:
+def _exact_decimal(spelling: Column) -> Column:
     """A number with 19 digits on either side of the point.
 
     Longer numbers are not rounded, which could make them whole. Surplus fraction digits leave a 1
     in the last place and surplus magnitude gives the greatest value, so range and digit rules
     judge the result as they would judge the number itself.
     """
-    size = F.abs(text.try_cast("double"))
-    minus = F.when(text.startswith("-"), "-").otherwise("")
-    fitting = (
-        F.when((F.length(text) < 20) & ~text.contains("E") & ~text.endswith("Infinity"), text)
-        .when(size >= 1e19, F.concat(minus, F.lit(_EXACT_GREATEST)))
-        .when((size > 0) & (size < 1e-19), F.concat(minus, F.lit(_EXACT_SMALLEST)))
-        .otherwise(F.regexp_replace(text, r"(?<=\.[0-9]{18})0*[1-9][0-9]*\z", "1"))
+    fitting = F.regexp_replace(spelling, r"(?<=\.[0-9]{18})0*[1-9][0-9]*\z", "1")
+    fitting = F.regexp_replace(fitting, r"[0-9.]+E-(?:[2-9][0-9]|[0-9]{3})\z", "1E-19")
+    fitting = F.regexp_replace(
+        fitting, r"(?<![0-9.])(?:0*[1-9][0-9]{19}.*|[0-9.]+E(?:19|[2-9][0-9]|[0-9]{3})|Infinity)\z", "9" * 19
     )
     return fitting.try_cast(_EXACT)
 
 
 def as_decimal(value: Column) -> Column:
     """A JSON number, or a string that spells a decimal number without exponent."""
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
-    return F.when(_is_number(kind) | ((kind == "STRING") & matches(text, PLAIN_DECIMAL)), _exact_decimal(text))
+    spelling = _spelling(value)
+    return F.when(matches(spelling, _SHORT_DECIMAL), spelling.try_cast(_EXACT)).when(
+        matches(spelling, PLAIN_DECIMAL) | (F.schema_of_variant(value) == "DOUBLE"), _exact_decimal(spelling)
+    )
 
 
 def as_integer(value: Column) -> Column:
     """A whole number of 64 bits in any of the forms 7, 7.0, "7", " 7.0 " or a boolean."""
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    kind, spelling = F.schema_of_variant(value), _spelling(value)
     return (
-        F.when(kind.isin("BIGINT", "BOOLEAN"), value.try_cast("bigint"))
-        .when(kind == "DOUBLE", F.when(value.try_cast("double") % 1 == 0, text.try_cast(_EXACT).try_cast("bigint")))
-        .when(matches(text, rf" *{INTEGER}(?:\.0+)? *"), F.substring_index(text, ".", 1).try_cast("bigint"))
+        F.when(kind == "BIGINT", spelling.try_cast("bigint"))
+        .when(kind == "BOOLEAN", value.try_cast("bigint"))
+        .when(kind == "DOUBLE", F.when(value.try_cast("double") % 1 == 0, spelling.try_cast(_EXACT).try_cast("bigint")))
+        .when(matches(spelling, rf" *{INTEGER}(?:\.0+)? *"), F.substring_index(spelling, ".", 1).try_cast("bigint"))
     )
 
 
@@ -122,6 +122,8 @@ def as_http_date(value: Column) -> Column:
 
 def as_timestamp(value: Column) -> Column:
     """An epoch number in seconds or milliseconds, also as a string, or an ISO date and time."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", times.from_whole_epoch(value.try_cast("bigint"))).otherwise(
-        F.coalesce(times.parse_iso_timestamp(value.try_cast("string")), bind(as_decimal(value), times.from_decimal_epoch))
+    return F.coalesce(
+        times.from_whole_epoch(as_strict_integer(value)),
+        bind(as_decimal(value), times.from_decimal_epoch),
+        bind(as_string(value), times.parse_iso_timestamp),
     )

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_list(values: Sequence, element_type: str) -> Column:
+    """A list of constants as a single literal. ``lit`` would build one expression per element."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
 def distinct_ids(entries: Column) -> Column:
     """The distinct non-null ids of a list of (id, name), ascending."""
     return F.sort_array(F.array_distinct(F.array_compact(entries["id"])))

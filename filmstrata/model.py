@@ -26,7 +26,6 @@ LOWEST_RATING = 0
 HIGHEST_RATING = 5
 
 RATING_TYPE = "decimal(2,1)"
-RATING_SUM_TYPE = "decimal(20,1)"
 GENRE_LIST_TYPE = "array<struct<id: bigint, name: string>>"
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +25,16 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*columns)
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but each column is computed once per row even if it is filtered on later.
+
+    Spark pushes a filter below a projection by repeating the projected expressions in it, which
+    for a parser means parsing again for every mention. It does not push one below a generator.
+    """
+    emitted = F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+    return rows.select(*[name for name in rows.columns if name not in columns], emitted)
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``place``.
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.session import estimated_bytes, materialize, shuffle_partitions, small_table
+from filmstrata.session import broadcast_limit, cached, estimated_bytes, materialize, shuffle_partitions, small_table
 
 # Hot keys are sought in about this much of the key columns. The sample only decides where rows go.
 _SAMPLE_BYTES = 64 * 1024 * 1024
@@ -17,8 +20,7 @@ _SMALLEST_SAMPLE_SHARE = 1e-4
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 class Salting:
@@ -70,20 +72,46 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salting.scatter(rows).join(salting.replicate(lookup), salting.keys, how).drop("_salt")
 
 
+@contextmanager
+def repeated_lookups(rows: DataFrame, keys: Sequence[str], lookup_bytes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `lookup_join` for iterative jobs, in which ``rows`` meets many lookups of a known size.
+
+    If those are too large to broadcast, ``rows`` is salted, shuffled and sorted once and then kept,
+    so that each join moves only its lookup.
+    """
+    spark = rows.sparkSession
+    if lookup_bytes <= broadcast_limit(spark):
+        yield lambda lookup: rows.join(F.broadcast(lookup), list(keys))
+        return
+    salting = Salting(rows, keys)
+    placed = salting.scatter(rows).repartition(shuffle_partitions(spark), *salting.keys)
+    with cached(placed.sortWithinPartitions(*salting.keys)) as kept:
+        yield lambda lookup: kept.join(salting.replicate(lookup), salting.keys).drop("_salt")
+
+
 def missing_keys(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null keys of ``children`` that ``parents`` lacks, each with its number of ``child_rows``."""
     used = children.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("child_rows"))
-    return used.join(parents.select(*keys), list(keys), "left_anti")
+    return used.join(parents.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def drop_orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``children`` whose key is in ``parents``.
+def flag_orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_orphan``: whether a row has a non-null key that ``parents`` lacks.
 
-    If the parents are too many to broadcast, the keys without a parent rarely are. Excluding those
-    keys instead spares the children a shuffle.
+    If the parents are too many to broadcast, the keys without a parent rarely are. Looking up those
+    instead spares the children a shuffle.
     """
-    parents = parents.select(*keys)
-    if fits_broadcast(parents):
-        return children.join(F.broadcast(parents), list(keys), "left_semi")
-    orphans = materialize(missing_keys(children, parents, keys).select(*keys), "orphans")
-    return lookup_join(children.dropna(subset=list(keys)), orphans, keys, "left_anti")
+    known = parents.select(*keys).distinct()
+    if fits_broadcast(known):
+        joined = children.join(F.broadcast(known.withColumn("is_orphan", F.lit(False))), list(keys), "left")
+        return joined.withColumn("is_orphan", F.coalesce("is_orphan", reduce(and_, map(F.isnotnull, keys))))
+    orphans = materialize(missing_keys(children, known, keys).select(*keys, F.lit(True).alias("is_orphan")), "orphans")
+    return lookup_join(children, orphans, keys, "left").fillna(False, ["is_orphan"])
+
+
+def drop_orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi join: the rows of ``children`` whose key is in ``parents``, without shuffling them if possible."""
+    known = parents.select(*keys)
+    if fits_broadcast(known):
+        return children.join(F.broadcast(known), list(keys), "left_semi")
+    return flag_orphans(children.dropna(subset=list(keys)), known, keys).where("not is_orphan").drop("is_orphan")

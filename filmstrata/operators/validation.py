@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.json_values import as_elements, as_members
+from filmstrata.operators.frames import with_costly_columns
 
 ERROR_LIST = "array<struct<field_path: string, error: string>>"
 
@@ -52,9 +53,21 @@ def fits_decimal(precision: int, scale: int) -> Rule:
     return Rule("decimal_digits", lambda value: (F.abs(value) < limit) & (F.bround(value, scale) == value))
 
 
-def _error_list(path: Column, error: Column) -> Column:
-    listed = F.array(F.struct(path.alias("field_path"), error.alias("error")))
-    return F.when(error.isNotNull(), listed).otherwise(F.array().cast(ERROR_LIST))
+def _no_error() -> Column:
+    return F.array().cast(ERROR_LIST)
+
+
+def _one_error(path: Column, error: str) -> Column:
+    return F.array(F.struct(path.alias("field_path"), F.lit(error).alias("error")))
+
+
+def _unreadable(raw: Column, path: Column, optional: bool = False) -> Column:
+    """The errors of a field that gave no value."""
+    if optional:
+        absent = F.when(raw.isNull() | F.is_variant_null(raw), _no_error())
+    else:
+        absent = F.when(raw.isNull(), _one_error(path, "missing"))
+    return absent.otherwise(_one_error(path, "wrong_type"))
 
 
 @dataclass(frozen=True)
@@ -74,14 +87,10 @@ class Field:
         return self.reader(raw)
 
     def errors(self, raw: Column, value: Column, path: Column) -> Column:
-        if self.optional:
-            unread = F.when(raw.isNotNull() & ~F.is_variant_null(raw), "wrong_type")
-        else:
-            unread = F.when(raw.isNull(), "missing").otherwise("wrong_type")
-        error = F.when(value.isNull(), unread)
+        errors = F.when(value.isNull(), _unreadable(raw, path, self.optional))
         for rule in self.rules:
-            error = error.when(~rule.holds(value), rule.error)
-        return _error_list(path, error)
+            errors = errors.when(~rule.holds(value), _one_error(path, rule.error))
+        return errors.otherwise(_no_error())
 
     def store(self, value: Column) -> Column:
         return value.try_cast(self.stored_as) if self.stored_as else value
@@ -102,8 +111,7 @@ class ListField:
         def element_errors(each: Column, index: Column) -> Column:
             return self.element.errors(each["members"], each["read"], F.concat_ws(".", path, index))
 
-        unread = _error_list(path, F.when(raw.isNull(), "missing").otherwise("wrong_type"))
-        return F.when(value.isNull(), unread).otherwise(F.flatten(F.transform(value, element_errors)))
+        return F.when(value.isNull(), _unreadable(raw, path)).otherwise(F.flatten(F.transform(value, element_errors)))
 
     def store(self, value: Column) -> Column:
         return F.transform(value, lambda each: self.element.store(each["read"]))
@@ -128,7 +136,7 @@ class RecordSchema:
             field.errors(members[field.name], read[field.name], F.concat_ws(".", *prefix, F.lit(field.name)))
             for field in self.fields
         ]
-        no_object = _error_list(F.lit("record") if path is None else path, F.lit("wrong_type"))
+        no_object = _one_error(F.lit("record") if path is None else path, "wrong_type")
         return F.when(members.isNull(), no_object).otherwise(F.concat(*by_field))
 
     def store(self, read: Column) -> Column:
@@ -152,10 +160,7 @@ def validate(rows: DataFrame, schema: RecordSchema, record: str = "record") -> D
         "unexpected_fields": schema.unexpected_keys(members),
     }
     checked = rows.withColumn("_members", as_members(F.col(record))).withColumn("_read", schema.read(members))
-    # Emitting the findings from a generator keeps later filters on them from being pushed below
-    # the projections, where every mention of a field would parse the record again.
-    once = F.inline(F.array(F.struct(*[finding.alias(name) for name, finding in findings.items()])))
-    return checked.select(*rows.columns, once)
+    return with_costly_columns(checked, findings).drop("_members", "_read")
 
 
 def is_valid() -> Column:

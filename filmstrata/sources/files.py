@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDER_NAMES = frozenset("\"#%'*/:=?\\\x7f{[]^") | {chr(code) for code in range(1, 32)}
@@ -18,9 +21,20 @@ def partition_folder(column: str, value: object) -> str:
     return f"{column}={text or '__HIVE_DEFAULT_PARTITION__'}"
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table with the given schema and no rows."""
+    return spark.range(1).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*").limit(0)
+
+
 def read_parquet(spark: SparkSession, schema: str, *folders: str) -> DataFrame:
     """Read Parquet folders with a declared schema; no folder at all is an empty table."""
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
+
+
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows as Parquet into a new folder, and return them as stored."""
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 class Files:
@@ -34,6 +48,10 @@ class Files:
         path = self._path(location)
         return path.getFileSystem(self._configuration), path
 
+    def absolute(self, location: str) -> str:
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toString()
+
     def exists(self, location: str) -> bool:
         system, path = self._resolve(location)
         return system.exists(path)
