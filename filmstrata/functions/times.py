@@ -79,7 +79,8 @@ def parse_iso_timestamp(text: Column) -> Column:
     local = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
     minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
     shifted = F.timestamp_add("MINUTE", F.when(sign == "-", minutes).otherwise(-minutes), local)
-    in_utc = F.when(~has_offset, text.try_cast("timestamp_ntz")).when(F.year(shifted).between(1, 9999), shifted)
+    unshifted = F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")
+    in_utc = F.when(~has_offset, unshifted).when(F.year(shifted).between(1, 9999), shifted)
     return F.when(matches(text, _ISO_TIMESTAMP), in_utc)
 
 

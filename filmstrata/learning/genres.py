@@ -16,8 +16,8 @@ from filmstrata.operators.joins import lookup_join
 from filmstrata.session import materialize
 from filmstrata.sources.tables import read_tables
 
-# Each genre's word frequencies are blended with this many words drawn from all genres together.
-_BACKGROUND_WORDS = 1000
+# Each genre's words are blended with a background of all genres, this many times the size of an average one.
+_BACKGROUND_WEIGHT = 3
 
 # Scores are added up in whole parts of this size, so equal overviews score alike in any order of addition.
 _SCORE_UNIT = 1e-6
@@ -38,6 +38,8 @@ def predict_genres(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     counts = materialize(_words(examples, "genre_id").groupBy("word", "genre_id").agg(F.count("*").alias("uses")), "word-counts")
     movies_of = dict(examples.groupBy("genre_id").count().collect())
     words_of = dict(counts.groupBy("genre_id").sum("uses").collect())
+    background_share = _BACKGROUND_WEIGHT / max(len(movies_of), 1)
+    background_words = background_share * max(sum(words_of.values()), 1)
 
     # A word's log-likelihood in a genre, relative to the background, is a cost that any known word
     # has there plus a gain if the genre has used it. Only the gains need a row in the model.
@@ -45,11 +47,11 @@ def predict_genres(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
         {
             "genre_id": genre_id,
             "prior": int(math.log(movies) / _SCORE_UNIT),
-            "word_cost": int(math.log1p(words_of.get(genre_id, 0) / _BACKGROUND_WORDS) / _SCORE_UNIT),
+            "word_cost": int(math.log1p(words_of.get(genre_id, 0) / background_words) / _SCORE_UNIT),
         }
         for genre_id, movies in movies_of.items()
     ]
-    background = counts.groupBy("word").agg((F.sum("uses") * _BACKGROUND_WORDS / max(sum(words_of.values()), 1)).alias("expected"))
+    background = counts.groupBy("word").agg((F.sum("uses") * background_share).alias("expected"))
     gain = (F.log1p(F.col("uses") / F.col("expected")) / _SCORE_UNIT).cast("bigint")
     gains = materialize(counts.join(background, "word").select("word", "genre_id", gain.alias("score")), "word-gains")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
 from typing import NamedTuple
@@ -10,6 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.operators.frames import union_by_name
+from filmstrata.operators.joins import missing_keys
+
 
 @dataclass(frozen=True)
 class Attribute:
@@ -127,3 +130,28 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], values: Sequence[str]) ->
     versions = rows.dropna(subset=list(key)).groupBy(*key, *values).count()
     counts = versions.groupBy(*key).agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
     return counts.where("row_count > 1")
+
+
+def audit_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Every declared constraint of the given tables, with the number of stored rows that break it."""
+    findings = []
+    for table, rows in tables.items():
+        by_row = count_rule_violations(rows, table)
+        null_key = F.exists(F.array(*map(F.isnull, table.key)), lambda is_null: is_null)
+        offenders = {
+            rule_label("primary_key", table.key): rows.groupBy(*table.key).count().where((F.col("count") > 1) | null_key),
+            **{rule_label("unique", columns): shared_values(rows, columns) for columns in table.unique},
+            **{
+                rule_label("foreign_key", [key.name]): missing_keys(rows, parent_keys(key, tables[key.parent]), [key.name])
+                for key in table.foreign_keys
+            },
+        }
+        counted = [
+            by_row.select(F.format_string("%s(%s)", "rule_name", "column_name").alias("rule"), "violations"),
+            *[
+                groups.agg(F.lit(rule).alias("rule"), F.coalesce(F.sum(groups.columns[-1]), F.lit(0)).alias("violations"))
+                for rule, groups in offenders.items()
+            ],
+        ]
+        findings.append(union_by_name(counted).select(F.lit(table.name).alias("table_name"), "rule", "violations"))
+    return union_by_name(findings)

@@ -21,23 +21,24 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     refuse the batch or accept any of them) and, on updated rows, ``previous_<column>``.
     """
     values = [name for name in stored.columns if name not in key]
-    new = batch.groupBy(*key).agg(
-        F.count("*").alias("batch_copies"), *[F.first(name).alias(f"new_{name}") for name in values]
+    incoming = F.col("_incoming")
+    both = stored.withColumn("_incoming", F.lit(False)).unionByName(
+        batch.select(*stored.columns, F.lit(True).alias("_incoming"))
     )
-    both = stored.withColumn("_stored", F.lit(True)).join(new, list(key), "full")
-
-    in_batch = F.col("batch_copies").isNotNull()
-    differs = F.lit(False)
-    for name in values:
-        differs |= ~F.col(name).eqNullSafe(F.col(f"new_{name}"))
-    change = F.when(F.isnull("_stored"), INSERTED).when(in_batch & differs, UPDATED).otherwise(UNCHANGED)
-    return both.withColumn("change", change).select(
-        *[
-            name if name in key else F.when(in_batch, F.col(f"new_{name}")).otherwise(F.col(name)).alias(name)
-            for name in stored.columns
-        ],
-        *[F.when(F.col("change") == UPDATED, F.col(name)).alias(f"previous_{name}") for name in values],
-        F.coalesce("batch_copies", F.lit(0)).alias("batch_copies"),
+    sides = both.groupBy(*key).agg(
+        F.count_if(incoming).alias("batch_copies"),
+        F.bool_and(incoming).alias("_is_new"),
+        *[F.max(F.when(~incoming, F.col(name))).alias(f"_old_{name}") for name in values],
+        *[F.max(F.when(incoming, F.col(name))).alias(f"_new_{name}") for name in values],
+    )
+    old = {name: F.col(f"_old_{name}") for name in values}
+    new = {name: F.when(F.col("batch_copies") > 0, F.col(f"_new_{name}")).otherwise(old[name]) for name in values}
+    same = F.struct(*old.values()).eqNullSafe(F.struct(*new.values()))
+    change = F.when(F.col("_is_new"), INSERTED).when(same, UNCHANGED).otherwise(UPDATED)
+    return sides.withColumn("change", change).select(
+        *[new[name].alias(name) if name in new else name for name in stored.columns],
+        *[F.when(F.col("change") == UPDATED, old[name]).alias(f"previous_{name}") for name in values],
+        "batch_copies",
         "change",
     )
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +48,7 @@ def max_length(code_points: int) -> Rule:
 
 def fits_decimal(precision: int, scale: int) -> Rule:
     """The value loses nothing as a ``decimal(precision, scale)``; trailing zeros do not count."""
-    limit = Decimal(10) ** (precision - scale)
-    return Rule("decimal_digits", lambda value: (F.abs(value) < limit) & (F.bround(value, scale) == value))
+    return Rule("decimal_digits", lambda value: value.try_cast(f"decimal({precision},{scale})").eqNullSafe(value))
 
 
 def _no_error() -> Column:

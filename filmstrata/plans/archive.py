@@ -68,6 +68,6 @@ def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_rotated_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run of ratings as numbered gzip NDJSON files of bounded size, and return their lines."""
     folder = f"{scratch_folder(spark, 'lake')}/bronze/ratings"
-    write_rotated(as_bronze_records(read_table(spark, data_dir, "bronze_ratings")), folder, "run_id", file_cap)
-    lines = NdjsonScan(spark, [folder], RATINGS.bronze_schema, partitions="run_id string", base=folder).lines()
+    runs = write_rotated(as_bronze_records(read_table(spark, data_dir, "bronze_ratings")), folder, "run_id", file_cap)
+    lines = NdjsonScan(spark, runs, RATINGS.bronze_schema, partitions="run_id string", base=folder).lines()
     return lines.select("run_id", F.col("value").alias("json_line"), F.substring_index("file_path", "/", -1).alias("file_name"))

@@ -57,5 +57,4 @@ def elt_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the newest capture into the existing warehouse, and show every movie with its genres and ratings."""
     warehouse = open_warehouse(spark, data_dir)
     run_elt(read_table(spark, data_dir, "api_pages"), Lake(spark, scratch_folder(spark, "lake")), warehouse)
-    commit = warehouse.store.head()
-    return movie_overview(*[warehouse.read(table, commit) for table in STAR])
+    return movie_overview(*warehouse.read_all(STAR))

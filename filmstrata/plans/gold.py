@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.ratings import RATING_SUM_TYPE, combined_totals, mean_of, mean_rating, rating_totals, sum_ratings
 from filmstrata.functions.text import lower_ascii
-from filmstrata.model import DIM_MOVIE, FACT_RATING
+from filmstrata.model import DIM_MOVIE, FACT_RATING, STAR
 from filmstrata.operators.frames import top_per_key, union_by_name
 from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.merge import INSERTED
-from filmstrata.plans.load import load_newest
-from filmstrata.session import materialize, scratch_folder
+from filmstrata.plans.load import load_newest, open_warehouse
+from filmstrata.session import concurrently, materialize, scratch_folder, small_table
 from filmstrata.sources.store import TableStore
 from filmstrata.sources.tables import read_table, read_tables
-from filmstrata.sources.warehouse import Load
+from filmstrata.sources.warehouse import Load, Warehouse
 
 _STAR_TABLES = ("dim_genre", "dim_movie", "bridge_movie_genre", "fact_rating")
 
@@ -167,15 +167,19 @@ def revenue_by_language_and_year(movies: DataFrame) -> DataFrame:
     """Movies and known revenue by language and release year, with "ALL" for subtotals and the total."""
     language = F.nullif(lower_ascii(F.trim("original_language")), F.lit(""))
     dimensions = {"language_code": language, "release_year": F.year("release_date").cast("string")}
+    # A row that counts for nothing makes the cube report a grand total even of no movies.
+    no_movie = small_table(movies.sparkSession, [(None,)], "id bigint")
     return (
-        movies.withColumns({name: F.coalesce(value, F.lit("UNKNOWN")) for name, value in dimensions.items()})
+        union_by_name([movies, no_movie])
+        .withColumns({name: F.coalesce(value, F.lit("UNKNOWN")) for name, value in dimensions.items()})
         .cube(*dimensions)
         .agg(
-            F.count("*").alias("movie_count"),
+            F.count("id").alias("movie_count"),
             F.count(_known_revenue()).alias("known_count"),
             _revenue_sum(),
             F.max(_known_revenue()).alias("revenue_max"),
         )
+        .where((F.col("movie_count") > 0) | F.isnull(F.coalesce(*dimensions)))
         .fillna("ALL", list(dimensions))
     )
 
@@ -253,6 +257,25 @@ def user_retention(ratings: DataFrame) -> DataFrame:
     )
 
 
+def publish_reports(warehouse: Warehouse, gold: TableStore) -> dict[str, DataFrame]:
+    """Compute the dashboard's reports from one state of the warehouse, and publish them in one commit."""
+    genres, movies, bridge, ratings = warehouse.read_all(STAR)
+    reports = {
+        "movie_scorecard": movie_scorecard(movies, ratings),
+        "genre_scorecard": genre_scorecard(genres, movies, bridge, ratings),
+        "top_movies_by_genre": top_movies_by_genre(movies, bridge, ratings),
+        "monthly_rating_trend": monthly_rating_trend(bridge, ratings),
+        "rating_distribution": rating_distribution(bridge, ratings),
+        "revenue_by_language_and_year": revenue_by_language_and_year(movies),
+        "genre_pairs": genre_pairs(bridge, ratings),
+        "user_activity": user_activity(bridge, ratings),
+        "user_retention": user_retention(ratings),
+    }
+    staged = concurrently(gold.spark, lambda name: (name, [gold.stage(name, reports[name])]), list(reports))
+    commit = gold.publish(gold.head(), dict(staged))
+    return {name: gold.read(name, rows.schema.toDDL(), commit) for name, rows in reports.items()}
+
+
 class MovieTotals:
     """Stored rating totals per movie, kept current from the changes of each load instead of by a recount."""
 
@@ -265,17 +288,21 @@ class MovieTotals:
     def read(self) -> DataFrame:
         return self.store.read(self.NAME, self.SCHEMA)
 
-    def rebuild(self, ratings: DataFrame, warehouse_version: int = 0) -> None:
-        """Count all of the fact table as it stood at ``warehouse_version``."""
-        base = self.store.head()
-        totals = ratings.groupBy("movie_id").agg(*rating_totals(), F.lit(0).cast("bigint").alias("changed_ratings"))
-        self.store.publish(base, {self.NAME: [self.store.stage(self.NAME, totals)]}, {self.NAME: warehouse_version})
+    def rebuild(self, warehouse: Warehouse) -> None:
+        """Count the whole fact table as it stands."""
+        base, counted = self.store.head(), warehouse.store.head()
+        unchanged = F.lit(0).cast("bigint").alias("changed_ratings")
+        totals = warehouse.read(FACT_RATING, counted).groupBy("movie_id").agg(*rating_totals(), unchanged)
+        self.store.publish(base, {self.NAME: [self.store.stage(self.NAME, totals)]}, {self.NAME: counted.version})
 
     def refresh(self, load: Load) -> None:
         """Apply a load of the fact table. Its version is committed with the totals, so it never counts twice."""
         base = self.store.head()
-        if load.version <= base.marks.get(self.NAME, 0):
+        applied = base.marks.get(self.NAME, 0)
+        if load.version <= applied:
             return
+        if load.version_before > applied:
+            raise ValueError(f"the totals are at version {applied} and have missed a load; rebuild them")
         difference = load.changes.groupBy("movie_id").agg(
             F.count_if(F.col("change") == INSERTED).alias("rating_count"),
             sum_ratings(F.col("rating") - F.coalesce("previous_rating", F.lit(0))).alias("rating_sum"),
@@ -287,6 +314,14 @@ class MovieTotals:
         self.store.publish(base, {self.NAME: [self.store.stage(self.NAME, refreshed)]}, {self.NAME: load.version})
 
 
+def gold_publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all dashboard reports together, so that they never disagree, and count the rows of each."""
+    published = publish_reports(open_warehouse(spark, data_dir), TableStore(spark, f"{scratch_folder(spark, 'lake')}/gold"))
+    return union_by_name(
+        rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, rows in published.items()
+    )
+
+
 def gold_rating_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's wide ratings table, one folder per rating year."""
     gold = TableStore(spark, f"{scratch_folder(spark, 'lake')}/gold")
@@ -296,8 +331,9 @@ def gold_rating_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store rating totals per movie, then bring them up to date from the changes of the newest load."""
     totals = MovieTotals(TableStore(spark, f"{scratch_folder(spark, 'lake')}/gold"))
-    totals.rebuild(read_table(spark, data_dir, "fact_rating"))
-    totals.refresh(load_newest(spark, data_dir, FACT_RATING))
+    warehouse = open_warehouse(spark, data_dir)
+    totals.rebuild(warehouse)
+    totals.refresh(load_newest(warehouse, data_dir, FACT_RATING))
     return totals.read()
 
 

@@ -89,7 +89,7 @@ WINDOW genre AS (PARTITION BY genre_id)
 """
 
 GENRE_PAIRS = """
-WITH links AS (SELECT *, count(*) OVER (PARTITION BY genre_id) AS size FROM bridge_movie_genre)
+WITH links AS (SELECT *, count(*) OVER (PARTITION BY genre_id) AS size FROM (SELECT DISTINCT * FROM bridge_movie_genre))
 SELECT a.genre_id AS genre_a, b.genre_id AS genre_b, count(DISTINCT movie_id) AS movie_count,
        count(DISTINCT movie_id) * (SELECT count(DISTINCT movie_id) FROM links) / (a.size * b.size) AS lift,
        count(rating) AS rating_count, avg(rating) AS mean_rating
@@ -107,3 +107,19 @@ SELECT cohort_month, date_diff('month', cohort_month, rated_at::DATE)::INT AS mo
 FROM fact_rating JOIN cohorts USING (user_id) JOIN sizes USING (cohort_month)
 GROUP BY cohort_month, months_since, cohort_users
 """
+
+_REPORTS = {
+    "movie_scorecard": MOVIE_SCORECARD,
+    "genre_scorecard": GENRE_SCORECARD,
+    "top_movies_by_genre": TOP_MOVIES_BY_GENRE,
+    "monthly_rating_trend": MONTHLY_RATING_TREND,
+    "rating_distribution": RATING_DISTRIBUTION,
+    "revenue_by_language_and_year": REVENUE_BY_LANGUAGE_AND_YEAR,
+    "genre_pairs": GENRE_PAIRS,
+    "user_activity": USER_ACTIVITY,
+    "user_retention": USER_RETENTION,
+}
+
+REPORT_SIZES = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, count(*) AS row_count FROM ({report})" for name, report in _REPORTS.items()
+)

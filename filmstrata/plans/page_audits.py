@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.json_values import as_members
 from filmstrata.model import COLLECTIONS, MOVIES, RATINGS
+from filmstrata.operators.frames import union_by_name
 from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.links import follow_links
 from filmstrata.operators.validation import is_valid, validate
@@ -110,6 +111,29 @@ def lost_movie_impact(fetches: DataFrame) -> DataFrame:
     return lost.drop("accepted").join(impact, key, "left").fillna(0, ["lost_ratings", "lost_users"])
 
 
+def error_rates(fetches: DataFrame) -> DataFrame:
+    """Per run and endpoint, the number and share of records with each error. All elements of a list count as "*"."""
+    checked = union_by_name(
+        validate(read_records(fetches, each.endpoint), each.record).select("run_id", "endpoint", "errors")
+        for each in COLLECTIONS
+    )
+    patterns = F.transform(
+        "errors", lambda each: each.withField("field_path", F.regexp_replace(each["field_path"], r"\.[0-9]+", ".*"))
+    )
+    outcomes = checked.groupBy("run_id", "endpoint", F.sort_array(F.array_distinct(patterns)).alias("errors")).count()
+    return (
+        outcomes.withColumn("records", F.sum("count").over(Window.partitionBy("run_id", "endpoint")))
+        .select("*", F.inline("errors"))
+        .groupBy("run_id", "endpoint", "field_path", "error")
+        .agg(F.sum("count").alias("record_count"), (F.sum("count") / F.max("records")).alias("record_share"))
+    )
+
+
+def quarantine_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which fields send records to quarantine and how often, to notice when the service changes a format."""
+    return error_rates(read_table(spark, data_dir, "api_pages"))
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the fields that the service sends beyond the declared schemas."""
     return schema_drift(read_table(spark, data_dir, "api_pages"))

@@ -58,3 +58,15 @@ WITH {CHECKED_RECORDS}, lost AS (
 SELECT run_id, movie_id, refused_records, count(user_id) AS lost_ratings, count(DISTINCT user_id) AS lost_users
 FROM lost LEFT JOIN (FROM ratings WHERE len(errors) = 0) USING (run_id, movie_id) GROUP BY ALL
 """
+
+ERROR_RATES = f"""
+WITH {CHECKED_RECORDS}, outcomes AS (
+    SELECT *, count(*) OVER (PARTITION BY run_id, endpoint) AS total FROM (
+        SELECT run_id, endpoint, fetch_id, page_position, errors FROM genres
+        UNION ALL SELECT run_id, endpoint, fetch_id, page_position, errors FROM movies
+        UNION ALL SELECT run_id, endpoint, fetch_id, page_position, errors FROM ratings)
+)
+SELECT run_id, endpoint, regexp_replace(e.field_path, '[0-9]+', '*') AS field_path, e.error,
+       count(DISTINCT (fetch_id, page_position)) AS record_count, record_count / max(total) AS record_share
+FROM (SELECT *, unnest(errors) AS e FROM outcomes) GROUP BY 1, 2, 3, 4
+"""

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.lists import format_key
 from filmstrata.functions.text import fold_title, parse_iso_date
-from filmstrata.model import COLLECTIONS, DIM_GENRE, DIM_MOVIE, FACT_RATING, GENRES, MOVIES, RATINGS, Collection
+from filmstrata.model import COLLECTIONS, DIM_GENRE, DIM_MOVIE, FACT_RATING, GENRES, MOVIES, RATINGS, STAR, Collection
 from filmstrata.operators.components import connected_components
-from filmstrata.operators.constraints import count_rule_violations, repeated_keys, shared_values
+from filmstrata.operators.constraints import audit_tables, count_rule_violations, repeated_keys, shared_values
 from filmstrata.operators.frames import union_by_name
 from filmstrata.operators.joins import lookup_join, missing_keys
 from filmstrata.plans.clean import cleaned_rows, genre_links
@@ -169,6 +169,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_parents(_bronze_tables(spark, data_dir), *read_tables(spark, data_dir, "dim_genre", "dim_movie"))
 
 
+def check_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break each constraint, before tables written by other tools are trusted."""
+    return audit_tables({table: read_table(spark, data_dir, table.name) for table in STAR})
+
+
 def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every plain column of every bronze run, to spot runs that lost or changed data."""
     return column_profiles(_bronze_tables(spark, data_dir))

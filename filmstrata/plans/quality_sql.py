@@ -57,6 +57,42 @@ FROM (SELECT run_id, seq, genre.id AS id FROM (SELECT run_id, seq, unnest(genres
 ANTI JOIN bronze_genres USING (run_id, id) ANTI JOIN dim_genre USING (id) WHERE id IS NOT NULL GROUP BY ALL
 """
 
+_STORED_RULES = {
+    "dim_genre": {
+        "primary_key(id)": "id IS NULL OR count(*) OVER (PARTITION BY id) > 1",
+        "unique(name)": "count(name) OVER (PARTITION BY name) > 1",
+        "not_null(name)": "name IS NULL",
+        "max_length(name)": "length(name) > 20",
+    },
+    "dim_movie": {
+        "primary_key(id)": "id IS NULL OR count(*) OVER (PARTITION BY id) > 1",
+        "unique(title release_date)": "count(title || release_date) OVER (PARTITION BY title, release_date) > 1",
+        "not_null(title)": "title IS NULL",
+        "max_length(title)": "length(title) > 200",
+        "max_length(original_language)": "length(original_language) > 50",
+    },
+    "bridge_movie_genre": {
+        "primary_key(movie_id genre_id)": "count(movie_id & genre_id) OVER (PARTITION BY movie_id, genre_id) <> 1",
+        "not_null(movie_id)": "movie_id IS NULL",
+        "not_null(genre_id)": "genre_id IS NULL",
+        "foreign_key(movie_id)": "movie_id NOT IN (SELECT id FROM dim_movie)",
+        "foreign_key(genre_id)": "genre_id NOT IN (SELECT id FROM dim_genre)",
+    },
+    "fact_rating": {
+        "primary_key(user_id movie_id)": "count(user_id & movie_id) OVER (PARTITION BY user_id, movie_id) <> 1",
+        **{f"not_null({name})": f"{name} IS NULL" for name in ("user_id", "movie_id", "rating", "rated_at")},
+        "range(rating)": "rating NOT BETWEEN 0 AND 5",
+        "foreign_key(movie_id)": "movie_id NOT IN (SELECT id FROM dim_movie)",
+    },
+}
+
+STORED_VIOLATIONS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) FILTER (broken) AS violations
+        FROM (SELECT {broken} AS broken FROM {table})"""
+    for table, rules in _STORED_RULES.items()
+    for rule, broken in rules.items()
+)
+
 _PLAIN_COLUMNS = {
     "genres": ["id", "name"],
     "movies": ["id", "title", "release_date", "original_language", "overview", "revenue"],

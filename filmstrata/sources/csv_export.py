@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filmstrata.functions.text import matches
-from filmstrata.operators.frames import with_costly_columns
+from filmstrata.operators.frames import union_by_name, with_costly_columns
 from filmstrata.session import materialize
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -87,43 +87,66 @@ def read_records(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame
 def _join_broken_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Join the physical lines of each record whose quoted fields hold line breaks.
 
-    A line that leaves a field open starts a candidate, which takes in the following lines that
-    could lie inside a field or close one. A candidate that does not make a whole record falls back
-    into its lines, so a stray quote costs one line only. Files are processed block by block.
+    A line that leaves a field open starts a candidate, which takes in the following lines up to the
+    one that closes it. A candidate that is never closed, or does not make a whole record, falls
+    back into its lines, so a stray quote costs one line only.
+    """
+    placed = materialize(_with_record_starts(lines), "csv-lines")
+    closed = placed.where("closes and start != place").select("source_file", "start", F.col("start").alias("whole"))
+    pieces = F.sort_array(F.collect_list(F.struct("place", "csv_line")))["csv_line"]
+    joined = F.array_join("pieces", "\n")
+    records = F.when(layout.is_record(F.rtrim(joined, F.lit("\r"))), F.array(joined)).otherwise(F.col("pieces"))
+
+    marked = placed.join(closed, ["source_file", "start"], "left")
+    candidates = marked.where(F.isnotnull("whole")).groupBy("source_file", "start").agg(pieces.alias("pieces"))
+    single_lines = marked.where(F.isnull("whole")).select("source_file", "csv_line")
+    return single_lines.union(candidates.select("source_file", F.explode(records)))
+
+
+def _with_record_starts(lines: DataFrame) -> DataFrame:
+    """Give each line its ``place`` in the file and the ``start`` of its candidate record, block by block.
+
+    Whether a field is open after a line depends on the lines before it in one of three ways: a line
+    that fits inside a field keeps that state, one that could either open or close a field flips it,
+    and any other line sets it. So a block's effect can be summed up without knowing how it begins.
     """
     line = F.col("csv_line")
-    rest_of_record = rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?'
     left_open = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
-    role = (
-        F.when(matches(line, rf'{_QUOTED_TEXT}(?:",{left_open})?'), "inside")
-        .when(matches(line, rest_of_record) & ~(line.endswith(',"') & matches(line, left_open)), "closes")
-        .when(matches(line, left_open), "opens")
-        .otherwise("alone")
-    )
-    place = F.struct("block", F.monotonically_increasing_id().alias("number"))
-    lines = materialize(lines.withColumns({"role": role, "place": place}), "csv-lines")
-
-    turn = F.when(F.col("role") != "inside", F.struct("place", "role"))
-    earlier_blocks = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_lines = Window.partitionBy("source_file", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    shapes = {
+        "place": F.struct("block", F.monotonically_increasing_id().alias("number")),
+        "inside": matches(line, rf'{_QUOTED_TEXT}(?:",{left_open})?'),
+        "closes": matches(line, rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?'),
+        "opens": matches(line, left_open),
+    }
+    inside, closes, opens = F.col("inside"), F.col("closes"), F.col("opens")
+    effects = {
+        "turn": F.when(~inside, F.col("place")),
+        "sets": F.when(~inside & ~(opens & closes), opens.cast("int")),
+        "flips": (opens & closes).cast("int"),
+    }
+    lines = materialize(lines.withColumns(shapes).withColumns(effects), "csv-lines")
+
+    setter = F.max(F.when(F.isnotnull("sets"), F.struct("place", "sets")))
+    flippers = F.collect_list(F.when(F.col("flips") == 1, F.col("place")))
+    blocks = (
         lines.groupBy("source_file", "block")
-        .agg(F.max(turn).alias("turn"))
-        .select("source_file", "block", F.max("turn").over(earlier_blocks).alias("carried"))
-    )
-    last_turn = F.coalesce(F.max(turn).over(earlier_lines), "carried")
-    continues = (last_turn["role"] == "opens") & F.col("role").isin("inside", "closes")
-    placed = lines.join(carried, ["source_file", "block"]).withColumn(
-        "start", F.when(continues, last_turn["place"]).otherwise(F.col("place"))
-    )
-
-    closed = placed.where("role = 'closes' and start != place").select("source_file", "start", F.col("start").alias("whole"))
-    pieces = F.sort_array(F.collect_list(F.struct("place", "csv_line")))["csv_line"]
-    joined = F.array_join("pieces", "\n")
-    is_whole = (F.size("pieces") > 1) & layout.is_record(F.rtrim(joined, F.lit("\r")))
-    return (
-        placed.join(closed, ["source_file", "start"], "left")
-        .groupBy("source_file", F.coalesce("whole", "place"))
-        .agg(pieces.alias("pieces"))
-        .select("source_file", F.explode(F.when(is_whole, F.array(joined)).otherwise(F.col("pieces"))).alias("csv_line"))
+        .agg(F.max("turn").alias("turn"), setter.alias("setter"), flippers.alias("flippers"))
+        .select("*", "setter.*")
+        .withColumn("flips", F.size(F.filter("flippers", lambda each: F.isnull("place") | (each > F.col("place")))))
     )
+    is_open, last_turn = _state_before(Window.partitionBy("source_file").orderBy("block"))
+    # What the earlier blocks leave behind enters each block as a row without a place, which sorts first.
+    handed_over = blocks.select("source_file", "block", is_open.alias("sets"), F.lit(0).alias("flips"), last_turn.alias("turn"))
+
+    is_open, last_turn = _state_before(Window.partitionBy("source_file", "block").orderBy("place"))
+    start = F.when((is_open == 1) & (inside | closes), last_turn).otherwise(F.col("place"))
+    started = union_by_name([lines, handed_over]).withColumn("start", start)
+    return started.where(F.isnotnull("place")).select("source_file", "place", "start", "closes", "csv_line")
+
+
+def _state_before(order: WindowSpec) -> tuple[Column, Column]:
+    """1 if the earlier rows leave a field open, else 0; and the last of them that had a say in it."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.coalesce(F.sum("flips").over(earlier), F.lit(0))
+    last_set = F.coalesce(F.last(F.col("sets") - flips, ignorenulls=True).over(earlier), F.lit(0))
+    return (last_set + flips) % 2, F.max("turn").over(earlier)

@@ -155,7 +155,7 @@ class Bronze(RunFolders):
 
 @dataclass(frozen=True)
 class CleanSnapshot:
-    """A date in silver and the run that it came from. ``batch_id`` is new each time the date is cleaned."""
+    """A date in silver and the run that it came from. ``batch_id`` is "<date>/<new at each cleaning>"."""
 
     snapshot_date: date
     run_id: str
@@ -203,7 +203,8 @@ class Silver:
         counts = count_by_date({table.name: self.read(table, dates) for table in STAR})
         for run in runs:
             row_counts = {table.name: counts[table.name, run.snapshot_date] for table in STAR}
-            snapshot = CleanSnapshot(run.snapshot_date, run.run_id, f"{run.run_id}/{uuid.uuid4().hex}", row_counts)
+            batch_id = f"{run.snapshot_date}/{uuid.uuid4().hex}"
+            snapshot = CleanSnapshot(run.snapshot_date, run.run_id, batch_id, row_counts)
             self.files.put_json(self._document_path(run.snapshot_date), asdict(snapshot))
 
     def snapshots(self) -> list[CleanSnapshot]:

@@ -1,7 +1,7 @@
 """Silver Parquet left by a single-machine dataframe writer.
 
 Such files carry the frame's index as a column, and store an integer column that has nulls as
-floats with NaN, which is exact only below 2^53.
+floats with NaN, which is exact only below 2^53. Their times have a zone, and may count nanoseconds.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from filmstrata.functions.text import nan_to_null
 from filmstrata.operators.constraints import Table
 from filmstrata.operators.frames import conform
-from filmstrata.sources.files import read_parquet
+from filmstrata.session import session_settings
+from filmstrata.sources.files import write_table
 
 _FIRST_INEXACT_FLOAT = float(2**53)
+_RENAMED_COLUMNS = {"timestamp": "rated_at"}
 
 
-def restore_types(legacy: DataFrame, table: Table) -> DataFrame:
+def _restore_types(legacy: DataFrame, table: Table) -> DataFrame:
     """The declared columns of ``table``, and ``<column>_inexact`` for each nullable integer column.
 
     A float too large to stand for one integer only becomes null and is flagged, so that it can be
@@ -27,6 +29,8 @@ def restore_types(legacy: DataFrame, table: Table) -> DataFrame:
     flags = []
     for attribute in table.attributes:
         name = attribute.name
+        if attribute.type == "timestamp_ntz" and stored_types.get(name) == "bigint":
+            legacy = legacy.withColumn(name, F.timestamp_micros(F.expr(f"{name} div 1000")))
         if attribute.type != "bigint" or attribute.required or name in table.key:
             continue
         flags.append(f"{name}_inexact boolean")
@@ -41,6 +45,6 @@ def restore_types(legacy: DataFrame, table: Table) -> DataFrame:
 
 def import_table(spark: SparkSession, table: Table, legacy_folder: str, target_folder: str) -> DataFrame:
     """Write a legacy folder anew in the declared schema, and return what was written."""
-    restored = restore_types(spark.read.parquet(legacy_folder), table)
-    restored.write.parquet(target_folder, compression="snappy")
-    return read_parquet(spark, restored.schema.toDDL(), target_folder)
+    with session_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true", "spark.sql.session.timeZone": "UTC"}):
+        legacy = spark.read.parquet(legacy_folder).withColumnsRenamed(_RENAMED_COLUMNS)
+        return write_table(_restore_types(legacy, table), target_folder)

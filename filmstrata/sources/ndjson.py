@@ -19,7 +19,7 @@ from filmstrata.functions.json_values import KEEP_NULLS
 from filmstrata.functions.times import format_iso_timestamp, parse_iso_timestamp
 from filmstrata.operators.joins import lookup_join
 from filmstrata.session import materialize, ship_with_tasks, small_table
-from filmstrata.sources.files import Files
+from filmstrata.sources.files import Files, empty_table
 
 # The greatest uncompressed size of a file. Gzip cannot be split, so this is also the most that one task reads.
 MAX_FILE_SIZE = 128 * 1024 * 1024
@@ -67,12 +67,13 @@ def write_ndjson(rows: DataFrame, folder: str, partition_by: Sequence[str] = (),
 
 def write_rotated(
     rows: DataFrame, folder: str, partition: str, cap_for: Callable[[int], int] = lambda size: MAX_FILE_SIZE
-) -> None:
+) -> list[str]:
     """Write ``part-0000.ndjson.gz``, ``part-0001.ndjson.gz`` and so on into one new folder per ``partition`` value.
 
     ``cap_for`` turns the characters of a folder into its cap. A file ends with the line that
     reaches the cap, and none is empty. Lines are hashed into lanes a little smaller than one file,
     and a running size within each lane cuts those that overflow, so no task holds a whole folder.
+    Returns the folders.
     """
     spark, files = rows.sparkSession, Files(rows.sparkSession)
     lines = rows.select(partition, json_line(rows, [name for name in rows.columns if name != partition]).alias("line"))
@@ -102,6 +103,7 @@ def write_rotated(
     with ThreadPoolExecutor(_RENAME_THREADS) as pool:
         list(pool.map(files.rename, sources, targets))
     files.remove(staging)
+    return sorted({target.rpartition("/")[0] for target in targets})
 
 
 def is_whole_gzip(content: bytes) -> bool:
@@ -145,9 +147,9 @@ class NdjsonScan:
         skipped = materialize(self.files().where("state = 'skipped'").select("file_path"), "skipped-files")
         return lookup_join(self._parse(ignoreCorruptFiles="true"), skipped, ["file_path"], "left_anti")
 
-    def lines(self) -> DataFrame:
+    def lines(self, **options: str) -> DataFrame:
         """The unparsed lines, as ``value``."""
-        return self._load("text", [StructField("value", StringType())])
+        return self._load("text", StructType().add("value", "string"), **options)
 
     def files(self, *measures: Column) -> DataFrame:
         """One row per file: ``state`` "read" or "skipped", its ``record_count`` and the given aggregates.
@@ -161,11 +163,14 @@ class NdjsonScan:
         def inflates(content: pd.Series) -> pd.Series:
             return content.map(is_whole_gzip)
 
-        stored = self._load("binaryFile", StructType.fromDDL(_FILE_SCHEMA).fields)
+        stored = self._load("binaryFile", StructType.fromDDL(_FILE_SCHEMA))
         intact = ~F.lower("file_path").endswith(".gz") | inflates("content")
-        parsed = self._parse(StructField("_corrupt_record", StringType()), ignoreCorruptFiles="true")
+        # The JSON source checks only the fields that a query uses; from_json with options checks all.
+        record = F.from_json("value", self._stored_schema().add("_raw", "string"), {"columnNameOfCorruptRecord": "_raw"})
+        lines = self.lines(ignoreCorruptFiles="true").where(F.trim("value") != "")
+        parsed = self._typed(lines.select("file_path", record.alias("record")).select("file_path", "record.*"))
         counted = parsed.groupBy("file_path").agg(
-            F.count("_corrupt_record").alias("_malformed"), F.count("*").alias("record_count"), *measures
+            F.count("_raw").alias("_malformed"), F.count("*").alias("record_count"), *measures
         )
         readable = F.col("_intact") & (F.coalesce("_malformed", F.lit(0)) == 0)
         return (
@@ -178,20 +183,30 @@ class NdjsonScan:
             .drop("_intact", "_malformed")
         )
 
-    def _parse(self, *extra: StructField, **options: str) -> DataFrame:
-        declared = StructType.fromDDL(self.schema)
-        times = [field.name for field in declared if isinstance(field.dataType, TimestampNTZType)]
-        fields = [StructField(field.name, StringType()) if field.name in times else field for field in declared]
-        rows = self._load("json", [*fields, *extra], **options)
-        return rows.withColumns({name: _read_time(F.col(name)) for name in times})
+    def _time_fields(self) -> list[str]:
+        return [field.name for field in StructType.fromDDL(self.schema) if isinstance(field.dataType, TimestampNTZType)]
 
-    def _load(self, file_format: str, fields: list[StructField], **options: str) -> DataFrame:
+    def _stored_schema(self) -> StructType:
+        """The schema with times as text, since Spark refuses a zone in a time without one."""
+        times, declared = self._time_fields(), StructType.fromDDL(self.schema)
+        return StructType([StructField(each.name, StringType()) if each.name in times else each for each in declared])
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: _read_time(F.col(name)) for name in self._time_fields()})
+
+    def _parse(self, **options: str) -> DataFrame:
+        return self._typed(self._load("json", self._stored_schema(), **options))
+
+    def _load(self, file_format: str, schema: StructType, **options: str) -> DataFrame:
         partitions = StructType.fromDDL(self.partitions).fields if self.partitions else []
+        schema = StructType([*schema, *partitions])
+        if not self.folders:
+            return empty_table(self.spark, schema.add("file_path", "string").toDDL())
         endings = ["".join(f"[{char.lower()}{char.upper()}]" for char in suffix) for suffix in self.suffixes]
         options["pathGlobFilter"] = f"*{{{','.join(endings)}}}"
-        if self.base and self.folders:
+        if self.base:
             options["basePath"] = self.base
-        rows = self.spark.read.load(list(self.folders), file_format, StructType([*fields, *partitions]), **options)
+        rows = self.spark.read.load(list(self.folders), file_format, schema, **options)
         path = F.col("_metadata.file_path")
         if partitions:
             rows = rows.where(F.substring_index(path, "/", -2).startswith(f"{partitions[-1].name}="))
@@ -199,4 +214,4 @@ class NdjsonScan:
 
 
 def _read_time(text: Column) -> Column:
-    return F.when(text.endswith("Z"), text.try_cast("timestamp_ntz")).otherwise(parse_iso_timestamp(text))
+    return F.coalesce(F.when(text.endswith("Z"), text.try_cast("timestamp_ntz")), parse_iso_timestamp(text))

@@ -22,10 +22,14 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a store. ``marks`` lets a writer note, with the data, which input it has applied."""
+    """The state of a store: each table's folders, and the version at which it was last ``changed``.
+
+    ``marks`` lets a writer note, together with the data, which input it has applied.
+    """
 
     version: int = 0
     tables: dict[str, list[str]] = field(default_factory=dict)
+    changed: dict[str, int] = field(default_factory=dict)
     marks: dict[str, int | str] = field(default_factory=dict)
 
 
@@ -65,7 +69,9 @@ class TableStore:
         self, base: Commit, tables: Mapping[str, list[str]], marks: Mapping[str, int | str] | None = None
     ) -> Commit:
         """Make the given folders the content of their tables, provided that ``base`` is still the newest commit."""
-        commit = Commit(base.version + 1, {**base.tables, **tables}, {**base.marks, **(marks or {})})
+        version = base.version + 1
+        changed = base.changed | dict.fromkeys(tables, version)
+        commit = Commit(version, {**base.tables, **tables}, changed, {**base.marks, **(marks or {})})
         try:
             self.files.create_json(self._commit_path(commit.version), asdict(commit))
         except FileExistsError as error:
