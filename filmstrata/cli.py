@@ -16,13 +16,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmstrata.model import STAR
 from filmstrata.plans.clean import clean
 from filmstrata.plans.elt import run_elt
 from filmstrata.plans.extract import capture_service, extract
 from filmstrata.plans.gold import publish_rating_mart, publish_reports
 from filmstrata.plans.load import load, load_database
 from filmstrata.plans.prepare import prepare_source
-from filmstrata.model import STAR
 from filmstrata.session import build_session
 from filmstrata.sources.lake import Lake
 from filmstrata.sources.pages import FETCH_SCHEMA
@@ -79,7 +79,9 @@ def _clean(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Upsert silver snapshots into the Parquet warehouse or into a SQL database."""
     silver = Lake(spark, arguments.lake).silver
-    snapshots = [each for each in silver.snapshots() if each.snapshot_date in arguments.date] if arguments.date else None
+    snapshots = [
+        each for each in silver.snapshots() if each.snapshot_date in arguments.date
+    ] if arguments.date else None
     if arguments.warehouse:
         report = load(silver, Warehouse(spark, arguments.warehouse), snapshots)
     else:
@@ -110,7 +112,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filmstrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     steps = {"prepare": _prepare, "extract": _extract, "clean": _clean, "load": _load, "run": _run, "publish": _publish}
-    command = {name: commands.add_parser(name, help=step.__doc__, description=step.__doc__) for name, step in steps.items()}
+    command = {
+        name: commands.add_parser(name, help=step.__doc__, description=step.__doc__) for name, step in steps.items()
+    }
     for name, step in steps.items():
         command[name].set_defaults(step=step)
 
@@ -125,8 +129,12 @@ def build_parser() -> argparse.ArgumentParser:
         origin.add_argument("--pages", help="Parquet table of fetches that were captured earlier")
         command[name].add_argument("--connections", type=int, help="the most requests in flight at once")
     for name in ("clean", "load"):
-        command[name].add_argument("--date", type=date.fromisoformat, action="append", help="a snapshot date; repeatable")
-    command["clean"].add_argument("--skip-unreadable", action="store_true", help="leave out damaged files instead of failing")
+        command[name].add_argument(
+            "--date", type=date.fromisoformat, action="append", help="a snapshot date; repeatable"
+        )
+    command["clean"].add_argument(
+        "--skip-unreadable", action="store_true", help="leave out damaged files instead of failing"
+    )
     target = command["load"].add_mutually_exclusive_group(required=True)
     target.add_argument("--warehouse", help="folder of the Parquet warehouse")
     target.add_argument("--jdbc-url", help="URL of a PostgreSQL or Derby database")

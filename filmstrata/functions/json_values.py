@@ -39,18 +39,21 @@ def _followed_by_mark(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
 
 
-def parse_document(text: Column) -> Column:
-    """Text that is one complete JSON value and nothing more, as a variant."""
+def parse_document(text: Column, **paths: str) -> Column:
+    """A struct of the variants at the named ``paths``, such as "pagination.total", in a JSON document.
 
-    def unwrap(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
+    It is null unless the text is one complete JSON value and nothing more.
+    """
+
+    def pick(pair: Column) -> Column:
+        parts = [F.try_variant_get(pair, f"$[0].{path}", "variant").alias(name) for name, path in paths.items()]
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.struct(*parts))
 
-    return bind(F.try_parse_json(_followed_by_mark(text)), unwrap)
+    return bind(F.try_parse_json(_followed_by_mark(text)), pick)
 
 
 def parse_quoted_document(text: Column) -> Column:
-    """Like `parse_document`, but keys and strings may also stand in single quotes."""
+    """One complete JSON value, in which keys and strings may also stand in single quotes, as a variant."""
     options = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(_followed_by_mark(text), "array<variant>", options)
     return bind(parsed, lambda pair: F.when(F.get(pair, 1).try_cast("string") == _END_MARK, F.get(pair, 0)))
@@ -61,6 +64,12 @@ def as_members(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
+def is_array(value: Column) -> Column:
+    """Whether a value is an array, without going through all its elements. Never null."""
+    has_element = F.try_variant_get(value, "$[0]", "variant").isNotNull()
+    return F.when(has_element, True).otherwise(as_elements(value).isNotNull())
+
+
 def as_elements(value: Column) -> Column:
     """An array as a list of values."""
     return value.try_cast("array<variant>")

@@ -55,7 +55,9 @@ def fit_biases(ratings: DataFrame, passes: int, damping: float) -> BiasModel:
     centred = ratings.select("user_id", "movie_id", (F.col("rating").cast("double") - mean).alias("deviation"))
 
     def refit(key: str, with_biases: Callable[[DataFrame], DataFrame], others: DataFrame | None) -> DataFrame:
-        explained = centred.withColumn("bias", F.lit(0.0)) if others is None else with_biases(others.drop("rating_count"))
+        explained = centred.withColumn("bias", F.lit(0.0)) if others is None else with_biases(
+            others.drop("rating_count")
+        )
         bias = F.sum(F.col("deviation") - F.col("bias")) / (F.count("*") + damping)
         return explained.groupBy(key).agg(F.count("*").alias("rating_count"), bias.alias("bias"))
 

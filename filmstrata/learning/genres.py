@@ -30,12 +30,14 @@ def _words(movies: DataFrame, *carried: str) -> DataFrame:
 
 
 def predict_genres(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """The likeliest genre for each of ``unlabelled`` (movie_id, overview), learnt from ``labelled`` (overview, genre_ids).
+    """Learn from ``labelled`` (overview, genre_ids) the likeliest genre of each ``unlabelled`` (movie_id, overview).
 
     A movie without any known word gets the commonest genre. Without labels there are no rows.
     """
     examples = labelled.select("overview", F.explode("genre_ids").alias("genre_id"))
-    counts = materialize(_words(examples, "genre_id").groupBy("word", "genre_id").agg(F.count("*").alias("uses")), "word-counts")
+    counts = materialize(
+        _words(examples, "genre_id").groupBy("word", "genre_id").agg(F.count("*").alias("uses")), "word-counts"
+    )
     movies_of = dict(examples.groupBy("genre_id").count().collect())
     words_of = dict(counts.groupBy("genre_id").sum("uses").collect())
     background_share = _BACKGROUND_WEIGHT / max(len(movies_of), 1)

@@ -60,7 +60,9 @@ def recommend(ratings: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
         .agg((evidence + _POPULARITY_WEIGHT * F.max("popularity")).alias("score"), F.count("rated").alias("rated"))
         .where("rated = 0")
     )
-    return top_per_key(unrated, ["user_id"], [F.desc("score"), "movie_id"], count).select("user_id", "place", "movie_id")
+    return top_per_key(
+        unrated, ["user_id"], [F.desc("score"), "movie_id"], count
+    ).select("user_id", "place", "movie_id")
 
 
 def _companions(history: DataFrame, chart: Ordered) -> DataFrame:
@@ -79,7 +81,10 @@ def _companions(history: DataFrame, chart: Ordered) -> DataFrame:
     frequent = lookup_join(meetings.where(F.col("meetings") >= _MIN_MEETINGS), chart.rows, ["movie_id"])
     best = top_per_key(frequent, ["source_id"], [F.desc("meetings"), "position"], _COMPANIONS_PER_MOVIE)
     evidence = (F.col("meetings") / (F.col("all_meetings") + _DAMPING) / _EVIDENCE_UNIT).cast("bigint")
-    return materialize(best.join(totals, "source_id").select("source_id", "movie_id", "popularity", evidence.alias("evidence")), "companions")
+    return materialize(
+        best.join(totals, "source_id").select("source_id", "movie_id", "popularity", evidence.alias("evidence")),
+        "companions",
+    )
 
 
 def _chart_leaders(users: DataFrame, chart: Ordered, count: int) -> DataFrame:

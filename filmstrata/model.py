@@ -46,7 +46,9 @@ def _identifier(name: str) -> Field:
     return Field(name, as_integer, (greater_than(0),))
 
 
-GENRE_RECORD = RecordSchema((_identifier("id"), Field("name", as_string, (min_length(1), max_length(GENRE_NAME_LENGTH)))))
+GENRE_RECORD = RecordSchema(
+    (_identifier("id"), Field("name", as_string, (min_length(1), max_length(GENRE_NAME_LENGTH))))
+)
 
 MOVIE_RECORD = RecordSchema(
     (

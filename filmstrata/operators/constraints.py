@@ -139,17 +139,23 @@ def audit_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
         by_row = count_rule_violations(rows, table)
         null_key = F.exists(F.array(*map(F.isnull, table.key)), lambda is_null: is_null)
         offenders = {
-            rule_label("primary_key", table.key): rows.groupBy(*table.key).count().where((F.col("count") > 1) | null_key),
+            rule_label("primary_key", table.key): rows.groupBy(*table.key)
+            .count()
+            .where((F.col("count") > 1) | null_key),
             **{rule_label("unique", columns): shared_values(rows, columns) for columns in table.unique},
             **{
-                rule_label("foreign_key", [key.name]): missing_keys(rows, parent_keys(key, tables[key.parent]), [key.name])
+                rule_label("foreign_key", [key.name]): missing_keys(
+                    rows, parent_keys(key, tables[key.parent]), [key.name]
+                )
                 for key in table.foreign_keys
             },
         }
         counted = [
             by_row.select(F.format_string("%s(%s)", "rule_name", "column_name").alias("rule"), "violations"),
             *[
-                groups.agg(F.lit(rule).alias("rule"), F.coalesce(F.sum(groups.columns[-1]), F.lit(0)).alias("violations"))
+                groups.agg(
+                    F.lit(rule).alias("rule"), F.coalesce(F.sum(groups.columns[-1]), F.lit(0)).alias("violations")
+                )
                 for rule, groups in offenders.items()
             ],
         ]

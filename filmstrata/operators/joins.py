@@ -73,7 +73,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 @contextmanager
-def repeated_lookups(rows: DataFrame, keys: Sequence[str], lookup_bytes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_lookups(
+    rows: DataFrame, keys: Sequence[str], lookup_bytes: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner `lookup_join` for iterative jobs, in which ``rows`` meets many lookups of a known size.
 
     If those are too large to broadcast, ``rows`` is salted, shuffled and sorted once and then kept,
@@ -92,7 +94,9 @@ def repeated_lookups(rows: DataFrame, keys: Sequence[str], lookup_bytes: int) ->
 def missing_keys(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null keys of ``children`` that ``parents`` lacks, each with its number of ``child_rows``."""
     used = children.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("child_rows"))
-    return used.join(parents.select(*keys).distinct(), list(keys), "left_anti")
+    # Spark would push an anti join below the aggregation, and look up every row instead of every key.
+    known = parents.select(*keys).distinct().withColumn("_known", F.lit(True))
+    return used.join(known, list(keys), "left").where(F.isnull("_known")).drop("_known")
 
 
 def flag_orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:

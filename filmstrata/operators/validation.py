@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,7 +142,7 @@ class RecordSchema:
         return F.struct(*[field.store(read[field.name]).alias(field.name) for field in self.fields])
 
     def unexpected_keys(self, members: Column) -> Column:
-        return F.array_except(F.map_keys(members), F.lit(self.names))
+        return reduce(F.array_remove, self.names, F.map_keys(members))
 
 
 def validate(rows: DataFrame, schema: RecordSchema, record: str = "record") -> DataFrame:

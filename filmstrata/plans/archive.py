@@ -60,7 +60,9 @@ def file_cap(run_size: int) -> int:
 def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all runs of ratings as dated folders, and read the newest finished snapshot back."""
     bronze = Lake(spark, scratch_folder(spark, "lake")).bronze
-    archive_runs(bronze, read_table(spark, data_dir, "ingest_runs"), {RATINGS: read_table(spark, data_dir, "bronze_ratings")})
+    archive_runs(
+        bronze, read_table(spark, data_dir, "ingest_runs"), {RATINGS: read_table(spark, data_dir, "bronze_ratings")}
+    )
     ratings = latest_snapshot(bronze, RATINGS).withColumnRenamed("timestamp", "rated_at")
     return ratings.select("snapshot_date", "run_id", *FACT_RATING.columns)
 
@@ -70,4 +72,6 @@ def write_rotated_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{scratch_folder(spark, 'lake')}/bronze/ratings"
     runs = write_rotated(as_bronze_records(read_table(spark, data_dir, "bronze_ratings")), folder, "run_id", file_cap)
     lines = NdjsonScan(spark, runs, RATINGS.bronze_schema, partitions="run_id string", base=folder).lines()
-    return lines.select("run_id", F.col("value").alias("json_line"), F.substring_index("file_path", "/", -1).alias("file_name"))
+    return lines.select(
+        "run_id", F.col("value").alias("json_line"), F.substring_index("file_path", "/", -1).alias("file_name")
+    )

@@ -16,12 +16,22 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.lists import distinct_ids
 from filmstrata.functions.text import parse_iso_date
-from filmstrata.model import BRIDGE_MOVIE_GENRE, COLLECTIONS, DIM_GENRE, DIM_MOVIE, FACT_RATING, GENRES, MOVIES, RATINGS, STAR
+from filmstrata.model import (
+    BRIDGE_MOVIE_GENRE,
+    COLLECTIONS,
+    DIM_GENRE,
+    DIM_MOVIE,
+    FACT_RATING,
+    GENRES,
+    MOVIES,
+    RATINGS,
+    STAR,
+)
 from filmstrata.operators.constraints import Table
 from filmstrata.operators.frames import first_per_key
 from filmstrata.operators.joins import drop_orphans
 from filmstrata.plans.archive import archive_runs
-from filmstrata.session import cached, concurrently, scratch_folder, small_table
+from filmstrata.session import concurrently, materialize, scratch_folder, scratch_scope, small_table
 from filmstrata.sources.lake import Bronze, Lake, Silver, UnfinishedRun, count_by_date
 from filmstrata.sources.runs import Run, read_snapshots, rows_of_runs, snapshots_of
 from filmstrata.sources.tables import read_table
@@ -72,7 +82,8 @@ def clean(
     filled = {each: [run for run in snapshots if promised[each, run]] for each in COLLECTIONS}
     records = {each: bronze.read(each, filled[each], skip_unreadable) for each in COLLECTIONS}
 
-    rows_read = count_by_date({collection.name: rows for collection, rows in records.items()})
+    counted = records if skip_unreadable else {each: bronze.lines(each, filled[each]) for each in COLLECTIONS}
+    rows_read = count_by_date({collection.name: rows for collection, rows in counted.items()})
     for (collection, run), count in promised.items():
         if (found := rows_read[collection.name, run.snapshot_date]) != count:
             finding = f"run {run.run_id} has {found} readable {collection.name}, its manifest promises {count}"
@@ -83,20 +94,26 @@ def clean(
     with silver.replacing(snapshots) as dates:
         _write_star(silver, dates, records[GENRES], records[MOVIES], records[RATINGS])
     return [
-        CleanedTable(each.snapshot_date, table.name, rows_read[source.name, each.snapshot_date], each.row_counts[table.name])
+        CleanedTable(
+            each.snapshot_date, table.name, rows_read[source.name, each.snapshot_date], each.row_counts[table.name]
+        )
         for each in map(silver.snapshot_of, snapshots)
         for table, source in SOURCE_OF.items()
     ]
 
 
 def _write_star(silver: Silver, dates: list[date], genres: DataFrame, movies: DataFrame, ratings: DataFrame) -> None:
-    silver.write(DIM_GENRE, genres, dates)
     file_order = {"file_name": F.substring_index("file_path", "/", -1), "line_order": F.monotonically_increasing_id()}
-    with cached(first_records(movies.withColumns(file_order).drop("file_path"), _INGEST_ORDER)) as firsts:
-        silver.write(DIM_MOVIE, firsts, dates)
-        silver.write(BRIDGE_MOVIE_GENRE, genre_links(firsts, "snapshot_date"), dates)
-    facts = rating_facts(ratings.withColumnRenamed("timestamp", "rated_at"), silver.read(DIM_MOVIE, dates))
-    silver.write(FACT_RATING, facts, dates)
+    firsts = first_records(movies.withColumns(file_order), _INGEST_ORDER)
+    with scratch_scope(silver.spark):
+        firsts = materialize(firsts.select("snapshot_date", *DIM_MOVIE.columns, "genres"), "first-records")
+        tables = {
+            DIM_GENRE: genres,
+            DIM_MOVIE: firsts,
+            BRIDGE_MOVIE_GENRE: genre_links(firsts, "snapshot_date"),
+            FACT_RATING: rating_facts(ratings.withColumnRenamed("timestamp", "rated_at"), firsts),
+        }
+        concurrently(silver.spark, lambda table: silver.write(table, tables[table], dates), STAR)
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str, table: Table, snapshots: Sequence[Run]) -> DataFrame:
@@ -119,7 +136,9 @@ def write_silver(spark: SparkSession, data_dir: str) -> Silver:
     snapshots = read_snapshots(spark, data_dir)
     silver = Silver(spark, f"{scratch_folder(spark, 'lake')}/silver")
     with silver.replacing(snapshots) as dates:
-        concurrently(spark, lambda table: silver.write(table, cleaned_rows(spark, data_dir, table, snapshots), dates), STAR)
+        concurrently(
+            spark, lambda table: silver.write(table, cleaned_rows(spark, data_dir, table, snapshots), dates), STAR
+        )
     return silver
 
 
@@ -136,7 +155,9 @@ def clean_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, scratch_folder(spark, "lake"))
     run_ids = [run.run_id for run in read_snapshots(spark, data_dir)]
     run_log = read_table(spark, data_dir, "ingest_runs").where(F.col("run_id").isin(run_ids))
-    archive_runs(lake.bronze, run_log, {each: read_table(spark, data_dir, f"bronze_{each.name}") for each in COLLECTIONS})
+    archive_runs(
+        lake.bronze, run_log, {each: read_table(spark, data_dir, f"bronze_{each.name}") for each in COLLECTIONS}
+    )
     report = clean(lake.bronze, lake.silver)
     return small_table(spark, report, "snapshot_date date, table_name string, rows_read bigint, rows_written bigint")
 

@@ -6,7 +6,9 @@ from filmstrata.plans.load_sql import MERGES
 _IN_NEWEST_RUN = "run_id = (SELECT max(run_id) FROM api_pages)"
 
 NEWEST_RUN_BATCHES = f"""
-run_state AS (SELECT count(*) FILTER (status = 'failed') = 0 AS run_finished FROM ({RUN_MANIFESTS}) WHERE {_IN_NEWEST_RUN}),
+run_state AS (
+    SELECT count(*) FILTER (status = 'failed') = 0 AS run_finished FROM ({RUN_MANIFESTS}) WHERE {_IN_NEWEST_RUN}
+),
 first_movies AS (
     SELECT * FROM ({VALID_MOVIES}) WHERE {_IN_NEWEST_RUN}
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetch_id, page_position) = 1
@@ -42,7 +44,9 @@ names AS (
     SELECT movie_id AS id, string_agg(name, '|' ORDER BY genre_id) AS joined
     FROM bridge_after JOIN genre_after g ON g.id = genre_id GROUP BY movie_id
 ),
-totals AS (SELECT movie_id AS id, count(*) AS n, sum(rating) AS total, max(rated_at) AS latest FROM fact_after GROUP BY ALL)
+totals AS (
+    SELECT movie_id AS id, count(*) AS n, sum(rating) AS total, max(rated_at) AS latest FROM fact_after GROUP BY ALL
+)
 SELECT movie_after.*, coalesce(joined, '') AS genre_names, coalesce(n, 0) AS rating_count,
        coalesce(total, 0)::DECIMAL(20, 1) AS rating_sum, latest AS last_rated_at
 FROM movie_after LEFT JOIN names USING (id) LEFT JOIN totals USING (id)

@@ -42,7 +42,10 @@ def audience_sizes(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("rating_year", periods)
         .groupBy("genre_id", "rating_year")
-        .agg(F.sum("rating_count").alias("rating_count"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("user_estimate"))
+        .agg(
+            F.sum("rating_count").alias("rating_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("user_estimate"),
+        )
     )
 
 
@@ -51,16 +54,26 @@ def revenue_quantiles(movies: DataFrame, bridge: DataFrame, percentiles: Sequenc
     known = movies.where("revenue > 0").select(F.col("id").alias("movie_id"), "revenue")
     ranks = F.lit([percentile / 100 for percentile in percentiles])
     estimates = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint("revenue", _KLL_SIZE), ranks)
-    per_genre = bridge.join(known, "movie_id").groupBy("genre_id").agg(F.count("*").alias("movie_count"), estimates.alias("revenue_estimate"))
+    per_genre = (
+        bridge.join(known, "movie_id")
+        .groupBy("genre_id")
+        .agg(F.count("*").alias("movie_count"), estimates.alias("revenue_estimate"))
+    )
     by_percentile = F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "revenue_estimate"))
-    return per_genre.select("genre_id", "movie_count", by_percentile).select("genre_id", "percentile", "movie_count", "revenue_estimate")
+    return per_genre.select("genre_id", "movie_count", by_percentile).select(
+        "genre_id", "percentile", "movie_count", "revenue_estimate"
+    )
 
 
 def hot_movies(ratings: DataFrame, share: float = 0.01) -> DataFrame:
     """Per run, every movie that holds at least ``share`` of its ratings and none that holds less than half that."""
     threshold = 0.75 * share
     frequent = F.call_function("approx_top_k", F.col("movie_id"), F.lit(int(2 / share)), F.lit(_TRACKED_MOVIES))
-    per_run = ratings.where(F.isnotnull("movie_id")).groupBy("run_id").agg(F.count("*").alias("run_rows"), frequent.alias("frequent"))
+    per_run = (
+        ratings.where(F.isnotnull("movie_id"))
+        .groupBy("run_id")
+        .agg(F.count("*").alias("run_rows"), frequent.alias("frequent"))
+    )
     return (
         per_run.select("run_id", "run_rows", F.inline("frequent").alias("movie_id", "count_estimate"))
         .where(F.col("count_estimate") >= threshold * F.col("run_rows"))
@@ -76,7 +89,11 @@ def run_overlap(ratings: DataFrame) -> DataFrame:
     run_ids = F.lit([run_id for (run_id,) in sketches.select("run_id").collect()]).cast("array<string>")
 
     later_runs = F.filter(run_ids, lambda run_id: run_id > F.col("run_a"))
-    pairs = sketches.toDF("run_a", "a").withColumn("run_b", F.explode(later_runs)).join(sketches.toDF("run_b", "b"), "run_b")
+    pairs = (
+        sketches.toDF("run_a", "a")
+        .withColumn("run_b", F.explode(later_runs))
+        .join(sketches.toDF("run_b", "b"), "run_b")
+    )
     in_both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     in_either = F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_LOG_SIZE + 2))
     return pairs.select(

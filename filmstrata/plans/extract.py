@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.functions.json_values import as_members
-from filmstrata.model import COLLECTIONS, GENRES, MOVIES, RATINGS, Collection
 from filmstrata.functions.lists import format_entries
+from filmstrata.model import COLLECTIONS, GENRES, MOVIES, RATINGS, Collection
 from filmstrata.operators.frames import union_by_name
 from filmstrata.operators.validation import is_valid, validate
-from filmstrata.session import cached, concurrently, scratch_folder
+from filmstrata.session import concurrently, materialize, scratch_folder, scratch_scope
 from filmstrata.sources.files import partition_folder
 from filmstrata.sources.lake import Lake, Manifest
 from filmstrata.sources.pages import PAGE_KEY, page_records, read_pages
@@ -22,37 +22,46 @@ from filmstrata.sources.runs import FAILED, PARTIAL, SUCCESS, Run, new_run_id, r
 from filmstrata.sources.service import PagedSource, Service
 from filmstrata.sources.tables import read_table
 
-# About what a bronze line needs beyond the record itself, to name its fetch and position.
-_LINEAGE_SIZE = 50
+# About how many characters a line needs beyond the record itself.
+_BRONZE_OVERHEAD = 50
+_QUARANTINE_OVERHEAD = 250
 
 log = logging.getLogger(__name__)
 
 
-def bronze_columns() -> list[Column | str]:
-    """What bronze keeps of a valid record: its typed fields and its place in the ingest order."""
-    return ["values.*", "fetch_id", "page_position"]
+def check_pages(pages: DataFrame, collection: Collection) -> DataFrame:
+    """Validate the records on ``pages`` once, into a scratch table from which all targets and counts are taken.
 
+    ``layer`` says where a record goes; it is null on the one row that stands for a page without
+    records. ``opens_page`` is true on exactly one row of each delivered page.
+    """
+    checked = validate(
+        page_records(pages.drop("next_link", "record_count", "total"), keep_empty_pages=True), collection.record
+    )
+    position = F.col("page_position")
+    routing = {
+        "layer": F.when(position.isNull(), None).when(is_valid(), "bronze").otherwise("quarantine"),
+        "opens_page": F.col("delivered") & (F.coalesce(position, F.lit(0)) == 0),
+        "record": F.when(~is_valid(), F.to_json("record")),
+    }
+    return materialize(checked.withColumns(routing), "checked-records")
 
-def quarantine_columns() -> list[Column | str]:
-    """What quarantine keeps of an invalid record: all of it, where it came from, and every error."""
-    retrieved_at, errors = F.col("fetched_at").alias("retrieved_at"), F.col("errors").alias("validation_errors")
-    return ["endpoint", retrieved_at, "record", errors, "fetch_id", "page_position"]
 
+def accepted_records(checked: DataFrame, *folders: Column | str) -> DataFrame:
+    """What bronze keeps of the valid records: their typed fields and their place in the ingest order."""
+    return checked.where("layer = 'bronze'").select("values.*", "fetch_id", "page_position", *folders)
 
-def check_pages(pages: DataFrame, collection: Collection) -> DataFrame:
-    """Validate the records on ``pages``, and keep of each only what its target needs.
 
-    ``valid`` is null on the one row that stands for a page without records. ``opens_page`` is true
-    on exactly one row of each delivered page.
-    """
-    checked = validate(page_records(pages.drop("next_link"), keep_empty_pages=True), collection.record)
-    position = F.col("page_position")
-    return checked.withColumns(
-        {
-            "valid": F.when(position.isNotNull(), is_valid()),
-            "opens_page": F.isnotnull("record_count") & (F.coalesce(position, F.lit(0)) == 0),
-            "record": F.when(~is_valid(), F.col("record")),
-        }
+def refused_records(checked: DataFrame, *folders: Column | str) -> DataFrame:
+    """What quarantine keeps of the invalid records: all of each, where it came from, and every error."""
+    return checked.where("layer = 'quarantine'").select(
+        "endpoint",
+        F.col("fetched_at").alias("retrieved_at"),
+        F.parse_json("record").alias("record"),
+        F.col("errors").alias("validation_errors"),
+        "fetch_id",
+        "page_position",
+        *folders,
     )
 
 
@@ -68,7 +77,9 @@ def extract(fetches: DataFrame, lake: Lake) -> list[Manifest]:
     return manifests
 
 
-def capture_service(service: Service, lake: Lake, run_id: str | None = None, connections: int | None = None) -> DataFrame:
+def capture_service(
+    service: Service, lake: Lake, run_id: str | None = None, connections: int | None = None
+) -> DataFrame:
     """Fetch the three collections from a signed-in service into the lake's ``capture`` folder, as one new run."""
     run_id = run_id or new_run_id()
     folder = f"{lake.root}/capture/{partition_folder('run_id', run_id)}"
@@ -106,16 +117,16 @@ def _ingest_collection(
         return list(manifests.values())
 
     pages = read_pages(rows_of_runs(fetches.where(F.col("endpoint") == collection.endpoint), pending))
-    with cached(check_pages(pages, collection)) as records:
-        tallies = {tally.run_id: tally for tally in _tally(records).collect()}
+    with scratch_scope(lake.spark):
+        checked = check_pages(pages, collection)
+        tallies = {tally.run_id: tally for tally in _tally(checked).collect()}
         valid, invalid, size = (sum(each[name] for each in tallies.values()) for name in ("valid", "invalid", "size"))
-        line_size = size / max(valid + invalid, 1) + _LINEAGE_SIZE
+        record_size = size / max(valid + invalid, 1)
+        folders = "snapshot_date", "run_id"
         if valid:
-            accepted = records.where("valid").select(*bronze_columns(), "snapshot_date", "run_id")
-            lake.bronze.write(collection, accepted, line_size)
+            lake.bronze.write(collection, accepted_records(checked, *folders), record_size + _BRONZE_OVERHEAD)
         if invalid:
-            refused = records.where("not valid").select(*quarantine_columns(), "snapshot_date", "run_id")
-            lake.quarantine.write(collection, refused, 3 * line_size)
+            lake.quarantine.write(collection, refused_records(checked, *folders), record_size + _QUARANTINE_OVERHEAD)
 
     for run in pending:
         manifests[run] = manifest = _manifest(collection, run, runs[run], tallies[run.run_id])
@@ -130,10 +141,12 @@ def _tally(records: DataFrame) -> DataFrame:
     counts = {
         "pages_delivered": F.count_if("opens_page"),
         "size": F.sum(F.when(F.col("opens_page"), F.col("body_bytes")).otherwise(0)),
-        "valid": F.count_if("valid"),
-        "invalid": F.count_if(~F.col("valid")),
+        "valid": F.count_if(F.col("layer") == "bronze"),
+        "invalid": F.count_if(F.col("layer") == "quarantine"),
     }
-    by_shape = records.groupBy("run_id", "unexpected_fields").agg(*[count.alias(name) for name, count in counts.items()])
+    by_shape = records.groupBy("run_id", "unexpected_fields").agg(
+        *[count.alias(name) for name, count in counts.items()]
+    )
     by_field = by_shape.select("*", F.posexplode_outer("unexpected_fields").alias("index", "field"))
     once = F.coalesce("index", F.lit(0)) == 0
     return by_field.groupBy("run_id").agg(

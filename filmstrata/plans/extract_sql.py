@@ -53,7 +53,8 @@ _POSITIVE = "WHEN {0} <= 0 THEN 'greater_than'"
 
 
 def _length(shortest: int, longest: int) -> str:
-    return f"WHEN length({{0}}) < {shortest} THEN 'string_too_short' WHEN length({{0}}) > {longest} THEN 'string_too_long'"
+    return f"""WHEN length({{0}}) < {shortest} THEN 'string_too_short'
+        WHEN length({{0}}) > {longest} THEN 'string_too_long'"""
 
 
 def _genre_errors(record: str, path: str = "'record'", prefix: str = "''") -> str:
@@ -74,7 +75,9 @@ _MOVIE_FIELDS = [
     _error("r", "genres", "entries"),
 ]
 _ENTRY_ERRORS = _genre_errors("g", "'genres.' || (i - 1)", "'genres.' || (i - 1) || '.'")
-_MOVIE_ERRORS = _errors("r", _MOVIE_FIELDS, nested=f"coalesce(flatten(list_transform(entries, lambda g, i: {_ENTRY_ERRORS})), [])")
+_MOVIE_ERRORS = _errors(
+    "r", _MOVIE_FIELDS, nested=f"coalesce(flatten(list_transform(entries, lambda g, i: {_ENTRY_ERRORS})), [])"
+)
 
 _RATING_RULES = """WHEN {0} % 0.1 <> 0 OR abs({0}) >= 10 THEN 'decimal_digits'
     WHEN {0} < 0 THEN 'greater_than_equal' WHEN {0} > 5 THEN 'less_than_equal'"""
@@ -155,7 +158,8 @@ VALID_MOVIES = f"""
 WITH {CHECKED_RECORDS}
 SELECT fetch_id, page_position, run_id, id, title, release_date, original_language, overview, revenue,
        coalesce(array_to_string(
-           list_transform(entries, lambda g: {_integer("g", "id")} || ':' || {_string("g", "name")}), '|'), '') AS genres
+           list_transform(entries, lambda g: {_integer("g", "id")} || ':' || {_string("g", "name")}), '|'
+       ), '') AS genres
 FROM movies WHERE len(errors) = 0
 """
 
@@ -193,7 +197,8 @@ activity AS (
 ),
 deliveries AS (SELECT run_id, endpoint, count(*) AS delivered FROM counted GROUP BY ALL),
 drift AS (
-    SELECT run_id, endpoint, string_agg(DISTINCT field_name, ',' ORDER BY field_name) AS names FROM unexpected GROUP BY ALL
+    SELECT run_id, endpoint, string_agg(DISTINCT field_name, ',' ORDER BY field_name) AS names
+    FROM unexpected GROUP BY ALL
 )
 SELECT run_id, split_part(endpoint, '/', 4) AS dataset, 'bronze' AS layer, endpoint, snapshot_date, started_at,
        finished_at,

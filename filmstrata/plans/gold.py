@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmstrata.functions.ratings import RATING_SUM_TYPE, combined_totals, mean_of, mean_rating, rating_totals, sum_ratings
+from filmstrata.functions.ratings import (
+    RATING_SUM_TYPE,
+    combined_totals,
+    mean_of,
+    mean_rating,
+    rating_totals,
+    sum_ratings,
+)
 from filmstrata.functions.text import lower_ascii
 from filmstrata.model import DIM_MOVIE, FACT_RATING, STAR
 from filmstrata.operators.frames import top_per_key, union_by_name
@@ -96,7 +103,9 @@ def movie_scorecard(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         F.max("last_rated_at").alias("last_rated_at"),
     )
     scored = _by_movie_id(movies).join(figures, "movie_id", "left").fillna(0, ["rating_count"])
-    return scored.select("movie_id", "title", "rating_count", mean_rating(), "median_rating", "first_rated_at", "last_rated_at")
+    return scored.select(
+        "movie_id", "title", "rating_count", mean_rating(), "median_rating", "first_rated_at", "last_rated_at"
+    )
 
 
 def genre_scorecard(genres: DataFrame, movies: DataFrame, bridge: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -316,7 +325,9 @@ class MovieTotals:
 
 def gold_publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all dashboard reports together, so that they never disagree, and count the rows of each."""
-    published = publish_reports(open_warehouse(spark, data_dir), TableStore(spark, f"{scratch_folder(spark, 'lake')}/gold"))
+    published = publish_reports(
+        open_warehouse(spark, data_dir), TableStore(spark, f"{scratch_folder(spark, 'lake')}/gold")
+    )
     return union_by_name(
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, rows in published.items()
     )

@@ -73,7 +73,8 @@ FROM (
 USER_ACTIVITY = """
 WITH taste AS (
     SELECT user_id, count(*) AS genres, first(genre_id ORDER BY movies DESC, genre_id) AS top_genre_id
-    FROM (SELECT user_id, genre_id, count(*) AS movies FROM fact_rating JOIN bridge_movie_genre USING (movie_id) GROUP BY ALL)
+    FROM (SELECT user_id, genre_id, count(*) AS movies
+          FROM fact_rating JOIN bridge_movie_genre USING (movie_id) GROUP BY ALL)
     GROUP BY user_id
 )
 SELECT user_id, count(*) AS rating_count, avg(rating) AS mean_rating, count(DISTINCT rated_at::DATE) AS active_days,

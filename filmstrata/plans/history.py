@@ -46,7 +46,9 @@ def rating_changes(ratings: DataFrame, snapshots: Sequence[Run]) -> DataFrame:
 
 def movie_versions(movies: DataFrame, snapshots: Sequence[Run]) -> DataFrame:
     """One row per movie and period of unchanged values, from ``valid_from`` up to but excluding ``valid_to``."""
-    stretches = unchanged_stretches(first_records(rows_of_runs(movies, snapshots)), DIM_MOVIE.key, DIM_MOVIE.value_columns)
+    stretches = unchanged_stretches(
+        first_records(rows_of_runs(movies, snapshots)), DIM_MOVIE.key, DIM_MOVIE.value_columns
+    )
     return stretches.select(
         *DIM_MOVIE.columns,
         date_of_snapshot(F.col("first_no"), snapshots).alias("valid_from"),
@@ -68,7 +70,9 @@ def late_arrivals(run_log: DataFrame, ratings: DataFrame) -> DataFrame:
         .groupBy(*identity)
         .agg(F.min("snapshot_no").alias("snapshot_no"))
     )
-    lateness = F.when(F.col("rated_at") < F.col("previous_start"), seconds_between(F.col("rated_at"), F.col("previous_start")))
+    lateness = F.when(
+        F.col("rated_at") < F.col("previous_start"), seconds_between(F.col("rated_at"), F.col("previous_start"))
+    )
     return (
         union_by_name([lookup_join(first_seen, later_runs, ["snapshot_no"]), later_runs])
         .groupBy("run_id")

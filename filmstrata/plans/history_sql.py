@@ -4,7 +4,8 @@ from filmstrata.plans.clean_sql import COMPLETE_RATING, SILVER
 
 _VALUES = ["title", "release_date", "original_language", "overview", "revenue"]
 _DIFFERING = ", ".join(f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END" for name in _VALUES)
-_NUMBERED_MOVIES = "states AS (SELECT snapshot_no, m.* EXCLUDE (snapshot_date) FROM silver_movie m JOIN snapshots USING (snapshot_date))"
+_NUMBERED_MOVIES = """
+states AS (SELECT snapshot_no, m.* EXCLUDE (snapshot_date) FROM silver_movie m JOIN snapshots USING (snapshot_date))"""
 _SIDES = """
 earlier AS (SELECT * REPLACE (snapshot_no + 1 AS snapshot_no), true AS present FROM states),
 later AS (SELECT *, true AS present FROM states WHERE snapshot_no > 1)"""
@@ -33,7 +34,8 @@ WHERE a.rating IS DISTINCT FROM b.rating OR a.rated_at IS DISTINCT FROM b.rated_
 MOVIE_VERSIONS = f"""
 WITH {SILVER}, {_NUMBERED_MOVIES}, stretches AS (
     SELECT id, {", ".join(_VALUES)}, stretch, min(snapshot_no) AS first_no, max(snapshot_no) AS last_no
-    FROM (SELECT *, snapshot_no - row_number() OVER (PARTITION BY id, {", ".join(_VALUES)} ORDER BY snapshot_no) AS stretch
+    FROM (SELECT *, snapshot_no - row_number() OVER (PARTITION BY id, {", ".join(_VALUES)} ORDER BY snapshot_no)
+                    AS stretch
           FROM states)
     GROUP BY ALL
 )

@@ -36,7 +36,6 @@ def schema_drift(fetches: DataFrame) -> DataFrame:
 def completeness(fetches: DataFrame) -> DataFrame:
     """Per traversal, the pages and records received, the totals announced, and a verdict on the two."""
     received, lowest = F.col("records_received"), F.col("total_min")
-    announced = F.when(F.isnotnull("record_count"), F.col("total"))
     verdict = (
         F.when(lowest.isNull(), "unknown")
         .when(lowest != F.col("total_max"), "unstable")
@@ -48,11 +47,11 @@ def completeness(fetches: DataFrame) -> DataFrame:
         read_pages(fetches)
         .groupBy(*TRAVERSAL_KEY)
         .agg(
-            F.count("record_count").alias("pages_delivered"),
-            F.count_if(F.isnull("record_count")).alias("pages_failed"),
+            F.count_if("delivered").alias("pages_delivered"),
+            F.count_if(~F.col("delivered")).alias("pages_failed"),
             F.coalesce(F.sum("record_count"), F.lit(0)).alias("records_received"),
-            F.min(announced).alias("total_min"),
-            F.max(announced).alias("total_max"),
+            F.min("total").alias("total_min"),
+            F.max("total").alias("total_max"),
         )
         .withColumn("verdict", verdict)
     )

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.functions.json_values import as_elements, as_members, as_strict_integer, as_string, bind, parse_quoted_document
+from filmstrata.functions.json_values import (
+    as_elements,
+    as_members,
+    as_strict_integer,
+    as_string,
+    bind,
+    parse_quoted_document,
+)
 from filmstrata.functions.lists import format_entries
 from filmstrata.functions.text import nan_to_null, parse_double, parse_int64, parse_iso_date
 from filmstrata.model import GENRE_LIST_TYPE
@@ -133,7 +140,9 @@ def prepare_source_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the source movies table from the metadata export, and show it with its genre lists as text."""
     movies = write_table(readable_movies(_parsed_movies(spark, data_dir)), scratch_folder(spark, "source-movies"))
     genres = format_entries(F.col("genres")).alias("genres")
-    return movies.select("line_no", "id", "original_title", "original_language", genres, "overview", "release_date", "revenue")
+    return movies.select(
+        "line_no", "id", "original_title", "original_language", genres, "overview", "release_date", "revenue"
+    )
 
 
 def prepare_source_genres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ BronzeTables = Mapping[Collection, DataFrame]
 def row_constraint_counts(bronze: BronzeTables) -> DataFrame:
     """Per run, dataset and row rule of its warehouse table, the rows checked and those that break it."""
     return union_by_name(
-        count_rule_violations(rows.withColumn("dataset", F.lit(collection.name)), TARGET_OF[collection], ["run_id", "dataset"])
+        count_rule_violations(
+            rows.withColumn("dataset", F.lit(collection.name)), TARGET_OF[collection], ["run_id", "dataset"]
+        )
         for collection, rows in bronze.items()
     )
 
@@ -44,7 +46,9 @@ def repeated_primary_keys(bronze: BronzeTables) -> DataFrame:
         key = TARGET_OF[collection].key
         values = [name for name in rows.columns if name not in ("run_id", "seq", "file_no", *key)]
         return repeated_keys(rows, ["run_id", *key], values).select(
-            F.lit(collection.name).alias("dataset"), "run_id", format_key(key).alias("row_key"), "row_count", "version_count"
+            F.lit(collection.name)
+            .alias("dataset"), "run_id", format_key(key)
+            .alias("row_key"), "row_count", "version_count"
         )
 
     return union_by_name(of(collection, rows) for collection, rows in bronze.items())
@@ -83,8 +87,10 @@ def missing_parents(bronze: BronzeTables, stored_genres: DataFrame, stored_movie
 
     def of(relation: str, children: DataFrame, column: str, in_run: DataFrame, stored: DataFrame) -> DataFrame:
         pointers = children.select("run_id", F.col(column).alias("id"))
-        missing = missing_keys(pointers, in_run, ["run_id", "id"]).join(stored, "id", "left_anti")
-        return missing.select("run_id", F.lit(relation).alias("relation"), F.col("id").alias("missing_id"), "child_rows")
+        missing = missing_keys(pointers, in_run, ["run_id", "id"]).join(stored.select("id"), "id", "left_anti")
+        return missing.select(
+            "run_id", F.lit(relation).alias("relation"), F.col("id").alias("missing_id"), "child_rows"
+        )
 
     return of("rating_movie", bronze[RATINGS], "movie_id", bronze[MOVIES], stored_movies).unionByName(
         of("movie_genre", genre_links(bronze[MOVIES], "run_id"), "genre_id", bronze[GENRES], stored_genres)
@@ -133,13 +139,17 @@ def duplicate_clusters(movies: DataFrame) -> DataFrame:
     """
     identity = ["title", "release_date"]
     sightings = materialize(
-        movies.select("id", fold_title(F.col("title")).alias("title"), parse_iso_date(F.col("release_date")).alias("release_date"))
+        movies.select(
+            "id", fold_title(F.col("title")).alias("title"), parse_iso_date(F.col("release_date")).alias("release_date")
+        )
         .where("title != '' and release_date is not null")
         .distinct(),
         "sightings",
     )
     anchors = sightings.groupBy(*identity).agg(F.min("id").alias("anchor"), F.count("*").alias("ids")).where("ids > 1")
-    members = connected_components(lookup_join(sightings, anchors, identity).select("id", "anchor")).toDF("id", "cluster_id")
+    members = connected_components(
+        lookup_join(sightings, anchors, identity).select("id", "anchor")
+    ).toDF("id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup_join(members, sizes, ["cluster_id"]).select("id", "cluster_id", "cluster_size")
 

@@ -41,7 +41,8 @@ WITH {SILVER}, merged AS (
     SELECT snapshot_date, id, title, release_date, 'batch' AS origin FROM silver_movie
     UNION ALL
     SELECT snapshot_date, id, title, release_date, 'stored'
-    FROM (FROM dim_movie, (SELECT DISTINCT snapshot_date FROM silver_movie)) ANTI JOIN silver_movie USING (snapshot_date, id)
+    FROM (FROM dim_movie, (SELECT DISTINCT snapshot_date FROM silver_movie))
+    ANTI JOIN silver_movie USING (snapshot_date, id)
 )
 SELECT *, count(*) OVER (PARTITION BY snapshot_date, title, release_date) AS group_size
 FROM merged WHERE title IS NOT NULL AND release_date IS NOT NULL QUALIFY group_size > 1

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,23 +17,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from filmstrata.sources.files import Files
+from filmstrata.sources.files import Files, write_table
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # No job depends on these settings for its result; they only make it faster.
 RECOMMENDED_SETTINGS = {
+    "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_scratch_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
@@ -90,16 +97,32 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which is removed when the application ends.
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a scratch table.
 
-    The result has no lineage, outlives any executor, and has a true size for join planning.
+    The result has no lineage, outlives any executor, and has a true size for join planning. It is
+    removed at the end of the enclosing `scratch_scope`, or else when the application ends.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    Files(spark).remove_on_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(rows.sparkSession, label)
+    stored = write_table(rows, folder, partition_by)
+    if (scope := _scratch_scope.get()) is None:
+        Files(rows.sparkSession).remove_on_exit(folder)
+    else:
+        scope.append(folder)
+    return stored
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block materializes as soon as it ends."""
+    folders: list[str] = []
+    outer = _scratch_scope.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(outer)
+        for folder in folders:
+            Files(spark).remove(folder)
 
 
 @contextmanager
@@ -121,7 +144,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Submit ``job`` for a handful of items at once, so that small tables do not idle the cluster."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 
 

@@ -61,7 +61,9 @@ def parse_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
         reason = reason.when(F.isnotnull(f"_text_{index}") & F.isnull(column.stored_as), column.header)
 
     typed = records.withColumn("_fields", fields).withColumns(texts).withColumns(values)
-    parsed = with_costly_columns(typed, {"reason": reason}).drop("_fields", *texts)
+    parsed = with_costly_columns(
+        typed, {**{name: F.col(name) for name in values}, "reason": reason}
+    ).drop("_fields", *texts)
     return parsed.withColumn("csv_line", F.when(F.isnotnull("reason"), line))
 
 
@@ -136,7 +138,9 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
     )
     is_open, last_turn = _state_before(Window.partitionBy("source_file").orderBy("block"))
     # What the earlier blocks leave behind enters each block as a row without a place, which sorts first.
-    handed_over = blocks.select("source_file", "block", is_open.alias("sets"), F.lit(0).alias("flips"), last_turn.alias("turn"))
+    handed_over = blocks.select(
+        "source_file", "block", is_open.alias("sets"), F.lit(0).alias("flips"), last_turn.alias("turn")
+    )
 
     is_open, last_turn = _state_before(Window.partitionBy("source_file", "block").orderBy("place"))
     start = F.when((is_open == 1) & (inside | closes), last_turn).otherwise(F.col("place"))

@@ -114,6 +114,10 @@ class Bronze(RunFolders):
     def read(self, collection: Collection, runs: Sequence[Run], skip_unreadable: bool = False) -> DataFrame:
         return self.scan(collection, runs).records(skip_unreadable).withColumnRenamed("date", "snapshot_date")
 
+    def lines(self, collection: Collection, runs: Sequence[Run]) -> DataFrame:
+        """The records as unparsed text, which is enough to count them."""
+        return self.scan(collection, runs).lines().withColumnRenamed("date", "snapshot_date")
+
     def manifest_path(self, dataset: str, run: Run) -> str:
         return f"{self.folder(dataset, run)}/manifest.json"
 
@@ -126,7 +130,9 @@ class Bronze(RunFolders):
         document = self.files.read_json(path) if self.files.exists(path) else {}
         if document.get("status") not in FINISHED:
             return None
-        times = {name: datetime.fromisoformat(document[name]) for name in ("started_at", "finished_at") if document[name]}
+        times = {
+            name: datetime.fromisoformat(document[name]) for name in ("started_at", "finished_at") if document[name]
+        }
         return Manifest(**{**document, **times, "snapshot_date": run.snapshot_date})
 
     def promised_records(self, collection: Collection, run: Run) -> int:
@@ -150,7 +156,9 @@ class Bronze(RunFolders):
     def runs(self) -> list[Run]:
         """The runs that came to an end, oldest first. One that was killed is not among them."""
         documents = map(self.files.read_json, self.files.glob(f"{self.root}/_runs/run_id=*.json"))
-        return sorted(Run(each["run_id"], date.fromisoformat(each["snapshot_date"]), each["status"]) for each in documents)
+        return sorted(
+            Run(each["run_id"], date.fromisoformat(each["snapshot_date"]), each["status"]) for each in documents
+        )
 
 
 @dataclass(frozen=True)
@@ -217,7 +225,9 @@ class Silver:
 
     def _released(self, dates: date | str) -> list[CleanSnapshot]:
         documents = filter(None, map(self.files.read_json, self.files.glob(self._document_path(dates))))
-        return [CleanSnapshot(**each | {"snapshot_date": date.fromisoformat(each["snapshot_date"])}) for each in documents]
+        return [
+            CleanSnapshot(**each | {"snapshot_date": date.fromisoformat(each["snapshot_date"])}) for each in documents
+        ]
 
     def _document_path(self, day: date | str) -> str:
         return f"{self.root}/_snapshots/date={day}.json"
@@ -226,7 +236,9 @@ class Silver:
 def count_by_date(frames: Mapping[str, DataFrame]) -> Counter[tuple[str, date]]:
     """The rows of several named frames per ``snapshot_date``, counted in one job."""
     named = union_by_name(rows.select(F.lit(name).alias("name"), "snapshot_date") for name, rows in frames.items())
-    return Counter({(name, day): count for name, day, count in named.groupBy("name", "snapshot_date").count().collect()})
+    return Counter(
+        {(name, day): count for name, day, count in named.groupBy("name", "snapshot_date").count().collect()}
+    )
 
 
 class Lake:

@@ -26,6 +26,9 @@ MAX_FILE_SIZE = 128 * 1024 * 1024
 
 GZIP_SUFFIXES = (".ndjson.gz", ".json.gz")
 
+# The default level makes a write some 40% slower, for files that are only an eighth smaller.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_FILL = 0.95
 _SIZING_ROWS = 1000
@@ -51,13 +54,15 @@ def mean_line_size(rows: DataFrame) -> float | None:
     return sum(sizes) / len(sizes) if sizes else None
 
 
-def write_ndjson(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), line_size: float | None = None) -> None:
+def write_ndjson(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), line_size: float | None = None
+) -> None:
     """Write compact gzip NDJSON without a shuffle: a new folder, or just those partitions of one that get rows.
 
     Null fields are kept and non-ASCII text is not escaped. Given the mean ``line_size``, each task
     starts a new file at about `MAX_FILE_SIZE`; `write_rotated` holds a size exactly.
     """
-    options = {"compression": "gzip", "partitionOverwriteMode": "dynamic", **KEEP_NULLS}
+    options = {"partitionOverwriteMode": "dynamic", **_GZIP, **KEEP_NULLS}
     if line_size:
         options["maxRecordsPerFile"] = str(math.ceil(MAX_FILE_SIZE / line_size))
     spelled = rows.select(*wire_columns(rows, rows.columns))
@@ -83,21 +88,26 @@ def write_rotated(
     plan = [(value, cap_for(size), math.ceil(size / (_FILE_FILL * cap_for(size)))) for value, size in sizes]
     caps = small_table(spark, plan, f"{partition} {dict(rows.dtypes)[partition]}, cap bigint, lanes bigint")
 
-    lane = Window.partitionBy(partition, "lane").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    lane = F.xxhash64(partition, F.pmod(F.xxhash64("line", F.spark_partition_id()), "lanes"))
+    so_far = Window.partitionBy("lane").orderBy("lane").rowsBetween(Window.unboundedPreceding, 0)
     staging = f"{folder}/_staging-{uuid.uuid4().hex}"
     (
         lookup_join(lines, caps, [partition])
-        .withColumn("lane", F.pmod(F.xxhash64("line", F.spark_partition_id()), "lanes"))
-        .withColumn("cut", F.floor((F.sum(line_size).over(lane) - line_size) / F.col("cap")))
-        .select(partition, "lane", "cut", "line")
-        .write.partitionBy(partition, "lane", "cut")
-        .text(staging, compression="gzip")
+        .withColumns({"lane": lane, "size": line_size})
+        .withColumn("cut", F.floor((F.sum("size").over(so_far) - F.col("size")) / F.col("cap")))
+        .select("lane", "cut", partition, "line")
+        .write.options(**_GZIP)
+        .partitionBy("lane", "cut", partition)
+        .text(staging)
     )
 
-    sources = files.glob(f"{staging}/*/*/*/part-*")
+    def folder_of(path: str) -> str:
+        return path.split("/")[-2]
+
+    sources = sorted(files.glob(f"{staging}/*/*/*/part-*"), key=folder_of)
     targets = [
         f"{folder}/{name}/part-{number:04d}.ndjson.gz"
-        for name, parts in groupby(sources, key=lambda path: path.split("/")[-4])
+        for name, parts in groupby(sources, key=folder_of)
         for number, _ in enumerate(parts)
     ]
     with ThreadPoolExecutor(_RENAME_THREADS) as pool:
@@ -148,8 +158,8 @@ class NdjsonScan:
         return lookup_join(self._parse(ignoreCorruptFiles="true"), skipped, ["file_path"], "left_anti")
 
     def lines(self, **options: str) -> DataFrame:
-        """The unparsed lines, as ``value``."""
-        return self._load("text", StructType().add("value", "string"), **options)
+        """The lines that are not blank, unparsed, as ``value``."""
+        return self._load("text", StructType().add("value", "string"), **options).where(F.trim("value") != "")
 
     def files(self, *measures: Column) -> DataFrame:
         """One row per file: ``state`` "read" or "skipped", its ``record_count`` and the given aggregates.
@@ -166,8 +176,10 @@ class NdjsonScan:
         stored = self._load("binaryFile", StructType.fromDDL(_FILE_SCHEMA))
         intact = ~F.lower("file_path").endswith(".gz") | inflates("content")
         # The JSON source checks only the fields that a query uses; from_json with options checks all.
-        record = F.from_json("value", self._stored_schema().add("_raw", "string"), {"columnNameOfCorruptRecord": "_raw"})
-        lines = self.lines(ignoreCorruptFiles="true").where(F.trim("value") != "")
+        record = F.from_json(
+            "value", self._stored_schema().add("_raw", "string"), {"columnNameOfCorruptRecord": "_raw"}
+        )
+        lines = self.lines(ignoreCorruptFiles="true")
         parsed = self._typed(lines.select("file_path", record.alias("record")).select("file_path", "record.*"))
         counted = parsed.groupBy("file_path").agg(
             F.count("_raw").alias("_malformed"), F.count("*").alias("record_count"), *measures

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.json_values import allow_repeated_keys, as_elements, as_strict_integer, parse_document
+from filmstrata.functions.json_values import (
+    allow_repeated_keys,
+    as_elements,
+    as_strict_integer,
+    is_array,
+    parse_document,
+)
 from filmstrata.operators.frames import first_per_key
 
 FETCH_SCHEMA = (
@@ -26,23 +32,21 @@ PAGE_KEY = (*TRAVERSAL_KEY, "page_offset")
 def read_pages(fetches: DataFrame) -> DataFrame:
     """One row per page that was asked for, taken from the fetch that counts.
 
-    The body gives way to ``data``, its ``record_count``, the announced ``total`` and ``body_bytes``.
-    ``record_count`` is null for a page that was never delivered. Each body is parsed once, and a
-    reader that needs no records shuffles none.
+    The body gives way to ``delivered``, ``data``, its ``record_count``, the announced ``total`` and
+    ``body_bytes``. Each body is parsed once, and a reader that needs no records shuffles none.
     """
     allow_repeated_keys(fetches.sparkSession)
-    document = F.when(F.col("http_status") == 200, parse_document(F.col("body")))
+    document = parse_document(F.col("body"), data="data", total="pagination.total")
+    data = F.col("document.data")
     contents = {
-        "data": F.try_variant_get("document", "$.data", "variant"),
-        "total": as_strict_integer(F.try_variant_get("document", "$.pagination.total", "variant")),
+        "delivered": is_array(data),
+        "data": data,
+        "record_count": F.array_size(as_elements(data)),
+        "total": F.when(is_array(data), as_strict_integer(F.col("document.total"))),
+        "body_bytes": F.octet_length("body"),
     }
-    opened = (
-        fetches.withColumns({"document": document, "body_bytes": F.octet_length("body")})
-        .withColumns(contents)
-        .withColumn("record_count", F.array_size(as_elements(F.col("data"))))
-        .drop("body", "document")
-    )
-    return first_per_key(opened, PAGE_KEY, [F.isnull("record_count"), "fetch_id"])
+    opened = fetches.withColumn("document", F.when(F.col("http_status") == 200, document)).withColumns(contents)
+    return first_per_key(opened.drop("body", "document"), PAGE_KEY, [F.desc("delivered"), "fetch_id"])
 
 
 def page_records(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:

@@ -160,7 +160,7 @@ class PagedSource:
         """
         pages = read_pages(self.capture(spark, "", scratch_folder(spark, "capture")))
         given_up, received, announced = pages.agg(
-            F.count_if(F.isnull("record_count")), F.sum("record_count"), F.max_by("total", "page_offset")
+            F.count_if(~F.col("delivered")), F.sum("record_count"), F.max_by("total", "page_offset")
         ).first()
         if given_up or received != announced:
             raise ServiceError(f"{self.endpoint}: {received or 0} of {announced} records, {given_up} pages given up")

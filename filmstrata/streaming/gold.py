@@ -37,7 +37,9 @@ class DailyGenreRatings(TableJob):
 
     def apply(self, batch: DataFrame, base: Commit) -> dict[str, list[str]]:
         dated = batch.withColumn("rating_date", F.col("rated_at").cast("date"))
-        return self.totals.plus(base, self.store.stage(self.totals.name, genre_totals(self.bridge, dated, "rating_date")))
+        return self.totals.plus(
+            base, self.store.stage(self.totals.name, genre_totals(self.bridge, dated, "rating_date"))
+        )
 
     def read(self) -> DataFrame:
         return self.totals.read().select("genre_id", "rating_date", "rating_count", mean_rating())
@@ -92,10 +94,14 @@ class RatingSessions(TableJob):
 
 def stream_daily_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the dashboard with daily rating volume and mean per genre as ratings arrive."""
-    job = DailyGenreRatings(spark, scratch_folder(spark, "daily-genre-ratings"), read_table(spark, data_dir, "bridge_movie_genre"))
+    job = DailyGenreRatings(
+        spark, scratch_folder(spark, "daily-genre-ratings"), read_table(spark, data_dir, "bridge_movie_genre")
+    )
     return backfill(job, read_table(spark, data_dir, "fact_rating"))
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's arriving ratings into sittings, to tell bulk rating from steady use."""
-    return backfill(RatingSessions(spark, scratch_folder(spark, "rating-sessions")), read_table(spark, data_dir, "fact_rating"))
+    return backfill(
+        RatingSessions(spark, scratch_folder(spark, "rating-sessions")), read_table(spark, data_dir, "fact_rating")
+    )

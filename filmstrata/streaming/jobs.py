@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from filmstrata.session import session_settings
+from filmstrata.session import scratch_scope, session_settings
 from filmstrata.sources.files import read_parquet
 from filmstrata.sources.store import Commit, TableStore
 
@@ -83,7 +83,8 @@ class TableJob(StreamJob):
     def apply_once(self, batch: DataFrame, batch_id: int) -> None:
         base = self.store.head()
         if batch_id > base.marks.get(_LAST_BATCH, -1):
-            self.store.publish(base, self.apply(batch, base), {_LAST_BATCH: batch_id})
+            with scratch_scope(self.spark):
+                self.store.publish(base, self.apply(batch, base), {_LAST_BATCH: batch_id})
         else:
             # Spark's own state for this batch is only saved if the batch is computed.
             batch.write.format("noop").mode("append").save()

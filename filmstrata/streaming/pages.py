@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from filmstrata.model import COLLECTIONS, Collection
 from filmstrata.operators.frames import first_per_key
 from filmstrata.operators.joins import lookup_join
-from filmstrata.plans.extract import bronze_columns, check_pages, quarantine_columns
-from filmstrata.session import cached, concurrently, scratch_folder
+from filmstrata.plans.extract import accepted_records, check_pages, refused_records
+from filmstrata.session import concurrently, scratch_folder
 from filmstrata.sources.lake import QUARANTINE_SCHEMA
 from filmstrata.sources.ndjson import NdjsonScan, write_ndjson
 from filmstrata.sources.pages import PAGE_KEY, read_pages
@@ -43,17 +43,16 @@ class PageIngest(TableJob):
         target = ["run_id", F.lit(base.version + 1).alias("batch")]
 
         def ingest(collection: Collection) -> str:
-            pages = read_pages(batch.where(F.col("endpoint") == collection.endpoint)).where(F.isnotnull("record_count"))
+            pages = read_pages(batch.where(F.col("endpoint") == collection.endpoint)).where("delivered")
             new = pages.join(counted, list(PAGE_KEY), "left").where("counted_id is null or fetch_id < counted_id")
-            with cached(check_pages(new, collection)) as records:
-                layers = {
-                    "bronze": records.where("valid").select(*bronze_columns(), *target),
-                    "quarantine": records.where("not valid").select(*quarantine_columns(), *target),
-                }
-                for layer, rows in layers.items():
-                    write_ndjson(rows, f"{self.folder}/{layer}/{collection.name}", ["run_id", "batch"])
-                counts = F.count_if("valid").alias("records_valid"), F.count_if(~F.col("valid")).alias("records_invalid")
-                return self.store.stage(self.ledger.name, records.groupBy(*PAGE_KEY, "fetch_id").agg(*counts))
+            checked = check_pages(new, collection)
+            for layer, records in (("bronze", accepted_records), ("quarantine", refused_records)):
+                write_ndjson(records(checked, *target), f"{self.folder}/{layer}/{collection.name}", ["run_id", "batch"])
+            entries = checked.groupBy(*PAGE_KEY, "fetch_id").agg(
+                F.count_if(F.col("layer") == "bronze").alias("records_valid"),
+                F.count_if(F.col("layer") == "quarantine").alias("records_invalid"),
+            )
+            return self.store.stage(self.ledger.name, entries)
 
         return self.ledger.plus(base, *concurrently(batch.sparkSession, ingest, COLLECTIONS))
 
@@ -72,7 +71,9 @@ class PageIngest(TableJob):
 
     def _counted(self, layer: str, collection: Collection, schema: str) -> DataFrame:
         root = f"{self.folder}/{layer}/{collection.name}"
-        scan = NdjsonScan(self.spark, self.store.files.glob(root), schema, partitions="run_id string, batch bigint", base=root)
+        scan = NdjsonScan(
+            self.spark, self.store.files.glob(root), schema, partitions="run_id string, batch bigint", base=root
+        )
         fetches = self.ledger.read().where(F.col("endpoint") == collection.endpoint).select("run_id", "fetch_id")
         return lookup_join(scan.records().drop("batch", "file_path"), fetches, fetches.columns, "left_semi")
 

@@ -9,7 +9,8 @@ JOIN (WITH {RECORDS} SELECT run_id, endpoint, count(*) AS page_count FROM counte
 """
 
 FETCH_HEALTH = """
-SELECT endpoint, time_bucket(INTERVAL 5 MINUTES, fetched_at) - to_minutes(back) AS window_start, count(*) AS fetch_count,
+SELECT endpoint, time_bucket(INTERVAL 5 MINUTES, fetched_at) - to_minutes(back) AS window_start,
+       count(*) AS fetch_count,
        count(*) FILTER (http_status IN (429, 500, 502, 503, 504)) AS retryable_count,
        count(*) FILTER (http_status IS NULL) AS timeout_count,
        count(*) FILTER (http_status IS DISTINCT FROM 200) / count(*) AS failure_share

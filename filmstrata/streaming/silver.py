@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filmstrata.functions.ratings import rating_totals
 from filmstrata.functions.lists import distinct_ids
+from filmstrata.functions.ratings import rating_totals
 from filmstrata.functions.text import parse_iso_date
 from filmstrata.model import BRIDGE_MOVIE_GENRE, DIM_MOVIE, FACT_RATING
 from filmstrata.operators.frames import first_per_key, union_by_name
@@ -26,6 +26,7 @@ from filmstrata.streaming.backfill import backfill
 from filmstrata.streaming.jobs import LayeredTable, StreamJob, TableJob
 
 _INPUT_BYTES_PER_STATE_PARTITION = 256 << 20
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -44,7 +45,9 @@ class RatingUpserts(TableJob):
         super().__init__(spark, folder)
         self.movies = movies
         self.facts = LayeredTable(self.store, FACT_RATING.name, FACT_RATING.schema, latest_ratings)
-        self.rejects = LayeredTable(self.store, "rejected_ratings", f"run_id string, {FACT_RATING.schema}, reasons string")
+        self.rejects = LayeredTable(
+            self.store, "rejected_ratings", f"run_id string, {FACT_RATING.schema}, reasons string"
+        )
         if initial and not (head := self.store.head()).version:
             self.store.publish(head, {self.facts.name: [self.store.files.absolute(initial)]})
 
@@ -70,7 +73,9 @@ class MovieUpserts(TableJob):
     def __init__(self, spark: SparkSession, folder: str, run_log: DataFrame) -> None:
         super().__init__(spark, folder)
         self.finished_runs = run_log.where(F.col("status").isin(*FINISHED)).select("run_id")
-        self.movies = LayeredTable(self.store, DIM_MOVIE.name, f"{DIM_MOVIE.schema}, {self._VERSION}", self._newest_records)
+        self.movies = LayeredTable(
+            self.store, DIM_MOVIE.name, f"{DIM_MOVIE.schema}, {self._VERSION}", self._newest_records
+        )
         self.links = LayeredTable(
             self.store, BRIDGE_MOVIE_GENRE.name, f"{BRIDGE_MOVIE_GENRE.schema}, {self._VERSION}", self._newest_links
         )
@@ -89,7 +94,10 @@ class MovieUpserts(TableJob):
             movies = records.withColumn("release_date", parse_iso_date(F.col("release_date"))).drop("genres")
             genre_id = F.explode_outer(distinct_ids(F.col("genres"))).alias("genre_id")
             links = records.select(F.col("id").alias("movie_id"), genre_id, "run_id", "seq")
-            staged = {table: self.store.stage(table.name, rows) for table, rows in ((self.movies, movies), (self.links, links))}
+            staged = {
+                table: self.store.stage(table.name, rows)
+                for table, rows in ((self.movies, movies), (self.links, links))
+            }
         return self.movies.plus(base, staged[self.movies]) | self.links.plus(base, staged[self.links])
 
     def bridge(self, commit: Commit | None = None) -> DataFrame:
@@ -115,7 +123,7 @@ class DistinctRatingLog(StreamJob):
         self.log = f"{folder}/rating_log"
         self.settings = {
             "spark.sql.shuffle.partitions": state_partitions,
-            "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_PROVIDER,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         }
@@ -170,7 +178,9 @@ class RatingsAwaitingMovies(TableJob):
         ratings = flag_orphans(batch.where(F.isnotnull("rating")), arrived.unionByName(new_movies), self._KEY)
         released = self.released.stage(ratings.where("not is_orphan").drop("is_orphan").unionByName(woken))
         held_back = self.store.stage(self.waiting.name, ratings.where("is_orphan").drop("is_orphan"))
-        return self.arrived.plus(base, new_layer) | self.released.plus(base, released) | self.waiting.plus(base, held_back)
+        return self.arrived.plus(
+            base, new_layer
+        ) | self.released.plus(base, released) | self.waiting.plus(base, held_back)
 
     def read(self) -> DataFrame:
         """Per run and movie, the count, sum and latest time of the released ratings."""
@@ -193,7 +203,9 @@ def stream_upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a stream of repeated full snapshots into an append-only log in which every rating appears once."""
     ratings = read_table(spark, data_dir, "bronze_ratings")
-    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(ratings) / _INPUT_BYTES_PER_STATE_PARTITION))
+    partitions = max(
+        spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(ratings) / _INPUT_BYTES_PER_STATE_PARTITION)
+    )
     return backfill(DistinctRatingLog(spark, scratch_folder(spark, "rating-log"), partitions), ratings)
 
 

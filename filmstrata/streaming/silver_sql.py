@@ -14,7 +14,8 @@ SELECT * FROM (
 
 NEWEST_MOVIES = f"""
 SELECT id, title, {iso_date("release_date")} AS release_date, original_language, overview, revenue,
-       coalesce(array_to_string(list_sort(list_distinct(list_transform(genres, lambda g: g.id))), ','), '') AS genre_ids,
+       coalesce(array_to_string(list_sort(list_distinct(list_transform(genres, lambda g: g.id))), ','), '')
+           AS genre_ids,
        run_id
 FROM bronze_movies JOIN ingest_runs USING (run_id) WHERE status IN ('success', 'partial')
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_id DESC, seq) = 1

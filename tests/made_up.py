@@ -88,13 +88,37 @@ def _bronze(chance: random.Random) -> dict[str, list[tuple]]:
         return [pair and {"id": pair[0], "name": pair[1]} for pair in pairs]
 
     lists = [None, [], entries(None), entries((1, "a"), (1, "b"), (None, "c")), entries((10, None), (2, "d"))]
-    dates = [None, "", "1987", "2001-02-30", " 1995-10-30", "1995-10-30\n", "0000-01-01", *["1995-10-30", "0001-01-01"] * 3]
-    genres = [(run, *chance.choice([*GENRES, (1, None), (4, "y" * 21), (5, "Noir")])) for run in DIRTY_RUNS for _ in range(6)]
+    dates = [
+        None,
+        "",
+        "1987",
+        "2001-02-30",
+        " 1995-10-30",
+        "1995-10-30\n",
+        "0000-01-01",
+        *["1995-10-30", "0001-01-01"] * 3,
+    ]
+    genres = [
+        (run, *chance.choice([*GENRES, (1, None), (4, "y" * 21), (5, "Noir")])) for run in DIRTY_RUNS for _ in range(6)
+    ]
     movies = [
         (
             run,
             chance.choice([*MOVIE_IDS, *range(30, 60)]),
-            chance.choice([None, "", " ", "Film 1", " film  1 ", "Film 2", "É", "é", "t" * 201, *map("Film {}".format, range(3, 14))]),
+            chance.choice(
+                [
+                    None,
+                    "",
+                    " ",
+                    "Film 1",
+                    " film  1 ",
+                    "Film 2",
+                    "É",
+                    "é",
+                    "t" * 201,
+                    *map("Film {}".format, range(3, 14)),
+                ]
+            ),
             chance.choice(dates),
             chance.choice([None, "", "en", "l" * 51]),
             chance.choice([None, "", "Ваздро\n🎞"]),
@@ -119,7 +143,10 @@ def _bronze(chance: random.Random) -> dict[str, list[tuple]]:
     offered = MOVIE_IDS[:3] + MOVIE_IDS[4:]
     genres += [(LOADABLE_RUN, *genre) for genre in [(1, "Sailor's Yarn"), (2, "Noir"), (10, "x" * 20), (11, "New")]]
     movies += movies[:10] + [(run[0], 70, "Steady", None, None, "", 0, []) for run in RUNS if run[0] != "b-empty"]
-    movies += [(LOADABLE_RUN, each, f"Film {each}", chance.choice(dates), "en", None, 7, chance.choice(lists)) for each in offered * 2]
+    movies += [
+        (LOADABLE_RUN, each, f"Film {each}", chance.choice(dates), "en", None, 7, chance.choice(lists))
+        for each in offered * 2
+    ]
     ratings += ratings[:20] + [(LOADABLE_RUN, 0, *rating) for rating in _distinct_ratings(chance, [404, *offered], 0.4)]
     order = chance.sample(range(-50, 1000), len(movies))
     return {
@@ -130,7 +157,27 @@ def _bronze(chance: random.Random) -> dict[str, list[tuple]]:
 
 
 def _requests(chance: random.Random) -> list[tuple]:
-    arguments = [None, "", "0", "1", "3", "+5", " 7 ", "007", "-1", "64", "130", "5000", "1e2", "4.0", "\t3", "3\n", "٣", "9" * 18, "9" * 19]
+    arguments = [
+        None,
+        "",
+        "0",
+        "1",
+        "3",
+        "+5",
+        " 7 ",
+        "007",
+        "-1",
+        "64",
+        "130",
+        "5000",
+        "1e2",
+        "4.0",
+        "\t3",
+        "3\n",
+        "٣",
+        "9" * 18,
+        "9" * 19,
+    ]
     requests = [
         (
             request_id,
@@ -152,8 +199,22 @@ def _exports(chance: random.Random) -> dict[str, list[tuple]]:
     def integer() -> str:
         return mostly(["1", "2", "+3", "-3", "007", '"4"', "", '""', str(BIG)], [" 1", "1.0", "x", str(2**63), '1"'])
 
-    good_lists = ["", "[]", "\"[{'id': 1, 'name': 'Noir'}, {'name': \"\"Kid's\"\", 'id': -2}]\"", "\"[{'id': 1, 'name': ''}]\""]
-    bad_lists = ["[", "[] x", "null", "[null]", "[7]", "\"{'id': 1, 'name': 'A'}\"", "\"[{'id': '1', 'name': 'A'}]\"", "[{'id': 1}]"]
+    good_lists = [
+        "",
+        "[]",
+        "\"[{'id': 1, 'name': 'Noir'}, {'name': \"\"Kid's\"\", 'id': -2}]\"",
+        "\"[{'id': 1, 'name': ''}]\"",
+    ]
+    bad_lists = [
+        "[",
+        "[] x",
+        "null",
+        "[null]",
+        "[7]",
+        "\"{'id': 1, 'name': 'A'}\"",
+        "\"[{'id': '1', 'name': 'A'}]\"",
+        "[{'id': 1}]",
+    ]
     texts = ["", " padded ", "back\\slash", '"a, ""b""\r\nc\\"', '","', "Ваздро 🎞"]
     movie_lines = [
         ",".join(
@@ -170,7 +231,14 @@ def _exports(chance: random.Random) -> dict[str, list[tuple]]:
         for _ in range(150)
     ]
     rating_lines = [
-        ",".join([integer(), integer(), mostly(["", "NaN", "4.5", "4.50", "+3", "-0.0", "0", "3.0000001"], ["4.", ".5", "1e0", "nan", "3,5"]), integer()])
+        ",".join(
+            [
+                integer(),
+                integer(),
+                mostly(["", "NaN", "4.5", "4.50", "+3", "-0.0", "0", "3.0000001"], ["4.", ".5", "1e0", "nan", "3,5"]),
+                integer(),
+            ]
+        )
         for _ in range(300)
     ]
     extras = [None, "", ",,,", "userId,movieId,rating,timestamp"]
@@ -195,7 +263,9 @@ def _record(chance: random.Random, collection: str, number: int) -> object:
             "user_id": number + 1,
             "movie_id": chance.choice([True, 2, "3", 4.0, 9, 404]),
             "rating": chance.choice([0, 4.5, "4.50", 5]),
-            "timestamp": chance.choice([0, -1.5, "20000000001", "2024-03-10 02:30", "2024-03-10T02:30:00.1234567-05:30", "0001-01-01"]),
+            "timestamp": chance.choice(
+                [0, -1.5, "20000000001", "2024-03-10 02:30", "2024-03-10T02:30:00.1234567-05:30", "0001-01-01"]
+            ),
         },
     }[collection]
     key = chance.choice(list(valid))
@@ -219,13 +289,29 @@ def _pages(chance: random.Random) -> list[Fetch]:
                 body = page_body(records, chance.choice([9] * 12 + [12, "9", 9.5, 2**63]))
                 target = chance.choice([offset + 5] * 8 + [offset + 10, offset, "9" * 19])
                 link = None if offset == 15 else f'</x?my_offset=1&offset={target}>; rel="next"'
-                failures = [(503, body), (None, None), (200, body[:-1]), (200, body + "x"), (200, '{"data": {}}'), (404, "")]
+                failures = [
+                    (503, body),
+                    (None, None),
+                    (200, body[:-1]),
+                    (200, body + "x"),
+                    (200, '{"data": {}}'),
+                    (404, ""),
+                ]
                 attempts = chance.sample(failures, chance.choice([0, 1, 2]))
                 if whole or chance.random() < 0.8:
-                    attempts += [(200, body), (200, page_body([{"id": 666, "name": "Too late"}]))][: chance.choice([1, 1, 2])]
+                    attempts += [
+                        (200, body),
+                        (200, page_body([{"id": 666, "name": "Too late"}])),
+                    ][: chance.choice([1, 1, 2])]
                 for status, text in attempts:
-                    at = datetime(2024, 3, 9, 23, 50) + timedelta(seconds=150 * len(fetches), microseconds=len(fetches) % 2)
-                    fetches.append(Fetch(len(fetches), run_id, f"/api/v1/{collection}", shard, offset, at, status, link, text))
-    fetches.append(Fetch(-1, "007", "/api/v1/people", fetched_at=datetime(2024, 3, 8), body=page_body([{"id": 1}, "text"])))
+                    at = datetime(2024, 3, 9, 23, 50) + timedelta(
+                        seconds=150 * len(fetches), microseconds=len(fetches) % 2
+                    )
+                    fetches.append(
+                        Fetch(len(fetches), run_id, f"/api/v1/{collection}", shard, offset, at, status, link, text)
+                    )
+    fetches.append(
+        Fetch(-1, "007", "/api/v1/people", fetched_at=datetime(2024, 3, 8), body=page_body([{"id": 1}, "text"]))
+    )
     chance.shuffle(fetches)
     return fetches

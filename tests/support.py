@@ -50,7 +50,9 @@ def captured_run(run_id: str = "run-1", day: int = 1, **collections: list) -> li
         "ratings": [{"user_id": 1, "movie_id": 1, "rating": 4.5, "timestamp": 86400}],
     }
     return [
-        Fetch(day * 10 + number, run_id, f"/api/v1/{name}", fetched_at=datetime(2025, 6, day, 2), body=page_body(records))
+        Fetch(
+            day * 10 + number, run_id, f"/api/v1/{name}", fetched_at=datetime(2025, 6, day, 2), body=page_body(records)
+        )
         for number, (name, records) in enumerate((defaults | collections).items())
     ]
 
@@ -65,10 +67,12 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    def comparable(value: object) -> tuple:
-        return value is None, round(value, 6) if isinstance(value, float) else value
+    """Sorted with nulls last. The last digits of a double decide only between rows that are otherwise equal."""
 
-    return sorted(map(tuple, rows), key=lambda row: tuple(map(comparable, row)))
+    def key(row: tuple, digits: int) -> list[tuple]:
+        return [(value is None, round(value, digits) if isinstance(value, float) else value) for value in row]
+
+    return sorted(map(tuple, rows), key=lambda row: (key(row, 6), key(row, 15)))
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -95,13 +99,19 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
         assert frame.columns == result.columns
         expected = in_order(result.fetchall())
     assert rows_of(frame) == [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row) for row in expected
+        tuple(
+            pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row
+        ) for row in expected
     ]
 
 
 def lines_in(folder: Path) -> list[str]:
     """The lines of all gzip files under a folder."""
-    return [line for path in sorted(folder.rglob("part-*.gz")) for line in gzip.decompress(path.read_bytes()).decode().splitlines()]
+    return [
+        line
+        for path in sorted(folder.rglob("part-*.gz"))
+        for line in gzip.decompress(path.read_bytes()).decode().splitlines()
+    ]
 
 
 def plan_of(frame: DataFrame) -> str:

@@ -26,10 +26,14 @@ def store(lake, run, dataset, *files, with_manifest=True):
     folder = Path(lake.bronze.folder(dataset, run))
     folder.mkdir(parents=True)
     for number, records in enumerate(files):
-        (folder / f"part-{number:04d}.ndjson.gz").write_bytes(gzip.compress("\n".join(map(json.dumps, records)).encode()))
+        (folder / f"part-{number:04d}.ndjson.gz").write_bytes(
+            gzip.compress("\n".join(map(json.dumps, records)).encode())
+        )
     if with_manifest:
         counts = sum(map(len, files)), 0
-        lake.bronze.write_manifest(Manifest(run.run_id, dataset, "", run.snapshot_date, datetime.min, None, run.status, *counts))
+        lake.bronze.write_manifest(
+            Manifest(run.run_id, dataset, "", run.snapshot_date, datetime.min, None, run.status, *counts)
+        )
     lake.bronze.record_run(run)
     return folder
 
@@ -37,7 +41,9 @@ def store(lake, run, dataset, *files, with_manifest=True):
 def test_the_first_movie_record_is_the_first_by_file_and_line(lake):
     later = [{"id": number % 3, "title": "later" * number, "genres": [{"id": 9}]} for number in range(300)]
     first = [{"id": 1, "title": "first", "release_date": "1987"}, {"id": 1, "title": "second"}]
-    store(lake, Run("a", MONDAY, "success"), "movies", first, [{"id": 2, "genres": [None, {"id": 5}, {"id": 5}]}, *later])
+    store(
+        lake, Run("a", MONDAY, "success"), "movies", first, [{"id": 2, "genres": [None, {"id": 5}, {"id": 5}]}, *later]
+    )
     clean(lake.bronze, lake.silver)
     movies = lake.silver.read(DIM_MOVIE, [MONDAY]).select("id", "title", "release_date")
     assert rows_of(movies) == [(0, "", None), (1, "first", None), (2, None, None)]

@@ -42,7 +42,9 @@ def test_revenue_quantiles_are_true_values_near_their_rank(spark, data_dir):
     statement = "SELECT genre_id, revenue FROM dim_movie JOIN bridge_movie_genre ON id = movie_id WHERE revenue > 0"
     revenues = grouped(sql_rows(data_dir, statement))
     found = rows_of(estimates.approx_revenue_quantiles(spark, data_dir))
-    assert [row[:3] for row in found] == [(genre, each, len(revenues[genre])) for genre in revenues for each in (25, 50, 75, 90, 99)]
+    assert [row[:3] for row in found] == [
+        (genre, each, len(revenues[genre])) for genre in revenues for each in (25, 50, 75, 90, 99)
+    ]
     for genre, percentile, count, estimate in found:
         positions = range(bisect_left(revenues[genre], estimate) + 1, bisect_right(revenues[genre], estimate) + 1)
         assert any(abs(position - count * percentile / 100) <= 0.01 * count + 1 for position in positions)
@@ -64,7 +66,9 @@ def test_hot_movies(spark, data_dir):
 
 @every_folder
 def test_run_overlap(spark, data_dir):
-    rows = sql_rows(data_dir, "SELECT run_id, user_id || ':' || movie_id AS pair FROM bronze_ratings WHERE pair IS NOT NULL")
+    rows = sql_rows(
+        data_dir, "SELECT run_id, user_id || ':' || movie_id AS pair FROM bronze_ratings WHERE pair IS NOT NULL"
+    )
     keys = {run_id: set(pairs) for run_id, pairs in grouped(rows).items()}
     assert rows_of(estimates.approx_run_overlap(spark, data_dir)) == [
         (
@@ -84,7 +88,9 @@ def test_errors_stay_small_once_the_sketches_are_full(spark, tmp_path):
     ratings = numbers.select(F.lit("a").alias("run_id"), number.alias("user_id"), movie_id.alias("movie_id"))
 
     hot = rows_of(estimates.hot_movies(ratings))
-    assert hot == [("a", movie, size, pytest.approx(size / step, abs=0.0025 * size)) for movie, step in ((-2, 99), (-1, 3))]
+    assert hot == [
+        ("a", movie, size, pytest.approx(size / step, abs=0.0025 * size)) for movie, step in ((-2, 99), (-1, 3))
+    ]
 
     cut_off = ratings.where(F.col("user_id") < size / 4).withColumn("run_id", F.lit("b"))
     [overlap] = rows_of(estimates.run_overlap(ratings.union(cut_off).union(cut_off)))
@@ -92,7 +98,9 @@ def test_errors_stay_small_once_the_sketches_are_full(spark, tmp_path):
 
     bridge = numbers.select(number.alias("movie_id"), F.lit(1).alias("genre_id"))
     quantiles = rows_of(estimates.revenue_quantiles(numbers.withColumn("revenue", 2**60 + 1 + 2 * number), bridge))
-    assert all(value % 2 and abs((value - 2**60) / 2 / size - percentile / 100) < 0.01 for _, percentile, _, value in quantiles)
+    assert all(
+        value % 2 and abs((value - 2**60) / 2 / size - percentile / 100) < 0.01 for _, percentile, _, value in quantiles
+    )
 
     rated_at = F.explode(F.array(F.lit("2023-01-01"), F.lit("2024-01-01")).cast("array<timestamp_ntz>"))
     twice = numbers.select(number.alias("user_id"), F.lit(1).alias("movie_id"), rated_at.alias("rated_at"))

@@ -21,7 +21,16 @@ def files_under(folder):
 
 def test_only_a_complete_object_with_a_data_array_delivers(spark):
     good = '{"data": [1, 2]}'
-    bodies = [good, f" {good}\n", '{"data": 5, "data": []}', good[:-1], good + "}", good + good, f"{good},{good}", f"{good}]"]
+    bodies = [
+        good,
+        f" {good}\n",
+        '{"data": 5, "data": []}',
+        good[:-1],
+        good + "}",
+        good + good,
+        f"{good},{good}",
+        f"{good}]",
+    ]
     bodies += [f"[{good}]", "{'data': []}", '{"data": null}', '{"data": "[]"}', '{"Data": []}', "", None]
     fetches = [Fetch(number, page_offset=number, body=body) for number, body in enumerate(bodies)]
     pages = read_pages(fetch_table(spark, [*fetches, Fetch(99, page_offset=99, http_status=503, body=good)]))
@@ -34,11 +43,16 @@ def test_paged_records_keep_their_json_value(spark, request, folder):
         return [(*row[:-1], json.loads(row[-1])) for row in rows]
 
     data_dir = request.getfixturevalue(folder)
-    assert decoded(rows_of(extract_paged_records(spark, data_dir))) == decoded(sql_rows(data_dir, extract_sql.PAGED_RECORDS))
+    assert decoded(
+        rows_of(extract_paged_records(spark, data_dir))
+    ) == decoded(sql_rows(data_dir, extract_sql.PAGED_RECORDS))
 
 
 def test_a_run_is_laid_out_as_bronze_quarantine_and_manifests(spark, tmp_path):
-    movies = [{"id": "1", "title": "Féerie", "genres": [{"id": 1, "name": "Noir"}], "z": 1}, {"id": 0, "genres": [], "Z": None}]
+    movies = [
+        {"id": "1", "title": "Féerie", "genres": [{"id": 1, "name": "Noir"}], "z": 1},
+        {"id": 0, "genres": [], "Z": None},
+    ]
     lake = Lake(spark, str(tmp_path))
     extract(fetch_table(spark, captured_run("007", genres=[], movies=movies)), lake)
 
@@ -55,7 +69,10 @@ def test_a_run_is_laid_out_as_bronze_quarantine_and_manifests(spark, tmp_path):
             "endpoint": "/api/v1/movies",
             "retrieved_at": "2025-06-01T02:00:00Z",
             "record": movies[1],
-            "validation_errors": [{"field_path": "id", "error": "greater_than"}, {"field_path": "title", "error": "missing"}],
+            "validation_errors": [
+                {"field_path": "id", "error": "greater_than"},
+                {"field_path": "title", "error": "missing"},
+            ],
             "fetch_id": 11,
             "page_position": 1,
         }
@@ -105,5 +122,10 @@ def test_run_ids_sort_by_start_time():
 
 def test_a_day_is_represented_by_its_last_finished_run():
     first, second = date(2025, 1, 1), date(2025, 1, 2)
-    runs = [Run("d", first, "failed"), Run("c", first, "partial"), Run("b", first, "success"), Run("a", second, "success")]
+    runs = [
+        Run("d", first, "failed"),
+        Run("c", first, "partial"),
+        Run("b", first, "success"),
+        Run("a", second, "success"),
+    ]
     assert [run.run_id for run in snapshots_of(runs)] == ["c", "a"]

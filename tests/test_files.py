@@ -42,8 +42,12 @@ def test_a_line_size_makes_a_task_start_new_files(spark, tmp_path):
 
 def test_rotation_holds_its_cap_for_uneven_lines_and_copies(spark, tmp_path):
     chance = random.Random(2)
-    rows = [("uneven", "é" * chance.choice([0, 3, 50, 900])) for _ in range(120)] + [("copies", "x")] * 300 + [("one", "")]
-    write_rotated(small_table(spark, rows, "run string, text string").coalesce(1), str(tmp_path), "run", lambda size: 700)
+    rows = [
+        ("uneven", "é" * chance.choice([0, 3, 50, 900])) for _ in range(120)
+    ] + [("copies", "x")] * 300 + [("one", "")]
+    write_rotated(
+        small_table(spark, rows, "run string, text string").coalesce(1), str(tmp_path), "run", lambda size: 700
+    )
 
     assert sorted(path.name for path in tmp_path.iterdir()) == ["run=copies", "run=one", "run=uneven"]
     for folder in tmp_path.iterdir():
@@ -134,11 +138,18 @@ def test_legacy_movies_lose_their_index_and_get_integer_revenue(spark, tmp_path)
     imported = import_table(spark, DIM_MOVIE, str(tmp_path / "old.parquet"), str(tmp_path / "new"))
     assert imported.columns == [*DIM_MOVIE.columns, "revenue_inexact"]
     assert rows_of(imported)[0] == (0, "Fog", date(1995, 10, 30), None, None, 0, False)
-    assert [row[-2:] for row in rows_of(imported)[1:]] == [(None, False), (2**53 - 1, False), (None, True), (None, True)]
+    assert [row[-2:] for row in rows_of(imported)[1:]] == [
+        (None, False),
+        (2**53 - 1, False),
+        (None, True),
+        (None, True),
+    ]
 
 
 def test_legacy_ratings_get_exact_decimals_and_times_without_a_zone(spark, tmp_path):
     times = pd.to_datetime(["2024-03-10T02:30:00.000001Z"])
-    pd.DataFrame({"user_id": 1.0, "movie_id": 2, "rating": 2.3, "timestamp": times}).to_parquet(tmp_path / "old.parquet")
+    pd.DataFrame(
+        {"user_id": 1.0, "movie_id": 2, "rating": 2.3, "timestamp": times}
+    ).to_parquet(tmp_path / "old.parquet")
     imported = import_table(spark, FACT_RATING, str(tmp_path / "old.parquet"), str(tmp_path / "new"))
     assert rows_of(imported) == [(1, 2, Decimal("2.3"), datetime(2024, 3, 10, 2, 30, 0, 1))]

@@ -8,7 +8,11 @@ from filmstrata.functions.ratings import sum_ratings
 from filmstrata.session import small_table
 
 CASES = [
-    (text.parse_int64, "string", {"+7": 7, "-007": -7, " 7": None, "7\n": None, "7.0": None, str(2**63): None, "": None}),
+    (
+        text.parse_int64,
+        "string",
+        {"+7": 7, "-007": -7, " 7": None, "7\n": None, "7.0": None, str(2**63): None, "": None},
+    ),
     (text.parse_double, "string", {"4.50": 4.5, "-3": -3.0, "4.": None, "1e2": None, "Infinity": None, "4d": None}),
     (
         text.parse_iso_date,

@@ -34,7 +34,11 @@ def test_predictions_beat_the_mean(spark, medium_dir):
 
 
 def test_held_out_ratings_have_no_influence_and_strangers_get_a_prediction(spark, tmp_path_factory):
-    training = [(1, 1, Decimal("5.0"), TRAINING_TIME), (1, 2, Decimal("9.9"), TRAINING_TIME), (2, 1, Decimal("0.0"), TRAINING_TIME)]
+    training = [
+        (1, 1, Decimal("5.0"), TRAINING_TIME),
+        (1, 2, Decimal("9.9"), TRAINING_TIME),
+        (2, 1, Decimal("0.0"), TRAINING_TIME),
+    ]
 
     def guesses(known, stars):
         held_out = [(user, movie, Decimal(stars), HELD_OUT_TIME) for user, movie in [(2, 2), (1, 9), (9, 1), (9, 9)]]
@@ -64,7 +68,9 @@ def checked_lists(spark, data_dir):
 def test_recommendations_are_better_and_more_varied_than_the_chart(spark, medium_dir):
     lists, baseline = checked_lists(spark, medium_dir)
     _, held_out = split(medium_dir)
-    hits, baseline_hits = (sum(movie in each.get(user, []) for user, movie, _ in held_out) for each in (lists, baseline))
+    hits, baseline_hits = (
+        sum(movie in each.get(user, []) for user, movie, _ in held_out) for each in (lists, baseline)
+    )
     variety, baseline_variety = (len(set().union(*each.values())) for each in (lists, baseline))
     assert hits >= baseline_hits
     assert variety >= 3 * baseline_variety
@@ -78,7 +84,11 @@ def test_lists_are_short_only_when_movies_run_out(spark, request, no_broadcast,
 def test_most_held_out_genres_are_found(spark, medium_dir):
     links = set(sql_rows(medium_dir, "FROM bridge_movie_genre"))
     labelled = {movie for movie, _ in links}
-    asked = [movie for (movie,) in sql_rows(medium_dir, "SELECT id FROM dim_movie") if movie % 5 == 0 or movie not in labelled]
+    asked = [
+        movie
+        for (movie,) in sql_rows(medium_dir, "SELECT id FROM dim_movie")
+        if movie % 5 == 0 or movie not in labelled
+    ]
 
     predicted = rows_of(predict_missing_genres(spark, medium_dir))
     assert [row[:2] for row in predicted] == [(movie, movie in labelled) for movie in asked]
@@ -86,14 +96,25 @@ def test_most_held_out_genres_are_found(spark, medium_dir):
 
 
 def test_genres_come_from_training_labels_only_and_from_the_whole_overview(spark, tmp_path_factory):
-    overviews = {1: "ship sea", 2: "gun rain", 3: "rain", 5: "Ship, SEA!", -10: "secret", 6: None, 7: " ", 8: "x " * 9000 + "ship sea"}
+    overviews = {
+        1: "ship sea",
+        2: "gun rain",
+        3: "rain",
+        5: "Ship, SEA!",
+        -10: "secret",
+        6: None,
+        7: " ",
+        8: "x " * 9000 + "ship sea",
+    }
     movies = [(movie_id, "Title", None, None, overview, None) for movie_id, overview in overviews.items()]
 
     def predictions(links):
         data_dir = write_tables(tmp_path_factory.mktemp("movies"), dim_movie=movies, bridge_movie_genre=links)
         return {movie: genre for movie, _, genre in rows_of(predict_missing_genres(spark, data_dir))}
 
-    assert predictions([(1, 11), (2, 22), (3, 22), (5, 33), (-10, 33), (404, 44)]) == {5: 11, -10: 22, 6: 22, 7: 22, 8: 11}
+    assert predictions(
+        [(1, 11), (2, 22), (3, 22), (5, 33), (-10, 33), (404, 44)]
+    ) == {5: 11, -10: 22, 6: 22, 7: 22, 8: 11}
     assert predictions([(5, 33)]) == dict.fromkeys(overviews)
 
 

@@ -51,7 +51,9 @@ def test_first_per_key_keeps_whole_rows_and_limits_before_the_shuffle(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, either_join, how):
-    lookup = small_table(spark, [(7, "a"), (7, "b"), (None, "c"), *[(key, "d") for key in range(8, 300)]], "key bigint, tag string")
+    lookup = small_table(
+        spark, [(7, "a"), (7, "b"), (None, "c"), *[(key, "d") for key in range(8, 300)]], "key bigint, tag string"
+    )
     assert rows_of(lookup_join(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, "key", how))
 
 
@@ -70,7 +72,9 @@ def test_orphans(spark, either_join):
 
 
 def test_positions_run_through_all_ranges(spark, many_partitions):
-    rows = spark.range(5000).select(F.when(F.col("id") % 3 != 0, F.col("id") % 11).alias("key"), (-F.col("id")).alias("tie"))
+    rows = spark.range(5000).select(
+        F.when(F.col("id") % 3 != 0, F.col("id") % 11).alias("key"), (-F.col("id")).alias("tie")
+    )
     ordered = with_positions(rows, [F.asc_nulls_last("key"), "tie"])
     assert ordered.total == 5000
     assert len(ordered.rows.inputFiles()) == 8
@@ -127,7 +131,10 @@ def test_follow_links_equals_walking(spark, block_bits):
     chance = random.Random(5)
     chains = {
         chain: {
-            node: (chance.choice([node + 1] * 200 + [node + 2, node + 9, node + 40] * 5 + [None, node, 0]), chance.randrange(4))
+            node: (
+                chance.choice([node + 1] * 200 + [node + 2, node + 9, node + 40] * 5 + [None, node, 0]),
+                chance.randrange(4),
+            )
             for node in range(-2, 150)
             if chance.random() < 0.99
         }
@@ -167,7 +174,9 @@ def test_components_join_long_chains_and_hubs(spark):
 def test_most_similar_equals_comparing_all_pairs(spark, giants, basket_size):
     chance = random.Random(giants)
     shares = {user: 0.75 if user < giants else 0.03 for user in range(60)}
-    users_of = {item: {user for user, share in shares.items() if item == 0 or chance.random() < share} for item in range(90)}
+    users_of = {
+        item: {user for user, share in shares.items() if item == 0 or chance.random() < share} for item in range(90)
+    }
 
     expected = []
     for item, users in users_of.items():
@@ -178,5 +187,7 @@ def test_most_similar_equals_comparing_all_pairs(spark, giants, basket_size):
         )
         expected += [(item, place, other, shared, -score) for place, (score, other, shared) in enumerate(scored[:4], 1)]
 
-    memberships = small_table(spark, [(item, user) for item, users in users_of.items() for user in users], "item bigint, user bigint")
+    memberships = small_table(
+        spark, [(item, user) for item, users in users_of.items() for user in users], "item bigint, user bigint"
+    )
     assert rows_of(most_similar(memberships, 4, 2, basket_size)) == in_order(expected)

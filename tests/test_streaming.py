@@ -30,7 +30,11 @@ JOBS = {
         ["bronze_ratings"],
         silver_sql.LATEST_RATINGS,
     ),
-    MovieUpserts: (lambda spark, folder: read_tables(spark, folder, "ingest_runs"), ["bronze_movies"], silver_sql.NEWEST_MOVIES),
+    MovieUpserts: (
+        lambda spark, folder: read_tables(spark, folder, "ingest_runs"),
+        ["bronze_movies"],
+        silver_sql.NEWEST_MOVIES,
+    ),
     RatingsAwaitingMovies: (lambda *_: [], ["bronze_ratings", "bronze_movies"], silver_sql.RELEASED_RATING_TOTALS),
     DailyGenreRatings: (
         lambda spark, folder: read_tables(spark, folder, "bridge_movie_genre"),
@@ -119,7 +123,9 @@ def test_an_older_rating_never_wins_and_rejects_keep_their_reasons(spark, tmp_pa
     older, unknown = ("b", 0, 1, 1, Decimal("5.0"), NOON - timedelta(days=200)), ("b", 0, 1, 2, Decimal("5.0"), None)
     deliver(job, [older, unknown], SCHEMAS["bronze_ratings"])
     assert rows_of(job.read()) == [(1, 1, Decimal("1.0"), NOON)]
-    assert rows_of(job.rejects.read().select("movie_id", "reasons")) == [(2, "not_null(rated_at),foreign_key(movie_id)")]
+    assert rows_of(
+        job.rejects.read().select("movie_id", "reasons")
+    ) == [(2, "not_null(rated_at),foreign_key(movie_id)")]
 
 
 def test_the_rating_log_only_grows(spark, tmp_path):

@@ -17,7 +17,8 @@ from filmstrata.sources.pages import read_records
 from tests.support import Fetch, fetch_table, plan_of
 
 NUMBERS = [
-    *"0 -0 -0.0 7 -7 7.0 7.50 4.5 4.55 5 5.1 -0.5 9.9 10 -10 1e2 1E10 45e-1 1.5e0 1e-7 1e-30 1e18 1e19 1e30 1e400".split(),
+    *"0 -0 -0.0 7 -7 7.0 7.50 4.5 4.55 5 5.1 -0.5 9.9 10 -10".split(),
+    *"1e2 1E10 45e-1 1.5e0 1e-7 1e-30 1e18 1e19 1e30 1e400".split(),
     *"9007199254740993 9007199254740993.0 9223372036854775807 9223372036854775808 -9223372036854775808".split(),
     *"4.500000000000000000000000 4.500000000000000000000001 123456789012345678901234567890".split(),
     *"20000000000 20000000001 20000000000.5 -20000000000 -20000000001 1.9999999 -0.0000001 1623191468250.9999".split(),
@@ -33,7 +34,13 @@ TEXTS = [
     *["Mon, 00 Oct 1995 00:00:00 GMT", "Mon, 30 Oct 0000 00:00:00 GMT", "Mon, 30 Oct 1995 24:00:00 GMT"],
     *["Mon, 30 Oct 1995 00:00:60 GMT", "Mod, 30 Oct 1995 00:00:00 GMT", "Mon, 30 Oct 1995 00:00:00 GMT\n"],
     *["2024-02-29", "2023-02-29", "2024-02", "2024-2-9", "2024-03-10Z", "2024-03-10T", "2024-03-10T02", "0000-01-01"],
-    *["2024-03-10T02:30", "2024-03-10 02:30Z", "2024-03-10T02:30+23:59", "2024-03-10T02:30:15-00:30", "2024-03-10t02:30"],
+    *[
+        "2024-03-10T02:30",
+        "2024-03-10 02:30Z",
+        "2024-03-10T02:30+23:59",
+        "2024-03-10T02:30:15-00:30",
+        "2024-03-10t02:30",
+    ],
     *["2024-03-10T02:30:15.1234569999Z", "2024-03-10T02:30:15.", "2024-03-10T24:00", "2024-03-10T02:30:60"],
     *["0001-01-01T00:00+00:01", "0001-01-01T00:00-00:01", "9999-12-31T23:59:59.9999999", "9999-12-31T23:59-00:01"],
 ]
@@ -78,7 +85,9 @@ def as_timestamp(value):
 
 
 def length_error(shortest, longest):
-    return lambda text: "string_too_short" if len(text) < shortest else "string_too_long" if len(text) > longest else None
+    return lambda text: "string_too_short" if len(
+        text
+    ) < shortest else "string_too_long" if len(text) > longest else None
 
 
 def rating_error(stars):
@@ -149,8 +158,12 @@ def test_every_value_in_every_field_is_judged_as_in_python(spark, collection):
     texts = [json_object({**VALID[collection], name: value}) for name in FIELDS[collection] for value in choices]
     texts += [json_object({name: chance.choice(choices) for name in FIELDS[collection]}) for _ in range(200)]
     if collection is MOVIES:
-        entries = [json_object({**VALID[GENRES], name: value}) for name in FIELDS[GENRES] for value in choices] + JSON_VALUES
-        texts += [json_object({**VALID[MOVIES], "genres": f"[{json_object(VALID[GENRES])}, {entry}]"}) for entry in entries]
+        entries = [
+            json_object({**VALID[GENRES], name: value}) for name in FIELDS[GENRES] for value in choices
+        ] + JSON_VALUES
+        texts += [
+            json_object({**VALID[MOVIES], "genres": f"[{json_object(VALID[GENRES])}, {entry}]"}) for entry in entries
+        ]
     texts += JSON_VALUES
 
     found = dict(zip(texts, check_in_spark(spark, collection, texts), strict=True))
@@ -174,11 +187,18 @@ def test_all_broken_fields_are_named_down_to_the_list_element(spark):
 
 
 def test_lenient_forms_give_exact_values(spark):
-    movie = '{"id": " 7.0 ", "title": " ", "release_date": "tue, 3 oct 1995 23:00:00 gmt", "revenue": 9007199254740993, "genres": []}'
-    [(values, _)] = check_in_spark(spark, MOVIES, [movie])
-    assert (values["id"], values["title"], values["release_date"], values["revenue"]) == (7, " ", date(1995, 10, 3), 2**53 + 1)
-
-    [(values, _)] = check_in_spark(spark, RATINGS, ['{"user_id": true, "movie_id": 2.0, "rating": "4.50", "timestamp": 1260759144}'])
+    movie = {"id": " 7.0 ", "title": " ", "release_date": "tue, 3 oct 1995 23:00:00 gmt", "revenue": 2**53 + 1}
+    [(values, _)] = check_in_spark(spark, MOVIES, [json.dumps(movie | {"genres": []})])
+    assert (
+        values["id"],
+        values["title"],
+        values["release_date"],
+        values["revenue"],
+    ) == (7, " ", date(1995, 10, 3), 2**53 + 1)
+
+    [(values, _)] = check_in_spark(
+        spark, RATINGS, ['{"user_id": true, "movie_id": 2.0, "rating": "4.50", "timestamp": 1260759144}']
+    )
     assert list(values.values()) == [1, 2, Decimal("4.5"), datetime(2009, 12, 14, 2, 52, 24)]
 
 

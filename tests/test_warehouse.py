@@ -15,7 +15,13 @@ from filmstrata.plans.clean import write_silver
 from filmstrata.plans.gold import MovieTotals, publish_rating_mart
 from filmstrata.plans.load import catch_up_ratings, load, load_sql_database, load_warehouse, open_warehouse
 from filmstrata.session import small_table
-from filmstrata.sources.sql_database import DIALECTS, BatchRefused, configured_database, create_statement, upsert_statements
+from filmstrata.sources.sql_database import (
+    DIALECTS,
+    BatchRefused,
+    configured_database,
+    create_statement,
+    upsert_statements,
+)
 from filmstrata.sources.store import ConcurrentCommit, TableStore
 from tests.support import rows_of, sql_rows, write_tables
 
@@ -115,7 +121,9 @@ def test_the_postgresql_statements_upsert_in_duckdb_which_shares_their_syntax(ta
 
 
 def test_a_load_that_dies_leaves_the_old_table(spark, warehouse):
-    failing = spark.range(3, 50).withColumn("name", F.when(F.col("id") < 49, F.hex("id")).otherwise(F.raise_error("lost")))
+    failing = spark.range(3, 50).withColumn(
+        "name", F.when(F.col("id") < 49, F.hex("id")).otherwise(F.raise_error("lost"))
+    )
     with pytest.raises(Exception, match="lost"):
         warehouse.load(DIM_GENRE, failing)
     assert rows_of(warehouse.read(DIM_GENRE)) == STORED[DIM_GENRE]
@@ -145,7 +153,9 @@ def test_a_cascade_is_one_commit_and_leaves_no_orphans(spark, warehouse):
 
 def test_rejected_ratings_are_written_with_all_their_reasons(spark, warehouse, tmp_path):
     rows = [("run", *rating(7, 1)), ("run", *rating(None, 9, "9.9")), ("run", *rating(8, None))]
-    catch_up_ratings(warehouse, small_table(spark, rows, f"run_id string, {FACT_RATING.schema}"), str(tmp_path / "rejects"))
+    catch_up_ratings(
+        warehouse, small_table(spark, rows, f"run_id string, {FACT_RATING.schema}"), str(tmp_path / "rejects")
+    )
     assert rows_of(warehouse.read(FACT_RATING)) == [*STORED[FACT_RATING], rating(7, 1)]
     assert rows_of(spark.read.parquet(str(tmp_path / "rejects")).select("user_id", "reasons")) == [
         (8, "not_null(movie_id)"),
@@ -183,7 +193,9 @@ def breaks_a_rule(table, batch, result, tables):
 
     if table is DIM_GENRE:
         names = [name for _, name in result]
-        return repeats(row[0] for row in batch) or repeats(names) or any(name is None or len(name) > 20 for name in names)
+        return repeats(row[0] for row in batch) or repeats(names) or any(
+            name is None or len(name) > 20 for name in names
+        )
     if table is DIM_MOVIE:
         bad_text = any(row[1] is None or len(row[1]) > 200 or len(row[3] or "") > 50 for row in result)
         return bad_text or repeats(row[1:3] for row in result if row[2])
@@ -193,7 +205,12 @@ def breaks_a_rule(table, batch, result, tables):
 
 
 def report_in_python(data_dir, tables):
-    statements = clean_sql.SILVER_GENRES, clean_sql.SILVER_MOVIES, clean_sql.SILVER_GENRE_LINKS, clean_sql.SILVER_RATINGS
+    statements = [
+        clean_sql.SILVER_GENRES,
+        clean_sql.SILVER_MOVIES,
+        clean_sql.SILVER_GENRE_LINKS,
+        clean_sql.SILVER_RATINGS,
+    ]
     silver = {table: sql_rows(data_dir, statement) for table, statement in zip(STAR, statements)}
     report = []
     for (day,) in sql_rows(data_dir, f"WITH {clean_sql.SILVER} SELECT snapshot_date FROM snapshots"):
@@ -205,7 +222,9 @@ def report_in_python(data_dir, tables):
             stopped = outcome != "loaded"
             after = tables[table] = before if stopped else result
             inserted = len(after) - len(before)
-            report.append((day, table.name, outcome, len(batch), inserted, len(set(after) - set(before)) - inserted, len(after)))
+            report.append(
+                (day, table.name, outcome, len(batch), inserted, len(set(after) - set(before)) - inserted, len(after))
+            )
     return sorted(report)
 
 
