@@ -24,6 +24,7 @@ from filmstrata.plans.gold import publish_rating_mart, publish_reports
 from filmstrata.plans.load import load, load_database
 from filmstrata.plans.prepare import prepare_source
 from filmstrata.session import build_session
+from filmstrata.sources.files import read_parquet
 from filmstrata.sources.lake import Lake
 from filmstrata.sources.pages import FETCH_SCHEMA
 from filmstrata.sources.runs import FAILED, snapshots_of
@@ -43,11 +44,12 @@ def _print(lines: Iterable[Mapping[str, object]]) -> None:
 
 def _fetches(lake: Lake, arguments: argparse.Namespace) -> DataFrame:
     if arguments.pages:
-        return lake.spark.read.schema(FETCH_SCHEMA).parquet(arguments.pages, recursiveFileLookup=True)
+        fetches = read_parquet(lake.spark, FETCH_SCHEMA, arguments.pages)
+        return fetches.where(fetches.run_id == arguments.run_id) if arguments.run_id else fetches
     if unset := [name for name in SERVICE_CREDENTIALS if name not in os.environ]:
         raise SystemExit(f"set {' and '.join(unset)} to sign in to the service")
     service = Service(arguments.service).sign_in(*(os.environ[name] for name in SERVICE_CREDENTIALS))
-    return capture_service(service, lake, connections=arguments.connections)
+    return capture_service(service, lake, arguments.run_id, arguments.connections)
 
 
 def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -79,9 +81,9 @@ def _clean(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Upsert silver snapshots into the Parquet warehouse or into a SQL database."""
     silver = Lake(spark, arguments.lake).silver
-    snapshots = [
-        each for each in silver.snapshots() if each.snapshot_date in arguments.date
-    ] if arguments.date else None
+    snapshots = None
+    if arguments.date:
+        snapshots = [each for each in silver.snapshots() if each.snapshot_date in arguments.date]
     if arguments.warehouse:
         report = load(silver, Warehouse(spark, arguments.warehouse), snapshots)
     else:
@@ -92,7 +94,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> bool:
-    """Extract, clean and load one run. After a stop, run it again with --pages on its capture."""
+    """Extract, clean and load one run. After a stop, run it again with its --run-id."""
     lake = Lake(spark, arguments.lake)
     report = run_elt(_fetches(lake, arguments), lake, Warehouse(spark, arguments.warehouse))
     _print([*map(asdict, report.manifests), *(line._asdict() for line in report.loads)])
@@ -127,6 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
         origin = command[name].add_mutually_exclusive_group(required=True)
         origin.add_argument("--service", help="base URL of the live service")
         origin.add_argument("--pages", help="Parquet table of fetches that were captured earlier")
+        command[name].add_argument("--run-id", help="the run to resume, or to pick from --pages")
         command[name].add_argument("--connections", type=int, help="the most requests in flight at once")
     for name in ("clean", "load"):
         command[name].add_argument(

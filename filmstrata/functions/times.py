@@ -49,7 +49,7 @@ def epoch_seconds(timestamp: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds from ``start`` to ``end``, with their fraction."""
-    return (end - start).cast("decimal(20,6)")
+    return (end - start).cast("decimal(18,6)")
 
 
 def _from_microseconds(microseconds: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,6 @@ from filmstrata.sources.tables import read_table
 # A key and a bias, with the row's own header.
 _BYTES_PER_BIAS = 24
 
-_PASSES_PER_STORE = 2
-
 
 @dataclass(frozen=True)
 class BiasModel:
@@ -44,7 +41,7 @@ def fit_biases(ratings: DataFrame, passes: int, damping: float) -> BiasModel:
     """Fit the movies to the users and then the users to the movies, ``passes`` times, from user biases of 0.
 
     ``damping`` counts as that many extra ratings without any bias, which pulls thinly rated movies
-    and users towards the mean. After the first pass only biases and partial sums are shuffled.
+    and users towards the mean. The ratings stay in place; each pass shuffles biases and partial sums.
     """
     mean, movie_count, user_count = ratings.agg(
         mean_of(sum_ratings(F.col("rating")), F.count("*")),
@@ -54,25 +51,19 @@ def fit_biases(ratings: DataFrame, passes: int, damping: float) -> BiasModel:
     mean = (LOWEST_RATING + HIGHEST_RATING) / 2 if mean is None else mean
     centred = ratings.select("user_id", "movie_id", (F.col("rating").cast("double") - mean).alias("deviation"))
 
-    def refit(key: str, with_biases: Callable[[DataFrame], DataFrame], others: DataFrame | None) -> DataFrame:
-        explained = centred.withColumn("bias", F.lit(0.0)) if others is None else with_biases(
-            others.drop("rating_count")
-        )
+    def refit(key: str, explained: DataFrame) -> DataFrame:
         bias = F.sum(F.col("deviation") - F.col("bias")) / (F.count("*") + damping)
         return explained.groupBy(key).agg(F.count("*").alias("rating_count"), bias.alias("bias"))
 
-    users = None
     with (
         repeated_lookups(centred, ["user_id"], user_count * _BYTES_PER_BIAS) as with_users,
         repeated_lookups(centred, ["movie_id"], movie_count * _BYTES_PER_BIAS) as with_movies,
     ):
-        for remaining in reversed(range(passes)):
-            movies = refit("movie_id", with_users, users)
-            if not remaining:
-                movies = materialize(movies, "movie-biases")
-            users = refit("user_id", with_movies, movies)
-            if remaining % _PASSES_PER_STORE == 0:
-                users = materialize(users, "user-biases")
+        movies = refit("movie_id", centred.withColumn("bias", F.lit(0.0)))
+        for _ in range(passes - 1):
+            users = refit("user_id", with_movies(movies))
+            movies = materialize(refit("movie_id", with_users(users)), "movie-biases")
+        users = materialize(refit("user_id", with_movies(movies)), "user-biases")
     return BiasModel(mean, movies, users)
 
 

@@ -1,6 +1,6 @@
 """Genres from overviews: multinomial naive Bayes, with the model kept as a table.
 
-The vocabulary has no cap and is never collected. Training is one aggregation and scoring one join.
+The vocabulary has no cap and is never collected. Training is an aggregation and scoring a join.
 """
 
 from __future__ import annotations
@@ -35,9 +35,8 @@ def predict_genres(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     A movie without any known word gets the commonest genre. Without labels there are no rows.
     """
     examples = labelled.select("overview", F.explode("genre_ids").alias("genre_id"))
-    counts = materialize(
-        _words(examples, "genre_id").groupBy("word", "genre_id").agg(F.count("*").alias("uses")), "word-counts"
-    )
+    uses = _words(examples, "genre_id").groupBy("word", "genre_id").agg(F.count("*").alias("uses"))
+    counts = materialize(uses, "word-counts")
     movies_of = dict(examples.groupBy("genre_id").count().collect())
     words_of = dict(counts.groupBy("genre_id").sum("uses").collect())
     background_share = _BACKGROUND_WEIGHT / max(len(movies_of), 1)

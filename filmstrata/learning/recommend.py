@@ -24,6 +24,7 @@ _DAMPING = 20
 _POPULARITY_WEIGHT = 0.3
 # Evidence is added up in whole parts of this size, so that the order of addition cannot change a list.
 _EVIDENCE_UNIT = 1e-9
+# A very active user needs much of the chart; its positions are listed this many at a time.
 _CHART_STEP = 4096
 
 
@@ -60,9 +61,8 @@ def recommend(ratings: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
         .agg((evidence + _POPULARITY_WEIGHT * F.max("popularity")).alias("score"), F.count("rated").alias("rated"))
         .where("rated = 0")
     )
-    return top_per_key(
-        unrated, ["user_id"], [F.desc("score"), "movie_id"], count
-    ).select("user_id", "place", "movie_id")
+    best = top_per_key(unrated, ["user_id"], [F.desc("score"), "movie_id"], count)
+    return best.select("user_id", "place", "movie_id")
 
 
 def _companions(history: DataFrame, chart: Ordered) -> DataFrame:
@@ -81,10 +81,8 @@ def _companions(history: DataFrame, chart: Ordered) -> DataFrame:
     frequent = lookup_join(meetings.where(F.col("meetings") >= _MIN_MEETINGS), chart.rows, ["movie_id"])
     best = top_per_key(frequent, ["source_id"], [F.desc("meetings"), "position"], _COMPANIONS_PER_MOVIE)
     evidence = (F.col("meetings") / (F.col("all_meetings") + _DAMPING) / _EVIDENCE_UNIT).cast("bigint")
-    return materialize(
-        best.join(totals, "source_id").select("source_id", "movie_id", "popularity", evidence.alias("evidence")),
-        "companions",
-    )
+    weighed = best.join(totals, "source_id").select("source_id", "movie_id", "popularity", evidence.alias("evidence"))
+    return materialize(weighed, "companions")
 
 
 def _chart_leaders(users: DataFrame, chart: Ordered, count: int) -> DataFrame:

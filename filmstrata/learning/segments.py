@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.functions.lists import constant_list
-from filmstrata.plans.gold import user_genre_counts
+from filmstrata.operators.joins import lookup_join
 from filmstrata.session import materialize
 from filmstrata.sources.files import empty_table
 from filmstrata.sources.tables import read_tables
@@ -20,17 +20,9 @@ SEGMENTS = 8
 def taste_profiles(bridge: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per user who rated a movie with a genre, the ``profile``: one share per genre, by ascending genre id."""
     genre_ids = sorted(genre_id for (genre_id,) in bridge.select("genre_id").distinct().collect())
-    per_user = user_genre_counts(bridge, ratings).groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("genre_id", "movies")))
-        .alias("by_genre"), F.sum("movies")
-        .alias("total")
-    )
-    shares = F.transform(
-        constant_list(genre_ids, "bigint"), lambda genre_id: F.coalesce(
-            F.col("by_genre")[genre_id], F.lit(0)
-        ) / F.col("total")
-    )
-    return per_user.select("user_id", shares.alias("profile"))
+    linked = lookup_join(ratings.select("user_id", "movie_id"), bridge, ["movie_id"])
+    shares = [F.count_if(F.col("genre_id") == genre_id) / F.count("*") for genre_id in genre_ids]
+    return linked.groupBy("user_id").agg(F.array(*shares).cast("array<double>").alias("profile"))
 
 
 def segment_profiles(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
@@ -38,11 +30,8 @@ def segment_profiles(profiles: DataFrame, segments: int = SEGMENTS, seed: int =
     points = materialize(profiles, "profiles").withColumn("features", array_to_vector("profile"))
     if points.isEmpty():
         return empty_table(profiles.sparkSession, "user_id bigint, segment int, distance double")
-    assigned = (
-        KMeans(k=segments, seed=seed, maxIter=20, tol=0.005, predictionCol="segment")
-        .fit(points)
-        .transform(points)
-    )
+    k_means = KMeans(k=segments, seed=seed, maxIter=20, tol=0.005, predictionCol="segment")
+    assigned = k_means.fit(points).transform(points)
 
     # The model's centres are one step behind its last assignment, so the true means are taken anew.
     means = dict(assigned.groupBy("segment").agg(Summarizer.mean(F.col("features"))).collect())

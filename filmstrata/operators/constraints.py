@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from graphlib import TopologicalSorter
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -134,30 +136,24 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], values: Sequence[str]) ->
 
 def audit_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Every declared constraint of the given tables, with the number of stored rows that break it."""
-    findings = []
-    for table, rows in tables.items():
-        by_row = count_rule_violations(rows, table)
-        null_key = F.exists(F.array(*map(F.isnull, table.key)), lambda is_null: is_null)
-        offenders = {
-            rule_label("primary_key", table.key): rows.groupBy(*table.key)
-            .count()
-            .where((F.col("count") > 1) | null_key),
-            **{rule_label("unique", columns): shared_values(rows, columns) for columns in table.unique},
-            **{
-                rule_label("foreign_key", [key.name]): missing_keys(
-                    rows, parent_keys(key, tables[key.parent]), [key.name]
-                )
-                for key in table.foreign_keys
-            },
-        }
-        counted = [
-            by_row.select(F.format_string("%s(%s)", "rule_name", "column_name").alias("rule"), "violations"),
-            *[
-                groups.agg(
-                    F.lit(rule).alias("rule"), F.coalesce(F.sum(groups.columns[-1]), F.lit(0)).alias("violations")
-                )
-                for rule, groups in offenders.items()
-            ],
-        ]
-        findings.append(union_by_name(counted).select(F.lit(table.name).alias("table_name"), "rule", "violations"))
-    return union_by_name(findings)
+    return union_by_name(
+        finding.select(F.lit(table.name).alias("table_name"), "rule", "violations")
+        for table in tables
+        for finding in _audit(table, tables)
+    )
+
+
+def _audit(table: Table, tables: Mapping[Table, DataFrame]) -> Iterator[DataFrame]:
+    def total(kind: str, columns: Sequence[str], groups: DataFrame, size: str) -> DataFrame:
+        violations = F.coalesce(F.sum(size), F.lit(0)).alias("violations")
+        return groups.agg(F.lit(rule_label(kind, columns)).alias("rule"), violations)
+
+    rows = tables[table]
+    yield count_rule_violations(rows, table).withColumn("rule", F.format_string("%s(%s)", "rule_name", "column_name"))
+    bad_key = reduce(or_, map(F.isnull, table.key), F.col("count") > 1)
+    yield total("primary_key", table.key, rows.groupBy(*table.key).count().where(bad_key), "count")
+    for columns in table.unique:
+        yield total("unique", columns, shared_values(rows, columns), "group_size")
+    for key in table.foreign_keys:
+        orphans = missing_keys(rows, parent_keys(key, tables[key.parent]), [key.name])
+        yield total("foreign_key", [key.name], orphans, "child_rows")

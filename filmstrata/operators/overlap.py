@@ -65,9 +65,8 @@ def _co_occurrences(memberships: DataFrame, busy: DataFrame, basket_size: int) -
         .agg(F.collect_list("item").alias("items"))
     )
     after_index = F.slice("items", F.col("index") + 2, F.size("items"))
-    within = baskets.select(
-        "items", F.posexplode("items").alias("index", "a")
-    ).select("a", F.explode(after_index).alias("b"))
+    members = baskets.select("items", F.posexplode("items").alias("index", "a"))
+    within = members.select("a", F.explode(after_index).alias("b"))
 
     # Two baskets of one user meet under a key of their own, which spreads a busy user over the cluster.
     partner = F.explode(F.sequence(F.lit(0), F.ceil(F.col("degree") / basket_size) - 1)).alias("partner")
@@ -93,9 +92,8 @@ def _shared_giants() -> Column:
 
 def _with_sizes(pairs: DataFrame, items: DataFrame, min_shared: int) -> DataFrame:
     """Both directions of each pair, with its shared giants added and the sum of its two ``sizes``."""
-    directions = F.array(
-        F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    )
+    mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    directions = F.array(F.struct("item", "other"), mirrored)
     return (
         pairs.join(items, "item")
         .join(items.toDF("other", "other_size", "other_mask"), "other")

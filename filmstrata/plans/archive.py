@@ -13,7 +13,7 @@ from filmstrata.session import concurrently, scratch_folder
 from filmstrata.sources.lake import Bronze, Lake, Manifest
 from filmstrata.sources.ndjson import MAX_FILE_SIZE, NdjsonScan, mean_line_size, write_rotated
 from filmstrata.sources.runs import Run, rows_of_runs, snapshots_of
-from filmstrata.sources.tables import read_table
+from filmstrata.sources.tables import read_table, read_tables
 
 # A run is cut into at least this many files, so that even a small one can be read in parallel.
 _FILES_PER_SMALL_RUN = 4
@@ -34,11 +34,15 @@ def archive_runs(bronze: Bronze, run_log: DataFrame, tables: Mapping[Collection,
         counts = dict(records.groupBy("run_id").count().collect())
         for run, entry in entries.items():
             manifest = Manifest(
+                run_id=run.run_id,
                 dataset=collection.name,
                 endpoint=collection.endpoint,
+                snapshot_date=run.snapshot_date,
+                started_at=entry.started_at,
+                finished_at=entry.finished_at,
+                status=run.status,
                 records_valid=counts.get(run.run_id, 0),
                 records_invalid=None,
-                **entry.asDict(),
             )
             bronze.write_manifest(manifest)
 
@@ -60,9 +64,8 @@ def file_cap(run_size: int) -> int:
 def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all runs of ratings as dated folders, and read the newest finished snapshot back."""
     bronze = Lake(spark, scratch_folder(spark, "lake")).bronze
-    archive_runs(
-        bronze, read_table(spark, data_dir, "ingest_runs"), {RATINGS: read_table(spark, data_dir, "bronze_ratings")}
-    )
+    run_log, all_ratings = read_tables(spark, data_dir, "ingest_runs", "bronze_ratings")
+    archive_runs(bronze, run_log, {RATINGS: all_ratings})
     ratings = latest_snapshot(bronze, RATINGS).withColumnRenamed("timestamp", "rated_at")
     return ratings.select("snapshot_date", "run_id", *FACT_RATING.columns)
 
@@ -72,6 +75,5 @@ def write_rotated_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{scratch_folder(spark, 'lake')}/bronze/ratings"
     runs = write_rotated(as_bronze_records(read_table(spark, data_dir, "bronze_ratings")), folder, "run_id", file_cap)
     lines = NdjsonScan(spark, runs, RATINGS.bronze_schema, partitions="run_id string", base=folder).lines()
-    return lines.select(
-        "run_id", F.col("value").alias("json_line"), F.substring_index("file_path", "/", -1).alias("file_name")
-    )
+    within_collection = F.substring_index("file_path", "/", -2)
+    return lines.select("run_id", F.col("value").alias("json_line"), within_collection.alias("file_name"))

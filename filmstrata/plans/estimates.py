@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmstrata.functions.lists import constant_list
 from filmstrata.operators.joins import lookup_join
 from filmstrata.session import materialize, scratch_folder, session_settings
 from filmstrata.sources.files import write_table
@@ -86,7 +87,7 @@ def run_overlap(ratings: DataFrame) -> DataFrame:
     keys = F.theta_sketch_agg(F.xxhash64("user_id", "movie_id"), _THETA_LOG_SIZE)
     per_run = ratings.dropna(subset=["user_id", "movie_id"]).groupBy("run_id").agg(keys.alias("sketch"))
     sketches = materialize(per_run, "run-sketches")
-    run_ids = F.lit([run_id for (run_id,) in sketches.select("run_id").collect()]).cast("array<string>")
+    run_ids = constant_list([run_id for (run_id,) in sketches.select("run_id").collect()], "string")
 
     later_runs = F.filter(run_ids, lambda run_id: run_id > F.col("run_a"))
     pairs = (

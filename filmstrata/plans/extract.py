@@ -15,7 +15,6 @@ from filmstrata.model import COLLECTIONS, GENRES, MOVIES, RATINGS, Collection
 from filmstrata.operators.frames import union_by_name
 from filmstrata.operators.validation import is_valid, validate
 from filmstrata.session import concurrently, materialize, scratch_folder, scratch_scope
-from filmstrata.sources.files import partition_folder
 from filmstrata.sources.lake import Lake, Manifest
 from filmstrata.sources.pages import PAGE_KEY, page_records, read_pages
 from filmstrata.sources.runs import FAILED, PARTIAL, SUCCESS, Run, new_run_id, rows_of_runs, worst_status
@@ -35,9 +34,8 @@ def check_pages(pages: DataFrame, collection: Collection) -> DataFrame:
     ``layer`` says where a record goes; it is null on the one row that stands for a page without
     records. ``opens_page`` is true on exactly one row of each delivered page.
     """
-    checked = validate(
-        page_records(pages.drop("next_link", "record_count", "total"), keep_empty_pages=True), collection.record
-    )
+    records = page_records(pages.drop("next_link", "record_count", "total"), keep_empty_pages=True)
+    checked = validate(records, collection.record)
     position = F.col("page_position")
     routing = {
         "layer": F.when(position.isNull(), None).when(is_valid(), "bronze").otherwise("quarantine"),
@@ -80,25 +78,32 @@ def extract(fetches: DataFrame, lake: Lake) -> list[Manifest]:
 def capture_service(
     service: Service, lake: Lake, run_id: str | None = None, connections: int | None = None
 ) -> DataFrame:
-    """Fetch the three collections from a signed-in service into the lake's ``capture`` folder, as one new run."""
+    """Fetch the three collections from a signed-in service into the lake's ``capture`` folder.
+
+    This starts a new run, or with the ``run_id`` of a stopped or failed one fetches what that still lacks.
+    """
     run_id = run_id or new_run_id()
-    folder = f"{lake.root}/capture/{partition_folder('run_id', run_id)}"
-    return union_by_name(
-        PagedSource(service.fetcher(collection.endpoint), collection.endpoint, service.retry, connections=connections)
-        .capture(lake.spark, run_id, f"{folder}/{collection.name}")
-        for collection in COLLECTIONS
-    )
+    log.info("capturing run %s", run_id)
+
+    def capture(collection: Collection) -> DataFrame:
+        endpoint = collection.endpoint
+        source = PagedSource(service.fetcher(endpoint), endpoint, service.retry, connections=connections)
+        return source.capture(lake.spark, run_id, lake.capture_folder(run_id, collection))
+
+    return union_by_name(map(capture, COLLECTIONS))
 
 
 def ingest(fetches: DataFrame, lake: Lake, collections: Sequence[Collection]) -> list[Manifest]:
     """Write bronze, quarantine and a manifest for each given collection in each run that fetched it."""
-    activity = fetches.groupBy("run_id", "endpoint").agg(
+    per_endpoint = fetches.groupBy("run_id", "endpoint").agg(
         F.min("fetched_at").alias("started_at"),
         F.max("fetched_at").alias("finished_at"),
         F.count_distinct("shard", "page_offset").alias("pages_fetched"),
-    ).collect()
-    newest_first = sorted(activity, key=lambda each: each.started_at, reverse=True)
-    run_dates = {each.run_id: each.started_at.date() for each in newest_first}
+    )
+    activity = per_endpoint.collect()
+    run_dates: dict[str, date] = {}
+    for each in activity:
+        run_dates[each.run_id] = min(run_dates.get(each.run_id, date.max), each.started_at.date())
 
     def ingest_one(collection: Collection) -> list[Manifest]:
         fetched = [each for each in activity if each.endpoint == collection.endpoint]
@@ -110,6 +115,7 @@ def ingest(fetches: DataFrame, lake: Lake, collections: Sequence[Collection]) ->
 def _ingest_collection(
     fetches: DataFrame, lake: Lake, collection: Collection, activity: list[Row], run_dates: dict[str, date]
 ) -> list[Manifest]:
+    # A run counts as failed until its manifest says otherwise.
     runs = {Run(each.run_id, run_dates[each.run_id], FAILED): each for each in activity}
     manifests = {run: lake.bronze.finished_manifest(collection, run) for run in runs}
     pending = [run for run, manifest in manifests.items() if manifest is None]

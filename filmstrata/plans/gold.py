@@ -193,12 +193,6 @@ def revenue_by_language_and_year(movies: DataFrame) -> DataFrame:
     )
 
 
-def user_genre_counts(bridge: DataFrame, ratings: DataFrame) -> DataFrame:
-    """How many of each user's rated ``movies`` each genre has."""
-    linked = lookup_join(ratings.select("user_id", "movie_id"), bridge, ["movie_id"])
-    return linked.groupBy("user_id", "genre_id").agg(F.count("*").alias("movies"))
-
-
 def user_activity(bridge: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per user: volume, mean, active days and period, the number of genres rated and the favourite one."""
     activity = ratings.groupBy("user_id").agg(
@@ -207,8 +201,10 @@ def user_activity(bridge: DataFrame, ratings: DataFrame) -> DataFrame:
         F.min("rated_at").alias("first_rated_at"),
         F.max("rated_at").alias("last_rated_at"),
     )
-    favourite = F.min(F.struct(-F.col("movies"), "genre_id"))["genre_id"].alias("top_genre_id")
-    taste = user_genre_counts(bridge, ratings).groupBy("user_id").agg(F.count("*").alias("genre_count"), favourite)
+    linked = lookup_join(ratings.select("user_id", "movie_id"), bridge, ["movie_id"])
+    per_genre = linked.groupBy("user_id", "genre_id").count()
+    favourite = F.min(F.struct(-F.col("count"), "genre_id"))["genre_id"].alias("top_genre_id")
+    taste = per_genre.groupBy("user_id").agg(F.count("*").alias("genre_count"), favourite)
     return activity.join(taste, "user_id", "left").select(
         "user_id",
         "rating_count",
@@ -325,9 +321,8 @@ class MovieTotals:
 
 def gold_publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all dashboard reports together, so that they never disagree, and count the rows of each."""
-    published = publish_reports(
-        open_warehouse(spark, data_dir), TableStore(spark, f"{scratch_folder(spark, 'lake')}/gold")
-    )
+    gold = TableStore(spark, f"{scratch_folder(spark, 'lake')}/gold")
+    published = publish_reports(open_warehouse(spark, data_dir), gold)
     return union_by_name(
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, rows in published.items()
     )

@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.functions.lists import labels_where
+from filmstrata.functions.lists import constant_list, labels_where
 from filmstrata.functions.times import seconds_between
 from filmstrata.model import DIM_MOVIE, FACT_RATING
-from filmstrata.operators.frames import union_by_name
-from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.merge import UPDATED, diff_snapshots, unchanged_stretches
 from filmstrata.plans.clean import first_records
 from filmstrata.session import scratch_folder, small_table
@@ -46,10 +44,8 @@ def rating_changes(ratings: DataFrame, snapshots: Sequence[Run]) -> DataFrame:
 
 def movie_versions(movies: DataFrame, snapshots: Sequence[Run]) -> DataFrame:
     """One row per movie and period of unchanged values, from ``valid_from`` up to but excluding ``valid_to``."""
-    stretches = unchanged_stretches(
-        first_records(rows_of_runs(movies, snapshots)), DIM_MOVIE.key, DIM_MOVIE.value_columns
-    )
-    return stretches.select(
+    cleaned = first_records(rows_of_runs(movies, snapshots))
+    return unchanged_stretches(cleaned, DIM_MOVIE.key, DIM_MOVIE.value_columns).select(
         *DIM_MOVIE.columns,
         date_of_snapshot(F.col("first_no"), snapshots).alias("valid_from"),
         date_of_snapshot(F.col("last_no") + 1, snapshots).alias("valid_to"),
@@ -58,30 +54,22 @@ def movie_versions(movies: DataFrame, snapshots: Sequence[Run]) -> DataFrame:
 
 def late_arrivals(run_log: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per finished run but the first: its new ratings, and those dated before the previous run even started."""
-    finished = sorted(run_log.where(F.col("status").isin(*FINISHED)).select(*Run._fields, "started_at").collect())
-    later_runs = small_table(
-        run_log.sparkSession,
-        [(number, run.run_id, finished[number - 1].started_at) for number, run in enumerate(finished) if number],
-        "snapshot_no int, run_id string, previous_start timestamp_ntz",
-    )
+    finished = sorted(run_log.where(F.col("status").isin(*FINISHED)).collect(), key=lambda entry: entry.run_id)
+    runs = [Run(entry.run_id, entry.snapshot_date, entry.status) for entry in finished]
     identity = [*FACT_RATING.key, "rated_at"]
-    first_seen = (
-        rows_of_runs(ratings.dropna(subset=identity), [Run(*run[:-1]) for run in finished])
-        .groupBy(*identity)
-        .agg(F.min("snapshot_no").alias("snapshot_no"))
-    )
-    lateness = F.when(
-        F.col("rated_at") < F.col("previous_start"), seconds_between(F.col("rated_at"), F.col("previous_start"))
-    )
-    return (
-        union_by_name([lookup_join(first_seen, later_runs, ["snapshot_no"]), later_runs])
-        .groupBy("run_id")
-        .agg(
-            F.count("rated_at").alias("new_ratings"),
-            F.count(lateness).alias("late_ratings"),
-            F.max(lateness.cast("bigint")).alias("max_late_seconds"),
-        )
+    sightings = rows_of_runs(ratings.dropna(subset=identity), runs)
+    first_seen = sightings.groupBy(*identity).agg(F.min("snapshot_no").alias("run_no"))
+
+    starts = constant_list([entry.started_at for entry in finished], "string").cast("array<timestamp_ntz>")
+    lateness = seconds_between(F.col("rated_at"), F.get(starts, F.col("run_no") - 1))
+    per_run = first_seen.groupBy("run_no").agg(
+        F.count("*").alias("new_ratings"),
+        F.count_if(lateness > 0).alias("late_ratings"),
+        F.max(F.when(lateness > 0, lateness.cast("bigint"))).alias("max_late_seconds"),
     )
+    numbered = small_table(run_log.sparkSession, enumerate(run.run_id for run in runs), "run_no int, run_id string")
+    report = numbered.where("run_no > 0").join(per_run, "run_no", "left")
+    return report.fillna(0, ["new_ratings", "late_ratings"]).drop("run_no")
 
 
 def snapshot_diff_movies(spark: SparkSession, data_dir: str) -> DataFrame:

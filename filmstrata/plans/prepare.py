@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.functions.json_values import (
+    allow_repeated_keys,
     as_elements,
     as_members,
     as_strict_integer,
@@ -73,6 +74,17 @@ RATING_EXPORT = CsvLayout(
 )
 
 
+def parse_movies(lines: DataFrame) -> DataFrame:
+    """The lines of the metadata export, each typed or given the ``reason`` why it cannot be."""
+    allow_repeated_keys(lines.sparkSession)
+    return parse_records(lines, MOVIE_EXPORT)
+
+
+def parse_ratings(lines: DataFrame) -> DataFrame:
+    """The lines of the ratings export, each typed or given the ``reason`` why it cannot be."""
+    return parse_records(lines, RATING_EXPORT)
+
+
 def readable_movies(parsed: DataFrame) -> DataFrame:
     """The readable lines of the parsed metadata export. Repeated lines and ids stay."""
     return parsed.where(F.isnull("reason")).drop("reason", "csv_line")
@@ -115,8 +127,8 @@ def prepare_source(spark: SparkSession, movie_export: str, rating_export: str, l
         return SKIPPED
     base = source.head()
     with (
-        cached(parse_records(read_records(spark, movie_export, MOVIE_EXPORT), MOVIE_EXPORT)) as parsed_movies,
-        cached(parse_records(read_records(spark, rating_export, RATING_EXPORT), RATING_EXPORT)) as parsed_ratings,
+        cached(parse_movies(read_records(spark, movie_export, MOVIE_EXPORT))) as parsed_movies,
+        cached(parse_ratings(read_records(spark, rating_export, RATING_EXPORT))) as parsed_ratings,
     ):
         tables = {
             "movies": readable_movies(parsed_movies),
@@ -129,11 +141,11 @@ def prepare_source(spark: SparkSession, movie_export: str, rating_export: str, l
 
 
 def _parsed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_records(read_table(spark, data_dir, "movie_csv"), MOVIE_EXPORT)
+    return parse_movies(read_table(spark, data_dir, "movie_csv"))
 
 
 def _parsed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_records(read_table(spark, data_dir, "rating_csv"), RATING_EXPORT)
+    return parse_ratings(read_table(spark, data_dir, "rating_csv"))
 
 
 def prepare_source_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.functions.lists import format_key
+from filmstrata.functions.lists import constant_list, format_key
 from filmstrata.functions.text import fold_title, parse_iso_date
 from filmstrata.model import COLLECTIONS, DIM_GENRE, DIM_MOVIE, FACT_RATING, GENRES, MOVIES, RATINGS, STAR, Collection
 from filmstrata.operators.components import connected_components
-from filmstrata.operators.constraints import audit_tables, count_rule_violations, repeated_keys, shared_values
+from filmstrata.operators.constraints import Table, audit_tables, count_rule_violations, repeated_keys, shared_values
 from filmstrata.operators.frames import union_by_name
 from filmstrata.operators.joins import lookup_join, missing_keys
 from filmstrata.plans.clean import cleaned_rows, genre_links
-from filmstrata.plans.prepare import RATING_EXPORT, readable_ratings
+from filmstrata.plans.prepare import parse_ratings, readable_ratings
 from filmstrata.session import materialize
-from filmstrata.sources.csv_export import parse_records
 from filmstrata.sources.runs import read_snapshots
 from filmstrata.sources.tables import read_table, read_tables
 
@@ -28,30 +27,31 @@ RATING_TOLERANCE = 0.000001
 
 BronzeTables = Mapping[Collection, DataFrame]
 
+_RUN_AND_DATASET = ("run_id", "dataset")
 
-def row_constraint_counts(bronze: BronzeTables) -> DataFrame:
-    """Per run, dataset and row rule of its warehouse table, the rows checked and those that break it."""
+
+def _per_dataset(bronze: BronzeTables, check: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
+    """Run a check on each collection's rows, labelled with their ``dataset``, against its warehouse table."""
     return union_by_name(
-        count_rule_violations(
-            rows.withColumn("dataset", F.lit(collection.name)), TARGET_OF[collection], ["run_id", "dataset"]
-        )
+        check(rows.withColumn("dataset", F.lit(collection.name)), TARGET_OF[collection])
         for collection, rows in bronze.items()
     )
 
 
+def row_constraint_counts(bronze: BronzeTables) -> DataFrame:
+    """Per run, dataset and row rule of its warehouse table, the rows checked and those that break it."""
+    return _per_dataset(bronze, lambda rows, table: count_rule_violations(rows, table, _RUN_AND_DATASET))
+
+
 def repeated_primary_keys(bronze: BronzeTables) -> DataFrame:
     """The keys that a run holds more than once. One version means harmless copies, more a conflict."""
 
-    def of(collection: Collection, rows: DataFrame) -> DataFrame:
-        key = TARGET_OF[collection].key
-        values = [name for name in rows.columns if name not in ("run_id", "seq", "file_no", *key)]
-        return repeated_keys(rows, ["run_id", *key], values).select(
-            F.lit(collection.name)
-            .alias("dataset"), "run_id", format_key(key)
-            .alias("row_key"), "row_count", "version_count"
-        )
+    def repeats(rows: DataFrame, table: Table) -> DataFrame:
+        key = [*_RUN_AND_DATASET, *table.key]
+        values = [name for name in rows.columns if name not in (*key, "seq", "file_no")]
+        return repeated_keys(rows, key, values).withColumn("row_key", format_key(table.key))
 
-    return union_by_name(of(collection, rows) for collection, rows in bronze.items())
+    return _per_dataset(bronze, repeats).select("dataset", "run_id", "row_key", "row_count", "version_count")
 
 
 def unique_clashes(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def unique_clashes(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     dates = [day for (day,) in batches.select("snapshot_date").distinct().collect()]
     staying = (
         lookup_join(stored, contested, columns, "left_semi")
-        .withColumn("snapshot_date", F.explode(F.lit(dates).cast("array<date>")))
+        .withColumn("snapshot_date", F.explode(constant_list(dates, "date")))
         .join(batches, ["snapshot_date", "id"], "left_anti")
     )
     arriving = lookup_join(batches, contested, columns, "left_semi")
@@ -100,21 +100,21 @@ def missing_parents(bronze: BronzeTables, stored_genres: DataFrame, stored_movie
 def column_profiles(bronze: BronzeTables) -> DataFrame:
     """Per run, dataset and plain column: rows, nulls, exact distinct values and the longest text."""
 
-    def of(collection: Collection, rows: DataFrame) -> DataFrame:
-        profiles = [
-            F.struct(
-                F.lit(column.name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(F.isnull(column.name)).alias("null_count"),
-                F.count_distinct(column.name).alias("distinct_count"),
-                (F.max(F.length(column.name)) if kind == "string" else F.lit(None).cast("int")).alias("max_length"),
-            )
-            for column, kind in ((each, dict(rows.dtypes)[each.name]) for each in TARGET_OF[collection].attributes)
-        ]
-        by_run = rows.groupBy("run_id").agg(F.array(*profiles).alias("profiles"))
-        return by_run.select("run_id", F.lit(collection.name).alias("dataset"), F.inline("profiles"))
+    def profile(column: str, is_text: bool) -> Column:
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+            F.count_distinct(column).alias("distinct_count"),
+            (F.max(F.length(column)) if is_text else F.lit(None).cast("int")).alias("max_length"),
+        )
+
+    def profiles(rows: DataFrame, table: Table) -> DataFrame:
+        columns = [profile(name, kind == "string") for name, kind in rows.dtypes if name in table.columns]
+        by_run = rows.groupBy(*_RUN_AND_DATASET).agg(F.array(*columns).alias("profiles"))
+        return by_run.select(*_RUN_AND_DATASET, F.inline("profiles"))
 
-    return union_by_name(of(collection, rows) for collection, rows in bronze.items())
+    return _per_dataset(bronze, profiles)
 
 
 def reconcile_ratings(source: DataFrame, facts: DataFrame) -> DataFrame:
@@ -137,19 +137,12 @@ def duplicate_clusters(movies: DataFrame) -> DataFrame:
 
     Each id is linked to the smallest id of its title and date only, so a group of n costs n links.
     """
-    identity = ["title", "release_date"]
-    sightings = materialize(
-        movies.select(
-            "id", fold_title(F.col("title")).alias("title"), parse_iso_date(F.col("release_date")).alias("release_date")
-        )
-        .where("title != '' and release_date is not null")
-        .distinct(),
-        "sightings",
-    )
+    identity = {"title": fold_title(F.col("title")), "release_date": parse_iso_date(F.col("release_date"))}
+    comparable = movies.withColumns(identity).where("title != '' and release_date is not null")
+    sightings = materialize(comparable.select("id", *identity).distinct(), "sightings")
     anchors = sightings.groupBy(*identity).agg(F.min("id").alias("anchor"), F.count("*").alias("ids")).where("ids > 1")
-    members = connected_components(
-        lookup_join(sightings, anchors, identity).select("id", "anchor")
-    ).toDF("id", "cluster_id")
+    links = lookup_join(sightings, anchors, list(identity)).select("id", "anchor")
+    members = connected_components(links).toDF("id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup_join(members, sizes, ["cluster_id"]).select("id", "cluster_id", "cluster_size")
 
@@ -191,7 +184,7 @@ def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_source_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the ratings export with the warehouse's facts, movie by movie."""
-    source = readable_ratings(parse_records(read_table(spark, data_dir, "rating_csv"), RATING_EXPORT))
+    source = readable_ratings(parse_ratings(read_table(spark, data_dir, "rating_csv")))
     return reconcile_ratings(source, read_table(spark, data_dir, "fact_rating"))
 
 

@@ -36,9 +36,8 @@ def page_envelopes(request_log: DataFrame, genres: DataFrame, movies: DataFrame,
     """The limit, offset, count, total and next offset with which each list request is answered."""
     whole_collections = {"genres": genres, "movies": movies, "ratings": ratings}
     route_totals = union_by_name(
-        rows.agg(
-            F.lit(route).alias("route"), F.count("*").alias("route_total")
-        ) for route, rows in whole_collections.items()
+        rows.agg(F.lit(route).alias("route"), F.count("*").alias("route_total"))
+        for route, rows in whole_collections.items()
     )
     movie_totals = ratings.groupBy("movie_id").agg(F.count("*").alias("movie_total"))
 

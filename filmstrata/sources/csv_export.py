@@ -61,10 +61,8 @@ def parse_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
         reason = reason.when(F.isnotnull(f"_text_{index}") & F.isnull(column.stored_as), column.header)
 
     typed = records.withColumn("_fields", fields).withColumns(texts).withColumns(values)
-    parsed = with_costly_columns(
-        typed, {**{name: F.col(name) for name in values}, "reason": reason}
-    ).drop("_fields", *texts)
-    return parsed.withColumn("csv_line", F.when(F.isnotnull("reason"), line))
+    parsed = with_costly_columns(typed, {name: F.col(name) for name in values} | {"reason": reason})
+    return parsed.drop("_fields", *texts).withColumn("csv_line", F.when(F.isnotnull("reason"), line))
 
 
 def _unquote(field: Column) -> Column:

@@ -1,5 +1,6 @@
 """The folders of the lake.
 
+    capture/run_id=<run>/<collection>/                every answer of the service, as it came
     bronze/<collection>/date=<day>/run_id=<run>/      valid records and manifest.json
     bronze/_runs/                                     one document per run, written last
     quarantine/<collection>/date=<day>/run_id=<run>/  invalid records with their errors
@@ -250,3 +251,6 @@ class Lake:
         self.bronze = Bronze(spark, f"{root}/bronze")
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
         self.silver = Silver(spark, f"{root}/silver")
+
+    def capture_folder(self, run_id: str, collection: Collection) -> str:
+        return f"{self.root}/capture/{partition_folder('run_id', run_id)}/{collection.name}"

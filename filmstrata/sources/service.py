@@ -13,6 +13,7 @@ import math
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
@@ -27,8 +28,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filmstrata.operators.paging import MAX_PAGE_SIZE
-from filmstrata.session import scratch_folder, ship_with_tasks
-from filmstrata.sources.files import read_parquet
+from filmstrata.session import materialize, scratch_folder, ship_with_tasks
+from filmstrata.sources.files import Files, read_parquet
 from filmstrata.sources.pages import FETCH_SCHEMA, page_records, read_pages
 
 # The statuses of failures that pass: throttling and server errors.
@@ -41,6 +42,9 @@ CAPTURE_SCHEMA = f"{FETCH_SCHEMA}, attempt int"
 # A lost executor costs at most this many pages of work.
 _PAGES_PER_TASK = 500
 
+# Fetch ids follow the offsets, so that the ingest order is that of the collection.
+_FETCH_IDS_PER_PAGE = 1000
+
 
 class ServiceError(RuntimeError):
     """The service refused the sign-in, or did not deliver a whole collection."""
@@ -123,35 +127,40 @@ class Service:
 
 @dataclass(frozen=True)
 class PagedSource:
-    """One collection behind a page fetcher. ``connections`` limits the requests in flight at once."""
+    """One collection behind a page fetcher.
+
+    ``connections`` limits the requests in flight at once. A stopped job loses one wave of pages at most.
+    """
 
     fetcher: PageFetcher
     endpoint: str
     retry: RetryPolicy = RetryPolicy()
     page_size: int = MAX_PAGE_SIZE
     connections: int | None = None
+    pages_per_wave: int = 1_000_000
 
     def capture(self, spark: SparkSession, run_id: str, folder: str) -> DataFrame:
-        """Fetch all pages into the new ``folder`` and return one row per attempt.
+        """Fetch all pages into ``folder``, wave by wave, and return one row per attempt.
 
-        A page that is given up stays in the capture as such. If the last page announces a greater
-        total than the first, the collection has grown meanwhile and the rest is fetched too.
+        The last page of each wave tells how many records remain, so a collection that grows
+        meanwhile is fetched to its end. A page that is given up stays in the capture as such.
+        Called again, it keeps the finished waves, retries their given-up pages, and goes on.
         """
-        waves: list[str] = []
+        parts: list[str] = []
         offsets = range(0, 1, self.page_size)
         while offsets:
-            waves.append(f"{folder}/wave-{len(waves)}")
-            self._fetch(spark, run_id, offsets).write.parquet(waves[-1])
-            last_fetches = read_parquet(spark, CAPTURE_SCHEMA, waves[-1]).where(F.col("page_offset") == offsets[-1])
+            wave = self._capture_wave(spark, run_id, f"{folder}/from-{offsets.start}", offsets)
+            parts += wave
+            last_fetches = read_parquet(spark, CAPTURE_SCHEMA, *wave).where(F.col("page_offset") == offsets[-1])
             last = read_pages(last_fetches).select("record_count", "total").first()
             if not last.record_count:
                 break
             if last.total is None:
                 raise ServiceError(f"{self.endpoint} announces no total")
             # The first page shows how many records the service really puts on a page.
-            step = last.record_count if len(waves) == 1 else offsets.step
-            offsets = range(offsets[-1] + last.record_count, last.total, step)
-        return read_parquet(spark, CAPTURE_SCHEMA, *waves)
+            step = offsets.step if offsets.start else last.record_count
+            offsets = range(offsets[-1] + last.record_count, last.total, step)[: self.pages_per_wave]
+        return read_parquet(spark, CAPTURE_SCHEMA, *parts)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The whole collection in ``schema``, with each record's ``page_offset`` and the ``attempts`` that it took.
@@ -168,30 +177,45 @@ class PagedSource:
         records = page_records(pages).withColumn("typed", typed)
         return records.select("typed.*", "page_offset", F.col("attempt").alias("attempts"))
 
-    def _fetch(self, spark: SparkSession, run_id: str, offsets: range) -> DataFrame:
+    def _capture_wave(self, spark: SparkSession, run_id: str, folder: str, offsets: range) -> list[str]:
+        """Fetch those pages of a wave that ``folder`` does not hold yet, and name all its finished parts."""
+        parts = [path.removesuffix("/_SUCCESS") for path in Files(spark).glob(f"{folder}/*/_SUCCESS")]
+        unlimited = max(spark.sparkContext.defaultParallelism, math.ceil(len(offsets) / _PAGES_PER_TASK))
+        tasks = min(self.connections or unlimited, len(offsets))
+        wanted = spark.range(offsets.start, offsets.stop, offsets.step, tasks).toDF("page_offset")
+        if parts:
+            given_up = read_pages(read_parquet(spark, CAPTURE_SCHEMA, *parts)).where("not delivered")
+            wanted = materialize(given_up.select("page_offset"), "given-up").repartition(tasks, "page_offset")
+            if wanted.isEmpty():
+                return parts
+        part = f"{folder}/{uuid.uuid4().hex}"
+        self._fetch(wanted, run_id, offsets.step, len(parts) * (self.retry.retries + 1)).write.parquet(part)
+        return [*parts, part]
+
+    def _fetch(self, wanted: DataFrame, run_id: str, limit: int, earlier_attempts: int) -> DataFrame:
         ship_with_tasks(__name__)
         schema = to_arrow_schema(StructType.fromDDL(CAPTURE_SCHEMA))
         fetcher, retry, endpoint = self.fetcher, self.retry, self.endpoint
 
+        def fetch_page(offset: int) -> Iterator[dict[str, object]]:
+            responses = retry.attempts(partial(fetcher, offset, limit))
+            for attempt, response in enumerate(responses, earlier_attempts + 1):
+                yield {
+                    "fetch_id": offset * _FETCH_IDS_PER_PAGE + attempt,
+                    "run_id": run_id,
+                    "endpoint": endpoint,
+                    "shard": 0,
+                    "page_offset": offset,
+                    "fetched_at": datetime.now(UTC).replace(tzinfo=None),
+                    "http_status": response.status,
+                    "next_link": response.next_link,
+                    "body": response.body,
+                    "attempt": attempt,
+                }
+
         def fetch_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for offset in (offset for batch in batches for offset in batch["id"].to_pylist()):
-                fetches = [
-                    {
-                        "fetch_id": offset * (retry.retries + 1) + attempt,
-                        "run_id": run_id,
-                        "endpoint": endpoint,
-                        "shard": 0,
-                        "page_offset": offset,
-                        "fetched_at": datetime.now(UTC).replace(tzinfo=None),
-                        "http_status": response.status,
-                        "next_link": response.next_link,
-                        "body": response.body,
-                        "attempt": attempt,
-                    }
-                    for attempt, response in enumerate(retry.attempts(partial(fetcher, offset, offsets.step)), 1)
-                ]
-                yield pa.RecordBatch.from_pylist(fetches, schema)
+            for batch in batches:
+                for offset in batch["page_offset"].to_pylist():
+                    yield pa.RecordBatch.from_pylist(list(fetch_page(offset)), schema)
 
-        unlimited = max(spark.sparkContext.defaultParallelism, math.ceil(len(offsets) / _PAGES_PER_TASK))
-        tasks = min(self.connections or unlimited, len(offsets))
-        return spark.range(offsets.start, offsets.stop, offsets.step, tasks).mapInArrow(fetch_pages, CAPTURE_SCHEMA)
+        return wanted.mapInArrow(fetch_pages, CAPTURE_SCHEMA)

@@ -10,7 +10,7 @@ from filmstrata.functions.times import epoch_seconds, seconds_between
 from filmstrata.plans.gold import genre_totals
 from filmstrata.session import scratch_folder
 from filmstrata.sources.store import Commit
-from filmstrata.sources.tables import read_table
+from filmstrata.sources.tables import read_table, read_tables
 from filmstrata.streaming.backfill import backfill
 from filmstrata.streaming.jobs import LayeredTable, TableJob
 
@@ -37,9 +37,7 @@ class DailyGenreRatings(TableJob):
 
     def apply(self, batch: DataFrame, base: Commit) -> dict[str, list[str]]:
         dated = batch.withColumn("rating_date", F.col("rated_at").cast("date"))
-        return self.totals.plus(
-            base, self.store.stage(self.totals.name, genre_totals(self.bridge, dated, "rating_date"))
-        )
+        return self.totals.add(base, genre_totals(self.bridge, dated, "rating_date"))
 
     def read(self) -> DataFrame:
         return self.totals.read().select("genre_id", "rating_date", "rating_count", mean_rating())
@@ -86,7 +84,7 @@ class RatingSessions(TableJob):
             F.lit(1).alias("rating_count"),
             F.col("rating").cast("decimal(8,1)").alias("rating_sum"),
         )
-        return self.sessions.plus(base, self.sessions.stage(pieces))
+        return self.sessions.add(base, merge_sessions(pieces))
 
     def read(self) -> DataFrame:
         return self.sessions.read()
@@ -94,14 +92,11 @@ class RatingSessions(TableJob):
 
 def stream_daily_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the dashboard with daily rating volume and mean per genre as ratings arrive."""
-    job = DailyGenreRatings(
-        spark, scratch_folder(spark, "daily-genre-ratings"), read_table(spark, data_dir, "bridge_movie_genre")
-    )
-    return backfill(job, read_table(spark, data_dir, "fact_rating"))
+    bridge, ratings = read_tables(spark, data_dir, "bridge_movie_genre", "fact_rating")
+    return backfill(DailyGenreRatings(spark, scratch_folder(spark, "daily-genre-ratings"), bridge), ratings)
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's arriving ratings into sittings, to tell bulk rating from steady use."""
-    return backfill(
-        RatingSessions(spark, scratch_folder(spark, "rating-sessions")), read_table(spark, data_dir, "fact_rating")
-    )
+    job = RatingSessions(spark, scratch_folder(spark, "rating-sessions"))
+    return backfill(job, read_table(spark, data_dir, "fact_rating"))

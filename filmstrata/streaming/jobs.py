@@ -112,11 +112,11 @@ class LayeredTable:
         """The rows of some layers as they lie, without merging them."""
         return read_parquet(self.store.spark, self.schema, *layers)
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write rows as a new layer."""
-        return self.store.stage(self.name, self.merge(rows) if self.merge else rows)
+    def add(self, base: Commit, rows: DataFrame) -> dict[str, list[str]]:
+        """Stage rows, which are already merged among themselves, as a layer; see `add_layers`."""
+        return self.add_layers(base, self.store.stage(self.name, rows))
 
-    def plus(self, base: Commit, *new_layers: str) -> dict[str, list[str]]:
+    def add_layers(self, base: Commit, *new_layers: str) -> dict[str, list[str]]:
         """The table's entry in the next commit.
 
         Beyond ``max_layers``, the newest layers are merged down to the first that is larger than

@@ -39,12 +39,14 @@ class PageIngest(TableJob):
         )
 
     def apply(self, batch: DataFrame, base: Commit) -> dict[str, list[str]]:
+        runs_of = dict(batch.groupBy("endpoint").agg(F.collect_set("run_id")).collect())
         counted = self.ledger.read(base).select(*PAGE_KEY, F.col("fetch_id").alias("counted_id"))
         target = ["run_id", F.lit(base.version + 1).alias("batch")]
 
         def ingest(collection: Collection) -> str:
-            pages = read_pages(batch.where(F.col("endpoint") == collection.endpoint)).where("delivered")
-            new = pages.join(counted, list(PAGE_KEY), "left").where("counted_id is null or fetch_id < counted_id")
+            concerned = (F.col("endpoint") == collection.endpoint) & F.col("run_id").isin(runs_of[collection.endpoint])
+            pages = read_pages(batch.where(concerned)).join(counted.where(concerned), list(PAGE_KEY), "left")
+            new = pages.where("delivered and (counted_id is null or fetch_id < counted_id)")
             checked = check_pages(new, collection)
             for layer, records in (("bronze", accepted_records), ("quarantine", refused_records)):
                 write_ndjson(records(checked, *target), f"{self.folder}/{layer}/{collection.name}", ["run_id", "batch"])
@@ -54,7 +56,8 @@ class PageIngest(TableJob):
             )
             return self.store.stage(self.ledger.name, entries)
 
-        return self.ledger.plus(base, *concurrently(batch.sparkSession, ingest, COLLECTIONS))
+        present = [collection for collection in COLLECTIONS if collection.endpoint in runs_of]
+        return self.ledger.add_layers(base, *concurrently(batch.sparkSession, ingest, present))
 
     def read(self) -> DataFrame:
         """The running manifest counts per run and endpoint."""
@@ -106,7 +109,7 @@ class FetchHealth(TableJob):
         )
 
     def apply(self, batch: DataFrame, base: Commit) -> dict[str, list[str]]:
-        return self.windows.plus(base, self.store.stage(self.windows.name, batch))
+        return self.windows.add(base, batch)
 
     def read(self) -> DataFrame:
         share = F.col("failure_count") / F.col("fetch_count")

@@ -53,9 +53,8 @@ class RatingUpserts(TableJob):
 
     def apply(self, batch: DataFrame, base: Commit) -> dict[str, list[str]]:
         screened = screen_ratings(batch, self.movies)
-        accepted = self.facts.stage(screened.where("reasons = ''"))
-        rejected = self.rejects.stage(screened.where("reasons != ''"))
-        return self.facts.plus(base, accepted) | self.rejects.plus(base, rejected)
+        accepted, rejected = screened.where("reasons = ''"), screened.where("reasons != ''")
+        return self.facts.add(base, latest_ratings(accepted)) | self.rejects.add(base, rejected)
 
     def read(self) -> DataFrame:
         return self.facts.read()
@@ -94,11 +93,7 @@ class MovieUpserts(TableJob):
             movies = records.withColumn("release_date", parse_iso_date(F.col("release_date"))).drop("genres")
             genre_id = F.explode_outer(distinct_ids(F.col("genres"))).alias("genre_id")
             links = records.select(F.col("id").alias("movie_id"), genre_id, "run_id", "seq")
-            staged = {
-                table: self.store.stage(table.name, rows)
-                for table, rows in ((self.movies, movies), (self.links, links))
-            }
-        return self.movies.plus(base, staged[self.movies]) | self.links.plus(base, staged[self.links])
+            return self.movies.add(base, movies) | self.links.add(base, links)
 
     def bridge(self, commit: Commit | None = None) -> DataFrame:
         return self.links.read(commit).select(*BRIDGE_MOVIE_GENRE.columns).dropna()
@@ -169,18 +164,18 @@ class RatingsAwaitingMovies(TableJob):
     def apply(self, batch: DataFrame, base: Commit) -> dict[str, list[str]]:
         arrived = self.arrived.read(base)
         announced = batch.where(F.isnull("rating")).select(*self._KEY).distinct()
-        new_layer = self.arrived.stage(announced.join(arrived, self._KEY, "left_anti"))
+        new_layer = self.store.stage(self.arrived.name, announced.join(arrived, self._KEY, "left_anti"))
         new_movies = self.arrived.read_layers([new_layer])
 
         # A movie is new only once, so a released rating may linger among the waiting until they are merged.
         waiting = self.waiting.read_layers(base.tables.get(self.waiting.name, []))
         woken = lookup_join(waiting, new_movies, self._KEY, "left_semi")
         ratings = flag_orphans(batch.where(F.isnotnull("rating")), arrived.unionByName(new_movies), self._KEY)
-        released = self.released.stage(ratings.where("not is_orphan").drop("is_orphan").unionByName(woken))
-        held_back = self.store.stage(self.waiting.name, ratings.where("is_orphan").drop("is_orphan"))
-        return self.arrived.plus(
-            base, new_layer
-        ) | self.released.plus(base, released) | self.waiting.plus(base, held_back)
+        return {
+            **self.arrived.add_layers(base, new_layer),
+            **self.released.add(base, ratings.where("not is_orphan").drop("is_orphan").unionByName(woken)),
+            **self.waiting.add(base, ratings.where("is_orphan").drop("is_orphan")),
+        }
 
     def read(self) -> DataFrame:
         """Per run and movie, the count, sum and latest time of the released ratings."""

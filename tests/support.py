@@ -99,9 +99,8 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
         assert frame.columns == result.columns
         expected = in_order(result.fetchall())
     assert rows_of(frame) == [
-        tuple(
-            pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row
-        ) for row in expected
+        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        for row in expected
     ]
 
 

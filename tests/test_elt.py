@@ -80,6 +80,5 @@ def test_the_steps_can_be_run_one_by_one_from_the_command_line(spark, tmp_path,
 
     status, lines = command("run", "--pages", tmp_path / "second", *warehouse)
     assert status == 1
-    assert [
-        (line["outcome"], line["refusal"]) for line in lines[3:5]
-    ] == [("refused", "unique(name) x1"), ("skipped", None)]
+    outcomes = [(line["outcome"], line["refusal"]) for line in lines[3:5]]
+    assert outcomes == [("refused", "unique(name) x1"), ("skipped", None)]

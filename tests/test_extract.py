@@ -43,9 +43,8 @@ def test_paged_records_keep_their_json_value(spark, request, folder):
         return [(*row[:-1], json.loads(row[-1])) for row in rows]
 
     data_dir = request.getfixturevalue(folder)
-    assert decoded(
-        rows_of(extract_paged_records(spark, data_dir))
-    ) == decoded(sql_rows(data_dir, extract_sql.PAGED_RECORDS))
+    records = rows_of(extract_paged_records(spark, data_dir))
+    assert decoded(records) == decoded(sql_rows(data_dir, extract_sql.PAGED_RECORDS))
 
 
 def test_a_run_is_laid_out_as_bronze_quarantine_and_manifests(spark, tmp_path):

@@ -42,9 +42,8 @@ def test_a_line_size_makes_a_task_start_new_files(spark, tmp_path):
 
 def test_rotation_holds_its_cap_for_uneven_lines_and_copies(spark, tmp_path):
     chance = random.Random(2)
-    rows = [
-        ("uneven", "é" * chance.choice([0, 3, 50, 900])) for _ in range(120)
-    ] + [("copies", "x")] * 300 + [("one", "")]
+    rows = [("uneven", "é" * chance.choice([0, 3, 50, 900])) for _ in range(120)]
+    rows += [("copies", "x")] * 300 + [("one", "")]
     write_rotated(
         small_table(spark, rows, "run string, text string").coalesce(1), str(tmp_path), "run", lambda size: 700
     )

@@ -112,9 +112,8 @@ def test_genres_come_from_training_labels_only_and_from_the_whole_overview(spark
         data_dir = write_tables(tmp_path_factory.mktemp("movies"), dim_movie=movies, bridge_movie_genre=links)
         return {movie: genre for movie, _, genre in rows_of(predict_missing_genres(spark, data_dir))}
 
-    assert predictions(
-        [(1, 11), (2, 22), (3, 22), (5, 33), (-10, 33), (404, 44)]
-    ) == {5: 11, -10: 22, 6: 22, 7: 22, 8: 11}
+    links = [(1, 11), (2, 22), (3, 22), (5, 33), (-10, 33), (404, 44)]
+    assert predictions(links) == {5: 11, -10: 22, 6: 22, 7: 22, 8: 11}
     assert predictions([(5, 33)]) == dict.fromkeys(overviews)
 
 

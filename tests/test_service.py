@@ -12,6 +12,7 @@ import pytest
 
 from filmstrata.plans.extract import capture_service, extract
 from filmstrata.sources.lake import Lake
+from filmstrata.sources.pages import read_pages
 from filmstrata.sources.service import PagedSource, Response, RetryPolicy, Service, ServiceError, send_http
 from tests.support import rows_of
 
@@ -68,6 +69,17 @@ def test_every_record_comes_once(spark, total, options):
     assert [row[0] for row in read_ids(spark, numbers(total, **options))] == list(range(1, total + 1))
 
 
+def test_a_capture_resumes_with_the_pages_that_it_lacks(spark, tmp_path):
+    def delivered_after(failures):
+        source = PagedSource(numbers(65, failures), "/numbers", NO_WAIT, page_size=10, pages_per_wave=3)
+        return rows_of(read_pages(source.capture(spark, "run", str(tmp_path))).where("delivered").select("page_offset"))
+
+    assert delivered_after({10: [Response(404)], 30: [Response(503)] * 4}) == [(0,), (20,)]
+    assert delivered_after({}) == [(offset,) for offset in range(0, 65, 10)]
+    fetches = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert fetches.count() == fetches.select("fetch_id").distinct().count() == 7 + 5
+
+
 def test_waits_double(monkeypatch):
     waits = []
     monkeypatch.setattr("time.sleep", waits.append)

@@ -123,9 +123,8 @@ def test_an_older_rating_never_wins_and_rejects_keep_their_reasons(spark, tmp_pa
     older, unknown = ("b", 0, 1, 1, Decimal("5.0"), NOON - timedelta(days=200)), ("b", 0, 1, 2, Decimal("5.0"), None)
     deliver(job, [older, unknown], SCHEMAS["bronze_ratings"])
     assert rows_of(job.read()) == [(1, 1, Decimal("1.0"), NOON)]
-    assert rows_of(
-        job.rejects.read().select("movie_id", "reasons")
-    ) == [(2, "not_null(rated_at),foreign_key(movie_id)")]
+    rejected = job.rejects.read().select("movie_id", "reasons")
+    assert rows_of(rejected) == [(2, "not_null(rated_at),foreign_key(movie_id)")]
 
 
 def test_the_rating_log_only_grows(spark, tmp_path):

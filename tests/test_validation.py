@@ -85,9 +85,10 @@ def as_timestamp(value):
 
 
 def length_error(shortest, longest):
-    return lambda text: "string_too_short" if len(
-        text
-    ) < shortest else "string_too_long" if len(text) > longest else None
+    def error_of(text):
+        return "string_too_short" if len(text) < shortest else "string_too_long" if len(text) > longest else None
+
+    return error_of
 
 
 def rating_error(stars):
@@ -158,9 +159,8 @@ def test_every_value_in_every_field_is_judged_as_in_python(spark, collection):
     texts = [json_object({**VALID[collection], name: value}) for name in FIELDS[collection] for value in choices]
     texts += [json_object({name: chance.choice(choices) for name in FIELDS[collection]}) for _ in range(200)]
     if collection is MOVIES:
-        entries = [
-            json_object({**VALID[GENRES], name: value}) for name in FIELDS[GENRES] for value in choices
-        ] + JSON_VALUES
+        entries = [json_object({**VALID[GENRES], name: value}) for name in FIELDS[GENRES] for value in choices]
+        entries += JSON_VALUES
         texts += [
             json_object({**VALID[MOVIES], "genres": f"[{json_object(VALID[GENRES])}, {entry}]"}) for entry in entries
         ]
@@ -189,12 +189,7 @@ def test_all_broken_fields_are_named_down_to_the_list_element(spark):
 def test_lenient_forms_give_exact_values(spark):
     movie = {"id": " 7.0 ", "title": " ", "release_date": "tue, 3 oct 1995 23:00:00 gmt", "revenue": 2**53 + 1}
     [(values, _)] = check_in_spark(spark, MOVIES, [json.dumps(movie | {"genres": []})])
-    assert (
-        values["id"],
-        values["title"],
-        values["release_date"],
-        values["revenue"],
-    ) == (7, " ", date(1995, 10, 3), 2**53 + 1)
+    assert [values[name] for name in movie] == [7, " ", date(1995, 10, 3), 2**53 + 1]
 
     [(values, _)] = check_in_spark(
         spark, RATINGS, ['{"user_id": true, "movie_id": 2.0, "rating": "4.50", "timestamp": 1260759144}']

@@ -106,6 +106,16 @@ def test_a_sql_database_keeps_the_same_rules(spark):
             assert rows_of(stored.select(*table.columns)) == sorted(merged(table, STORED[table], batch))
 
 
+def test_rows_that_a_retried_task_stages_again_are_loaded_once(spark, monkeypatch):
+    with configured_database(spark) as database:
+        stage = database._stage
+        monkeypatch.setattr(database, "_stage", lambda batch, staging: stage(batch.union(batch), staging))
+        database.create(DIM_MOVIE)
+        for _ in range(2):
+            database.upsert(DIM_MOVIE, small_table(spark, STORED[DIM_MOVIE], DIM_MOVIE.schema))
+        assert database.count(DIM_MOVIE.name) == 2
+
+
 @pytest.mark.parametrize("table", STAR, ids=lambda table: table.name)
 def test_the_postgresql_statements_upsert_in_duckdb_which_shares_their_syntax(table):
     on_its_own = replace(table, attributes=tuple(replace(each, parent=None) for each in table.attributes))
