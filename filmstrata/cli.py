@@ -10,7 +10,8 @@ import argparse
 import json
 import logging
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import pkgutil
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -22,9 +23,10 @@ from filmstrata.plans.elt import run_elt
 from filmstrata.plans.extract import capture_service, extract
 from filmstrata.plans.gold import publish_rating_mart, publish_reports
 from filmstrata.plans.load import load, load_database
-from filmstrata.plans.prepare import prepare_source
+from filmstrata.plans.prepare import SOURCE_SCHEMAS, is_ready, prepare_source
+from filmstrata.plans.source_pages import source_fetches
 from filmstrata.session import build_session
-from filmstrata.sources.files import read_parquet
+from filmstrata.sources.files import read_parquet, write_table
 from filmstrata.sources.lake import Lake
 from filmstrata.sources.pages import FETCH_SCHEMA
 from filmstrata.sources.runs import FAILED, snapshots_of
@@ -36,6 +38,19 @@ from filmstrata.sources.warehouse import LOADED, Warehouse
 SERVICE_CREDENTIALS = ("FILMSTRATA_SERVICE_USER", "FILMSTRATA_SERVICE_PASSWORD")
 DATABASE_CREDENTIALS = {"user": "FILMSTRATA_DATABASE_USER", "password": "FILMSTRATA_DATABASE_PASSWORD"}
 
+_LOCATIONS = {
+    "movies": "CSV file or folder of the metadata export",
+    "ratings": "CSV file or folder of the ratings export",
+    "source": "folder of the source tables",
+    "service": "base URL of the live service",
+    "pages": "Parquet table of fetches that were captured earlier",
+    "lake": "root folder of the lake",
+    "warehouse": "folder of the Parquet warehouse",
+    "jdbc-url": "URL of a PostgreSQL or Derby database",
+    "tables": "folder that holds the input tables",
+    "output": "new folder for the result",
+}
+
 
 def _print(lines: Iterable[Mapping[str, object]]) -> None:
     for line in lines:
@@ -46,6 +61,11 @@ def _fetches(lake: Lake, arguments: argparse.Namespace) -> DataFrame:
     if arguments.pages:
         fetches = read_parquet(lake.spark, FETCH_SCHEMA, arguments.pages)
         return fetches.where(fetches.run_id == arguments.run_id) if arguments.run_id else fetches
+    if arguments.source:
+        source = TableStore(lake.spark, arguments.source)
+        if not is_ready(source):
+            raise SystemExit(f"{arguments.source} is not ready; run the prepare command first")
+        return source_fetches(**{name: source.read(name, schema) for name, schema in SOURCE_SCHEMAS.items()})
     if unset := [name for name in SERVICE_CREDENTIALS if name not in os.environ]:
         raise SystemExit(f"set {' and '.join(unset)} to sign in to the service")
     service = Service(arguments.service).sign_in(*(os.environ[name] for name in SERVICE_CREDENTIALS))
@@ -110,39 +130,53 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return True
 
 
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Run one of the ready-made queries on a folder of tables, and write its result as Parquet."""
+    result = write_table(arguments.function(spark, arguments.tables), arguments.output)
+    _print([{"output": arguments.output, "rows": result.count()}])
+    return True
+
+
+def _library_function(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"filmstrata.{name}")
+    except (AttributeError, ImportError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filmstrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    steps = {"prepare": _prepare, "extract": _extract, "clean": _clean, "load": _load, "run": _run, "publish": _publish}
-    command = {
-        name: commands.add_parser(name, help=step.__doc__, description=step.__doc__) for name, step in steps.items()
-    }
-    for name, step in steps.items():
-        command[name].set_defaults(step=step)
-
-    command["prepare"].add_argument("--movies", required=True, help="CSV file or folder of the metadata export")
-    command["prepare"].add_argument("--ratings", required=True, help="CSV file or folder of the ratings export")
-    command["prepare"].add_argument("--source", required=True, help="folder of the source tables")
-    for name in ("extract", "clean", "load", "run", "publish"):
-        command[name].add_argument("--lake", required=True, help="root folder of the lake")
-    for name in ("extract", "run"):
-        origin = command[name].add_mutually_exclusive_group(required=True)
-        origin.add_argument("--service", help="base URL of the live service")
-        origin.add_argument("--pages", help="Parquet table of fetches that were captured earlier")
-        command[name].add_argument("--run-id", help="the run to resume, or to pick from --pages")
-        command[name].add_argument("--connections", type=int, help="the most requests in flight at once")
-    for name in ("clean", "load"):
-        command[name].add_argument(
-            "--date", type=date.fromisoformat, action="append", help="a snapshot date; repeatable"
-        )
-    command["clean"].add_argument(
-        "--skip-unreadable", action="store_true", help="leave out damaged files instead of failing"
-    )
-    target = command["load"].add_mutually_exclusive_group(required=True)
-    target.add_argument("--warehouse", help="folder of the Parquet warehouse")
-    target.add_argument("--jdbc-url", help="URL of a PostgreSQL or Derby database")
-    for name in ("run", "publish"):
-        command[name].add_argument("--warehouse", required=True, help="folder of the Parquet warehouse")
+
+    def command(name: str, step: Callable, *locations: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=step.__doc__, description=step.__doc__)
+        subparser.set_defaults(step=step)
+        for location in locations:
+            subparser.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        return subparser
+
+    def one_of(subparser: argparse.ArgumentParser, *locations: str) -> None:
+        choice = subparser.add_mutually_exclusive_group(required=True)
+        for location in locations:
+            choice.add_argument(f"--{location}", help=_LOCATIONS[location])
+
+    command("prepare", _prepare, "movies", "ratings", "source")
+    extracting = command("extract", _extract, "lake")
+    cleaning = command("clean", _clean, "lake")
+    loading = command("load", _load, "lake")
+    running = command("run", _run, "lake", "warehouse")
+    command("publish", _publish, "lake", "warehouse")
+    querying = command("query", _query, "tables", "output")
+
+    for fetching in (extracting, running):
+        one_of(fetching, "service", "pages", "source")
+        fetching.add_argument("--run-id", help="the run to resume at --service, or to pick from --pages")
+        fetching.add_argument("--connections", type=int, help="the most requests in flight at once")
+    for dated in (cleaning, loading):
+        dated.add_argument("--date", type=date.fromisoformat, action="append", help="a snapshot date; repeatable")
+    cleaning.add_argument("--skip-unreadable", action="store_true", help="leave out damaged files instead of failing")
+    one_of(loading, "warehouse", "jdbc-url")
+    querying.add_argument("function", type=_library_function, help="for example plans.gold.gold_user_activity")
     return parser
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.frames import union_by_name
-from filmstrata.operators.joins import missing_keys
+from filmstrata.operators.joins import lookup_join, missing_keys
+from filmstrata.session import materialize
 
 
 @dataclass(frozen=True)
@@ -128,10 +129,13 @@ def shared_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The non-null keys of several rows, with their ``row_count`` and distinct ``version_count``."""
-    versions = rows.dropna(subset=list(key)).groupBy(*key, *values).count()
-    counts = versions.groupBy(*key).agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
-    return counts.where("row_count > 1")
+    """The non-null keys of several rows, with their ``row_count`` and distinct ``version_count``.
+
+    The keys alone show which repeat. Only the rows of those few are then compared by their values.
+    """
+    repeated = materialize(shared_values(rows, key), "repeated-keys")
+    versions = lookup_join(rows, repeated, key, "left_semi").groupBy(*key, *values).count()
+    return versions.groupBy(*key).agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
 
 
 def audit_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:

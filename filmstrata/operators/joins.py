@@ -17,10 +17,20 @@ from filmstrata.session import broadcast_limit, cached, estimated_bytes, materia
 _SAMPLE_BYTES = 64 * 1024 * 1024
 _SMALLEST_SAMPLE_SHARE = 1e-4
 
+_GREATEST_COMPRESSION = 50
+_BYTES_PER_KEY = 8
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    File sizes settle the clear cases without a job. Near the limit, where compression could hide
+    far too many rows, the rows are counted as well.
+    """
+    limit, size = broadcast_limit(rows.sparkSession), estimated_bytes(rows)
+    if size > limit:
+        return False
+    return size * _GREATEST_COMPRESSION <= limit or rows.count() * _BYTES_PER_KEY <= limit
 
 
 class Salting:

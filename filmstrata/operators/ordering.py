@@ -24,7 +24,7 @@ class Ordered(NamedTuple):
 
 
 def with_positions(rows: DataFrame, order: Sequence[Column | str]) -> Ordered:
-    """Number all rows by ``order``, which must not leave ties.
+    """Number all rows by ``order``, which must leave no ties but between equal rows.
 
     The rows are sorted into ranges and numbered within each range. That result is stored, so the
     ranges cannot shift when a task runs again. A row's position is its number plus the sizes of the

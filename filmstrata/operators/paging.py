@@ -44,6 +44,12 @@ def next_offset(limit: Column, offset: Column, total: Column) -> Column:
     return F.when((limit > 0) & (offset + limit < total), offset + limit)
 
 
+def next_link(path: str, limit: Column, offset: Column, total: Column) -> Column:
+    """The HTTP Link header that points to the next page; null on the last."""
+    target = F.lit(f"<{path}?limit="), limit, F.lit("&offset="), next_offset(limit, offset, total)
+    return F.concat(*target, F.lit('>; rel="next"'))
+
+
 def single_page(
     rows: DataFrame, order: Sequence[Column | str], limit: int = DEFAULT_PAGE_SIZE, offset: int = 0
 ) -> DataFrame:

@@ -1,0 +1,65 @@
+"""The source tables as the pages that the service would send, so that a run needs no service in between."""
+
+from __future__ import annotations
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from filmstrata.functions.json_values import KEEP_NULLS
+from filmstrata.functions.times import format_http_date
+from filmstrata.model import COLLECTIONS, GENRES, MOVIES, RATINGS, Collection
+from filmstrata.operators import paging
+from filmstrata.operators.frames import union_by_name
+from filmstrata.operators.ordering import with_positions
+from filmstrata.plans.extract import extract
+from filmstrata.plans.prepare import genre_dictionary, parse_movies, parse_ratings, readable_movies, readable_ratings
+from filmstrata.session import concurrently, materialize, scratch_folder
+from filmstrata.sources.lake import Lake
+from filmstrata.sources.runs import new_run_id
+from filmstrata.sources.tables import read_table
+
+# The field by which the service orders each collection.
+_ORDERED_BY = {GENRES: "id", MOVIES: "id", RATINGS: "timestamp"}
+
+
+def source_fetches(movies: DataFrame, genres: DataFrame, ratings: DataFrame) -> DataFrame:
+    """A new run in which every page of the three source tables was delivered at the first attempt."""
+    served_fields = {"title": F.col("original_title"), "release_date": format_http_date(F.col("release_date"))}
+    records = {
+        GENRES: genres,
+        MOVIES: movies.withColumns(served_fields),
+        RATINGS: ratings.withColumnRenamed("epoch_time", "timestamp"),
+    }
+    pages = concurrently(movies.sparkSession, lambda collection: _pages(collection, records[collection]), COLLECTIONS)
+    now = datetime.now(UTC)
+    run = {"run_id": F.lit(new_run_id(now)), "fetched_at": F.lit(now.isoformat()).cast("timestamp_ntz")}
+    return union_by_name(pages).withColumns(run)
+
+
+def _pages(collection: Collection, records: DataFrame) -> DataFrame:
+    fields = collection.record.names
+    # The hash breaks ties, and the input partition lets copies of one record spread over several ranges.
+    tagged = records.select(*fields, F.xxhash64(*fields).alias("_hash"), F.spark_partition_id().alias("_partition"))
+    ordered = with_positions(tagged, [F.asc_nulls_last(_ORDERED_BY[collection]), "_hash", "_partition"])
+
+    limit, offset, total = (F.col("pagination")[name] for name in ("limit", "offset", "total"))
+    return paging.page_documents(ordered, F.struct(*fields)).select(
+        (offset + COLLECTIONS.index(collection)).alias("fetch_id"),
+        F.lit(collection.endpoint).alias("endpoint"),
+        F.lit(0).cast("bigint").alias("shard"),
+        offset.alias("page_offset"),
+        F.lit(200).alias("http_status"),
+        paging.next_link(collection.endpoint, limit, offset, total).alias("next_link"),
+        F.to_json(F.struct("data", "pagination"), KEEP_NULLS).alias("body"),
+    )
+
+
+def extract_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the raw CSV exports through the service's page form into bronze, and report on each collection."""
+    movies = materialize(readable_movies(parse_movies(read_table(spark, data_dir, "movie_csv"))), "source-movies")
+    ratings = readable_ratings(parse_ratings(read_table(spark, data_dir, "rating_csv"))).distinct()
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    extract(source_fetches(movies, genre_dictionary(movies), materialize(ratings, "source-ratings")), lake)
+    return lake.bronze.manifests().select("dataset", "status", "records_valid", "records_invalid")

@@ -22,29 +22,33 @@ from filmstrata.sources.files import Files, write_table
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No job depends on these settings for its result; they only make it faster.
-RECOMMENDED_SETTINGS = {
-    "spark.buffer.pageSize": "4m",
+# No job depends on any of these settings for its result; they only make it faster.
+STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+DEFAULT_SQL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 _scratch_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("filmstrata").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session. ``settings`` and the cluster's own configuration win over `DEFAULT_SQL_SETTINGS`."""
+    builder = SparkSession.builder.appName("filmstrata").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SQL_SETTINGS.items():
+        if not configured.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

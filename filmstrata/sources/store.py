@@ -83,5 +83,16 @@ class TableStore:
         commit = self.publish(self.head(), {name: [self.stage(name, rows, partition_by)]})
         return self.read(name, rows.schema.toDDL(), commit).select(*rows.columns)
 
+    def unlisted_folders(self, kept_versions: int = 1) -> list[str]:
+        """The data folders that none of the newest commits lists: old versions, and what stopped writers left.
+
+        A retention job may remove them at a time when no writer is at work.
+        """
+        newest = self.head().version
+        commits = map(self.at, range(max(newest - kept_versions, 0) + 1, newest + 1))
+        listed = {folder for commit in commits for folders in commit.tables.values() for folder in folders}
+        in_use = listed | {folder.rpartition("/")[0] for folder in listed}
+        return [folder for folder in self.files.glob(f"{self.root}/*/{'[0-9a-f]' * 32}") if folder not in in_use]
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"

@@ -150,7 +150,7 @@ class RatingsAwaitingMovies(TableJob):
         super().__init__(spark, folder)
         ratings = f"run_id string, {FACT_RATING.schema}"
         self.arrived = LayeredTable(self.store, "arrived_movies", "run_id string, movie_id bigint")
-        self.released = LayeredTable(self.store, "silver/fact_rating", ratings)
+        self.released = LayeredTable(self.store, "silver_ratings", ratings)
         self.waiting = LayeredTable(self.store, "waiting_ratings", ratings, self._still_waiting)
 
     def _still_waiting(self, ratings: DataFrame) -> DataFrame:

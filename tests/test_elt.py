@@ -1,7 +1,7 @@
 """The whole flow, its restarts and its command line."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -9,10 +9,16 @@ import pytest
 from filmstrata import cli
 from filmstrata.model import FACT_RATING, STAR
 from filmstrata.plans.elt import run_elt
+from filmstrata.plans.gold import movie_overview
+from filmstrata.plans.page_audits import completeness, resume_plan
+from filmstrata.plans.prepare import SOURCE_SCHEMAS
+from filmstrata.plans.source_pages import source_fetches
+from filmstrata.session import small_table
 from filmstrata.sources.lake import Bronze, Lake, Silver
 from filmstrata.sources.store import TableStore
 from filmstrata.sources.warehouse import Warehouse
 from tests.support import Fetch, captured_run, fetch_table, rows_of
+from tests.test_prepare import MOVIES_FILE, RATINGS_FILE
 
 THE_RATING = (1, 1, Decimal("4.5"), datetime(1970, 1, 2))
 
@@ -82,3 +88,36 @@ def test_the_steps_can_be_run_one_by_one_from_the_command_line(spark, tmp_path,
     assert status == 1
     outcomes = [(line["outcome"], line["refusal"]) for line in lines[3:5]]
     assert outcomes == [("refused", "unique(name) x1"), ("skipped", None)]
+
+
+def test_csv_files_reach_the_warehouse_without_a_service(spark, tmp_path):
+    (tmp_path / "movies").write_text(MOVIES_FILE)
+    (tmp_path / "ratings").write_text(RATINGS_FILE)
+
+    def command(name, *locations):
+        return cli.main([name, *(f"--{location}={tmp_path / location}" for location in locations)], spark)
+
+    with pytest.raises(SystemExit, match="not ready"):
+        command("run", "source", "lake", "warehouse")
+    assert command("prepare", "movies", "ratings", "source") == 0
+    assert command("run", "source", "lake", "warehouse") == 0
+
+    [movie] = rows_of(movie_overview(*Warehouse(spark, str(tmp_path / "warehouse")).read_all(STAR)))
+    assert movie[:6] == (1, "Fog", date(1995, 10, 30), "en", "Two\nlines", 2**53 + 1)
+    assert movie[6:] == ("Sailor's Yarn", 1, Decimal("4.0"), datetime(1970, 1, 1, 0, 0, 5))
+
+
+def test_source_pages_link_up_and_announce_their_total(spark):
+    tables = {name: small_table(spark, [], schema) for name, schema in SOURCE_SCHEMAS.items()}
+    tables["genres"] = small_table(spark, [(None, "No id"), *[(1, "Copy")] * 4000], SOURCE_SCHEMAS["genres"])
+    fetches = source_fetches(**tables)
+    assert [row[3:] for row in rows_of(resume_plan(fetches))] == [("complete", None, 3, 4001)]
+    assert [row[3:] for row in rows_of(completeness(fetches))] == [(3, 0, 4001, 4001, 4001, "complete")]
+
+
+def test_a_query_can_be_run_by_name(spark, small_dir, tmp_path):
+    folders = "--tables", small_dir, "--output", str(tmp_path / "result")
+    assert cli.main(["query", "plans.gold.gold_user_retention", *folders], spark) == 0
+    assert "retention" in spark.read.parquet(str(tmp_path / "result")).columns
+    with pytest.raises(SystemExit):
+        cli.main(["query", "plans.gold.no_such_report", *folders], spark)

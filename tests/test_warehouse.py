@@ -149,6 +149,15 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert (store.head().tables, store.at(3).tables) == ({"table": ["19"]}, {"table": ["3"]})
 
 
+def test_folders_that_no_reader_needs_are_named(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    old, abandoned = store.stage("table", spark.range(1)), store.stage("table", spark.range(2))
+    current = store.stage("table", spark.range(3).withColumn("part", F.lit(1)), ["part"])
+    store.publish(store.publish(store.head(), {"table": [old]}), {"table": [f"{current}/part=1"]})
+    assert store.unlisted_folders() == sorted([old, abandoned])
+    assert store.unlisted_folders(kept_versions=5) == [abandoned]
+
+
 def test_a_cascade_is_one_commit_and_leaves_no_orphans(spark, warehouse):
     before = warehouse.store.head()
     ids = small_table(spark, [(2,), (2,), (77,)], "id bigint")
