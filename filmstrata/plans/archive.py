@@ -30,7 +30,7 @@ def archive_runs(bronze: Bronze, run_log: DataFrame, tables: Mapping[Collection,
 
     def archive(collection: Collection) -> None:
         records = rows_of_runs(as_bronze_records(tables[collection]), list(entries)).drop("snapshot_no")
-        bronze.write(collection, records, mean_line_size(records.drop("run_id", "snapshot_date")))
+        bronze.write(collection, records, list(entries), mean_line_size(records.drop("run_id", "snapshot_date")))
         counts = dict(records.groupBy("run_id").count().collect())
         for run, entry in entries.items():
             manifest = Manifest(

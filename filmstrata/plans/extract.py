@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.functions.json_values import as_members
@@ -45,12 +45,12 @@ def check_pages(pages: DataFrame, collection: Collection) -> DataFrame:
     return materialize(checked.withColumns(routing), "checked-records")
 
 
-def accepted_records(checked: DataFrame, *folders: Column | str) -> DataFrame:
+def accepted_records(checked: DataFrame, *carried: str) -> DataFrame:
     """What bronze keeps of the valid records: their typed fields and their place in the ingest order."""
-    return checked.where("layer = 'bronze'").select("values.*", "fetch_id", "page_position", *folders)
+    return checked.where("layer = 'bronze'").select("values.*", "fetch_id", "page_position", *carried)
 
 
-def refused_records(checked: DataFrame, *folders: Column | str) -> DataFrame:
+def refused_records(checked: DataFrame, *carried: str) -> DataFrame:
     """What quarantine keeps of the invalid records: all of each, where it came from, and every error."""
     return checked.where("layer = 'quarantine'").select(
         "endpoint",
@@ -59,7 +59,7 @@ def refused_records(checked: DataFrame, *folders: Column | str) -> DataFrame:
         F.col("errors").alias("validation_errors"),
         "fetch_id",
         "page_position",
-        *folders,
+        *carried,
     )
 
 
@@ -126,13 +126,12 @@ def _ingest_collection(
     with scratch_scope(lake.spark):
         checked = check_pages(pages, collection)
         tallies = {tally.run_id: tally for tally in _tally(checked).collect()}
-        valid, invalid, size = (sum(each[name] for each in tallies.values()) for name in ("valid", "invalid", "size"))
-        record_size = size / max(valid + invalid, 1)
-        folders = "snapshot_date", "run_id"
-        if valid:
-            lake.bronze.write(collection, accepted_records(checked, *folders), record_size + _BRONZE_OVERHEAD)
-        if invalid:
-            lake.quarantine.write(collection, refused_records(checked, *folders), record_size + _QUARANTINE_OVERHEAD)
+        records = sum(tally.valid + tally.invalid for tally in tallies.values())
+        record_size = sum(tally.size for tally in tallies.values()) / max(records, 1)
+        accepted = accepted_records(checked, "snapshot_date", "run_id")
+        refused = refused_records(checked, "snapshot_date", "run_id")
+        lake.bronze.write(collection, accepted, pending, record_size + _BRONZE_OVERHEAD)
+        lake.quarantine.write(collection, refused, pending, record_size + _QUARANTINE_OVERHEAD)
 
     for run in pending:
         manifests[run] = manifest = _manifest(collection, run, runs[run], tallies[run.run_id])

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,28 +90,48 @@ class Files:
 
     def create_json(self, location: str, document: dict[str, Any]) -> None:
         """Create a document that appears whole or not at all. An existing one is never replaced."""
-        folder = location.rpartition("/")[0]
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-        self._write_json(draft, document)
+        text = json.dumps(document, indent=2, sort_keys=True, ensure_ascii=False, default=lambda time: time.isoformat())
+        draft = f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        system, path = self._resolve(draft)
+        stream = system.create(path, False)
+        try:
+            stream.write(f"{text}\n".encode())
+        finally:
+            stream.close()
         try:
             self.rename(draft, location)
         except OSError:
             self.remove(draft)
             raise
 
-    def put_json(self, location: str, document: dict[str, Any]) -> None:
-        """Create a document, or write a new state over the one that is there."""
-        write = self._write_json if self.exists(location) else self.create_json
-        write(location, document)
+    def withdraw_json(self, location: str) -> None:
+        """Keep a document, if there is one, under a hidden name where no reader looks for it."""
+        folder, _, name = location.rpartition("/")
+        if self.exists(location):
+            self.rename(location, f"{folder}/.{name}.replaced-{uuid.uuid4().hex}")
 
-    def _write_json(self, location: str, document: dict[str, Any]) -> None:
-        text = json.dumps(document, indent=2, sort_keys=True, ensure_ascii=False, default=lambda time: time.isoformat())
-        system, path = self._resolve(location)
-        stream = system.create(path, True)
+    def put_json(self, location: str, document: dict[str, Any]) -> None:
+        """Create a document, in place of an earlier one if need be."""
+        self.withdraw_json(location)
+        self.create_json(location, document)
+
+    @contextmanager
+    def staged_for(self, root: str, names: Sequence[str]) -> Iterator[str]:
+        """A new folder for a block to write to. Its subfolders ``names`` then take their places under ``root``.
+
+        What lay there before is kept under ``_replaced``, even for a name that the block did not write.
+        """
+        token = uuid.uuid4().hex
+        staging = f"{root}/_staging-{token}"
         try:
-            stream.write(f"{text}\n".encode())
+            yield staging
+            for name in names:
+                if self.exists(f"{root}/{name}"):
+                    self.rename(f"{root}/{name}", f"{root}/_replaced/{token}/{name}")
+                if self.exists(f"{staging}/{name}"):
+                    self.rename(f"{staging}/{name}", f"{root}/{name}")
         finally:
-            stream.close()
+            self.remove(staging)
 
     def remove(self, location: str) -> None:
         """Remove a draft or staging folder that the caller itself has just made."""

@@ -7,7 +7,8 @@
     silver/<table>/date=<day>/                        the cleaned star of that day's snapshot
     silver/_snapshots/                                one document per cleaned day
 
-Data is written before the document that vouches for it, and readers go by the documents.
+Data is written before the document that vouches for it, and readers go by the documents. A folder
+that a rerun replaces is kept under its layer's ``_replaced``.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.model import STAR, Collection
@@ -71,6 +72,10 @@ class Manifest:
         return Run(self.run_id, self.snapshot_date, self.status)
 
 
+def _run_folder(dataset: str, run: Run) -> str:
+    return f"{dataset}/date={run.snapshot_date}/{partition_folder('run_id', run.run_id)}"
+
+
 class RunFolders:
     """A layer of gzip NDJSON with one folder per collection and run."""
 
@@ -80,12 +85,13 @@ class RunFolders:
         self.files = Files(spark)
 
     def folder(self, dataset: str, run: Run) -> str:
-        return f"{self.root}/{dataset}/date={run.snapshot_date}/{partition_folder('run_id', run.run_id)}"
+        return f"{self.root}/{_run_folder(dataset, run)}"
 
-    def write(self, collection: Collection, rows: DataFrame, line_size: float | None = None) -> None:
-        """Write the rows of any number of runs. A run without rows gets no file; other runs are not touched."""
-        dated = rows.withColumnRenamed("snapshot_date", "date")
-        write_ndjson(dated, f"{self.root}/{collection.name}", ["date", "run_id"], line_size)
+    def write(self, collection: Collection, rows: DataFrame, runs: Sequence[Run], line_size: float | None) -> None:
+        """Make ``rows`` the content of the folders of ``runs``, and of no others. A run without rows gets no file."""
+        with self.files.staged_for(self.root, [_run_folder(collection.name, run) for run in runs]) as staging:
+            dated = rows.withColumnRenamed("snapshot_date", "date")
+            write_ndjson(dated, f"{staging}/{collection.name}", ["date", "run_id"], line_size)
 
     def _scan(self, collection: Collection, runs: Sequence[Run], schema: str) -> NdjsonScan:
         folders = [self.folder(collection.name, run) for run in runs]
@@ -182,16 +188,13 @@ class Silver:
 
     def write(self, table: Table, rows: DataFrame, dates: Sequence[date]) -> None:
         """Replace the folders of ``dates`` and no others. A date without rows becomes an empty table."""
-        seen = Observation()
         dated = conform(rows.withColumnRenamed("snapshot_date", "date"), f"{table.schema}, date date")
-        (
-            dated.observe(seen, F.collect_set("date").alias("dates"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(f"{self.root}/{table.name}", "overwrite", partitionBy="date", compression="snappy")
-        )
-        for day in set(dates).difference(seen.get["dates"]):
-            folder = f"{self.root}/{table.name}/date={day}"
-            empty_table(self.spark, table.schema).write.parquet(folder, "overwrite", compression="snappy")
+        folders = [f"{table.name}/date={day}" for day in dates]
+        with self.files.staged_for(self.root, folders) as staging:
+            dated.write.parquet(f"{staging}/{table.name}", partitionBy="date", compression="snappy")
+            for folder in folders:
+                if not self.files.exists(f"{staging}/{folder}"):
+                    empty_table(self.spark, table.schema).write.parquet(f"{staging}/{folder}", compression="snappy")
 
     def read(self, table: Table, dates: Sequence[date]) -> DataFrame:
         """``snapshot_date`` and the table's columns, for the given dates."""
@@ -207,7 +210,7 @@ class Silver:
         """Withdraw the runs' dates while a block writes all their tables, then count those and release them."""
         dates = [run.snapshot_date for run in runs]
         for day in dates:
-            self.files.put_json(self._document_path(day), {})
+            self.files.withdraw_json(self._document_path(day))
         yield dates
         counts = count_by_date({table.name: self.read(table, dates) for table in STAR})
         for run in runs:
@@ -225,7 +228,7 @@ class Silver:
         return next((each for each in self._released(run.snapshot_date) if each.run_id == run.run_id), None)
 
     def _released(self, dates: date | str) -> list[CleanSnapshot]:
-        documents = filter(None, map(self.files.read_json, self.files.glob(self._document_path(dates))))
+        documents = map(self.files.read_json, self.files.glob(self._document_path(dates)))
         return [
             CleanSnapshot(**each | {"snapshot_date": date.fromisoformat(each["snapshot_date"])}) for each in documents
         ]

@@ -57,17 +57,16 @@ def mean_line_size(rows: DataFrame) -> float | None:
 def write_ndjson(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), line_size: float | None = None
 ) -> None:
-    """Write compact gzip NDJSON without a shuffle: a new folder, or just those partitions of one that get rows.
+    """Write compact gzip NDJSON into a new folder, without a shuffle.
 
     Null fields are kept and non-ASCII text is not escaped. Given the mean ``line_size``, each task
     starts a new file at about `MAX_FILE_SIZE`; `write_rotated` holds a size exactly.
     """
-    options = {"partitionOverwriteMode": "dynamic", **_GZIP, **KEEP_NULLS}
+    options = {**_GZIP, **KEEP_NULLS}
     if line_size:
         options["maxRecordsPerFile"] = str(math.ceil(MAX_FILE_SIZE / line_size))
     spelled = rows.select(*wire_columns(rows, rows.columns))
-    mode = "overwrite" if partition_by else "errorifexists"
-    spelled.write.mode(mode).options(**options).partitionBy(*partition_by).json(folder)
+    spelled.write.options(**options).partitionBy(*partition_by).json(folder)
 
 
 def write_rotated(

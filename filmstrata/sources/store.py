@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +32,14 @@ class Commit:
     changed: dict[str, int] = field(default_factory=dict)
     marks: dict[str, int | str] = field(default_factory=dict)
 
+    def rebased(self, old_root: str, new_root: str) -> Commit:
+        """The same with another root. Documents name a store's own folders relative to it, so that it can be moved."""
+
+        def moved(folder: str) -> str:
+            return new_root + folder.removeprefix(old_root) if folder.startswith(f"{old_root}/") else folder
+
+        return replace(self, tables={name: list(map(moved, folders)) for name, folders in self.tables.items()})
+
 
 class TableStore:
     """A folder of tables with one writer at a time. Published folders are never changed or removed."""
@@ -53,7 +61,9 @@ class TableStore:
         return self.at(known)
 
     def at(self, version: int) -> Commit:
-        return Commit(**self.files.read_json(self._commit_path(version))) if version else Commit()
+        """The commit with the given number."""
+        stored = Commit(**self.files.read_json(self._commit_path(version))) if version else Commit()
+        return stored.rebased(".", self.root)
 
     def read(self, name: str, schema: str, commit: Commit | None = None) -> DataFrame:
         """A table as of ``commit``, by default the newest. One that does not exist is empty."""
@@ -73,7 +83,7 @@ class TableStore:
         changed = base.changed | dict.fromkeys(tables, version)
         commit = Commit(version, {**base.tables, **tables}, changed, {**base.marks, **(marks or {})})
         try:
-            self.files.create_json(self._commit_path(commit.version), asdict(commit))
+            self.files.create_json(self._commit_path(commit.version), asdict(commit.rebased(self.root, ".")))
         except FileExistsError as error:
             raise ConcurrentCommit(f"version {commit.version} of {self.root} exists already") from error
         return commit

@@ -41,7 +41,6 @@ class PageIngest(TableJob):
     def apply(self, batch: DataFrame, base: Commit) -> dict[str, list[str]]:
         runs_of = dict(batch.groupBy("endpoint").agg(F.collect_set("run_id")).collect())
         counted = self.ledger.read(base).select(*PAGE_KEY, F.col("fetch_id").alias("counted_id"))
-        target = ["run_id", F.lit(base.version + 1).alias("batch")]
 
         def ingest(collection: Collection) -> str:
             concerned = (F.col("endpoint") == collection.endpoint) & F.col("run_id").isin(runs_of[collection.endpoint])
@@ -49,7 +48,9 @@ class PageIngest(TableJob):
             new = pages.where("delivered and (counted_id is null or fetch_id < counted_id)")
             checked = check_pages(new, collection)
             for layer, records in (("bronze", accepted_records), ("quarantine", refused_records)):
-                write_ndjson(records(checked, *target), f"{self.folder}/{layer}/{collection.name}", ["run_id", "batch"])
+                target = f"{layer}/{collection.name}/batch={base.version + 1}"
+                with self.store.files.staged_for(self.folder, [target]) as staging:
+                    write_ndjson(records(checked, "run_id"), f"{staging}/{target}", ["run_id"])
             entries = checked.groupBy(*PAGE_KEY, "fetch_id").agg(
                 F.count_if(F.col("layer") == "bronze").alias("records_valid"),
                 F.count_if(F.col("layer") == "quarantine").alias("records_invalid"),
@@ -74,9 +75,8 @@ class PageIngest(TableJob):
 
     def _counted(self, layer: str, collection: Collection, schema: str) -> DataFrame:
         root = f"{self.folder}/{layer}/{collection.name}"
-        scan = NdjsonScan(
-            self.spark, self.store.files.glob(root), schema, partitions="run_id string, batch bigint", base=root
-        )
+        folders = self.store.files.glob(f"{root}/batch=*/run_id=*")
+        scan = NdjsonScan(self.spark, folders, schema, partitions="batch bigint, run_id string", base=root)
         fetches = self.ledger.read().where(F.col("endpoint") == collection.endpoint).select("run_id", "fetch_id")
         return lookup_join(scan.records().drop("batch", "file_path"), fetches, fetches.columns, "left_semi")
 

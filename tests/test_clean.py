@@ -59,6 +59,8 @@ def test_a_rerun_replaces_only_its_dates_even_with_nothing(spark, lake):
 
     assert [line[2:] for line in clean(lake.bronze, lake.silver, [emptied])] == [(0, 0)] * 4
     assert rows_of(lake.silver.read(DIM_GENRE, [MONDAY, TUESDAY])) == [(MONDAY, 1, "A")]
+    replaced = spark.read.parquet(f"{lake.silver.root}/_replaced/*/dim_genre/date={TUESDAY}")
+    assert rows_of(replaced) == [(2, "B")]
     assert [snapshot.run_id for snapshot in lake.silver.snapshots()] == ["a", "c"]
     assert spark.read.parquet(f"{lake.silver.root}/fact_rating/date={TUESDAY}").columns == FACT_RATING.columns
 

@@ -149,6 +149,12 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert (store.head().tables, store.at(3).tables) == ({"table": ["19"]}, {"table": ["3"]})
 
 
+def test_a_store_can_be_moved(spark, tmp_path):
+    TableStore(spark, str(tmp_path / "here")).replace("table", spark.range(2))
+    (tmp_path / "here").rename(tmp_path / "there")
+    assert rows_of(TableStore(spark, str(tmp_path / "there")).read("table", "id bigint")) == [(0,), (1,)]
+
+
 def test_folders_that_no_reader_needs_are_named(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     old, abandoned = store.stage("table", spark.range(1)), store.stage("table", spark.range(2))
