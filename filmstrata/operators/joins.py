@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from filmstrata.session import broadcast_limit, cached, estimated_bytes, materialize, shuffle_partitions, small_table
 
-# Hot keys are sought in about this much of the key columns. The sample only decides where rows go.
-_SAMPLE_BYTES = 64 * 1024 * 1024
+# Hot keys are sought in a sample of the key columns. It only decides where rows go; all rows are joined.
+_SAMPLE_BYTES_PER_SALT = 4096
 _SMALLEST_SAMPLE_SHARE = 1e-4
 
 _GREATEST_COMPRESSION = 50
@@ -42,31 +42,33 @@ class Salting:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.keys = [*keys, "_salt"]
-        self._key_hash = F.xxhash64(*keys)
+        # A salt starts from its key's hash and leads the join keys, so sorting rarely needs the keys themselves.
+        self.keys = ["_salt", *keys]
+        self._key_hash = F.hash(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
         slots = 2 * shuffle_partitions(rows.sparkSession)
 
         hashes = rows.select(self._key_hash.alias("_key_hash"))
-        share = min(1.0, max(_SMALLEST_SAMPLE_SHARE, _SAMPLE_BYTES / max(estimated_bytes(hashes), 1)))
+        share = min(1.0, max(_SMALLEST_SAMPLE_SHARE, slots * _SAMPLE_BYTES_PER_SALT / max(estimated_bytes(hashes), 1)))
         commonest = hashes.sample(share, seed=0).rollup("_key_hash").count().orderBy(F.desc("count")).limit(slots + 1)
         counts = dict(commonest.collect())
         total = counts.pop(None, 0)
         hot = [(key, math.ceil(count * slots / total)) for key, count in counts.items() if count * slots > total]
-        self._hot = small_table(rows.sparkSession, hot, "_key_hash bigint, _salts int")
+        self._hot = small_table(rows.sparkSession, hot, "_key_hash int, _salts int")
 
     def _with_salt_count(self, frame: DataFrame) -> DataFrame:
         hashed = frame.withColumn("_key_hash", self._key_hash)
-        return hashed.join(F.broadcast(self._hot), "_key_hash", "left").fillna(1, ["_salts"]).drop("_key_hash")
+        return hashed.join(F.broadcast(self._hot), "_key_hash", "left").fillna(1, ["_salts"])
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts: the same one again if its task is retried."""
-        spread = F.xxhash64(*rows.columns, F.spark_partition_id())
-        return self._with_salt_count(rows).withColumn("_salt", F.pmod(spread, "_salts").cast("int")).drop("_salts")
+        choice = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_salts")
+        return self._with_salt_count(rows).select(*rows.columns, (F.col("_key_hash") + choice).alias("_salt"))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each lookup row for every salt of its key."""
-        salts = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        return self._with_salt_count(lookup).withColumn("_salt", salts).drop("_salts")
+        first = F.col("_key_hash").cast("bigint")
+        salts = F.explode(F.sequence(first, first + F.col("_salts") - 1))
+        return self._with_salt_count(lookup).select(*lookup.columns, salts.alias("_salt"))
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

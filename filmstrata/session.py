@@ -31,6 +31,7 @@ STARTUP_SETTINGS = {
 }
 DEFAULT_SQL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.maxConcurrentOutputFileWriters": "8",

@@ -171,10 +171,12 @@ class RatingsAwaitingMovies(TableJob):
         waiting = self.waiting.read_layers(base.tables.get(self.waiting.name, []))
         woken = lookup_join(waiting, new_movies, self._KEY, "left_semi")
         ratings = flag_orphans(batch.where(F.isnotnull("rating")), arrived.unionByName(new_movies), self._KEY)
+        routed = ratings.unionByName(woken.withColumn("is_orphan", F.lit(False)))
+        folder = self.store.stage(self.released.name, routed, ["is_orphan"])
         return {
             **self.arrived.add_layers(base, new_layer),
-            **self.released.add(base, ratings.where("not is_orphan").drop("is_orphan").unionByName(woken)),
-            **self.waiting.add(base, ratings.where("is_orphan").drop("is_orphan")),
+            **self.released.add_layers(base, *self.store.files.glob(f"{folder}/is_orphan=false")),
+            **self.waiting.add_layers(base, *self.store.files.glob(f"{folder}/is_orphan=true")),
         }
 
     def read(self) -> DataFrame:

@@ -52,7 +52,7 @@ def test_first_per_key_keeps_whole_rows_and_limits_before_the_shuffle(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, either_join, how):
     lookup = small_table(
-        spark, [(7, "a"), (7, "b"), (None, "c"), *[(key, "d") for key in range(8, 300)]], "key bigint, tag string"
+        spark, [(7, "a"), (7, "b"), (None, "c"), *[(key, "d") for key in range(8, 300)]], "key int, tag string"
     )
     assert rows_of(lookup_join(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, "key", how))
 
@@ -61,7 +61,7 @@ def test_salting_spreads_a_hot_key_even_if_its_rows_are_copies(skewed):
     salting = Salting(skewed, ["key"])
     sizes = Counter(rows_of(salting.scatter(skewed).select(*salting.keys)))
     assert max(sizes.values()) < 500
-    assert {key for key, salt in sizes if salt} == {7, None}
+    assert {key for key, salts in Counter(key for _, key in sizes).items() if salts > 1} == {7, None}
 
 
 def test_orphans(spark, either_join):

@@ -37,7 +37,7 @@ def test_the_mart_does_not_shuffle_ratings_while_movies_fit_a_broadcast(spark, s
 
 
 def test_a_large_lookup_is_salted_instead_of_broadcast(spark, small_dir, no_broadcast):
-    assert re.search(r"SortMergeJoin \[movie_id#\d+L, _salt", plan_of(serve.serve_movie_lookups(spark, small_dir)))
+    assert re.search(r"SortMergeJoin \[_salt#\d+L, movie_id", plan_of(serve.serve_movie_lookups(spark, small_dir)))
 
 
 def test_the_change_feed_is_one_shuffle_without_a_join(spark, small_dir):
