@@ -17,7 +17,8 @@ from filmstrata.session import broadcast_limit, cached, estimated_bytes, materia
 _SAMPLE_BYTES_PER_SALT = 4096
 _SMALLEST_SAMPLE_SHARE = 1e-4
 
-_GREATEST_COMPRESSION = 50
+# A table that is this many times smaller than the broadcast limit passes without a row count.
+_SAFE_MARGIN = 50
 _BYTES_PER_KEY = 8
 
 
@@ -30,7 +31,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     limit, size = broadcast_limit(rows.sparkSession), estimated_bytes(rows)
     if size > limit:
         return False
-    return size * _GREATEST_COMPRESSION <= limit or rows.count() * _BYTES_PER_KEY <= limit
+    return size * _SAFE_MARGIN <= limit or rows.count() * _BYTES_PER_KEY <= limit
 
 
 class Salting:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -152,14 +152,21 @@ def validate(rows: DataFrame, schema: RecordSchema, record: str = "record") -> D
     field as (field_path, error) and is empty for a valid record. ``unexpected_fields`` lists the
     undeclared top-level keys.
     """
+    read, findings = _expressions(schema)
+    checked = rows.withColumn("_members", as_members(F.col(record))).withColumn("_read", read)
+    return with_costly_columns(checked, findings).drop("_members", "_read")
+
+
+@cache
+def _expressions(schema: RecordSchema) -> tuple[Column, dict[str, Column]]:
+    """Kept, because building them takes about a second, which a stream would pay for every batch."""
     members, read = F.col("_members"), F.col("_read")
     findings = {
         "values": schema.store(read),
         "errors": schema.errors(members, read),
         "unexpected_fields": schema.unexpected_keys(members),
     }
-    checked = rows.withColumn("_members", as_members(F.col(record))).withColumn("_read", schema.read(members))
-    return with_costly_columns(checked, findings).drop("_members", "_read")
+    return schema.read(members), findings
 
 
 def is_valid() -> Column:

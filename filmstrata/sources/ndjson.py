@@ -21,7 +21,7 @@ from filmstrata.operators.joins import lookup_join
 from filmstrata.session import materialize, ship_with_tasks, small_table
 from filmstrata.sources.files import Files, empty_table
 
-# The greatest uncompressed size of a file. Gzip cannot be split, so this is also the most that one task reads.
+# The greatest uncompressed size of a file. Gzip cannot be split, so a single task must read all of it.
 MAX_FILE_SIZE = 128 * 1024 * 1024
 
 GZIP_SUFFIXES = (".ndjson.gz", ".json.gz")

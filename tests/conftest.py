@@ -11,12 +11,13 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving time, since no result may depend on the zone."""
+    """A session tuned for many tiny jobs, in a zone with daylight saving time that no result may depend on."""
     session = build_session(
         "local[*]",
         {
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
             "spark.sql.session.timeZone": "America/New_York",
