@@ -95,7 +95,7 @@ def _exact_decimal(spelling: Column) -> Column:
 
     Longer numbers are not rounded, which could make them whole. Surplus fraction digits leave a 1
     in the last place and surplus magnitude gives the greatest value, so range and digit rules
-    judge the result as they would judge the number itself.
+    treat the result as they would treat the number itself.
     """
     fitting = F.regexp_replace(spelling, r"(?<=\.[0-9]{18})0*[1-9][0-9]*\z", "1")
     fitting = F.regexp_replace(fitting, r"[0-9.]+E-(?:[2-9][0-9]|[0-9]{3})\z", "1E-19")

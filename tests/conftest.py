@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",

@@ -153,7 +153,7 @@ def json_object(members):
 
 
 @pytest.mark.parametrize("collection", FIELDS, ids=lambda collection: collection.name)
-def test_every_value_in_every_field_is_judged_as_in_python(spark, collection):
+def test_every_value_in_every_field_is_checked_as_in_python(spark, collection):
     chance = random.Random(3)
     choices = [None, *JSON_VALUES]
     texts = [json_object({**VALID[collection], name: value}) for name in FIELDS[collection] for value in choices]
