@@ -102,14 +102,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
     The result has no lineage, outlives any executor, and has a true size for join planning. It is
     removed at the end of the enclosing `scratch_scope`, or else when the application ends.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    stored = write_table(rows, folder, partition_by)
+    stored = write_table(rows, folder)
     if (scope := _scratch_scope.get()) is None:
         Files(rows.sparkSession).remove_on_exit(folder)
     else:
