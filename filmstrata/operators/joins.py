@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from filmstrata.session import broadcast_limit, cached, estimated_bytes, materialize, shuffle_partitions, small_table
 
@@ -17,21 +19,48 @@ from filmstrata.session import broadcast_limit, cached, estimated_bytes, materia
 _SAMPLE_BYTES_PER_SALT = 4096
 _SMALLEST_SAMPLE_SHARE = 1e-4
 
-# A table that is this many times smaller than the broadcast limit passes without a row count.
-_SAFE_MARGIN = 50
-_BYTES_PER_KEY = 8
+# What a value takes in a row besides its contents, and what a row takes in a hash table besides its values.
+_SLOT_BYTES = 8
+_ROW_BYTES = 16
+
+_SHUFFLING_STEP = re.compile(r"\b(?:Aggregate|Join|Window) ")
+_UNHASHABLE_TYPE = re.compile(r"\b(?:map<|variant\b)")
+
+
+def decoded_bytes(rows: DataFrame) -> int:
+    """The memory that a small table takes as rows in a hash table. One task reads it."""
+    size = _ROW_BYTES + _value_bytes(F.struct("*"), rows.schema)
+    return rows.coalesce(1).agg(F.sum(size)).collect()[0][0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    contents = F.lit(0).cast("bigint")
+    if isinstance(kind, StructType):
+        contents = sum((_value_bytes(value[field.name], field.dataType) for field in kind), contents)
+    elif isinstance(kind, ArrayType):
+        contents = F.aggregate(value, contents, lambda total, item: total + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, StringType | BinaryType):
+        contents = F.octet_length(value)
+    elif isinstance(kind, MapType | VariantType):
+        contents = F.octet_length(value.cast("string")) * _SLOT_BYTES
+    return F.coalesce(contents, F.lit(0)).cast("bigint") + _SLOT_BYTES
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    File sizes settle the clear cases without a job. Near the limit, where compression could hide
-    far too many rows, the rows are counted as well.
+    File sizes can only rule a table out, as compression may hide any amount. One that they let pass is measured.
     """
-    limit, size = broadcast_limit(rows.sparkSession), estimated_bytes(rows)
-    if size > limit:
-        return False
-    return size * _SAFE_MARGIN <= limit or rows.count() * _BYTES_PER_KEY <= limit
+    limit = broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= limit and decoded_bytes(rows) <= limit
+
+
+def _computed_once(lookup: DataFrame) -> DataFrame:
+    """Store a lookup that takes a shuffle to compute, if `fits_broadcast` is going to measure it."""
+    is_measured = estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession)
+    if is_measured and _SHUFFLING_STEP.search(lookup._jdf.queryExecution().optimizedPlan().toString()):
+        return materialize(lookup, "lookup")
+    return lookup
 
 
 class Salting:
@@ -45,7 +74,7 @@ class Salting:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         # A salt starts from its key's hash and leads the join keys, so sorting rarely needs the keys themselves.
         self.keys = ["_salt", *keys]
-        self._key_hash = F.hash(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+        self._key_hash = F.hash(*[F.col(name).try_cast(rows.schema[name].dataType.toNullable()) for name in keys])
         slots = 2 * shuffle_partitions(rows.sparkSession)
 
         hashes = rows.select(self._key_hash.alias("_key_hash"))
@@ -62,7 +91,8 @@ class Salting:
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts: the same one again if its task is retried."""
-        choice = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_salts")
+        hashable = [name for name, kind in rows.dtypes if not _UNHASHABLE_TYPE.search(kind)]
+        choice = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), "_salts")
         return self._with_salt_count(rows).select(*rows.columns, (F.col("_key_hash") + choice).alias("_salt"))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -79,10 +109,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     salted; adaptive execution alone would not split them when the lookup is an aggregate.
     ``how`` is "inner", "left", "left_semi" or "left_anti".
     """
+    lookup = _computed_once(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salting = Salting(rows, keys)
-    return salting.scatter(rows).join(salting.replicate(lookup), salting.keys, how).drop("_salt")
+    copies = salting.replicate(lookup)
+    if estimated_bytes(lookup) <= broadcast_limit(rows.sparkSession):
+        # The planner goes by file sizes, and would broadcast the lookup after all.
+        copies = copies.hint("merge")
+    return salting.scatter(rows).join(copies, salting.keys, how).drop("_salt")
 
 
 @contextmanager
@@ -119,7 +154,7 @@ def flag_orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -
     instead spares the children a shuffle.
     """
     known = parents.select(*keys).distinct()
-    if fits_broadcast(known):
+    if fits_broadcast(parents.select(*keys)):
         joined = children.join(F.broadcast(known.withColumn("is_orphan", F.lit(False))), list(keys), "left")
         return joined.withColumn("is_orphan", F.coalesce("is_orphan", reduce(and_, map(F.isnotnull, keys))))
     orphans = materialize(missing_keys(children, known, keys).select(*keys, F.lit(True).alias("is_orphan")), "orphans")

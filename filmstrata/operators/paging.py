@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.text import matches
 from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.ordering import Ordered, with_positions
+from filmstrata.session import materialize
 
 # The service's page size when a request names none, and the greatest that it serves.
 DEFAULT_PAGE_SIZE = 20
@@ -17,6 +19,8 @@ MAX_PAGE_SIZE = 2000
 
 # Requests meet rows in blocks of this many positions: about one small page, a fraction of a large one.
 _BLOCK_ROWS = 64
+# A collection is cut into at most this many stretches of blocks, so a list of any of them can be broadcast.
+_MAX_STRETCHES = 1 << 20
 
 
 def _integer_argument(argument: Column) -> Column:
@@ -77,7 +81,7 @@ def serve_pages(requests: DataFrame, collection: Ordered) -> DataFrame:
     The result has the columns of both sides, and ``page_position`` from 0.
     """
     located = requests.withColumns({"_first": F.lit(0), "_total": F.lit(collection.total)})
-    return _join_ranges(located, collection.rows)
+    return _join_ranges(located, collection.rows, collection.total)
 
 
 def serve_grouped_pages(requests: DataFrame, rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
@@ -85,13 +89,20 @@ def serve_grouped_pages(requests: DataFrame, rows: DataFrame, group: str, order:
 
     All groups are numbered in one sequence, so the largest is sorted by many tasks, not by one.
     """
-    numbered = with_positions(rows, [group, *order]).rows
+    numbered, total = with_positions(rows, [group, *order])
     extents = numbered.groupBy(group).agg(F.min("position").alias("_first"), F.count("*").alias("_total"))
-    return _join_ranges(lookup_join(requests, extents, [group]), numbered.drop(group))
+    return _join_ranges(lookup_join(requests, materialize(extents, "extents"), [group]), numbered.drop(group), total)
 
 
-def _join_ranges(requests: DataFrame, numbered: DataFrame) -> DataFrame:
-    """A range join as an equi-join on blocks of positions, salted for the first pages that most requests want."""
+def requested_rows(numbered: DataFrame, total: int, block_starts: DataFrame) -> DataFrame:
+    """The rows in the stretches of positions that hold one of the given blocks, picked without shuffling any."""
+    stretch_rows = _BLOCK_ROWS * max(1, math.ceil(total / _BLOCK_ROWS / _MAX_STRETCHES))
+    stretches = block_starts.toDF("start").select(F.expr(f"start div {stretch_rows}").alias("_stretch")).distinct()
+    return numbered.join(F.broadcast(stretches), F.expr(f"position div {stretch_rows} = _stretch"), "left_semi")
+
+
+def _join_ranges(requests: DataFrame, numbered: DataFrame, total: int) -> DataFrame:
+    """A range join as an equi-join on the requested blocks, salted for the first pages that most requests want."""
     start = F.col("_first") + F.col("page_offset")
     count = page_count(F.col("page_limit"), F.col("page_offset"), F.col("_total"))
     place = F.col("position") - start
@@ -101,7 +112,7 @@ def _join_ranges(requests: DataFrame, numbered: DataFrame) -> DataFrame:
 
     blocks = F.sequence(block_of(start), block_of(start + count - 1), F.lit(_BLOCK_ROWS))
     wanted = requests.withColumn("_block", F.explode(F.when(count > 0, blocks)))
-    offered = numbered.withColumn("_block", block_of(F.col("position")))
+    offered = requested_rows(numbered, total, wanted.select("_block")).withColumn("_block", block_of(F.col("position")))
     return (
         lookup_join(wanted, offered, ["_block"])
         .where((place >= 0) & (place < count))

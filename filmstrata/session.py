@@ -146,9 +146,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item], at_once: int | None = None
+) -> list[Result]:
     """Submit ``job`` for a handful of items at once, so that small tables do not idle the cluster."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(items), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 

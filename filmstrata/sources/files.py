@@ -35,7 +35,8 @@ def read_parquet(spark: SparkSession, schema: str, *folders: str) -> DataFrame:
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as Parquet into a new folder, and return them as stored."""
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 class Files:
