@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,16 +11,12 @@ from filmstrata.learning.holdout import split_ratings
 from filmstrata.operators.frames import top_per_key, union_by_name
 from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.ordering import Ordered, with_positions
-from filmstrata.operators.overlap import basket_of, most_similar
+from filmstrata.operators.overlap import most_similar
 from filmstrata.session import materialize
 from filmstrata.sources.tables import read_table
 
 LIST_LENGTH = 10
 
-# Two movies are companions when a user rates them within this many ratings of each other.
-_REACH = 5
-_COMPANIONS_PER_MOVIE = 10
-_MIN_MEETINGS = 2
 # Counts as that many meetings with no movie in particular, so that a rare movie's evidence weighs less.
 _DAMPING = 20
 _POPULARITY_WEIGHT = 0.3
@@ -28,6 +26,19 @@ _EVIDENCE_UNIT = 1e-9
 _CHART_STEP = 4096
 
 
+class CompanionModel(NamedTuple):
+    """Two movies meet when a user rates them within ``reach`` ratings of each other, in a history of any length.
+
+    A movie's companions are the ``per_movie`` that it has met most often, and at least ``min_meetings``
+    times. Work grows in proportion to ``reach`` and ``per_movie``. Lowering ``min_meetings`` makes the
+    lists more varied, at the price of chance meetings.
+    """
+
+    reach: int = 5
+    per_movie: int = 10
+    min_meetings: int = 2
+
+
 def similar_by_audience(ratings: DataFrame, count: int = LIST_LENGTH, min_shared_users: int = 2) -> DataFrame:
     """Per movie, the ``count`` movies with the greatest Jaccard similarity of audiences. All users count."""
     memberships = ratings.select(F.col("movie_id").alias("item"), F.col("user_id").alias("user"))
@@ -35,7 +46,7 @@ def similar_by_audience(ratings: DataFrame, count: int = LIST_LENGTH, min_shared
     return nearest.toDF("movie_id", "place", "other_movie_id", "shared_users", "similarity")
 
 
-def recommend(ratings: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
+def recommend(ratings: DataFrame, count: int = LIST_LENGTH, model: CompanionModel = CompanionModel()) -> DataFrame:
     """For every user the ``count`` best movies that they have not rated; fewer only if those run out.
 
     A movie scores by how often it is a companion of the user's own movies, plus a little for being
@@ -50,7 +61,7 @@ def recommend(ratings: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
 
     sources = history.select("user_id", "degree", F.col("movie_id").alias("source_id"))
     offers = [
-        lookup_join(sources, _companions(history, chart), ["source_id"]),
+        lookup_join(sources, _companions(ratings, chart, model), ["source_id"]),
         _chart_leaders(users, chart, count),
         ratings.select("user_id", "movie_id", F.lit(True).alias("rated")),
     ]
@@ -65,21 +76,36 @@ def recommend(ratings: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     return best.select("user_id", "place", "movie_id")
 
 
-def _companions(history: DataFrame, chart: Ordered) -> DataFrame:
-    """Per ``source_id``, its most frequent companions with the ``evidence`` for each."""
-    own_basket = Window.partitionBy("user_id", basket_of(F.col("movie_id"), F.col("degree")))
-    nearby = F.collect_list("movie_id").over(own_basket.orderBy("rated_at", "movie_id").rowsBetween(-_REACH, _REACH))
-    meetings = materialize(
-        history.select(F.col("movie_id").alias("source_id"), nearby.alias("nearby"))
-        .select("source_id", F.explode("nearby").alias("movie_id"))
-        .where("source_id != movie_id")
+def count_meetings(ratings: DataFrame, reach: int, basket_size: int = 4096) -> DataFrame:
+    """How often each ``movie_id`` is rated within ``reach`` ratings of each ``source_id`` by the same user.
+
+    All histories are laid end to end in time order and cut into baskets, each of which also sees the
+    ``reach`` ratings before it. So no task holds a whole history, and ``basket_size`` changes no count.
+    """
+    position = F.col("position")
+    ordered = with_positions(ratings.select("user_id", "rated_at", "movie_id"), ["user_id", "rated_at", "movie_id"])
+    own_basket, last_basket = F.floor(position / basket_size), F.floor((position + reach) / basket_size)
+    just_before = Window.partitionBy("basket").orderBy("position").rowsBetween(-reach, -1)
+    pair = F.struct(F.col("movie_id").alias("source_id"), F.col("earlier.movie_id"))
+    mirrored = F.struct(F.col("earlier.movie_id").alias("source_id"), F.col("movie_id"))
+    return (
+        ordered.rows.withColumn("basket", F.explode(F.sequence(own_basket, last_basket)))
+        .withColumn("nearby", F.collect_list(F.struct("user_id", "movie_id")).over(just_before))
+        .where(F.col("basket") == own_basket)
+        .select("user_id", "movie_id", F.explode("nearby").alias("earlier"))
+        .where("earlier.user_id = user_id and earlier.movie_id != movie_id")
+        .select(F.inline(F.array(pair, mirrored)))
         .groupBy("source_id", "movie_id")
-        .agg(F.count("*").alias("meetings")),
-        "meetings",
+        .agg(F.count("*").alias("meetings"))
     )
+
+
+def _companions(ratings: DataFrame, chart: Ordered, model: CompanionModel) -> DataFrame:
+    """Per ``source_id``, its most frequent companions with the ``evidence`` for each."""
+    meetings = materialize(count_meetings(ratings, model.reach), "meetings")
     totals = meetings.groupBy("source_id").agg(F.sum("meetings").alias("all_meetings"))
-    frequent = lookup_join(meetings.where(F.col("meetings") >= _MIN_MEETINGS), chart.rows, ["movie_id"])
-    best = top_per_key(frequent, ["source_id"], [F.desc("meetings"), "position"], _COMPANIONS_PER_MOVIE)
+    frequent = lookup_join(meetings.where(F.col("meetings") >= model.min_meetings), chart.rows, ["movie_id"])
+    best = top_per_key(frequent, ["source_id"], [F.desc("meetings"), "position"], model.per_movie)
     evidence = (F.col("meetings") / (F.col("all_meetings") + _DAMPING) / _EVIDENCE_UNIT).cast("bigint")
     weighed = best.join(totals, "source_id").select("source_id", "movie_id", "popularity", evidence.alias("evidence"))
     return materialize(weighed, "companions")

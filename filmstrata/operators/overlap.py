@@ -3,29 +3,40 @@
 Only items that share a user are ever compared. The cost of that grows with the square of a user's
 items, so users are handled in two ways, neither of which loses or approximates anything:
 
-* The few giants, who may each hold most of the items, yield no pairs at all. Each item carries a
-  bit mask of its giants, and the giants that two items share are counted from their masks.
+* A heavy user yields no pairs at all. Each item carries its heavy users as a bit set of any width,
+  so a further one costs one bit per item.
 * The items of every other user are cut into baskets of bounded size. Co-occurrences are counted
   basket by basket, so no task's work depends on how active one user is.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.lists import constant_list
-from filmstrata.operators.frames import top_per_key
+from filmstrata.operators.bit_sets import BLOCK_ROWS, nearest_by_bits
+from filmstrata.operators.frames import top_per_key, union_by_name
 from filmstrata.operators.joins import lookup_join
-from filmstrata.session import materialize, shuffle_partitions
+from filmstrata.session import materialize, shuffle_partitions, small_table
 
 BASKET_SIZE = 256
 
-# With 2^8 masks, the table of stand-ins below has at most 256 * 8 * (count + 1) rows.
-_MAX_GIANTS = 8
+# The pairs of a user with fewer items are cheaper than bit sets, however small the table.
+MIN_HEAVY_DEGREE = 1024
+# This many more users in every mask are taken to cost as much as one more pair per membership.
+_USERS_PER_PAIR = 4
 
 
-def most_similar(memberships: DataFrame, count: int, min_shared: int, basket_size: int = BASKET_SIZE) -> DataFrame:
+def most_similar(
+    memberships: DataFrame,
+    count: int,
+    min_shared: int,
+    basket_size: int = BASKET_SIZE,
+    min_heavy_degree: int = MIN_HEAVY_DEGREE,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
     """The ``count`` nearest items of each item, among those that share at least ``min_shared`` users with it.
 
     ``memberships`` has distinct rows of the integers ``item`` and ``user``. The result has ``item``,
@@ -33,25 +44,60 @@ def most_similar(memberships: DataFrame, count: int, min_shared: int, basket_siz
     """
     degrees = memberships.groupBy("user").agg(F.count("*").alias("degree"))
     busy = materialize(degrees.where(F.col("degree") > basket_size), "busy-users")
-    giants = [row.user for row in busy.orderBy(F.desc("degree"), "user").limit(_MAX_GIANTS).collect()]
-
-    giant_no = F.array_position(constant_list(giants, "bigint"), F.col("user"))
-    giant_bit = constant_list([0, *(1 << number for number in range(len(giants)))], "int")[giant_no]
-    items = memberships.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(giant_bit).alias("mask"))
-    items = materialize(items.where(F.col("size") >= min_shared), "items")
+    heavy = heavy_users(busy, min_heavy_degree)
+    numbered = small_table(memberships.sparkSession, zip(heavy, range(len(heavy))), "user bigint, heavy_no int")
+    marked = memberships.join(F.broadcast(numbered), "user", "left")
+    items = materialize(_with_masks(marked, len(heavy)).where(F.col("size") >= min_shared), "items")
+
+    met = _co_occurrences(marked.where("heavy_no is null"), busy, basket_size)
+    best = _ranked(_with_sizes(met.where(F.col("shared") >= min_shared - len(heavy)), items, min_shared), count)
+    if len(heavy) >= min_shared:
+        # An item's last place so far is the floor for partners that share nothing but heavy users with it.
+        best = materialize(best, "best-so-far")
+        floors = best.where(F.col("place") == count).select("item", F.col("similarity").alias("floor"))
+        seeking = items.join(floors, "item", "left").fillna(0.0, ["floor"])
+        both_kinds = union_by_name([best, nearest_by_bits(seeking, count, min_shared, block_rows)])
+        best = _ranked(both_kinds.groupBy("item", "other", "sizes").agg(F.max("shared").alias("shared")), count)
+    return best.select("item", "place", "other", "shared", "similarity")
+
+
+def heavy_users(degrees: DataFrame, min_degree: int) -> list[int]:
+    """The users whose pairs would cost more than their bits: the most active ones, above ``min_degree``.
+
+    For each of a user's items, the pairs grow with the user's ``degree`` and the mask with the number
+    of heavy users. Users are taken until the two balance, which also keeps them fewer than twice the
+    square root of all memberships.
+    """
+    candidates = degrees.where(F.col("degree") > min_degree)
+    histogram = sorted(candidates.groupBy("degree").count().collect(), reverse=True)
+    at_least = accumulate(users for _, users in histogram)
+    heavy_degrees = [degree for (degree, _), users in zip(histogram, at_least) if users <= _USERS_PER_PAIR * degree]
+    if not heavy_degrees:
+        return []
+    return sorted(user for (user,) in candidates.where(F.col("degree") >= heavy_degrees[-1]).select("user").collect())
+
+
+def _with_masks(marked: DataFrame, heavy_count: int) -> DataFrame:
+    """Each item with its ``size`` and the ``mask`` of its heavy users."""
+    if not heavy_count:
+        return marked.groupBy("item").agg(F.count("*").alias("size"), F.array().cast("array<bigint>").alias("mask"))
+    words = marked.groupBy("item", F.coalesce(F.shiftright("heavy_no", 6), F.lit(0)).alias("word")).agg(
+        F.count("*").alias("size"), F.bit_or(F.expr("shiftleft(1L, heavy_no % 64)")).alias("bits")
+    )
+    items = words.groupBy("item").agg(
+        F.sum("size").alias("size"), F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words")
+    )
+    numbers = F.sequence(F.lit(0), F.lit((heavy_count - 1) // 64))
+    mask = F.transform(numbers, lambda word: F.coalesce(F.col("words")[word], F.lit(0)))
+    return items.select("item", "size", mask.alias("mask"))
 
-    met = _co_occurrences(memberships.where(giant_no == 0), busy, basket_size)
-    candidates = _with_sizes(met.where(F.col("shared") >= min_shared - len(giants)), items, min_shared)
-    if len(giants) >= min_shared:
-        both_kinds = candidates.unionByName(_met_through_giants(items, len(giants), count, min_shared))
-        candidates = both_kinds.groupBy("item", "other", "sizes").agg(F.max("shared").alias("shared"))
 
+def _ranked(candidates: DataFrame, count: int) -> DataFrame:
     scored = candidates.withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
-    ranked = top_per_key(scored, ["item"], [F.desc("similarity"), "other"], count)
-    return ranked.select("item", "place", "other", "shared", "similarity")
+    return top_per_key(scored, ["item"], [F.desc("similarity"), "other"], count)
 
 
-def basket_of(item: Column, degree: Column, basket_size: int = BASKET_SIZE) -> Column:
+def _basket_of(item: Column, degree: Column, basket_size: int) -> Column:
     """The basket, from 0, in which a user with ``degree`` items keeps this one."""
     return F.pmod(F.xxhash64(item), F.ceil(degree / basket_size))
 
@@ -61,7 +107,7 @@ def _co_occurrences(memberships: DataFrame, busy: DataFrame, basket_size: int) -
     baskets = (
         lookup_join(memberships, busy, ["user"], "left")
         .fillna(1, ["degree"])
-        .groupBy("user", "degree", basket_of(F.col("item"), F.col("degree"), basket_size).alias("basket"))
+        .groupBy("user", "degree", _basket_of(F.col("item"), F.col("degree"), basket_size).alias("basket"))
         .agg(F.collect_list("item").alias("items"))
     )
     after_index = F.slice("items", F.col("index") + 2, F.size("items"))
@@ -86,39 +132,19 @@ def _co_occurrences(memberships: DataFrame, busy: DataFrame, basket_size: int) -
     return within.unionByName(between).groupBy(*pair).agg(F.count("*").alias("shared"))
 
 
-def _shared_giants() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+def _shared_heavy_users() -> Column:
+    common = F.zip_with("mask", "other_mask", lambda word, other: F.bit_count(word.bitwiseAND(other)))
+    return F.when(F.size("mask") > 0, F.aggregate(common, F.lit(0), lambda total, bits: total + bits)).otherwise(0)
 
 
 def _with_sizes(pairs: DataFrame, items: DataFrame, min_shared: int) -> DataFrame:
-    """Both directions of each pair, with its shared giants added and the sum of its two ``sizes``."""
+    """Both directions of each pair, with its shared heavy users added and the sum of its two ``sizes``."""
     mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
     directions = F.array(F.struct("item", "other"), mirrored)
     return (
         pairs.join(items, "item")
         .join(items.toDF("other", "other_size", "other_mask"), "other")
-        .withColumn("shared", F.col("shared") + _shared_giants())
+        .withColumn("shared", F.col("shared") + _shared_heavy_users())
         .where(F.col("shared") >= min_shared)
         .select(F.inline(directions), "shared", (F.col("size") + F.col("other_size")).alias("sizes"))
     )
-
-
-def _met_through_giants(items: DataFrame, giant_count: int, count: int, min_shared: int) -> DataFrame:
-    """The pairs that could reach the top although they share nothing but giants.
-
-    Among the items that share equally many giants with a given one, the smallest are the most
-    similar. So ``count`` of them, and one more in case it is the item itself, stand in for all.
-    """
-    smallest_first = ["other_size", "other"]
-    marked = items.where(F.bit_count("mask") >= min_shared)
-    stand_ins = (
-        top_per_key(marked.toDF("other", "other_size", "other_mask"), ["other_mask"], smallest_first, count + 1)
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit(2**giant_count - 1))))
-        .withColumn("shared", _shared_giants().cast("bigint"))
-        .where(F.col("shared") >= min_shared)
-    )
-    return (
-        marked.join(F.broadcast(top_per_key(stand_ins, ["mask", "shared"], smallest_first, count + 1)), "mask")
-        .where("item != other")
-        .select("item", "other", "shared", (F.col("size") + F.col("other_size")).alias("sizes"))
-    )

@@ -11,7 +11,7 @@ import pytest
 
 from filmstrata.learning.biases import predict_ratings
 from filmstrata.learning.genres import predict_missing_genres
-from filmstrata.learning.recommend import recommend_movies
+from filmstrata.learning.recommend import count_meetings, recommend_movies
 from filmstrata.learning.segments import segment_users_by_taste
 from tests.support import rows_of, sql_rows, write_tables
 
@@ -65,6 +65,14 @@ def checked_lists(spark, data_dir):
     return lists, {user: [movie for movie in chart if movie not in rated[user]][:10] for user in rated}
 
 
+@pytest.mark.parametrize("basket_size", [3, 256, 4096])
+def test_movies_meet_their_neighbours_in_time_whatever_the_basket_size(spark, basket_size):
+    ratings = spark.range(700).selectExpr("id div 600 AS user_id", "id * 37 % 601 AS movie_id", "-id AS rated_at")
+    near = [(a, b) for a in range(700) for b in range(700) if 0 < abs(a - b) <= 5 and a // 600 == b // 600]
+    expected = Counter((a * 37 % 601, b * 37 % 601) for a, b in near)
+    assert rows_of(count_meetings(ratings, 5, basket_size)) == sorted((*pair, n) for pair, n in expected.items())
+
+
 def test_recommendations_are_better_and_more_varied_than_the_chart(spark, medium_dir):
     lists, baseline = checked_lists(spark, medium_dir)
     _, held_out = split(medium_dir)

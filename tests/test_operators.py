@@ -12,12 +12,12 @@ from filmstrata.operators import paging
 from filmstrata.operators.components import connected_components
 from filmstrata.operators.constraints import parents_first
 from filmstrata.operators.frames import conform, first_per_key, union_by_name
-from filmstrata.operators.joins import Salting, drop_orphans, flag_orphans, lookup_join
+from filmstrata.operators.joins import Salting, decoded_bytes, drop_orphans, fits_broadcast, flag_orphans, lookup_join
 from filmstrata.operators.links import follow_links
 from filmstrata.operators.merge import upsert
 from filmstrata.operators.ordering import with_positions
-from filmstrata.operators.overlap import most_similar
-from filmstrata.session import session_settings, small_table
+from filmstrata.operators.overlap import heavy_users, most_similar
+from filmstrata.session import broadcast_limit, estimated_bytes, materialize, session_settings, small_table
 from tests.support import in_order, plan_of, rows_of
 
 
@@ -100,6 +100,35 @@ def test_adjacent_pages_hold_every_row_once(spark, many_partitions):
     assert rows_of(served.select("id", F.col("page_offset") + F.col("page_position"))) == [(n, n) for n in range(1000)]
 
 
+def test_only_requested_blocks_reach_the_page_join(spark, no_broadcast):
+    collection = with_positions(spark.range(10_000), ["id"])
+    picked = paging.requested_rows(*collection, small_table(spark, [(0,), (640,), (640,)], "start bigint"))
+    assert rows_of(picked.select("id")) == [(n,) for n in [*range(64), *range(640, 704)]]
+
+    requests = small_table(spark, [(5, 700)], "page_limit int, page_offset bigint")
+    plan = plan_of(paging.serve_pages(requests, collection))
+    assert plan.rindex("Exchange hashpartitioning(_salt") < plan.rindex("LeftSemi") < plan.rindex("FileScan")
+
+
+def test_a_wide_lookup_that_compresses_well_is_not_broadcast(spark):
+    wide = materialize(spark.range(500).withColumn("overview", F.array(F.repeat(F.lit("fog "), 25_000))), "wide")
+    assert estimated_bytes(wide) < broadcast_limit(spark) < 50_000_000 < decoded_bytes(wide)
+    assert fits_broadcast(wide.select("id")) and not fits_broadcast(wide)
+    assert "SortMergeJoin [_salt" in plan_of(lookup_join(spark.range(10**7), wide, ["id"], "left"))
+
+
+def test_an_aggregated_lookup_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lookup = spark.range(100).mapInArrow(counting, "id bigint").groupBy("id").count()
+    assert (lookup_join(spark.range(50), lookup, ["id"]).count(), seen.value) == (50, 100)
+
+
 def test_page_documents_carry_their_envelope(spark):
     documents = paging.page_documents(with_positions(spark.range(5), [F.desc("id")]), F.col("id"), page_size=3)
     assert sorted((tuple(each.pagination), each.data) for each in documents.collect()) == [
@@ -170,10 +199,10 @@ def test_components_join_long_chains_and_hubs(spark):
     assert rows_of(found) == sorted((node, min(group)) for group in groups for node in group)
 
 
-@pytest.mark.parametrize(("giants", "basket_size"), [(0, 256), (1, 16), (3, 16), (11, 16)])
+@pytest.mark.parametrize(("giants", "basket_size"), [(0, 256), (1, 16), (3, 16), (8, 16), (9, 16), (40, 16), (70, 16)])
 def test_most_similar_equals_comparing_all_pairs(spark, giants, basket_size):
     chance = random.Random(giants)
-    shares = {user: 0.75 if user < giants else 0.03 for user in range(60)}
+    shares = {user: 0.75 if user < giants else 0.3 if user < giants + 2 else 0.03 for user in range(giants + 55)}
     users_of = {
         item: {user for user, share in shares.items() if item == 0 or chance.random() < share} for item in range(90)
     }
@@ -190,4 +219,6 @@ def test_most_similar_equals_comparing_all_pairs(spark, giants, basket_size):
     memberships = small_table(
         spark, [(item, user) for item, users in users_of.items() for user in users], "item bigint, user bigint"
     )
-    assert rows_of(most_similar(memberships, 4, 2, basket_size)) == in_order(expected)
+    degrees = memberships.groupBy("user").agg(F.count("*").alias("degree"))
+    assert heavy_users(degrees, min_degree=45) == list(range(giants))
+    assert rows_of(most_similar(memberships, 4, 2, basket_size, min_heavy_degree=45, block_rows=32)) == in_order(expected)
