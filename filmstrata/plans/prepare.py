@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,8 @@ from filmstrata.functions.json_values import (
 from filmstrata.functions.lists import format_entries
 from filmstrata.functions.text import nan_to_null, parse_double, parse_int64, parse_iso_date
 from filmstrata.model import GENRE_LIST_TYPE
-from filmstrata.session import cached, scratch_folder
+from filmstrata.operators.ordering import with_positions
+from filmstrata.session import concurrently, materialize, scratch_folder, scratch_scope
 from filmstrata.sources.csv_export import CsvColumn, CsvLayout, parse_records, read_records
 from filmstrata.sources.files import write_table
 from filmstrata.sources.store import TableStore
@@ -29,7 +33,7 @@ SKIPPED = "skipped"
 SOURCE_SCHEMAS = {
     "movies": (
         f"id bigint, original_title string, original_language string, genres {GENRE_LIST_TYPE}, "
-        "overview string, release_date date, revenue bigint"
+        "overview string, release_date date, revenue bigint, line_no bigint"
     ),
     "genres": "id bigint, name string",
     "ratings": "user_id bigint, movie_id bigint, rating double, epoch_time bigint",
@@ -49,7 +53,7 @@ def parse_genre_list(text: Column) -> Column:
     return bind(F.transform(as_elements(parse_quoted_document(text)), entry), if_complete)
 
 
-# The columns of the two exports, in file order.
+# The columns of the two exports, in their usual order.
 MOVIE_EXPORT = CsvLayout(
     (
         CsvColumn("budget"),
@@ -90,10 +94,10 @@ def readable_movies(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("reason")).drop("reason", "csv_line")
 
 
-def readable_ratings(parsed: DataFrame) -> DataFrame:
+def readable_ratings(parsed: DataFrame, *carried: str) -> DataFrame:
     """The readable lines of the parsed ratings export, with null for a rating of NaN. Repeats stay."""
     rating = nan_to_null(F.col("rating")).alias("rating")
-    return parsed.where(F.isnull("reason")).select("user_id", "movie_id", rating, "epoch_time")
+    return parsed.where(F.isnull("reason")).select("user_id", "movie_id", rating, "epoch_time", *carried)
 
 
 def genre_dictionary(movies: DataFrame) -> DataFrame:
@@ -116,22 +120,55 @@ def is_ready(source: TableStore) -> bool:
     return SOURCE_SCHEMAS.keys() <= head.tables.keys() and not source.read("movies", "id bigint", head).isEmpty()
 
 
+def read_exports(
+    spark: SparkSession, movie_export: str, rating_export: str, extra: Sequence[CsvColumn] = ()
+) -> list[DataFrame]:
+    """The parsed lines of the CSV files of both exports, in scratch tables. ``extra`` are further needed columns."""
+    allow_repeated_keys(spark)
+
+    def parsed(export: tuple[str, CsvLayout]) -> DataFrame:
+        path, layout = export
+        layout = replace(layout, columns=(*layout.columns, *extra))
+        return materialize(parse_records(read_records(spark, path, layout), layout), "parsed-lines")
+
+    return concurrently(spark, parsed, [(movie_export, MOVIE_EXPORT), (rating_export, RATING_EXPORT)])
+
+
+def import_exports(
+    store: TableStore, movie_export: str, rating_export: str, extra: Sequence[CsvColumn] = ()
+) -> dict[str, DataFrame]:
+    """Publish the CSV files of two folders as ``staged_movies``, ``staged_ratings`` and ``rejected_lines``.
+
+    Each file is read by its own header, and repeated rows stay. If any file lacks a needed column,
+    nothing is published.
+    """
+    base = store.head()
+    with scratch_scope(store.spark):
+        movies, ratings = read_exports(store.spark, movie_export, rating_export, extra)
+        tables = {
+            "staged_movies": readable_movies(movies).drop("source_file", "place"),
+            "staged_ratings": readable_ratings(ratings, *(column.stored_as for column in extra)),
+            "rejected_lines": rejected_lines(movies, ratings, "source_file"),
+        }
+        commit = store.publish(base, {name: [store.stage(name, rows)] for name, rows in tables.items()})
+    return {name: store.read(name, rows.schema.toDDL(), commit) for name, rows in tables.items()}
+
+
 def prepare_source(spark: SparkSession, movie_export: str, rating_export: str, location: str) -> str:
     """Build the source tables at ``location`` from the CSV files, unless they are ready.
 
     The tables and ``rejected_lines`` are published together and replace whatever a stopped
-    preparation left. Returns `BUILT` or `SKIPPED`.
+    preparation left. Movies are numbered in ``line_no`` by file name and line. Returns `BUILT` or `SKIPPED`.
     """
     source = TableStore(spark, location)
     if is_ready(source):
         return SKIPPED
     base = source.head()
-    with (
-        cached(parse_movies(read_records(spark, movie_export, MOVIE_EXPORT))) as parsed_movies,
-        cached(parse_ratings(read_records(spark, rating_export, RATING_EXPORT))) as parsed_ratings,
-    ):
+    with scratch_scope(spark):
+        parsed_movies, parsed_ratings = read_exports(spark, movie_export, rating_export)
+        numbered = with_positions(readable_movies(parsed_movies), ["source_file", "place"]).rows
         tables = {
-            "movies": readable_movies(parsed_movies),
+            "movies": numbered.withColumnRenamed("position", "line_no").drop("place"),
             "genres": genre_dictionary(readable_movies(parsed_movies)),
             "ratings": readable_ratings(parsed_ratings).distinct(),
             "rejected_lines": rejected_lines(parsed_movies, parsed_ratings, "source_file"),

@@ -70,12 +70,14 @@ SELECT DISTINCT (e ->> 'id')::BIGINT AS id, e ->> 'name' AS name
 FROM (SELECT unnest(entries) AS e FROM movie_lines WHERE reason IS NULL)
 """
 
-SOURCE_RATINGS = f"""
+READABLE_RATINGS = f"""
 WITH {_RATING_LINES}
-SELECT DISTINCT user_id, movie_id, try_cast(nullif(f[3], 'NaN') AS DOUBLE) AS rating, epoch_time
+SELECT line_no, user_id, movie_id, try_cast(nullif(f[3], 'NaN') AS DOUBLE) AS rating, epoch_time
 FROM rating_lines WHERE reason IS NULL
 """
 
+SOURCE_RATINGS = f"SELECT DISTINCT * EXCLUDE (line_no) FROM ({READABLE_RATINGS})"
+
 REJECTED_LINES = f"""
 WITH {_MOVIE_LINES}, {_RATING_LINES}
 SELECT 'movies' AS dataset, line_no, reason, csv_line FROM movie_lines WHERE reason IS NOT NULL

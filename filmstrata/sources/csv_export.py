@@ -1,4 +1,4 @@
-"""CSV exports with declared columns, read strictly by RFC 4180.
+"""CSV exports whose declared columns are found by their header names, read strictly by RFC 4180.
 
 Spark's CSV source guesses at bad quoting instead of reporting it, lets one stray quote swallow the
 records after it, and reads a file with line breaks in its fields in a single task. Here records
@@ -13,13 +13,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from filmstrata.functions.text import matches
+from filmstrata.functions.lists import labels_where
+from filmstrata.functions.text import lower_ascii, matches
 from filmstrata.operators.frames import union_by_name, with_costly_columns
+from filmstrata.operators.joins import lookup_join
 from filmstrata.session import materialize
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 
+# Quotes that lie further apart than this are taken for two stray ones, not for one field.
+MAX_RECORD_BYTES = 64 << 20
+
+
+class MissingColumn(ValueError):
+    """A file's header lacks a column that is needed."""
+
 
 @dataclass(frozen=True)
 class CsvColumn:
@@ -32,79 +41,122 @@ class CsvColumn:
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The columns of an export in file order; ``multiline`` if its quoted fields may hold line breaks."""
+    """The columns of an export in their usual order; ``multiline`` if its quoted fields may hold line breaks."""
 
     columns: tuple[CsvColumn, ...]
     multiline: bool = False
+    max_record_bytes: int = MAX_RECORD_BYTES
 
-    def is_record(self, text: Column) -> Column:
-        """Whether the text is one well-quoted record with the right number of fields."""
-        return matches(text, rf"{_FIELD}(?:,{_FIELD}){{{len(self.columns) - 1}}}")
+
+def split_fields(line: Column) -> Column:
+    """The fields of one well-quoted record, still in their quotes; null for any other text."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+    return F.when(matches(line, rf"{_FIELD}(?:,{_FIELD})*+"), fields)
 
 
 def parse_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     """Add the typed columns of each ``csv_line``, and a ``reason`` that is null if the line is readable.
 
+    Records from `read_records` have the columns of their file's header, others those of the layout.
     The reason is "shape", or the header of the first unreadable field. Empty fields are null and
-    nothing is trimmed. A header line is rejected like any other line with words for numbers. Only
+    nothing is trimmed. A repeated header is rejected like any other line with words for numbers. Only
     rejected lines keep their text.
     """
-    line = F.col("csv_line")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(layout.is_record(line), F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ",")))
+    line, has_header = F.col("csv_line"), "header" in records.columns
+    width = F.col("header.width") if has_header else len(layout.columns)
+    fields = F.when(F.array_size("_split") == width, F.col("_split"))
     kept = [(index, column) for index, column in enumerate(layout.columns) if column.stored_as]
 
-    texts = {f"_text_{index}": _unquote(F.col("_fields")[index]) for index, _ in kept}
+    places = {index: F.col("header.places")[index] if has_header else index for index, _ in kept}
+    texts = {f"_text_{index}": unquote(F.col("_fields")[place]) for index, place in places.items()}
     values = {column.stored_as: column.parse(F.col(f"_text_{index}")) for index, column in kept}
     reason = F.when(F.isnull("_fields"), "shape")
     for index, column in kept:
         reason = reason.when(F.isnotnull(f"_text_{index}") & F.isnull(column.stored_as), column.header)
 
-    typed = records.withColumn("_fields", fields).withColumns(texts).withColumns(values)
+    split = records.withColumn("_split", split_fields(line)).withColumn("_fields", fields)
+    typed = split.withColumns(texts).withColumns(values)
     parsed = with_costly_columns(typed, {name: F.col(name) for name in values} | {"reason": reason})
-    return parsed.drop("_fields", *texts).withColumn("csv_line", F.when(F.isnotnull("reason"), line))
+    rejected_text = F.when(F.isnotnull("reason"), line)
+    return parsed.drop("header", "_split", "_fields", *texts).withColumn("csv_line", rejected_text)
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The value of a field of `split_fields`; null if it is empty."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def read_records(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
-    """The records of the CSV files at ``path``, as ``source_file`` and unparsed ``csv_line``."""
+    """The records of the CSV files at ``path``: ``source_file``, ``place`` in it, ``header`` and ``csv_line``.
+
+    The first line of each file names its columns, in any order and ASCII letter case, and may name
+    more than are needed. A file that lacks a needed column raises `MissingColumn`.
+    """
     text = spark.read.text(path, lineSep="\n")
     lines = text.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("csv_line"),
     )
-    records = _join_broken_records(lines, layout) if layout.multiline else lines
-    line = F.col("csv_line")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.select("source_file", without_return.alias("csv_line"))
+    place = F.struct("block", F.monotonically_increasing_id().alias("number"))
+    lines = materialize(lines.withColumn("place", place), "csv-lines")
+    headers = _headers(lines, layout)
+
+    body = lookup_join(lines, headers, ["source_file"]).where("place != header.place")
+    records = _join_broken_records(body, layout.max_record_bytes) if layout.multiline else body
+    return records.select("source_file", "place", "header", _without_return(F.col("csv_line")).alias("csv_line"))
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Per file a ``header``: its ``place``, its ``width``, and the ``places`` of the layout's columns in it."""
+    firsts = lines.where("block = 0").groupBy("source_file").agg(F.min(F.struct("place", "csv_line")).alias("first"))
+    firsts = firsts.select("source_file", "first.*")
+    names = F.transform(split_fields(_without_return(F.col("csv_line"))), lambda name: lower_ascii(unquote(name)))
+    places = F.array(*((F.array_position("names", each.header.lower()) - 1).cast("int") for each in layout.columns))
+    header = F.struct("place", F.array_size("names").alias("width"), places.alias("places")).alias("header")
+    headers = materialize(firsts.withColumn("names", names).select("source_file", header), "csv-headers")
+
+    lacking = labels_where(
+        (column.header, F.coalesce(F.col("header.places")[index] < 0, F.lit(True)))
+        for index, column in enumerate(layout.columns)
+        if column.stored_as
+    )
+    if found := headers.select("source_file", lacking.alias("names")).where("names != ''").first():
+        raise MissingColumn(f"{found.source_file} lacks the column {found.names}")
+    return headers
 
 
-def _join_broken_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def _join_broken_records(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     """Join the physical lines of each record whose quoted fields hold line breaks.
 
     A line that leaves a field open starts a candidate, which takes in the following lines up to the
-    one that closes it. A candidate that is never closed, or does not make a whole record, falls
-    back into its lines, so a stray quote costs one line only.
+    one that closes it. A candidate that is never closed, is too large, or does not make a whole record
+    falls back into its lines, so a stray quote costs one line only. Candidates are measured before
+    they are gathered, so no task ever holds more than ``max_record_bytes`` of one.
     """
+    keys, columns = ["source_file", "start"], ["source_file", "header", "place", "csv_line"]
     placed = materialize(_with_record_starts(lines), "csv-lines")
-    closed = placed.where("closes and start != place").select("source_file", "start", F.col("start").alias("whole"))
-    pieces = F.sort_array(F.collect_list(F.struct("place", "csv_line")))["csv_line"]
-    joined = F.array_join("pieces", "\n")
-    records = F.when(layout.is_record(F.rtrim(joined, F.lit("\r"))), F.array(joined)).otherwise(F.col("pieces"))
+    fits = F.bool_or("closes") & (F.sum(F.octet_length("csv_line") + 1) <= max_record_bytes)
+    closed = placed.where("start != place").groupBy(*keys).agg(fits.alias("gather")).where("gather")
+    marked = lookup_join(placed, materialize(closed, "csv-candidates"), keys, "left")
 
-    marked = placed.join(closed, ["source_file", "start"], "left")
-    candidates = marked.where(F.isnotnull("whole")).groupBy("source_file", "start").agg(pieces.alias("pieces"))
-    single_lines = marked.where(F.isnull("whole")).select("source_file", "csv_line")
-    return single_lines.union(candidates.select("source_file", F.explode(records)))
+    pieces = F.sort_array(F.collect_list(F.struct("place", "csv_line"))).alias("pieces")
+    joined = F.array_join("pieces.csv_line", "\n")
+    is_record = F.array_size(split_fields(_without_return(joined))) == F.col("header.width")
+    as_one = F.array(F.struct(F.col("start").alias("place"), joined.alias("csv_line")))
+    candidates = marked.where("gather").groupBy(*keys, "header").agg(pieces)
+    records = candidates.select("source_file", "header", F.inline(F.when(is_record, as_one).otherwise(F.col("pieces"))))
+    return marked.where("gather is null").select(*columns).unionByName(records)
 
 
 def _with_record_starts(lines: DataFrame) -> DataFrame:
-    """Give each line its ``place`` in the file and the ``start`` of its candidate record, block by block.
+    """Give each line the ``start`` of its candidate record, block by block.
 
     Whether a field is open after a line depends on the lines before it in one of three ways: a line
     that fits inside a field keeps that state, one that could either open or close a field flips it,
@@ -113,7 +165,6 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
     line = F.col("csv_line")
     left_open = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
     shapes = {
-        "place": F.struct("block", F.monotonically_increasing_id().alias("number")),
         "inside": matches(line, rf'{_QUOTED_TEXT}(?:",{left_open})?'),
         "closes": matches(line, rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?'),
         "opens": matches(line, left_open),
@@ -143,7 +194,7 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
     is_open, last_turn = _state_before(Window.partitionBy("source_file", "block").orderBy("place"))
     start = F.when((is_open == 1) & (inside | closes), last_turn).otherwise(F.col("place"))
     started = union_by_name([lines, handed_over]).withColumn("start", start)
-    return started.where(F.isnotnull("place")).select("source_file", "place", "start", "closes", "csv_line")
+    return started.where(F.isnotnull("place")).select("source_file", "header", "place", "start", "closes", "csv_line")
 
 
 def _state_before(order: WindowSpec) -> tuple[Column, Column]:

@@ -2,12 +2,13 @@
 
 import csv
 import random
+from dataclasses import replace
 
 import pytest
 
-from filmstrata.plans.prepare import BUILT, SKIPPED, SOURCE_SCHEMAS, is_ready, prepare_source
+from filmstrata.plans.prepare import BUILT, SKIPPED, SOURCE_SCHEMAS, import_exports, is_ready, prepare_source
 from filmstrata.session import session_settings
-from filmstrata.sources.csv_export import CsvColumn, CsvLayout, parse_records, read_records
+from filmstrata.sources.csv_export import CsvColumn, CsvLayout, MissingColumn, parse_records, read_records
 from filmstrata.sources.store import TableStore
 from tests.support import in_order, rows_of
 
@@ -33,7 +34,7 @@ def test_a_file_from_the_standard_writer_comes_back_exactly_however_it_is_split(
     records.append(("long", "line\n" * 900, "end"))
     chance.shuffle(records)
     with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator=line_end).writerows(records)
+        csv.writer(file, lineterminator=line_end).writerows(["abc", *records])
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
         parsed = rows_of(parse_file(spark, tmp_path).select("a", "b", "c", "reason"))
@@ -41,13 +42,37 @@ def test_a_file_from_the_standard_writer_comes_back_exactly_however_it_is_split(
 
 
 def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path):
-    (tmp_path / "one.csv").write_text('1,"cut off\n2,b,c\n3,"b",c\n4,b"b,c\n5,b,c\n6,b,"cut off at the end\n')
-    (tmp_path / "two.csv").write_text('of another file"\n7,b,c\n')
+    (tmp_path / "one.csv").write_text('a,b,c\n1,"cut off\n2,b,c\n3,"b",c\n4,b"b,c\n5,b,c\n6,b,"cut off at the end\n')
+    (tmp_path / "two.csv").write_text('a,b,c\nof another file"\n7,b,c\n')
     parsed = parse_file(spark, tmp_path)
     assert rows_of(parsed.where("reason is null").select("a")) == [("2",), ("3",), ("5",), ("7",)]
     assert parsed.where("reason = 'shape'").count() == 4
 
 
+def test_two_stray_quotes_far_apart_gather_nothing(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('a,b,c\n0,"stray\n' + "1,b,c\n" * 500 + 'stray",c\n2,"two\nlines",c\n')
+    layout = replace(THREE_TEXTS, max_record_bytes=1000)
+    parsed = parse_records(read_records(spark, str(tmp_path), layout), layout)
+    assert rows_of(parsed.groupBy("a").count()) == [("1", 500), ("2", 1), (None, 2)]
+
+
+def test_columns_are_found_by_each_header_and_a_missing_one_publishes_nothing(spark, tmp_path):
+    movies, ratings, store = tmp_path / "movies.csv", tmp_path / "ratings", TableStore(spark, str(tmp_path / "store"))
+    movies.write_text(MOVIES_FILE)
+    ratings.mkdir()
+    (ratings / "swapped.csv").write_text("\ufeffmovieId,userId,rating,timestamp\n2,1,4.0,5\n")
+    (ratings / "wider.csv").write_text('NOTE,"TIMESTAMP",USERID,MOVIEID,RATING\n"a, b",5,1,2,4.0\n1,2,4.0,5\n')
+    staged = import_exports(store, str(movies), str(ratings))
+    assert rows_of(staged["staged_ratings"]) == [(1, 2, 4.0, 5)] * 2
+    assert rows_of(staged["rejected_lines"].select("reason")) == [("id",), ("shape",)]
+
+    published = store.head()
+    (ratings / "narrow.csv").write_text("userId,movieId,timestamp\n1,2,5\n")
+    with pytest.raises(MissingColumn, match="narrow.csv lacks the column rating"):
+        import_exports(store, str(movies), str(ratings))
+    assert store.head() == published
+
+
 def test_preparation_replaces_leftovers_and_then_leaves_the_location_alone(spark, tmp_path):
     (tmp_path / "movies.csv").write_text(MOVIES_FILE)
     (tmp_path / "ratings.csv").write_bytes(RATINGS_FILE.encode())
@@ -59,7 +84,7 @@ def test_preparation_replaces_leftovers_and_then_leaves_the_location_alone(spark
     assert (movie.genres, movie.overview, movie.revenue) == ([(2, "Sailor's Yarn")], "Two\nlines", 2**53 + 1)
     assert rows_of(source.read("genres", SOURCE_SCHEMAS["genres"])) == [(2, "Sailor's Yarn")]
     assert rows_of(source.read("ratings", SOURCE_SCHEMAS["ratings"])) == [(1, 1, 4.0, 5), (2, 1, None, None)]
-    assert rows_of(source.read("rejected_lines", "reason string")) == [("genres",), ("id",), ("userId",)]
+    assert rows_of(source.read("rejected_lines", "reason string")) == [("id",)]
 
     built = source.head()
     assert prepare_source(spark, "never read", "never read", source.root) == SKIPPED
