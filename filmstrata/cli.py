@@ -16,18 +16,22 @@ from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmstrata.model import STAR
+from filmstrata.operators.paging import DEFAULT_PAGE_SIZE, single_page
 from filmstrata.plans.clean import clean
-from filmstrata.plans.elt import run_elt
-from filmstrata.plans.extract import capture_service, extract
+from filmstrata.plans.elt import finish_run
+from filmstrata.plans.extract import capture_service, extract, run_status
 from filmstrata.plans.gold import publish_rating_mart, publish_reports
 from filmstrata.plans.load import load, load_database
 from filmstrata.plans.prepare import SOURCE_SCHEMAS, is_ready, prepare_source
-from filmstrata.plans.source_pages import source_fetches
+from filmstrata.plans.replay import replay
+from filmstrata.plans.source_rows import extract_source
 from filmstrata.session import build_session
 from filmstrata.sources.files import read_parquet, write_table
-from filmstrata.sources.lake import Lake
+from filmstrata.sources.lake import Lake, Manifest
+from filmstrata.sources.ndjson import MAX_FILE_SIZE
 from filmstrata.sources.pages import FETCH_SCHEMA
 from filmstrata.sources.runs import FAILED, snapshots_of
 from filmstrata.sources.service import Service
@@ -57,19 +61,20 @@ def _print(lines: Iterable[Mapping[str, object]]) -> None:
         print(json.dumps(line, default=str, ensure_ascii=False))
 
 
-def _fetches(lake: Lake, arguments: argparse.Namespace) -> DataFrame:
+def _extracted(lake: Lake, arguments: argparse.Namespace, newest_only: bool = False) -> list[Manifest]:
     if arguments.pages:
         fetches = read_parquet(lake.spark, FETCH_SCHEMA, arguments.pages)
-        return fetches.where(fetches.run_id == arguments.run_id) if arguments.run_id else fetches
+        run_id = arguments.run_id or (fetches.agg(F.max("run_id")).first()[0] if newest_only else None)
+        return extract(fetches.where(fetches.run_id == run_id) if run_id else fetches, lake)
     if arguments.source:
         source = TableStore(lake.spark, arguments.source)
         if not is_ready(source):
             raise SystemExit(f"{arguments.source} is not ready; run the prepare command first")
-        return source_fetches(**{name: source.read(name, schema) for name, schema in SOURCE_SCHEMAS.items()})
+        return extract_source(lake, **{name: source.read(name, schema) for name, schema in SOURCE_SCHEMAS.items()})
     if unset := [name for name in SERVICE_CREDENTIALS if name not in os.environ]:
         raise SystemExit(f"set {' and '.join(unset)} to sign in to the service")
     service = Service(arguments.service).sign_in(*(os.environ[name] for name in SERVICE_CREDENTIALS))
-    return capture_service(service, lake, arguments.run_id, arguments.connections)
+    return extract(capture_service(service, lake, arguments.run_id, arguments.connections), lake)
 
 
 def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -80,10 +85,17 @@ def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 
 def _extract(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Validate the service's pages into bronze and quarantine, with manifests."""
-    lake = Lake(spark, arguments.lake)
-    manifests = extract(_fetches(lake, arguments), lake)
+    manifests = _extracted(Lake(spark, arguments.lake, arguments.max_file_size), arguments)
     _print(map(asdict, manifests))
-    return all(manifest.status != FAILED for manifest in manifests)
+    runs = ([each for each in manifests if each.run_id == run_id] for run_id in {each.run_id for each in manifests})
+    return FAILED not in map(run_status, runs)
+
+
+def _replay(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Validate the quarantine of all runs again under the newest schema version."""
+    lake = Lake(spark, arguments.lake)
+    _print(map(asdict, replay(lake, lake.bronze.runs())))
+    return True
 
 
 def _clean(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -115,8 +127,8 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Extract, clean and load one run. After a stop, run it again with its --run-id."""
-    lake = Lake(spark, arguments.lake)
-    report = run_elt(_fetches(lake, arguments), lake, Warehouse(spark, arguments.warehouse))
+    lake = Lake(spark, arguments.lake, arguments.max_file_size)
+    report = finish_run(_extracted(lake, arguments, newest_only=True), lake, Warehouse(spark, arguments.warehouse))
     _print([*map(asdict, report.manifests), *(line._asdict() for line in report.loads)])
     return report.succeeded
 
@@ -130,6 +142,14 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return True
 
 
+def _page(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Print one page of a warehouse table, in the order of its key."""
+    (table,) = (table for table in STAR if table.name == arguments.table)
+    rows = Warehouse(spark, arguments.warehouse).read(table)
+    _print(single_page(rows, table.key, arguments.limit, arguments.offset).toArrow().to_pylist())
+    return True
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Run one of the ready-made queries on a folder of tables, and write its result as Parquet."""
     result = write_table(arguments.function(spark, arguments.tables), arguments.output)
@@ -166,16 +186,22 @@ def build_parser() -> argparse.ArgumentParser:
     loading = command("load", _load, "lake")
     running = command("run", _run, "lake", "warehouse")
     command("publish", _publish, "lake", "warehouse")
+    command("replay", _replay, "lake")
+    paging = command("page", _page, "warehouse")
     querying = command("query", _query, "tables", "output")
 
     for fetching in (extracting, running):
         one_of(fetching, "service", "pages", "source")
         fetching.add_argument("--run-id", help="the run to resume at --service, or to pick from --pages")
         fetching.add_argument("--connections", type=int, help="the most requests in flight at once")
+        fetching.add_argument("--max-file-size", type=int, default=MAX_FILE_SIZE, help="characters in a bronze file")
     for dated in (cleaning, loading):
         dated.add_argument("--date", type=date.fromisoformat, action="append", help="a snapshot date; repeatable")
     cleaning.add_argument("--skip-unreadable", action="store_true", help="leave out damaged files instead of failing")
     one_of(loading, "warehouse", "jdbc-url")
+    paging.add_argument("table", choices=[table.name for table in STAR])
+    paging.add_argument("--limit", type=int, default=DEFAULT_PAGE_SIZE)
+    paging.add_argument("--offset", type=int, default=0)
     querying.add_argument("function", type=_library_function, help="for example plans.gold.gold_user_activity")
     return parser
 

@@ -15,10 +15,15 @@ from filmstrata.functions import times
 from filmstrata.functions.text import INTEGER, PLAIN_DECIMAL, matches
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 _END_MARK = "end of document 6f1c9a"
 _EXACT = "decimal(38,19)"
 _SHORT_DECIMAL = r"[+-]?[0-9]{1,19}(?:\.[0-9]{1,19})?"
+# A number with an exponent or more than 38 digits, which a variant would hold as a double.
+_INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE])"
+# A document below this size can exceed neither the parser's limit for strings nor a variant's for itself.
+_SAFE_DOCUMENT_BYTES = 2 << 20
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -39,6 +44,20 @@ def _followed_by_mark(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
 
 
+def parses_exactly(text: Column) -> Column:
+    """Whether `parse_document` is sure not to round the text, nor to refuse it for its size or depth. Never null.
+
+    This skims the text and builds nothing, so it costs far less than parsing.
+    """
+    is_plain = (F.octet_length(text) < _SAFE_DOCUMENT_BYTES) & ~text.rlike(_INEXACT_NUMBER)
+    return F.when(is_plain, F.json_array_length(_followed_by_mark(text))).eqNullSafe(2)
+
+
+def parse_long_strings(text: Column) -> Column:
+    """Text that is known to be one JSON value, as a variant. Its strings may be of any length."""
+    return F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", ANY_STRING_LENGTH), 0)
+
+
 def parse_document(text: Column, **paths: str) -> Column:
     """A struct of the variants at the named ``paths``, such as "pagination.total", in a JSON document.
 
@@ -64,12 +83,6 @@ def as_members(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
-def is_array(value: Column) -> Column:
-    """Whether a value is an array, without going through all its elements. Never null."""
-    has_element = F.try_variant_get(value, "$[0]", "variant").isNotNull()
-    return F.when(has_element, True).otherwise(as_elements(value).isNotNull())
-
-
 def as_elements(value: Column) -> Column:
     """An array as a list of values."""
     return value.try_cast("array<variant>")
@@ -114,12 +127,15 @@ def as_decimal(value: Column) -> Column:
 
 
 def as_integer(value: Column) -> Column:
-    """A whole number of 64 bits in any of the forms 7, 7.0, "7", " 7.0 " or a boolean."""
+    """A whole number of 64 bits in any of the forms 7, 7.0, "7", " 7.0 " or a boolean.
+
+    A double is none, as it may have become whole by rounding.
+    """
     kind, spelling = F.schema_of_variant(value), _spelling(value)
     return (
         F.when(kind == "BIGINT", spelling.try_cast("bigint"))
         .when(kind == "BOOLEAN", value.try_cast("bigint"))
-        .when(kind == "DOUBLE", F.when(value.try_cast("double") % 1 == 0, spelling.try_cast(_EXACT).try_cast("bigint")))
+        .when(kind == "DOUBLE", None)
         .when(matches(spelling, rf" *{INTEGER}(?:\.0+)? *"), F.substring_index(spelling, ".", 1).try_cast("bigint"))
     )
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+
+from pyspark.sql import functions as F
 
 from filmstrata.functions.json_values import as_decimal, as_http_date, as_integer, as_string, as_timestamp
+from filmstrata.functions.text import parse_iso_date
 from filmstrata.operators.constraints import Attribute, Table
 from filmstrata.operators.validation import (
     Field,
     ListField,
     RecordSchema,
+    ValueType,
     at_least,
     at_most,
     fits_decimal,
@@ -36,28 +40,37 @@ class Collection:
     name: str
     record: RecordSchema
     bronze_schema: str
+    schema_version: int = 1
 
     @property
     def endpoint(self) -> str:
         return f"/api/v1/{self.name}"
 
 
+INTEGER = ValueType("a whole number of 64 bits", as_integer)
+DECIMAL = ValueType("a decimal number", as_decimal)
+STRING = ValueType("a string", as_string)
+HTTP_DATE = ValueType("an HTTP date", as_http_date)
+ANY_DATE = ValueType("an HTTP or ISO date", lambda raw: F.coalesce(as_http_date(raw), parse_iso_date(as_string(raw))))
+TIMESTAMP = ValueType("an epoch number or an ISO time of the years 1 to 9999", as_timestamp)
+
+
 def _identifier(name: str) -> Field:
-    return Field(name, as_integer, (greater_than(0),))
+    return Field(name, INTEGER, (greater_than(0),))
 
 
 GENRE_RECORD = RecordSchema(
-    (_identifier("id"), Field("name", as_string, (min_length(1), max_length(GENRE_NAME_LENGTH))))
+    (_identifier("id"), Field("name", STRING, (min_length(1), max_length(GENRE_NAME_LENGTH))))
 )
 
 MOVIE_RECORD = RecordSchema(
     (
         _identifier("id"),
-        Field("title", as_string, (min_length(1), max_length(TITLE_LENGTH))),
-        Field("release_date", as_http_date, optional=True),
-        Field("original_language", as_string, (max_length(LANGUAGE_LENGTH),), optional=True),
-        Field("overview", as_string, optional=True),
-        Field("revenue", as_integer, (at_least(0),), optional=True),
+        Field("title", STRING, (min_length(1), max_length(TITLE_LENGTH))),
+        Field("release_date", HTTP_DATE, optional=True),
+        Field("original_language", STRING, (max_length(LANGUAGE_LENGTH),), optional=True),
+        Field("overview", STRING, optional=True),
+        Field("revenue", INTEGER, (at_least(0),), optional=True),
         ListField("genres", GENRE_RECORD),
     )
 )
@@ -68,11 +81,11 @@ RATING_RECORD = RecordSchema(
         _identifier("movie_id"),
         Field(
             "rating",
-            as_decimal,
+            DECIMAL,
             (fits_decimal(2, 1), at_least(LOWEST_RATING), at_most(HIGHEST_RATING)),
             stored_as=RATING_TYPE,
         ),
-        Field("timestamp", as_timestamp),
+        Field("timestamp", TIMESTAMP),
     )
 )
 
@@ -88,6 +101,15 @@ RATINGS = Collection(
 )
 COLLECTIONS = (GENRES, MOVIES, RATINGS)
 
+# Schema version 2 accepts longer genre names, ISO release dates, and ratings that spell their user as userId.
+_GENRE_RECORD_2 = GENRE_RECORD.with_changed("name", rules=(min_length(1), max_length(50)))
+_RECORDS_2 = {
+    GENRES: _GENRE_RECORD_2,
+    MOVIES: MOVIE_RECORD.with_changed("release_date", type=ANY_DATE).with_changed("genres", element=_GENRE_RECORD_2),
+    RATINGS: RATING_RECORD.with_changed("user_id", alias="userId"),
+}
+COLLECTIONS_2 = tuple(replace(each, record=record, schema_version=2) for each, record in _RECORDS_2.items())
+
 DIM_GENRE = Table(
     "dim_genre",
     (Attribute("id", "bigint"), Attribute("name", "string", required=True, max_length=GENRE_NAME_LENGTH)),

@@ -7,7 +7,7 @@ A `RecordSchema` lists its fields, how each is read, and the rules that its valu
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,79 +16,96 @@ from pyspark.sql import functions as F
 from filmstrata.functions.json_values import as_elements, as_members
 from filmstrata.operators.frames import with_costly_columns
 
-ERROR_LIST = "array<struct<field_path: string, error: string>>"
+ERROR_LIST = "array<struct<field_path: string, error: string, message: string, value_json: string>>"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A condition on a readable value, and the error that reports its breach."""
+    """A condition on a readable value, with the code and the message that report its breach."""
 
     error: str
+    message: str
     holds: Callable[[Column], Column]
 
 
 def greater_than(bound: int) -> Rule:
-    return Rule("greater_than", lambda value: value > bound)
+    return Rule("greater_than", f"must be above {bound}", lambda value: value > bound)
 
 
 def at_least(bound: int) -> Rule:
-    return Rule("greater_than_equal", lambda value: value >= bound)
+    return Rule("greater_than_equal", f"must be at least {bound}", lambda value: value >= bound)
 
 
 def at_most(bound: int) -> Rule:
-    return Rule("less_than_equal", lambda value: value <= bound)
+    return Rule("less_than_equal", f"must be at most {bound}", lambda value: value <= bound)
 
 
-def min_length(code_points: int) -> Rule:
-    return Rule("string_too_short", lambda value: F.length(value) >= code_points)
+def min_length(least: int) -> Rule:
+    return Rule("string_too_short", f"must have a length of at least {least}", lambda value: F.length(value) >= least)
 
 
-def max_length(code_points: int) -> Rule:
-    return Rule("string_too_long", lambda value: F.length(value) <= code_points)
+def max_length(most: int) -> Rule:
+    return Rule("string_too_long", f"must have a length of at most {most}", lambda value: F.length(value) <= most)
 
 
 def fits_decimal(precision: int, scale: int) -> Rule:
     """The value loses nothing as a ``decimal(precision, scale)``; trailing zeros do not count."""
-    return Rule("decimal_digits", lambda value: value.try_cast(f"decimal({precision},{scale})").eqNullSafe(value))
+    return Rule(
+        "decimal_digits",
+        f"must have at most {precision} digits, {scale} of them after the point",
+        lambda value: value.try_cast(f"decimal({precision},{scale})").eqNullSafe(value),
+    )
 
 
 def _no_error() -> Column:
     return F.array().cast(ERROR_LIST)
 
 
-def _one_error(path: Column, error: str) -> Column:
-    return F.array(F.struct(path.alias("field_path"), F.lit(error).alias("error")))
+def _one_error(path: Column, raw: Column, error: str, message: str) -> Column:
+    return F.array(F.struct(path, F.lit(error), F.lit(message), F.to_json(raw))).cast(ERROR_LIST)
 
 
-def _unreadable(raw: Column, path: Column, optional: bool = False) -> Column:
+def _unreadable(raw: Column, path: Column, expected: str, optional: bool = False) -> Column:
     """The errors of a field that gave no value."""
     if optional:
         absent = F.when(raw.isNull() | F.is_variant_null(raw), _no_error())
     else:
-        absent = F.when(raw.isNull(), _one_error(path, "missing"))
-    return absent.otherwise(_one_error(path, "wrong_type"))
+        absent = F.when(raw.isNull(), _one_error(path, raw, "missing", "is required"))
+    return absent.otherwise(_one_error(path, raw, "wrong_type", f"must be {expected}"))
+
+
+@dataclass(frozen=True)
+class ValueType:
+    """``read`` gives a JSON value as this type, or null if it is not ``expected``, such as "an integer"."""
+
+    expected: str
+    read: Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
 class Field:
-    """A plain field. ``reader`` gives its value, or null if the JSON value has the wrong type.
+    """A plain field. If its key is absent, the key ``alias`` stands in for it.
 
     An optional field may be null or absent. Of the broken ``rules`` the first is reported.
     """
 
     name: str
-    reader: Callable[[Column], Column]
+    type: ValueType
     rules: tuple[Rule, ...] = ()
     optional: bool = False
     stored_as: str | None = None
+    alias: str | None = None
+
+    def raw(self, members: Column) -> Column:
+        return F.coalesce(members[self.name], members[self.alias]) if self.alias else members[self.name]
 
     def read(self, raw: Column) -> Column:
-        return self.reader(raw)
+        return self.type.read(raw)
 
     def errors(self, raw: Column, value: Column, path: Column) -> Column:
-        errors = F.when(value.isNull(), _unreadable(raw, path, self.optional))
+        errors = F.when(value.isNull(), _unreadable(raw, path, self.type.expected, self.optional))
         for rule in self.rules:
-            errors = errors.when(~rule.holds(value), _one_error(path, rule.error))
+            errors = errors.when(~rule.holds(value), _one_error(path, raw, rule.error, rule.message))
         return errors.otherwise(_no_error())
 
     def store(self, value: Column) -> Column:
@@ -102,15 +119,19 @@ class ListField:
     name: str
     element: RecordSchema
 
+    def raw(self, members: Column) -> Column:
+        return members[self.name]
+
     def read(self, raw: Column) -> Column:
-        members = F.transform(as_elements(raw), lambda element: as_members(element))
-        return F.transform(members, lambda each: F.struct(each.alias("members"), self.element.read(each).alias("read")))
+        opened = F.transform(as_elements(raw), lambda each: F.struct(each.alias("raw"), as_members(each).alias("keys")))
+        return F.transform(opened, lambda each: each.withField("read", self.element.read(each["keys"])))
 
     def errors(self, raw: Column, value: Column, path: Column) -> Column:
         def element_errors(each: Column, index: Column) -> Column:
-            return self.element.errors(each["members"], each["read"], F.concat_ws(".", path, index))
+            return self.element.errors(each["raw"], each["keys"], each["read"], F.concat_ws(".", path, index))
 
-        return F.when(value.isNull(), _unreadable(raw, path)).otherwise(F.flatten(F.transform(value, element_errors)))
+        by_element = F.flatten(F.transform(value, element_errors))
+        return F.when(value.isNull(), _unreadable(raw, path, "a list")).otherwise(by_element)
 
     def store(self, value: Column) -> Column:
         return F.transform(value, lambda each: self.element.store(each["read"]))
@@ -126,16 +147,20 @@ class RecordSchema:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    def with_changed(self, name: str, **changes: object) -> RecordSchema:
+        """The same schema, but for some attributes of one field."""
+        return RecordSchema(tuple(replace(field, **changes) if field.name == name else field for field in self.fields))
+
     def read(self, members: Column) -> Column:
-        return F.struct(*[field.read(members[field.name]).alias(field.name) for field in self.fields])
+        return F.struct(*[field.read(field.raw(members)).alias(field.name) for field in self.fields])
 
-    def errors(self, members: Column, read: Column, path: Column | None = None) -> Column:
+    def errors(self, raw: Column, members: Column, read: Column, path: Column | None = None) -> Column:
         prefix = [] if path is None else [path]
         by_field = [
-            field.errors(members[field.name], read[field.name], F.concat_ws(".", *prefix, F.lit(field.name)))
+            field.errors(field.raw(members), read[field.name], F.concat_ws(".", *prefix, F.lit(field.name)))
             for field in self.fields
         ]
-        no_object = _one_error(F.lit("record") if path is None else path, "wrong_type")
+        no_object = _one_error(F.lit("record") if path is None else path, raw, "wrong_type", "must be an object")
         return F.when(members.isNull(), no_object).otherwise(F.concat(*by_field))
 
     def store(self, read: Column) -> Column:
@@ -149,21 +174,30 @@ def validate(rows: DataFrame, schema: RecordSchema, record: str = "record") -> D
     """Check the variant column ``record`` of every row and add three columns.
 
     ``values`` is a struct of the typed fields, null where unreadable. ``errors`` lists every broken
-    field as (field_path, error) and is empty for a valid record. ``unexpected_fields`` lists the
-    undeclared top-level keys.
+    field as (field_path, error, message, value_json) and is empty for a valid record.
+    ``unexpected_fields`` lists the undeclared top-level keys. If the rows have a map ``verbatim``
+    from paths such as ".genres.0.id" to JSON text, errors show that text instead of the variant's.
     """
-    read, findings = _expressions(schema)
-    checked = rows.withColumn("_members", as_members(F.col(record))).withColumn("_read", read)
-    return with_costly_columns(checked, findings).drop("_members", "_read")
+    read, findings = _expressions(schema, "verbatim" in rows.columns)
+    raw = F.col(record)
+    checked = rows.withColumns({"_raw": raw, "_members": as_members(raw)}).withColumn("_read", read)
+    return with_costly_columns(checked, findings).drop("_raw", "_members", "_read")
+
+
+def _with_verbatim_value(error: Column) -> Column:
+    path = F.when(F.isnull("_members"), "").otherwise(F.concat(F.lit("."), error["field_path"]))
+    text = F.when(error["error"] != "missing", F.coalesce(F.col("verbatim")[path], error["value_json"]))
+    return error.withField("value_json", text)
 
 
 @cache
-def _expressions(schema: RecordSchema) -> tuple[Column, dict[str, Column]]:
+def _expressions(schema: RecordSchema, has_verbatim: bool) -> tuple[Column, dict[str, Column]]:
     """Kept, because building them takes about a second, which a stream would pay for every batch."""
     members, read = F.col("_members"), F.col("_read")
+    errors = schema.errors(F.col("_raw"), members, read)
     findings = {
         "values": schema.store(read),
-        "errors": schema.errors(members, read),
+        "errors": F.transform(errors, _with_verbatim_value) if has_verbatim else errors,
         "unexpected_fields": schema.unexpected_keys(members),
     }
     return schema.read(members), findings

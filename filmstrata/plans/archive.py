@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from filmstrata.model import FACT_RATING, RATINGS, Collection
 from filmstrata.session import concurrently, scratch_folder
 from filmstrata.sources.lake import Bronze, Lake, Manifest
-from filmstrata.sources.ndjson import MAX_FILE_SIZE, NdjsonScan, mean_line_size, write_rotated
+from filmstrata.sources.ndjson import MAX_FILE_SIZE, NdjsonScan, write_rotated
 from filmstrata.sources.runs import Run, rows_of_runs, snapshots_of
 from filmstrata.sources.tables import read_table, read_tables
 
@@ -30,7 +30,7 @@ def archive_runs(bronze: Bronze, run_log: DataFrame, tables: Mapping[Collection,
 
     def archive(collection: Collection) -> None:
         records = rows_of_runs(as_bronze_records(tables[collection]), list(entries)).drop("snapshot_no")
-        bronze.write(collection, records, list(entries), mean_line_size(records.drop("run_id", "snapshot_date")))
+        bronze.write(collection, records, list(entries))
         counts = dict(records.groupBy("run_id").count().collect())
         for run, entry in entries.items():
             manifest = Manifest(

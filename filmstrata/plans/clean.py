@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from filmstrata.model import (
     MOVIES,
     RATINGS,
     STAR,
+    Collection,
 )
 from filmstrata.operators.constraints import Table
 from filmstrata.operators.frames import first_per_key
@@ -74,25 +76,28 @@ def clean(
 ) -> list[CleanedTable]:
     """Clean the given snapshots, by default all in bronze, replacing only their dates in silver.
 
-    A snapshot whose files hold other than its manifests promise is an error. With
-    ``skip_unreadable`` it is cleaned from its readable files instead, and the loss is logged.
+    The gzip files are inflated and parsed once, into scratch tables. A snapshot whose files hold other
+    than its manifests promise is an error, and silver stays as it was. With ``skip_unreadable`` it is
+    cleaned from its readable files instead, which takes one more pass, and the loss is logged.
     """
     snapshots = snapshots_of(bronze.runs()) if snapshots is None else snapshots
     promised = {(each, run): bronze.promised_records(each, run) for each in COLLECTIONS for run in snapshots}
-    filled = {each: [run for run in snapshots if promised[each, run]] for each in COLLECTIONS}
-    records = {each: bronze.read(each, filled[each], skip_unreadable) for each in COLLECTIONS}
-
-    counted = records if skip_unreadable else {each: bronze.lines(each, filled[each]) for each in COLLECTIONS}
-    rows_read = count_by_date({collection.name: rows for collection, rows in counted.items()})
-    for (collection, run), count in promised.items():
-        if (found := rows_read[collection.name, run.snapshot_date]) != count:
-            finding = f"run {run.run_id} has {found} readable {collection.name}, its manifest promises {count}"
-            if not skip_unreadable:
-                raise UnfinishedRun(finding)
-            log.warning(finding)
 
-    with silver.replacing(snapshots) as dates:
-        _write_star(silver, dates, records[GENRES], records[MOVIES], records[RATINGS])
+    def stage(collection: Collection) -> DataFrame:
+        filled = [run for run in snapshots if promised[collection, run]]
+        return materialize(_needed_columns(collection, bronze.read(collection, filled, skip_unreadable)), "bronze")
+
+    with scratch_scope(bronze.spark):
+        records = dict(zip(COLLECTIONS, concurrently(bronze.spark, stage, COLLECTIONS)))
+        rows_read = count_by_date({collection.name: rows for collection, rows in records.items()})
+        for (collection, run), count in promised.items():
+            if (found := rows_read[collection.name, run.snapshot_date]) != count:
+                finding = f"run {run.run_id} has {found} readable {collection.name}, its manifest promises {count}"
+                if not skip_unreadable:
+                    raise UnfinishedRun(finding)
+                log.warning(finding)
+        with silver.replacing(snapshots) as dates:
+            _write_star(silver, dates, records[GENRES], records[MOVIES], records[RATINGS])
     return [
         CleanedTable(
             each.snapshot_date, table.name, rows_read[source.name, each.snapshot_date], each.row_counts[table.name]
@@ -102,18 +107,24 @@ def clean(
     ]
 
 
-def _write_star(silver: Silver, dates: list[date], genres: DataFrame, movies: DataFrame, ratings: DataFrame) -> None:
+def _needed_columns(collection: Collection, records: DataFrame) -> DataFrame:
+    if collection is not MOVIES:
+        return records.select("snapshot_date", *collection.record.names)
     file_order = {"file_name": F.substring_index("file_path", "/", -1), "line_order": F.monotonically_increasing_id()}
-    firsts = first_records(movies.withColumns(file_order), _INGEST_ORDER)
-    with scratch_scope(silver.spark):
-        firsts = materialize(firsts.select("snapshot_date", *DIM_MOVIE.columns, "genres"), "first-records")
-        tables = {
-            DIM_GENRE: genres,
-            DIM_MOVIE: firsts,
-            BRIDGE_MOVIE_GENRE: genre_links(firsts, "snapshot_date"),
-            FACT_RATING: rating_facts(ratings.withColumnRenamed("timestamp", "rated_at"), firsts),
-        }
-        concurrently(silver.spark, lambda table: silver.write(table, tables[table], dates), STAR)
+    return records.withColumns(file_order).select("snapshot_date", *collection.record.names, *_INGEST_ORDER)
+
+
+def _write_star(silver: Silver, dates: list[date], genres: DataFrame, movies: DataFrame, ratings: DataFrame) -> None:
+    def write_catalogue() -> None:
+        firsts = first_records(movies, _INGEST_ORDER).select("snapshot_date", *DIM_MOVIE.columns, "genres")
+        firsts = materialize(firsts, "first-records")
+        tables = {DIM_GENRE: genres, DIM_MOVIE: firsts, BRIDGE_MOVIE_GENRE: genre_links(firsts, "snapshot_date")}
+        concurrently(silver.spark, lambda table: silver.write(table, tables[table], dates), list(tables))
+
+    def write_facts() -> None:
+        silver.write(FACT_RATING, rating_facts(ratings.withColumnRenamed("timestamp", "rated_at"), movies), dates)
+
+    concurrently(silver.spark, call, [write_catalogue, write_facts])
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str, table: Table, snapshots: Sequence[Run]) -> DataFrame:

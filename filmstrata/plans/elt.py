@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.model import STAR
 from filmstrata.plans.clean import clean
-from filmstrata.plans.extract import extract
+from filmstrata.plans.extract import extract, run_status
 from filmstrata.plans.gold import movie_overview
 from filmstrata.plans.load import LoadedTable, load, open_warehouse
 from filmstrata.session import scratch_folder
@@ -33,18 +33,27 @@ class RunReport:
         return bool(self.loads) and all(line.outcome == LOADED for line in self.loads)
 
 
-def run_elt(fetches: DataFrame, lake: Lake, warehouse: Warehouse, run_id: str | None = None) -> RunReport:
+def run_elt(
+    fetches: DataFrame, lake: Lake, warehouse: Warehouse, run_id: str | None = None, verify: bool = True
+) -> RunReport:
     """Take one captured run, by default the newest, through bronze and silver into the warehouse.
 
     Each step reads only what the one before it stored, and skips what is already done, so after a
-    stop the same call finishes the run. If any collection failed, nothing is cleaned or loaded.
+    stop the same call finishes the run. If any collection failed or is missing, nothing is cleaned or
+    loaded. Without ``verify`` the capture is taken to be all there is, unless a page was given up.
     """
-    warehouse.create(STAR)
     if run_id is None:
         (run_id,) = fetches.agg(F.max("run_id")).first()
-    manifests = extract(fetches.where(F.col("run_id") == F.lit(run_id)), lake)
-    if not manifests or worst_status(manifest.status for manifest in manifests) == FAILED:
-        log.warning("run %s is incomplete and is not loaded", run_id)
+    manifests = extract(fetches.where(F.col("run_id") == F.lit(run_id)), lake, verify)
+    return finish_run(manifests, lake, warehouse, verify)
+
+
+def finish_run(manifests: list[Manifest], lake: Lake, warehouse: Warehouse, verify: bool = True) -> RunReport:
+    """Clean and load the extracted run that has these manifests; see `run_elt`."""
+    warehouse.create(STAR)
+    status = run_status(manifests) if verify else worst_status(manifest.status for manifest in manifests)
+    if not manifests or status == FAILED:
+        log.warning("the run is incomplete and is not loaded")
         return RunReport(manifests)
 
     run = manifests[0].run
@@ -56,5 +65,6 @@ def run_elt(fetches: DataFrame, lake: Lake, warehouse: Warehouse, run_id: str |
 def elt_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the newest capture into the existing warehouse, and show every movie with its genres and ratings."""
     warehouse = open_warehouse(spark, data_dir)
-    run_elt(read_table(spark, data_dir, "api_pages"), Lake(spark, scratch_folder(spark, "lake")), warehouse)
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    run_elt(read_table(spark, data_dir, "api_pages"), lake, warehouse, verify=False)
     return movie_overview(*warehouse.read_all(STAR))

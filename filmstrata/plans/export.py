@@ -12,7 +12,7 @@ from filmstrata.operators import paging
 from filmstrata.operators.ordering import with_positions
 from filmstrata.plans.gold import genre_lists
 from filmstrata.plans.serve import RATING_ORDER
-from filmstrata.session import scratch_folder
+from filmstrata.session import materialize, scratch_folder
 from filmstrata.sources.ndjson import NdjsonScan, write_ndjson
 from filmstrata.sources.tables import read_table, read_tables
 
@@ -40,7 +40,8 @@ def rating_page_documents(ratings: DataFrame, page_size: int = paging.MAX_PAGE_S
 def export_movie_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the warehouse's movies as NDJSON in the service's record form, and return the written lines."""
     folder = scratch_folder(spark, "movie-records")
-    write_ndjson(movie_records(*read_tables(spark, data_dir, "dim_genre", "dim_movie", "bridge_movie_genre")), folder)
+    records = movie_records(*read_tables(spark, data_dir, "dim_genre", "dim_movie", "bridge_movie_genre"))
+    write_ndjson(materialize(records, "movie-records"), folder)
     lines = NdjsonScan(spark, [folder], MOVIES.bronze_schema).lines()
     return lines.withColumn("record", F.from_json("value", MOVIES.bronze_schema)).select(
         "record.id",
@@ -54,7 +55,7 @@ def export_rating_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all ratings as ordered JSON pages of 2,000, and return each rating with its place in them."""
     folder = scratch_folder(spark, "rating-pages")
     documents = rating_page_documents(read_table(spark, data_dir, "fact_rating"))
-    write_ndjson(documents, folder)
+    write_ndjson(materialize(documents, "rating-pages"), folder)
     written = NdjsonScan(spark, [folder], documents.schema.toDDL()).records()
     envelope = F.col("pagination")
     return written.select(envelope, F.posexplode("data").alias("page_position", "record")).select(

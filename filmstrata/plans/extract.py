@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
+from operator import call
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,61 +17,73 @@ from filmstrata.operators.frames import union_by_name
 from filmstrata.operators.validation import is_valid, validate
 from filmstrata.session import concurrently, materialize, scratch_folder, scratch_scope
 from filmstrata.sources.lake import Lake, Manifest
-from filmstrata.sources.pages import PAGE_KEY, page_records, read_pages
+from filmstrata.sources.pages import PAGE_KEY, page_records, read_pages, record_text, traversal_totals
 from filmstrata.sources.runs import FAILED, PARTIAL, SUCCESS, Run, new_run_id, rows_of_runs, worst_status
 from filmstrata.sources.service import PagedSource, Service
 from filmstrata.sources.tables import read_table
 
-# About how many characters a line needs beyond the record itself.
-_BRONZE_OVERHEAD = 50
-_QUARANTINE_OVERHEAD = 250
+_INGEST_ORDER = ("seq", "fetch_id", "page_position")
+_NOTHING = Row(given_up=0, valid=0, invalid=0, unexpected_fields=[])
 
 log = logging.getLogger(__name__)
 
+Period = tuple[datetime, datetime]
 
-def check_pages(pages: DataFrame, collection: Collection) -> DataFrame:
-    """Validate the records on ``pages`` once, into a scratch table from which all targets and counts are taken.
 
-    ``layer`` says where a record goes; it is null on the one row that stands for a page without
-    records. ``opens_page`` is true on exactly one row of each delivered page.
+def check_records(records: DataFrame, collection: Collection) -> DataFrame:
+    """Validate each ``record`` once, into a scratch table from which all targets and counts are taken.
+
+    ``layer`` says where a record goes. It is null on a row without a ``page_position``, which stands
+    for a page without records. Only invalid records keep their text.
     """
-    records = page_records(pages.drop("next_link", "record_count", "total"), keep_empty_pages=True)
-    checked = validate(records, collection.record)
-    position = F.col("page_position")
+    is_record = F.isnotnull("page_position") if "page_position" in records.columns else F.lit(True)
     routing = {
-        "layer": F.when(position.isNull(), None).when(is_valid(), "bronze").otherwise("quarantine"),
-        "opens_page": F.col("delivered") & (F.coalesce(position, F.lit(0)) == 0),
-        "record": F.when(~is_valid(), F.to_json("record")),
+        "layer": F.when(~is_record & F.isnull("record"), None).when(is_valid(), "bronze").otherwise("quarantine"),
+        "record": F.when(~is_valid(), record_text() if "verbatim" in records.columns else F.to_json("record")),
     }
-    return materialize(checked.withColumns(routing), "checked-records")
+    return materialize(validate(records, collection.record).withColumns(routing).drop("verbatim"), "checked-records")
 
 
 def accepted_records(checked: DataFrame, *carried: str) -> DataFrame:
     """What bronze keeps of the valid records: their typed fields and their place in the ingest order."""
-    return checked.where("layer = 'bronze'").select("values.*", "fetch_id", "page_position", *carried)
+    return checked.where("layer = 'bronze'").select("values.*", *_order_of(checked), *carried)
 
 
 def refused_records(checked: DataFrame, *carried: str) -> DataFrame:
-    """What quarantine keeps of the invalid records: all of each, where it came from, and every error."""
+    """What quarantine keeps of the invalid records: where each came from, every error, and its JSON text."""
     return checked.where("layer = 'quarantine'").select(
         "endpoint",
         F.col("fetched_at").alias("retrieved_at"),
-        F.parse_json("record").alias("record"),
         F.col("errors").alias("validation_errors"),
-        "fetch_id",
-        "page_position",
+        *_order_of(checked),
+        "record",
         *carried,
     )
 
 
-def extract(fetches: DataFrame, lake: Lake) -> list[Manifest]:
+def _order_of(checked: DataFrame) -> list[str]:
+    return [name for name in _INGEST_ORDER if name in checked.columns]
+
+
+def extract(fetches: DataFrame, lake: Lake, verify: bool = True) -> list[Manifest]:
     """Ingest the three collections of every run in ``fetches``, and record how each run ended.
 
-    Calling it again after a stop redoes only the collections that have no finished manifest.
+    A collection fails if a page was given up, or if it is not whole by its totals and links; without
+    ``verify`` only the first counts. Calling it again after a stop redoes only the collections that
+    have no finished manifest.
     """
-    manifests = ingest(fetches, lake, COLLECTIONS)
+    return record_runs(lake, ingest(fetches, lake, COLLECTIONS, verify))
+
+
+def run_status(manifests: Sequence[Manifest]) -> str:
+    """How a run with these manifests has ended. One that lacks a collection is no snapshot, and so has failed."""
+    statuses = {manifest.dataset: manifest.status for manifest in manifests}
+    return worst_status(statuses.get(collection.name, FAILED) for collection in COLLECTIONS)
+
+
+def record_runs(lake: Lake, manifests: list[Manifest]) -> list[Manifest]:
     for run_id, snapshot_date in {(manifest.run_id, manifest.snapshot_date) for manifest in manifests}:
-        status = worst_status(manifest.status for manifest in manifests if manifest.run_id == run_id)
+        status = run_status([manifest for manifest in manifests if manifest.run_id == run_id])
         lake.bronze.record_run(Run(run_id, snapshot_date, status))
     return manifests
 
@@ -93,59 +106,74 @@ def capture_service(
     return union_by_name(map(capture, COLLECTIONS))
 
 
-def ingest(fetches: DataFrame, lake: Lake, collections: Sequence[Collection]) -> list[Manifest]:
+def ingest(fetches: DataFrame, lake: Lake, collections: Sequence[Collection], verify: bool = True) -> list[Manifest]:
     """Write bronze, quarantine and a manifest for each given collection in each run that fetched it."""
-    per_endpoint = fetches.groupBy("run_id", "endpoint").agg(
-        F.min("fetched_at").alias("started_at"),
-        F.max("fetched_at").alias("finished_at"),
-        F.count_distinct("shard", "page_offset").alias("pages_fetched"),
-    )
-    activity = per_endpoint.collect()
+    activity = fetches.groupBy("run_id", "endpoint").agg(F.min("fetched_at"), F.max("fetched_at")).collect()
     run_dates: dict[str, date] = {}
-    for each in activity:
-        run_dates[each.run_id] = min(run_dates.get(each.run_id, date.max), each.started_at.date())
+    for run_id, _, started_at, _ in activity:
+        run_dates[run_id] = min(run_dates.get(run_id, date.max), started_at.date())
 
     def ingest_one(collection: Collection) -> list[Manifest]:
-        fetched = [each for each in activity if each.endpoint == collection.endpoint]
-        return _ingest_collection(fetches, lake, collection, fetched, run_dates)
+        def records_of(runs: Sequence[Run]) -> DataFrame:
+            pages = read_pages(fetches.where(own_fetches & F.col("run_id").isin([run.run_id for run in runs])))
+            return page_records(rows_of_runs(pages, runs), keep_empty_pages=True)
+
+        own_fetches = F.col("endpoint") == collection.endpoint
+        periods = {
+            Run(run_id, run_dates[run_id], FAILED): (started_at, finished_at)
+            for run_id, endpoint, started_at, finished_at in activity
+            if endpoint == collection.endpoint
+        }
+        return ingest_records(lake, collection, periods, records_of, verify)
 
     return [manifest for manifests in concurrently(lake.spark, ingest_one, collections) for manifest in manifests]
 
 
-def _ingest_collection(
-    fetches: DataFrame, lake: Lake, collection: Collection, activity: list[Row], run_dates: dict[str, date]
+def ingest_records(
+    lake: Lake,
+    collection: Collection,
+    periods: Mapping[Run, Period],
+    records_of: Callable[[Sequence[Run]], DataFrame],
+    verify: bool = False,
 ) -> list[Manifest]:
-    # A run counts as failed until its manifest says otherwise.
-    runs = {Run(each.run_id, run_dates[each.run_id], FAILED): each for each in activity}
-    manifests = {run: lake.bronze.finished_manifest(collection, run) for run in runs}
+    """Validate and store one collection for those runs of ``periods`` that have no finished manifest for it.
+
+    ``records_of`` gives their records, each with its ``run_id``, ``snapshot_date``, ``endpoint`` and
+    ``fetched_at``. With ``verify`` they must be those of `page_records`, whose pages are then checked.
+    """
+    manifests = {run: lake.bronze.finished_manifest(collection, run) for run in periods}
     pending = [run for run, manifest in manifests.items() if manifest is None]
     if not pending:
         return list(manifests.values())
 
-    pages = read_pages(rows_of_runs(fetches.where(F.col("endpoint") == collection.endpoint), pending))
     with scratch_scope(lake.spark):
-        checked = check_pages(pages, collection)
-        tallies = {tally.run_id: tally for tally in _tally(checked).collect()}
-        records = sum(tally.valid + tally.invalid for tally in tallies.values())
-        record_size = sum(tally.size for tally in tallies.values()) / max(records, 1)
-        accepted = accepted_records(checked, "snapshot_date", "run_id")
-        refused = refused_records(checked, "snapshot_date", "run_id")
-        lake.bronze.write(collection, accepted, pending, record_size + _BRONZE_OVERHEAD)
-        lake.quarantine.write(collection, refused, pending, record_size + _QUARANTINE_OVERHEAD)
+        checked = check_records(records_of(pending), collection)
+        steps = [
+            lambda: {tally.run_id: tally for tally in _tally(checked).collect()},
+            lambda: _runs_with_gaps(checked) if verify else set(),
+            lambda: lake.bronze.write(collection, accepted_records(checked, "snapshot_date", "run_id"), pending),
+            lambda: lake.quarantine.write(collection, refused_records(checked, "snapshot_date", "run_id"), pending),
+        ]
+        tallies, incomplete, *_ = concurrently(lake.spark, call, steps)
 
     for run in pending:
-        manifests[run] = manifest = _manifest(collection, run, runs[run], tallies[run.run_id])
+        manifest = _manifest(collection, run, periods[run], tallies.get(run.run_id, _NOTHING), run.run_id in incomplete)
+        manifests[run] = manifest
         lake.bronze.write_manifest(manifest)
         calm = manifest.status == SUCCESS and not manifest.unexpected_fields
         log.log(logging.INFO if calm else logging.WARNING, "%s", manifest)
     return list(manifests.values())
 
 
+def _runs_with_gaps(checked: DataFrame) -> set[str]:
+    traversals = traversal_totals(checked.where(F.coalesce("page_position", F.lit(0)) == 0))
+    return {run_id for (run_id,) in traversals.where("not is_whole").select("run_id").distinct().collect()}
+
+
 def _tally(records: DataFrame) -> DataFrame:
-    """Per run: the delivered pages and their size, the valid and invalid records, and the unexpected fields."""
+    """Per run: the pages given up, the valid and invalid records, and the unexpected fields."""
     counts = {
-        "pages_delivered": F.count_if("opens_page"),
-        "size": F.sum(F.when(F.col("opens_page"), F.col("body_bytes")).otherwise(0)),
+        "given_up": F.count_if(~F.col("delivered") if "delivered" in records.columns else F.lit(False)),
         "valid": F.count_if(F.col("layer") == "bronze"),
         "invalid": F.count_if(F.col("layer") == "quarantine"),
     }
@@ -160,8 +188,8 @@ def _tally(records: DataFrame) -> DataFrame:
     )
 
 
-def _manifest(collection: Collection, run: Run, activity: Row, tally: Row) -> Manifest:
-    if tally.pages_delivered < activity.pages_fetched:
+def _manifest(collection: Collection, run: Run, period: Period, tally: Row, has_gaps: bool) -> Manifest:
+    if tally.given_up or has_gaps:
         status = FAILED
     else:
         status = PARTIAL if tally.invalid else SUCCESS
@@ -170,18 +198,19 @@ def _manifest(collection: Collection, run: Run, activity: Row, tally: Row) -> Ma
         dataset=collection.name,
         endpoint=collection.endpoint,
         snapshot_date=run.snapshot_date,
-        started_at=activity.started_at,
-        finished_at=activity.finished_at,
+        started_at=period[0],
+        finished_at=period[1],
         status=status,
         records_valid=tally.valid,
         records_invalid=tally.invalid,
         unexpected_fields=tally.unexpected_fields,
+        schema_version=collection.schema_version,
     )
 
 
 def _ingest_captured(spark: SparkSession, data_dir: str, *collections: Collection) -> tuple[Lake, list[Run]]:
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    manifests = ingest(read_table(spark, data_dir, "api_pages"), lake, collections)
+    manifests = ingest(read_table(spark, data_dir, "api_pages"), lake, collections, verify=False)
     return lake, list({manifest.run_id: manifest.run for manifest in manifests}.values())
 
 
@@ -204,14 +233,14 @@ def extract_paged_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_position",
         *PAGE_KEY,
         F.array_size(F.map_keys(as_members(F.col("record")))).alias("field_count"),
-        F.to_json("record").alias("record_json"),
+        record_text().alias("record_json"),
     )
 
 
 def extract_run_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract all captured runs into a new lake, and return the manifests that it then holds."""
+    """Extract all captured runs into a new lake, and return its manifests. Only a page given up fails a collection."""
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    extract(read_table(spark, data_dir, "api_pages"), lake)
+    extract(read_table(spark, data_dir, "api_pages"), lake, verify=False)
     return lake.bronze.manifests().withColumn("unexpected_fields", F.array_join("unexpected_fields", ","))
 
 

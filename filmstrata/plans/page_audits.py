@@ -12,11 +12,16 @@ from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.links import follow_links
 from filmstrata.operators.validation import is_valid, validate
 from filmstrata.session import materialize
-from filmstrata.sources.pages import TRAVERSAL_KEY, page_records, read_pages, read_records
+from filmstrata.sources.pages import (
+    TRAVERSAL_KEY,
+    link_offset,
+    page_records,
+    read_pages,
+    read_records,
+    traversal_totals,
+)
 from filmstrata.sources.tables import read_table
 
-_LINK_OFFSET = "[?&]offset=([0-9]{1,18})(?![0-9])"
-
 
 def schema_drift(fetches: DataFrame) -> DataFrame:
     """Per run and endpoint, each undeclared top-level key with its number of records and first appearance."""
@@ -63,12 +68,11 @@ def resume_plan(fetches: DataFrame) -> DataFrame:
     The state is "complete" if the last page reached has no link, "looping" if its link does not
     lead forward, and "stopped" if it leads to a page that was never delivered.
     """
-    digits = F.regexp_extract("next_link", _LINK_OFFSET, 1)
     pages = materialize(
         read_pages(fetches).select(
             *TRAVERSAL_KEY,
             F.col("page_offset").alias("node"),
-            F.when(digits != "", digits.cast("bigint")).alias("link"),
+            link_offset().alias("link"),
             F.col("record_count").alias("weight"),
         ),
         "page-links",
@@ -151,3 +155,8 @@ def extract_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rating_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many valid ratings each quarantined movie takes with it, to decide which to repair first."""
     return lost_movie_impact(read_table(spark, data_dir, "api_pages"))
+
+
+def verify_irregular_traversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which traversals of an irregularly paging service are whole, by their totals or else by their links."""
+    return traversal_totals(read_pages(read_table(spark, data_dir, "irregular_pages")))

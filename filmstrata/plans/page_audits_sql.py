@@ -70,3 +70,24 @@ SELECT run_id, endpoint, regexp_replace(e.field_path, '[0-9]+', '*') AS field_pa
        count(DISTINCT (fetch_id, page_position)) AS record_count, record_count / max(total) AS record_share
 FROM (SELECT *, unnest(errors) AS e FROM outcomes) GROUP BY 1, 2, 3, 4
 """
+
+IRREGULAR_TRAVERSALS = f"""
+WITH api_pages AS (FROM irregular_pages), {RECORDS},
+pages AS (
+    SELECT run_id, endpoint, shard, page_offset, counted.fetch_id IS NULL AS given_up, len(elements) AS records,
+           CASE WHEN json_type(body, '$.pagination.total') LIKE '%BIGINT'
+                THEN try_cast(body ->> '$.pagination.total' AS BIGINT) END AS total,
+           try_cast(regexp_extract(next_link, '[?&]offset=([0-9]{{1,18}})([^0-9]|$)', 1) AS BIGINT) AS link,
+           list(page_offset) OVER (PARTITION BY run_id, endpoint, shard) AS asked
+    FROM (SELECT DISTINCT run_id, endpoint, shard, page_offset FROM api_pages)
+         LEFT JOIN counted USING (run_id, endpoint, shard, page_offset)
+),
+totals AS (
+    SELECT run_id, endpoint, shard, count(*) FILTER (given_up) AS given_up,
+           coalesce(sum(records), 0)::BIGINT AS received, arg_max(total, page_offset) AS announced,
+           min(page_offset) = 0
+               AND count(*) FILTER (link <= page_offset OR NOT list_contains(asked, link)) = 0 AS links_up
+    FROM pages GROUP BY ALL
+)
+SELECT * EXCLUDE (links_up), given_up = 0 AND coalesce(received = announced, links_up) AS is_whole FROM totals
+"""

@@ -23,21 +23,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmstrata.functions.json_values import ANY_STRING_LENGTH
 from filmstrata.model import STAR, Collection
 from filmstrata.operators.constraints import Table
 from filmstrata.operators.frames import conform, union_by_name
 from filmstrata.operators.validation import ERROR_LIST
 from filmstrata.sources.files import Files, empty_table, partition_folder
-from filmstrata.sources.ndjson import NdjsonScan, write_ndjson
+from filmstrata.sources.ndjson import MAX_FILE_SIZE, NdjsonScan, write_ndjson
 from filmstrata.sources.runs import FINISHED, Run
 
 # What bronze may know about a record's place in its run: a running number, or its fetch and position.
 INGEST_ORDER_SCHEMA = "seq bigint, fetch_id bigint, page_position int"
 
-QUARANTINE_SCHEMA = (
-    f"endpoint string, retrieved_at timestamp_ntz, record variant, validation_errors {ERROR_LIST}, "
-    "fetch_id bigint, page_position int"
-)
+# What a line of quarantine holds before the record itself.
+_QUARANTINE_HEAD = f"endpoint string, retrieved_at string, validation_errors {ERROR_LIST}, {INGEST_ORDER_SCHEMA}"
 
 MANIFEST_SCHEMA = (
     "run_id string, dataset string, layer string, endpoint string, snapshot_date date, "
@@ -77,21 +76,24 @@ def _run_folder(dataset: str, run: Run) -> str:
 
 
 class RunFolders:
-    """A layer of gzip NDJSON with one folder per collection and run."""
+    """A layer of gzip NDJSON with one folder per collection and run, in files of ``max_file_size`` characters."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    embedded: str | None = None
+
+    def __init__(self, spark: SparkSession, root: str, max_file_size: int = MAX_FILE_SIZE) -> None:
         self.spark = spark
         self.root = root
+        self.max_file_size = max_file_size
         self.files = Files(spark)
 
     def folder(self, dataset: str, run: Run) -> str:
         return f"{self.root}/{_run_folder(dataset, run)}"
 
-    def write(self, collection: Collection, rows: DataFrame, runs: Sequence[Run], line_size: float | None) -> None:
+    def write(self, collection: Collection, rows: DataFrame, runs: Sequence[Run]) -> None:
         """Make ``rows`` the content of the folders of ``runs``, and of no others. A run without rows gets no file."""
         with self.files.staged_for(self.root, [_run_folder(collection.name, run) for run in runs]) as staging:
             dated = rows.withColumnRenamed("snapshot_date", "date")
-            write_ndjson(dated, f"{staging}/{collection.name}", ["date", "run_id"], line_size)
+            write_ndjson(dated, f"{staging}/{collection.name}", ["date", "run_id"], self.max_file_size, self.embedded)
 
     def _scan(self, collection: Collection, runs: Sequence[Run], schema: str) -> NdjsonScan:
         folders = [self.folder(collection.name, run) for run in runs]
@@ -107,8 +109,19 @@ class RunFolders:
 class Quarantine(RunFolders):
     """The records that broke their schema, as they came, with all their errors."""
 
+    embedded = "record"
+
     def read(self, collection: Collection, runs: Sequence[Run]) -> DataFrame:
-        return self._scan(collection, runs, QUARANTINE_SCHEMA).records().withColumnRenamed("date", "snapshot_date")
+        lines = self._scan(collection, runs, _QUARANTINE_HEAD).lines()
+        return quarantined_records(lines).withColumnRenamed("date", "snapshot_date")
+
+
+def quarantined_records(lines: DataFrame) -> DataFrame:
+    """The fields of quarantine lines. The ``record`` comes last and is cut off as text, so no parser can round it."""
+    head, record = (F.split("value", f',"{Quarantine.embedded}":', 2)[part] for part in (0, 1))
+    fields = F.from_json(F.concat(head, F.lit("}")), _QUARANTINE_HEAD, {"mode": "FAILFAST", **ANY_STRING_LENGTH})
+    parsed = lines.withColumns({"_head": fields, "record": F.left(record, F.length(record) - 1)}).select("_head.*", "*")
+    return parsed.withColumn("retrieved_at", F.col("retrieved_at").cast("timestamp_ntz")).drop("_head", "value")
 
 
 class Bronze(RunFolders):
@@ -121,10 +134,6 @@ class Bronze(RunFolders):
     def read(self, collection: Collection, runs: Sequence[Run], skip_unreadable: bool = False) -> DataFrame:
         return self.scan(collection, runs).records(skip_unreadable).withColumnRenamed("date", "snapshot_date")
 
-    def lines(self, collection: Collection, runs: Sequence[Run]) -> DataFrame:
-        """The records as unparsed text, which is enough to count them."""
-        return self.scan(collection, runs).lines().withColumnRenamed("date", "snapshot_date")
-
     def manifest_path(self, dataset: str, run: Run) -> str:
         return f"{self.folder(dataset, run)}/manifest.json"
 
@@ -246,13 +255,13 @@ def count_by_date(frames: Mapping[str, DataFrame]) -> Counter[tuple[str, date]]:
 
 
 class Lake:
-    """All layers under one root."""
+    """All layers under one root. ``max_file_size`` bounds the characters in a file of bronze or quarantine."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, max_file_size: int = MAX_FILE_SIZE) -> None:
         self.spark = spark
         self.root = root
-        self.bronze = Bronze(spark, f"{root}/bronze")
-        self.quarantine = Quarantine(spark, f"{root}/quarantine")
+        self.bronze = Bronze(spark, f"{root}/bronze", max_file_size)
+        self.quarantine = Quarantine(spark, f"{root}/quarantine", max_file_size)
         self.silver = Silver(spark, f"{root}/silver")
 
     def capture_folder(self, run_id: str, collection: Collection) -> str:

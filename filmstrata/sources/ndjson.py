@@ -3,37 +3,47 @@
 from __future__ import annotations
 
 import math
-import uuid
-import zlib
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType, TimestampNTZType
 
-from filmstrata.functions.json_values import KEEP_NULLS
+from filmstrata.functions.json_values import ANY_STRING_LENGTH, KEEP_NULLS
 from filmstrata.functions.times import format_iso_timestamp, parse_iso_timestamp
 from filmstrata.operators.joins import lookup_join
-from filmstrata.session import materialize, ship_with_tasks, small_table
-from filmstrata.sources.files import Files, empty_table
+from filmstrata.session import concurrently, materialize
+from filmstrata.sources.files import Files, empty_table, partition_folder
+from filmstrata.sources.gzip_stream import STORED_BYTES, inflated_blocks
 
-# The greatest uncompressed size of a file. Gzip cannot be split, so a single task must read all of it.
+# The greatest uncompressed size of a file, in characters. Gzip cannot be split, so one task must read all of it.
 MAX_FILE_SIZE = 128 * 1024 * 1024
 
 GZIP_SUFFIXES = (".ndjson.gz", ".json.gz")
 
-# The default level makes a write some 40% slower, for files that are only an eighth smaller.
-_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
-
+# Only Spark's CSV sink can be told its file suffix. With control characters, which JSON always escapes, as
+# separator and quote, it writes each line as it is. The default gzip level would make a write some 40% slower.
+_LINE_SINK = {
+    "extension": "ndjson",
+    "sep": "\x01",
+    "quote": "\x02",
+    "escape": "\x02",
+    "compression": "gzip",
+    "zlib.compress.level": "THREE",
+}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_FILL = 0.95
-_SIZING_ROWS = 1000
-_RENAME_THREADS = 16
-_INFLATE_STEP = 64 * 1024
+_FILES_PER_TASK = 4
+_RUNS_AT_ONCE = 8
+
+
+class LineGrade(NamedTuple):
+    """Lines of about one size: the size of the ``longest``, their number and their total ``size``."""
+
+    longest: int
+    lines: int
+    size: int
 
 
 def wire_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
@@ -43,92 +53,110 @@ def wire_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     return [spellings.get(types[name], lambda value: value)(F.col(name)).alias(name) for name in names]
 
 
-def json_line(rows: DataFrame, names: Sequence[str]) -> Column:
-    """The compact JSON line that holds the named columns."""
-    return F.to_json(F.struct(*wire_columns(rows, names)), KEEP_NULLS)
+def json_lines(rows: DataFrame, partition_by: Sequence[str] = (), embedded: str | None = None) -> DataFrame:
+    """The ``partition_by`` columns, all others as one compact JSON ``line``, and its ``size`` with the line feed.
 
-
-def mean_line_size(rows: DataFrame) -> float | None:
-    """An estimate of the characters per line, from a glance at some rows. It only sizes files."""
-    sizes = [size for (size,) in rows.select(F.length(json_line(rows, rows.columns)) + 1).take(_SIZING_ROWS)]
-    return sum(sizes) / len(sizes) if sizes else None
+    Null fields are kept and non-ASCII text is not escaped. The column ``embedded`` holds JSON text,
+    which ends the line as it is. The size is added up from the columns, so it needs no line to be built.
+    """
+    fields = [field for field in rows.schema if field.name not in (*partition_by, embedded)]
+    line = F.to_json(F.struct(*wire_columns(rows, [field.name for field in fields])), KEEP_NULLS)
+    size = sum((len(field.name) + len('"":,') + _spelled_size(field) for field in fields), F.lit(2).cast("bigint"))
+    if embedded:
+        tail = F.concat(F.lit(f',"{embedded}":'), F.coalesce(embedded, F.lit("null")))
+        line, size = F.concat(F.left(line, size - 2), tail, F.lit("}")), size + F.length(tail)
+    return rows.select(*partition_by, line.alias("line"), size.alias("size"))
+
+
+def _spelled_size(field: StructField) -> Column:
+    value = F.col(field.name)
+    if isinstance(field.dataType, IntegralType | DecimalType):
+        size = F.length(value.cast("string")) + 2 * isinstance(field.dataType, DecimalType)
+    elif isinstance(field.dataType, TimestampNTZType):
+        is_usual = (F.date_part(F.lit("SECOND"), value) == F.second(value)) & F.year(value).between(1, 9999)
+        size = F.when(is_usual, len("2024-03-09T18:05:00Z")).otherwise(F.length(format_iso_timestamp(value))) + 2
+    else:
+        size = F.length(F.to_json(F.array(value), KEEP_NULLS)) - 2
+    return F.coalesce(size, F.lit(len("null")))
 
 
 def write_ndjson(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), line_size: float | None = None
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    max_file_size: int = MAX_FILE_SIZE,
+    embedded: str | None = None,
 ) -> None:
-    """Write compact gzip NDJSON into a new folder, without a shuffle.
+    """Write `json_lines` as numbered ``part-*.ndjson.gz`` files into a new folder, without a shuffle.
 
-    Null fields are kept and non-ASCII text is not escaped. Given the mean ``line_size``, each task
-    starts a new file at about `MAX_FILE_SIZE`; `write_rotated` holds a size exactly.
+    Each file less its last line is below ``max_file_size`` characters, in whatever order long and
+    short lines come. No rows give no file. ``rows`` is read twice, so it should be a stored table.
     """
-    options = {**_GZIP, **KEEP_NULLS}
-    if line_size:
-        options["maxRecordsPerFile"] = str(math.ceil(MAX_FILE_SIZE / line_size))
-    spelled = rows.select(*wire_columns(rows, rows.columns))
-    spelled.write.options(**options).partitionBy(*partition_by).json(folder)
-
-
-def write_rotated(
-    rows: DataFrame, folder: str, partition: str, cap_for: Callable[[int], int] = lambda size: MAX_FILE_SIZE
-) -> list[str]:
-    """Write ``part-0000.ndjson.gz``, ``part-0001.ndjson.gz`` and so on into one new folder per ``partition`` value.
-
-    ``cap_for`` turns the characters of a folder into its cap. A file ends with the line that
-    reaches the cap, and none is empty. Lines are hashed into lanes a little smaller than one file,
-    and a running size within each lane cuts those that overflow, so no task holds a whole folder.
-    Returns the folders.
+    if Files(rows.sparkSession).exists(folder):
+        raise FileExistsError(folder)
+    Files(rows.sparkSession).make_folder(folder)
+    lines = json_lines(rows, partition_by, embedded)
+    _write_lines(lines, folder, partition_by, [LineGrade(*row) for row in _grades(lines)], max_file_size)
+
+
+def write_rotated(rows: DataFrame, folder: str, partition: str, cap_for: Callable[[int], int]) -> list[str]:
+    """Like `write_ndjson` for one folder per ``partition`` value, each with a cap of its own and in few files.
+
+    ``cap_for`` turns the characters of a folder into its cap. Returns the folders.
     """
-    spark, files = rows.sparkSession, Files(rows.sparkSession)
-    lines = rows.select(partition, json_line(rows, [name for name in rows.columns if name != partition]).alias("line"))
-    line_size = F.length("line") + 1
-
-    sizes = lines.groupBy(partition).agg(F.sum(line_size)).collect()
-    plan = [(value, cap_for(size), math.ceil(size / (_FILE_FILL * cap_for(size)))) for value, size in sizes]
-    caps = small_table(spark, plan, f"{partition} {dict(rows.dtypes)[partition]}, cap bigint, lanes bigint")
-
-    lane = F.xxhash64(partition, F.pmod(F.xxhash64("line", F.spark_partition_id()), "lanes"))
-    so_far = Window.partitionBy("lane").orderBy("lane").rowsBetween(Window.unboundedPreceding, 0)
-    staging = f"{folder}/_staging-{uuid.uuid4().hex}"
-    (
-        lookup_join(lines, caps, [partition])
-        .withColumns({"lane": lane, "size": line_size})
-        .withColumn("cut", F.floor((F.sum("size").over(so_far) - F.col("size")) / F.col("cap")))
-        .select("lane", "cut", partition, "line")
-        .write.options(**_GZIP)
-        .partitionBy("lane", "cut", partition)
-        .text(staging)
-    )
-
-    def folder_of(path: str) -> str:
-        return path.split("/")[-2]
-
-    sources = sorted(files.glob(f"{staging}/*/*/*/part-*"), key=folder_of)
-    targets = [
-        f"{folder}/{name}/part-{number:04d}.ndjson.gz"
-        for name, parts in groupby(sources, key=folder_of)
-        for number, _ in enumerate(parts)
-    ]
-    with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        list(pool.map(files.rename, sources, targets))
-    files.remove(staging)
-    return sorted({target.rpartition("/")[0] for target in targets})
-
-
-def is_whole_gzip(content: bytes) -> bool:
-    """Whether ``content`` inflates to its end with matching checksums. Memory use does not grow with it."""
-    stream = zlib.decompressobj(wbits=31)
-    try:
-        for start in range(0, len(content), _INFLATE_STEP):
-            pending = content[start : start + _INFLATE_STEP]
-            while pending:
-                if stream.eof:
-                    stream = zlib.decompressobj(wbits=31)
-                stream.decompress(pending)
-                pending = stream.unused_data
-    except zlib.error:
-        return False
-    return stream.eof
+    lines = json_lines(rows, [partition])
+    grades_of: dict[object, list[LineGrade]] = {}
+    for value, *grade in _grades(lines, partition):
+        grades_of.setdefault(value, []).append(LineGrade(*grade))
+
+    def write(value: object) -> str:
+        size, target = sum(grade.size for grade in grades_of[value]), f"{folder}/{partition_folder(partition, value)}"
+        cap = cap_for(size)
+        own = lines.where(F.col(partition).eqNullSafe(value)).coalesce(math.ceil(size / cap / _FILES_PER_TASK))
+        _write_lines(own, target, (), grades_of[value], cap)
+        return target
+
+    return sorted(concurrently(rows.sparkSession, write, list(grades_of), _RUNS_AT_ONCE))
+
+
+def _grades(lines: DataFrame, *keys: str) -> list[tuple]:
+    """A histogram of the sizes of all lines, with four grades per doubling."""
+    graded = lines.groupBy(*keys, F.floor(4 * F.log2("size")).alias("grade"))
+    return graded.agg(F.max("size"), F.count("*"), F.sum("size")).drop("grade").collect()
+
+
+def _write_lines(
+    lines: DataFrame, folder: str, partition_by: Sequence[str], grades: Iterable[LineGrade], cap: int
+) -> None:
+    """Spark starts a new file only after a number of lines, so lines of very different sizes are written apart."""
+    tiers = list(_tiers(sorted(grades, reverse=True), cap))
+    for tier, shorter in zip(tiers, [*(each[0].longest for each in tiers[1:]), 0]):
+        own = lines if len(tiers) == 1 else lines.where(F.col("size").between(shorter + 1, tier[0].longest))
+        writer = own.select(*partition_by, "line").write.mode("append").partitionBy(*partition_by)
+        writer.options(**_LINE_SINK, maxRecordsPerFile=_lines_per_file(tier, cap)).csv(folder)
+
+
+def _tiers(longest_first: list[LineGrade], cap: int) -> Iterator[list[LineGrade]]:
+    """As many grades at a time as fit into one file, or fill their files at least by half. Mostly that is all."""
+
+    def fills_files(tier: list[LineGrade]) -> bool:
+        lines, per_file = sum(grade.lines for grade in tier), _lines_per_file(tier, cap)
+        return len(tier) == 1 or per_file >= lines or 2 * per_file * sum(grade.size for grade in tier) >= cap * lines
+
+    while longest_first:
+        end = max(end for end in range(1, len(longest_first) + 1) if fills_files(longest_first[:end]))
+        yield longest_first[:end]
+        longest_first = longest_first[end:]
+
+
+def _lines_per_file(longest_first: list[LineGrade], cap: int) -> int:
+    """One more than the number of lines that stay below the cap even if they are the very longest."""
+    lines, room = 1, cap - 1
+    for grade in longest_first:
+        if grade.size > room:
+            return lines + room // grade.longest
+        lines, room = lines + grade.lines, room - grade.size
+    return lines
 
 
 @dataclass(frozen=True)
@@ -156,42 +184,37 @@ class NdjsonScan:
         skipped = materialize(self.files().where("state = 'skipped'").select("file_path"), "skipped-files")
         return lookup_join(self._parse(ignoreCorruptFiles="true"), skipped, ["file_path"], "left_anti")
 
-    def lines(self, **options: str) -> DataFrame:
+    def lines(self) -> DataFrame:
         """The lines that are not blank, unparsed, as ``value``."""
-        return self._load("text", StructType().add("value", "string"), **options).where(F.trim("value") != "")
+        return self._load("text", StructType().add("value", "string")).drop("file_size").where(F.trim("value") != "")
 
     def files(self, *measures: Column) -> DataFrame:
         """One row per file: ``state`` "read" or "skipped", its ``record_count`` and the given aggregates.
 
         A file is skipped if it is not whole gzip or has a line that does not fit the schema. Spark
-        alone would pass on the first lines of a cut-off file and say nothing of the rest.
+        alone would pass on the first lines of a cut-off file and say nothing of the rest. Each file
+        is read and inflated once, as a stream.
         """
-        ship_with_tasks(__name__)
-
-        @F.pandas_udf("boolean")
-        def inflates(content: pd.Series) -> pd.Series:
-            return content.map(is_whole_gzip)
-
-        stored = self._load("binaryFile", StructType.fromDDL(_FILE_SCHEMA))
-        intact = ~F.lower("file_path").endswith(".gz") | inflates("content")
+        stored = self._load("text", StructType().add("value", "string"), **STORED_BYTES)
+        blocks = inflated_blocks(stored.select("file_path", "file_size", F.col("value").cast("binary")))
+        lines = blocks.select("file_path", "is_damaged", F.explode_outer(F.split("text", "\n")).alias("line"))
+        line = F.when(F.trim("line", F.lit(" \t\r")) != "", F.col("line"))
         # The JSON source checks only the fields that a query uses; from_json with options checks all.
-        record = F.from_json(
-            "value", self._stored_schema().add("_raw", "string"), {"columnNameOfCorruptRecord": "_raw"}
-        )
-        lines = self.lines(ignoreCorruptFiles="true")
-        parsed = self._typed(lines.select("file_path", record.alias("record")).select("file_path", "record.*"))
-        counted = parsed.groupBy("file_path").agg(
-            F.count("_raw").alias("_malformed"), F.count("*").alias("record_count"), *measures
-        )
-        readable = F.col("_intact") & (F.coalesce("_malformed", F.lit(0)) == 0)
+        options = {"columnNameOfCorruptRecord": "_raw", **ANY_STRING_LENGTH}
+        parsed = lines.withColumn("record", F.from_json(line, self._stored_schema().add("_raw", "string"), options))
+        parsed = parsed.where(F.col("is_damaged") | line.isNotNull()).select("file_path", "is_damaged", "record.*")
+        is_bad = F.bool_or(F.col("is_damaged") | F.isnotnull("_raw")).alias("_is_bad")
+        counted = self._typed(parsed).groupBy("file_path").agg(is_bad, F.count("*").alias("record_count"), *measures)
+
+        readable = ~F.col("_is_bad").eqNullSafe(True)
         return (
-            stored.withColumn("_intact", intact)
-            .drop("path", "modificationTime", "length", "content")
+            self._load("binaryFile", StructType.fromDDL(_FILE_SCHEMA))
+            .drop("path", "modificationTime", "length", "content", "file_size")
             .join(counted, "file_path", "left")
             .withColumn("state", F.when(readable, "read").otherwise("skipped"))
             .withColumns({name: F.when(readable, F.col(name)) for name in counted.columns[2:]})
             .fillna(0, ["record_count"])
-            .drop("_intact", "_malformed")
+            .drop("_is_bad")
         )
 
     def _time_fields(self) -> list[str]:
@@ -206,13 +229,13 @@ class NdjsonScan:
         return rows.withColumns({name: _read_time(F.col(name)) for name in self._time_fields()})
 
     def _parse(self, **options: str) -> DataFrame:
-        return self._typed(self._load("json", self._stored_schema(), **options))
+        return self._typed(self._load("json", self._stored_schema(), **ANY_STRING_LENGTH, **options).drop("file_size"))
 
     def _load(self, file_format: str, schema: StructType, **options: str) -> DataFrame:
         partitions = StructType.fromDDL(self.partitions).fields if self.partitions else []
         schema = StructType([*schema, *partitions])
         if not self.folders:
-            return empty_table(self.spark, schema.add("file_path", "string").toDDL())
+            return empty_table(self.spark, schema.add("file_path", "string").add("file_size", "long").toDDL())
         endings = ["".join(f"[{char.lower()}{char.upper()}]" for char in suffix) for suffix in self.suffixes]
         options["pathGlobFilter"] = f"*{{{','.join(endings)}}}"
         if self.base:
@@ -221,7 +244,7 @@ class NdjsonScan:
         path = F.col("_metadata.file_path")
         if partitions:
             rows = rows.where(F.substring_index(path, "/", -2).startswith(f"{partitions[-1].name}="))
-        return rows.withColumn("file_path", path)
+        return rows.withColumns({"file_path": path, "file_size": F.col("_metadata.file_size")})
 
 
 def _read_time(text: Column) -> Column:

@@ -7,17 +7,27 @@ object with a ``data`` array. Of the fetches that deliver a page, the earliest o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from filmstrata.functions.json_values import (
     allow_repeated_keys,
     as_elements,
     as_strict_integer,
-    is_array,
+    bind,
     parse_document,
+    parse_long_strings,
+    parses_exactly,
 )
-from filmstrata.operators.frames import first_per_key
+from filmstrata.functions.text import parse_int64
+from filmstrata.operators.frames import first_per_key, with_costly_columns
+from filmstrata.session import ship_with_tasks
+from filmstrata.sources.exact_json import read_body
 
 FETCH_SCHEMA = (
     "fetch_id bigint, run_id string, endpoint string, shard bigint, page_offset bigint, "
@@ -28,34 +38,129 @@ FETCH_SCHEMA = (
 TRAVERSAL_KEY = ("run_id", "endpoint", "shard")
 PAGE_KEY = (*TRAVERSAL_KEY, "page_offset")
 
+# Pages are marked by one of this many tags, so a list of any tags can be broadcast.
+_PAGE_TAGS = 1 << 22
+
+_VERBATIM = "array<map<string,string>>"
+_SECOND_READING = f"records array<string>, verbatim {_VERBATIM}, total string"
+_PAGE_END = "struct<offset: bigint, delivered: boolean, record_count: int, total: bigint, leads_back: boolean>"
+
 
 def read_pages(fetches: DataFrame) -> DataFrame:
-    """One row per page that was asked for, taken from the fetch that counts.
+    """One row per page that was asked for, taken from the fetch that counts; see `open_bodies` for its columns.
 
-    The body gives way to ``delivered``, ``data``, its ``record_count``, the announced ``total`` and
-    ``body_bytes``. Each body is parsed once, and a reader that needs no records shuffles none.
+    The key columns alone show which pages have exactly one answer of status 200. Those, nearly all,
+    are parsed where they lie. Only the other pages are shuffled to pick a fetch.
     """
-    allow_repeated_keys(fetches.sparkSession)
-    document = parse_document(F.col("body"), data="data", total="pagination.total")
-    data = F.col("document.data")
+    answered, tag = F.col("http_status").eqNullSafe(200), F.pmod(F.hash(*PAGE_KEY), F.lit(_PAGE_TAGS))
+    unclear = fetches.groupBy(*PAGE_KEY).agg(F.count_if(answered).alias("answers")).where("answers != 1")
+    marked = fetches.join(F.broadcast(unclear.select(tag.alias("_tag")).distinct()), tag == F.col("_tag"), "left")
+    is_plain = F.when(F.isnotnull("_tag"), False).when(answered, parses_exactly(F.col("body")))
+
+    plain = _contents(marked.where(is_plain).drop("_tag"), _first_reading(F.col("body")))
+    others = open_bodies(marked.where(~is_plain).drop("_tag").withColumn("body", F.when(answered, F.col("body"))))
+    return plain.unionByName(first_per_key(others, PAGE_KEY, [F.desc("delivered"), answered.desc(), "fetch_id"]))
+
+
+def open_bodies(rows: DataFrame) -> DataFrame:
+    """Replace each ``body`` by ``delivered``, its ``data``, their ``record_count`` and the announced ``total``.
+
+    Bodies that Spark would refuse or round are read in Python instead. For the records that this has
+    to rewrite, ``verbatim`` keeps the original text by path.
+    """
+    ship_with_tasks(read_body.__module__)
+    reading = StructType.fromDDL(_SECOND_READING)
+    arrow_type = to_arrow_type(reading)
+
+    def read_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = pa.array([read_body(body.as_py()) for body in batch["_unusual"]], arrow_type)
+            yield batch.drop_columns("_unusual").append_column("_again", pages)
+
+    body = F.col("body")
+    sorted_out = rows.withColumn("_unusual", F.when(~parses_exactly(body), F.make_valid_utf8(body)))
+    sorted_out = sorted_out.withColumn("body", F.when(F.isnull("_unusual"), body))
+    schema = StructType([*sorted_out.schema.fields[:-1], StructField("_again", reading)])
+    second_reading = F.struct(
+        F.transform("_again.records", parse_long_strings).alias("data"),
+        F.col("_again.verbatim").alias("verbatim"),
+        parse_int64(F.col("_again.total")).alias("total"),
+    )
+    either = F.when(F.isnull("_again"), _first_reading(body)).otherwise(second_reading)
+    return _contents(sorted_out.mapInArrow(read_again, schema), either).drop("_again")
+
+
+def _first_reading(body: Column) -> Column:
+    def contents(document: Column) -> Column:
+        return F.struct(
+            as_elements(document["data"]).alias("data"),
+            F.lit(None).cast(_VERBATIM).alias("verbatim"),
+            as_strict_integer(document["total"]).alias("total"),
+        )
+
+    return bind(parse_document(body, data="data", total="pagination.total"), contents)
+
+
+def _contents(rows: DataFrame, reading: Column) -> DataFrame:
+    allow_repeated_keys(rows.sparkSession)
+    data = F.col("_page.data")
     contents = {
-        "delivered": is_array(data),
+        "delivered": data.isNotNull(),
         "data": data,
-        "record_count": F.array_size(as_elements(data)),
-        "total": F.when(is_array(data), as_strict_integer(F.col("document.total"))),
-        "body_bytes": F.octet_length("body"),
+        "verbatim": F.col("_page.verbatim"),
+        "record_count": F.array_size(data),
+        "total": F.when(data.isNotNull(), F.col("_page.total")),
     }
-    opened = fetches.withColumn("document", F.when(F.col("http_status") == 200, document)).withColumns(contents)
-    return first_per_key(opened.drop("body", "document"), PAGE_KEY, [F.desc("delivered"), "fetch_id"])
+    return with_costly_columns(rows, {"_page": reading}).withColumns(contents).drop("body", "_page")
 
 
 def page_records(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
-    """One row per element of each page: its ``page_position`` and the ``record`` as a variant.
+    """One row per element of each page: its ``page_position``, the ``record`` as a variant, and its ``verbatim``.
 
     With ``keep_empty_pages``, an empty or undelivered page leaves one row without a position.
     """
     explode = F.posexplode_outer if keep_empty_pages else F.posexplode
-    return pages.select("*", explode(as_elements(F.col("data"))).alias("page_position", "record")).drop("data")
+    elements = pages.select("*", explode(F.arrays_zip("data", _verbatim_or_none())).alias("page_position", "_element"))
+    parts = {"record": F.col("_element.data"), "verbatim": F.col("_element.verbatim")}
+    return elements.withColumns(parts).drop("data", "_element")
+
+
+def _verbatim_or_none() -> Column:
+    return F.coalesce("verbatim", F.array().cast(_VERBATIM)).alias("verbatim")
+
+
+def record_text() -> Column:
+    """The record on a row of `page_records` as one line of JSON, of exactly the value that was sent."""
+    return F.coalesce(F.translate(F.col("verbatim")[""], "\r\n", "  "), F.to_json("record"))
+
+
+def link_offset() -> Column:
+    """The offset that a page's ``next_link`` leads to; null if it names none."""
+    digits = F.regexp_extract("next_link", "[?&]offset=([0-9]{1,18})(?![0-9])", 1)
+    return F.when(digits != "", digits.cast("bigint"))
+
+
+def traversal_totals(pages: DataFrame) -> DataFrame:
+    """Per traversal: the pages ``given_up``, the records ``received`` and ``announced``, and whether it ``is_whole``.
+
+    The last total counts, since a collection may grow while it is fetched. Where no page announces
+    one, the traversal must start at 0 and every link must lead on to a page that is there.
+    """
+    offset, link = F.col("page_offset"), link_offset()
+    ends = F.array(
+        F.struct(offset.alias("offset"), "delivered", "record_count", "total", (link <= offset).alias("leads_back")),
+        F.when(link > offset, F.struct(link, *[F.lit(None)] * 4).cast(_PAGE_END)),
+    )
+    places = pages.select(*TRAVERSAL_KEY, F.inline(F.array_compact(ends))).groupBy(*TRAVERSAL_KEY, "offset")
+    places = places.agg(*(F.max(name).alias(name) for name in ("delivered", "record_count", "total", "leads_back")))
+    totals = places.groupBy(*TRAVERSAL_KEY).agg(
+        F.count_if(~F.col("delivered")).alias("given_up"),
+        F.coalesce(F.sum("record_count"), F.lit(0)).alias("received"),
+        F.max_by("total", F.when(F.isnotnull("total"), F.col("offset"))).alias("announced"),
+        ((F.min("offset") == 0) & (F.count_if(F.isnull("delivered") | F.col("leads_back")) == 0)).alias("links_up"),
+    )
+    is_whole = (F.col("given_up") == 0) & F.coalesce(F.col("received") == F.col("announced"), "links_up")
+    return totals.withColumn("is_whole", is_whole).drop("links_up")
 
 
 def read_records(fetches: DataFrame, endpoint: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Fetching paged collections from the service, many pages at once.
 
 Following next links would fetch one page after the other. Instead the first answer gives the
-total, the offsets of all other pages follow from it, and Spark tasks fetch those in parallel.
+total, the offsets of all other pages follow from it, and Spark tasks fetch those in parallel. Short
+pages and next links then show what those offsets have missed, and further waves fetch that.
 Every attempt is stored as it came, so no later step has to ask the service again.
 """
 
@@ -27,17 +28,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from filmstrata.functions.json_values import ANY_STRING_LENGTH
+from filmstrata.operators.frames import conform, first_per_key, union_by_name
 from filmstrata.operators.paging import MAX_PAGE_SIZE
-from filmstrata.session import materialize, scratch_folder, ship_with_tasks
-from filmstrata.sources.files import Files, read_parquet
-from filmstrata.sources.pages import FETCH_SCHEMA, page_records, read_pages
+from filmstrata.session import materialize, scratch_folder, scratch_scope, ship_with_tasks
+from filmstrata.sources.files import Files, empty_table, read_parquet
+from filmstrata.sources.pages import FETCH_SCHEMA, link_offset, page_records, read_pages, record_text, traversal_totals
 
 # The statuses of failures that pass: throttling and server errors.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 SIGN_IN_PATH = "/auth"
 TIMEOUT_SECONDS = 5
 
-CAPTURE_SCHEMA = f"{FETCH_SCHEMA}, attempt int"
+CAPTURE_SCHEMA = f"{FETCH_SCHEMA}, attempt int, page_limit int"
+_LEDGER_SCHEMA = "page_offset bigint, page_limit int, attempts int, record_count int, total bigint, link bigint"
 
 # A lost executor costs at most this many pages of work.
 _PAGES_PER_TASK = 500
@@ -45,6 +49,9 @@ _PAGES_PER_TASK = 500
 # Fetch ids follow the offsets, so that the ingest order is that of the collection.
 _FETCH_IDS_PER_PAGE = 1000
 
+# A service that links on and on without sending a record is left after this many waves; the run then fails.
+_MAX_EMPTY_WAVES = 8
+
 
 class ServiceError(RuntimeError):
     """The service refused the sign-in, or did not deliver a whole collection."""
@@ -142,25 +149,26 @@ class PagedSource:
     def capture(self, spark: SparkSession, run_id: str, folder: str) -> DataFrame:
         """Fetch all pages into ``folder``, wave by wave, and return one row per attempt.
 
-        The last page of each wave tells how many records remain, so a collection that grows
-        meanwhile is fetched to its end. A page that is given up stays in the capture as such.
-        Called again, it keeps the finished waves, retries their given-up pages, and goes on.
+        After each wave, the last page tells how many records remain, so a collection that grows
+        meanwhile is fetched to its end. Without a total, waves double for as long as the last page
+        links on. What a short page has left out is fetched in the next wave. A page that is given up
+        stays in the capture as such. Called again, it keeps the finished waves, retries their
+        given-up pages, and goes on.
         """
-        parts: list[str] = []
-        offsets = range(0, 1, self.page_size)
-        while offsets:
-            wave = self._capture_wave(spark, run_id, f"{folder}/from-{offsets.start}", offsets)
-            parts += wave
-            last_fetches = read_parquet(spark, CAPTURE_SCHEMA, *wave).where(F.col("page_offset") == offsets[-1])
-            last = read_pages(last_fetches).select("record_count", "total").first()
-            if not last.record_count:
-                break
-            if last.total is None:
-                raise ServiceError(f"{self.endpoint} announces no total")
-            # The first page shows how many records the service really puts on a page.
-            step = offsets.step if offsets.start else last.record_count
-            offsets = range(offsets[-1] + last.record_count, last.total, step)[: self.pages_per_wave]
-        return read_parquet(spark, CAPTURE_SCHEMA, *parts)
+        parts = [path.removesuffix("/_SUCCESS") for path in Files(spark).glob(f"{folder}/*/_SUCCESS")]
+        with scratch_scope(spark):
+            ledger = self._ledger(spark, parts)
+            wanted = ledger.where("record_count is null") if parts else self._pages(spark, range(1), self.page_size)
+            received = []
+            while True:
+                if pages := wanted.count():
+                    parts.append(f"{folder}/{uuid.uuid4().hex}")
+                    self._fetch(wanted, pages, run_id).write.parquet(parts[-1])
+                    ledger = self._ledger(spark, parts[-1:], ledger)
+                wanted, records = self._next_wave(ledger)
+                received.append(records)
+                if received.count(records) > _MAX_EMPTY_WAVES or wanted.isEmpty():
+                    return read_parquet(spark, CAPTURE_SCHEMA, *parts)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The whole collection in ``schema``, with each record's ``page_offset`` and the ``attempts`` that it took.
@@ -168,54 +176,78 @@ class PagedSource:
         Raises `ServiceError` rather than return fewer or more records than the service announced.
         """
         pages = read_pages(self.capture(spark, "", scratch_folder(spark, "capture")))
-        given_up, received, announced = pages.agg(
-            F.count_if(~F.col("delivered")), F.sum("record_count"), F.max_by("total", "page_offset")
-        ).first()
-        if given_up or received != announced:
-            raise ServiceError(f"{self.endpoint}: {received or 0} of {announced} records, {given_up} pages given up")
-        typed = F.from_json(F.to_json("record"), schema, {"mode": "FAILFAST"})
+        *_, given_up, received, announced, is_whole = traversal_totals(pages).first()
+        if not is_whole:
+            raise ServiceError(f"{self.endpoint}: {received} of {announced} records, {given_up} pages given up")
+        typed = F.from_json(record_text(), schema, {"mode": "FAILFAST", **ANY_STRING_LENGTH})
         records = page_records(pages).withColumn("typed", typed)
         return records.select("typed.*", "page_offset", F.col("attempt").alias("attempts"))
 
-    def _capture_wave(self, spark: SparkSession, run_id: str, folder: str, offsets: range) -> list[str]:
-        """Fetch those pages of a wave that ``folder`` does not hold yet, and name all its finished parts."""
-        parts = [path.removesuffix("/_SUCCESS") for path in Files(spark).glob(f"{folder}/*/_SUCCESS")]
-        unlimited = max(spark.sparkContext.defaultParallelism, math.ceil(len(offsets) / _PAGES_PER_TASK))
-        tasks = min(self.connections or unlimited, len(offsets))
-        wanted = spark.range(offsets.start, offsets.stop, offsets.step, tasks).toDF("page_offset")
-        if parts:
-            given_up = read_pages(read_parquet(spark, CAPTURE_SCHEMA, *parts)).where("not delivered")
-            wanted = materialize(given_up.select("page_offset"), "given-up").repartition(tasks, "page_offset")
-            if wanted.isEmpty():
-                return parts
-        part = f"{folder}/{uuid.uuid4().hex}"
-        self._fetch(wanted, run_id, offsets.step, len(parts) * (self.retry.retries + 1)).write.parquet(part)
-        return [*parts, part]
-
-    def _fetch(self, wanted: DataFrame, run_id: str, limit: int, earlier_attempts: int) -> DataFrame:
+    @staticmethod
+    def _ledger(spark: SparkSession, parts: list[str], *earlier: DataFrame) -> DataFrame:
+        """One small row per page of the given parts and of an earlier ledger, so that no body is parsed again."""
+        if not parts:
+            return empty_table(spark, _LEDGER_SCHEMA)
+        fetches = read_parquet(spark, CAPTURE_SCHEMA, *parts)
+        attempts = fetches.groupBy("page_offset").agg(F.max("attempt").alias("attempts"))
+        pages = conform(read_pages(fetches).withColumn("link", link_offset()), _LEDGER_SCHEMA).drop("attempts")
+        entries = union_by_name([pages.join(attempts, "page_offset"), *earlier])
+        return materialize(first_per_key(entries, ["page_offset"], [F.desc("attempts")]), "page-ledger")
+
+    @staticmethod
+    def _pages(spark: SparkSession, offsets: range, limit: int) -> DataFrame:
+        pages = spark.range(offsets.start, offsets.stop, offsets.step).toDF("page_offset")
+        return pages.withColumns({"page_limit": F.lit(limit), "attempts": F.lit(0)})
+
+    def _next_wave(self, ledger: DataFrame) -> tuple[DataFrame, int]:
+        """The pages that follow the last one or fill the gaps before it, and the records received so far."""
+        offset, count = F.col("page_offset"), F.col("record_count")
+        by_count = F.when((count > 0) & (offset + count < F.col("total")), offset + count)
+        by_link = F.when(count.isNotNull() & (F.col("link") > offset), F.col("link"))
+        ledger = ledger.withColumn("next", F.least(by_count, by_link))
+        last, first_count, pages, records = ledger.agg(
+            F.max_by(F.struct("*"), offset), F.min_by(count, offset), F.count("*"), F.sum(count)
+        ).first()
+
+        left_out = (offset + F.col("page_limit") - F.col("next")).cast("int")
+        gaps = ledger.where((offset < last.page_offset) & (F.col("next") < offset + F.col("page_limit")))
+        gaps = gaps.select(F.col("next").alias("page_offset"), left_out.alias("page_limit"), F.lit(0).alias("attempts"))
+        wanted = gaps.join(ledger.select("page_offset"), "page_offset", "left_anti")
+        if last.next is not None:
+            # The first page shows how many records the service really puts on a page.
+            step = first_count or self.page_size
+            end = last.next + step * pages if last.total is None else max(last.total, last.next + 1)
+            offsets = range(last.next, end, step)[: self.pages_per_wave]
+            wanted = wanted.unionByName(self._pages(ledger.sparkSession, offsets, step))
+        return wanted, records
+
+    def _fetch(self, wanted: DataFrame, pages: int, run_id: str) -> DataFrame:
         ship_with_tasks(__name__)
         schema = to_arrow_schema(StructType.fromDDL(CAPTURE_SCHEMA))
         fetcher, retry, endpoint = self.fetcher, self.retry, self.endpoint
 
-        def fetch_page(offset: int) -> Iterator[dict[str, object]]:
-            responses = retry.attempts(partial(fetcher, offset, limit))
-            for attempt, response in enumerate(responses, earlier_attempts + 1):
+        def fetch_page(page_offset: int, page_limit: int, attempts: int) -> Iterator[dict[str, object]]:
+            responses = retry.attempts(partial(fetcher, page_offset, page_limit))
+            for attempt, response in enumerate(responses, attempts + 1):
                 yield {
-                    "fetch_id": offset * _FETCH_IDS_PER_PAGE + attempt,
+                    "fetch_id": page_offset * _FETCH_IDS_PER_PAGE + attempt,
                     "run_id": run_id,
                     "endpoint": endpoint,
                     "shard": 0,
-                    "page_offset": offset,
+                    "page_offset": page_offset,
                     "fetched_at": datetime.now(UTC).replace(tzinfo=None),
                     "http_status": response.status,
                     "next_link": response.next_link,
                     "body": response.body,
                     "attempt": attempt,
+                    "page_limit": page_limit,
                 }
 
         def fetch_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for offset in batch["page_offset"].to_pylist():
-                    yield pa.RecordBatch.from_pylist(list(fetch_page(offset)), schema)
+                for page in batch.to_pylist():
+                    yield pa.RecordBatch.from_pylist(list(fetch_page(**page)), schema)
 
-        return wanted.mapInArrow(fetch_pages, CAPTURE_SCHEMA)
+        unlimited = max(wanted.sparkSession.sparkContext.defaultParallelism, math.ceil(pages / _PAGES_PER_TASK))
+        spread = wanted.repartition(min(self.connections or unlimited, pages), "page_offset")
+        return spread.select("page_offset", "page_limit", "attempts").mapInArrow(fetch_pages, CAPTURE_SCHEMA)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmstrata.model import FACT_RATING, GENRES, MOVIES, STAR
+from filmstrata.model import DIM_GENRE, DIM_MOVIE, FACT_RATING, GENRES, MOVIES, STAR
 from filmstrata.sources.files import read_parquet
 from filmstrata.sources.pages import FETCH_SCHEMA
 
@@ -16,6 +16,7 @@ SCHEMAS = {
         "limit_arg string, offset_arg string"
     ),
     "api_pages": FETCH_SCHEMA,
+    "irregular_pages": FETCH_SCHEMA,
     "ingest_runs": (
         "run_id string, snapshot_date date, started_at timestamp_ntz, finished_at timestamp_ntz, status string"
     ),
@@ -23,6 +24,7 @@ SCHEMAS = {
     "bronze_movies": f"seq bigint, run_id string, {MOVIES.bronze_schema}",
     "bronze_ratings": f"run_id string, file_no bigint, {FACT_RATING.schema}",
     **{table.name: table.schema for table in STAR},
+    **{f"external_{table.name}": f"row_no bigint, {table.schema}" for table in (DIM_GENRE, DIM_MOVIE, FACT_RATING)},
 }
 
 

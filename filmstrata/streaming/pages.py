@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from filmstrata.model import COLLECTIONS, Collection
 from filmstrata.operators.frames import first_per_key
 from filmstrata.operators.joins import lookup_join
-from filmstrata.plans.extract import accepted_records, check_pages, refused_records
+from filmstrata.plans.extract import accepted_records, check_records, refused_records
 from filmstrata.session import concurrently, scratch_folder
-from filmstrata.sources.lake import QUARANTINE_SCHEMA
-from filmstrata.sources.ndjson import NdjsonScan, write_ndjson
-from filmstrata.sources.pages import PAGE_KEY, read_pages
+from filmstrata.sources.lake import Quarantine, quarantined_records
+from filmstrata.sources.ndjson import MAX_FILE_SIZE, NdjsonScan, write_ndjson
+from filmstrata.sources.pages import PAGE_KEY, page_records, read_pages
 from filmstrata.sources.service import RETRY_STATUSES
 from filmstrata.sources.store import Commit
 from filmstrata.sources.tables import read_table
@@ -28,8 +28,9 @@ class PageIngest(TableJob):
     so neither the displaced records nor those of a batch that was never committed are seen.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_file_size: int = MAX_FILE_SIZE) -> None:
         super().__init__(spark, folder)
+        self.max_file_size = max_file_size
         self.ledger = LayeredTable(
             self.store,
             "page_ledger",
@@ -46,11 +47,14 @@ class PageIngest(TableJob):
             concerned = (F.col("endpoint") == collection.endpoint) & F.col("run_id").isin(runs_of[collection.endpoint])
             pages = read_pages(batch.where(concerned)).join(counted.where(concerned), list(PAGE_KEY), "left")
             new = pages.where("delivered and (counted_id is null or fetch_id < counted_id)")
-            checked = check_pages(new, collection)
-            for layer, records in (("bronze", accepted_records), ("quarantine", refused_records)):
+            checked = check_records(page_records(new, keep_empty_pages=True), collection)
+            for layer, records, embedded in (
+                ("bronze", accepted_records(checked, "run_id"), None),
+                ("quarantine", refused_records(checked, "run_id"), Quarantine.embedded),
+            ):
                 target = f"{layer}/{collection.name}/batch={base.version + 1}"
                 with self.store.files.staged_for(self.folder, [target]) as staging:
-                    write_ndjson(records(checked, "run_id"), f"{staging}/{target}", ["run_id"])
+                    write_ndjson(records, f"{staging}/{target}", ["run_id"], self.max_file_size, embedded)
             entries = checked.groupBy(*PAGE_KEY, "fetch_id").agg(
                 F.count_if(F.col("layer") == "bronze").alias("records_valid"),
                 F.count_if(F.col("layer") == "quarantine").alias("records_invalid"),
@@ -67,18 +71,21 @@ class PageIngest(TableJob):
 
     def accepted(self, collection: Collection) -> DataFrame:
         """A collection's bronze records."""
-        return self._counted("bronze", collection, f"{collection.bronze_schema}, fetch_id bigint, page_position int")
+        return self._counted(self._scan("bronze", collection).records(), collection)
 
     def refused(self, collection: Collection) -> DataFrame:
         """A collection's quarantined records."""
-        return self._counted("quarantine", collection, QUARANTINE_SCHEMA)
+        return self._counted(quarantined_records(self._scan("quarantine", collection).lines()), collection)
 
-    def _counted(self, layer: str, collection: Collection, schema: str) -> DataFrame:
+    def _scan(self, layer: str, collection: Collection) -> NdjsonScan:
         root = f"{self.folder}/{layer}/{collection.name}"
         folders = self.store.files.glob(f"{root}/batch=*/run_id=*")
-        scan = NdjsonScan(self.spark, folders, schema, partitions="batch bigint, run_id string", base=root)
+        schema = f"{collection.bronze_schema}, fetch_id bigint, page_position int"
+        return NdjsonScan(self.spark, folders, schema, partitions="batch bigint, run_id string", base=root)
+
+    def _counted(self, records: DataFrame, collection: Collection) -> DataFrame:
         fetches = self.ledger.read().where(F.col("endpoint") == collection.endpoint).select("run_id", "fetch_id")
-        return lookup_join(scan.records().drop("batch", "file_path"), fetches, fetches.columns, "left_semi")
+        return lookup_join(records.drop("batch", "file_path"), fetches, fetches.columns, "left_semi")
 
 
 class FetchHealth(TableJob):

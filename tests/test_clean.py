@@ -84,6 +84,21 @@ def test_lost_records_stop_the_step_unless_it_may_skip_them(lake, caplog, conten
     assert "has 1 readable genres" in caplog.text
 
 
+def test_the_gzip_ratings_are_read_once_even_without_broadcasts(spark, lake, monkeypatch, no_broadcast):
+    run, seen, read = Run("a", MONDAY, "success"), spark.sparkContext.accumulator(0), lake.bronze.read
+    ratings = [{"user_id": n, "movie_id": n % 2, "rating": "4.0", "timestamp": "2024-01-01"} for n in range(50)]
+    store(lake, run, "movies", [{"id": 1}])
+    store(lake, run, "ratings", ratings)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch) * ("rating" in batch.column_names))
+            yield batch
+
+    monkeypatch.setattr(lake.bronze, "read", lambda *given: read(*given).mapInArrow(counting, read(*given).schema))
+    assert clean(lake.bronze, lake.silver)[-1][2:] == (50, 25) and seen.value == 50
+
+
 def test_a_date_is_withdrawn_while_it_is_half_replaced(lake):
     run = Run("a", MONDAY, "success")
     store(lake, run, "genres", [{"id": 1, "name": "A"}])

@@ -7,12 +7,12 @@ from decimal import Decimal
 import pytest
 
 from filmstrata import cli
-from filmstrata.model import FACT_RATING, STAR
+from filmstrata.model import DIM_MOVIE, FACT_RATING, STAR
+from filmstrata.plans.clean import clean
 from filmstrata.plans.elt import run_elt
 from filmstrata.plans.gold import movie_overview
-from filmstrata.plans.page_audits import completeness, resume_plan
 from filmstrata.plans.prepare import SOURCE_SCHEMAS
-from filmstrata.plans.source_pages import source_fetches
+from filmstrata.plans.source_rows import extract_source
 from filmstrata.session import small_table
 from filmstrata.sources.lake import Bronze, Lake, Silver
 from filmstrata.sources.store import TableStore
@@ -87,7 +87,11 @@ def test_the_steps_can_be_run_one_by_one_from_the_command_line(spark, tmp_path,
     status, lines = command("run", "--pages", tmp_path / "second", *warehouse)
     assert status == 1
     outcomes = [(line["outcome"], line["refusal"]) for line in lines[3:5]]
-    assert outcomes == [("refused", "unique(name) x1"), ("skipped", None)]
+    assert outcomes == [("refused", "unique(name) x1, first at key 1"), ("skipped", None)]
+
+    assert [line["schema_version"] for line in command("replay")[1]] == [2] * 6
+    assert cli.main(["page", "dim_genre", "--warehouse", str(tmp_path / "warehouse")], spark) == 0
+    assert json.loads(capsys.readouterr().out) == {"id": 1, "name": "Noir"}
 
 
 def test_csv_files_reach_the_warehouse_without_a_service(spark, tmp_path):
@@ -107,12 +111,14 @@ def test_csv_files_reach_the_warehouse_without_a_service(spark, tmp_path):
     assert movie[6:] == ("Sailor's Yarn", 1, Decimal("4.0"), datetime(1970, 1, 1, 0, 0, 5))
 
 
-def test_source_pages_link_up_and_announce_their_total(spark):
+def test_of_source_lines_with_one_id_the_first_counts(spark, tmp_path):
     tables = {name: small_table(spark, [], schema) for name, schema in SOURCE_SCHEMAS.items()}
-    tables["genres"] = small_table(spark, [(None, "No id"), *[(1, "Copy")] * 4000], SOURCE_SCHEMAS["genres"])
-    fetches = source_fetches(**tables)
-    assert [row[3:] for row in rows_of(resume_plan(fetches))] == [("complete", None, 3, 4001)]
-    assert [row[3:] for row in rows_of(completeness(fetches))] == [(3, 0, 4001, 4001, 4001, "complete")]
+    lines = [(1, f"Line {number}", "en", [], None, None, None, number) for number in range(50, 0, -1)]
+    tables["movies"] = small_table(spark, lines, SOURCE_SCHEMAS["movies"])
+    lake = Lake(spark, str(tmp_path))
+    assert [each.records_valid for each in extract_source(lake, **tables)] == [0, 50, 0]
+    day = clean(lake.bronze, lake.silver)[0].snapshot_date
+    assert rows_of(lake.silver.read(DIM_MOVIE, [day]).select("title")) == [("Line 1",)]
 
 
 def test_a_query_can_be_run_by_name(spark, small_dir, tmp_path):

@@ -1,5 +1,6 @@
 """The extract step on captured pages. The broken responses are made up for the tests."""
 
+import gzip
 import json
 import uuid
 from datetime import UTC, date, datetime
@@ -9,6 +10,7 @@ import pytest
 from filmstrata.model import GENRES
 from filmstrata.plans import extract_sql
 from filmstrata.plans.extract import extract, extract_paged_records
+from filmstrata.plans.replay import replay, replay_outcomes, replay_quarantine
 from filmstrata.sources.lake import Lake
 from filmstrata.sources.pages import read_pages
 from filmstrata.sources.runs import Run, new_run_id, snapshots_of
@@ -69,8 +71,8 @@ def test_a_run_is_laid_out_as_bronze_quarantine_and_manifests(spark, tmp_path):
             "retrieved_at": "2025-06-01T02:00:00Z",
             "record": movies[1],
             "validation_errors": [
-                {"field_path": "id", "error": "greater_than"},
-                {"field_path": "title", "error": "missing"},
+                {"field_path": "id", "error": "greater_than", "message": "must be above 0", "value_json": "0"},
+                {"field_path": "title", "error": "missing", "message": "is required", "value_json": None},
             ],
             "fetch_id": 11,
             "page_position": 1,
@@ -90,22 +92,21 @@ def test_a_run_is_laid_out_as_bronze_quarantine_and_manifests(spark, tmp_path):
         "unexpected_fields": ["Z", "z"],
         "schema_version": 1,
     }
-    assert len(list(tmp_path.rglob("part-*"))) == 3
+    assert len(list(tmp_path.rglob("part-*"))) == len(list(tmp_path.rglob("part-*.ndjson.gz"))) == 3
     assert (tmp_path / "bronze/genres" / run / "manifest.json").exists()
     assert lake.bronze.runs() == [Run("007", date(2025, 6, 1), "partial")]
 
 
 def test_a_failed_run_can_be_completed_and_finished_runs_never_change(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
-    finished = Fetch(1, "run-1", body=page_body([{"id": 1, "name": "A"}]))
-    extract(fetch_table(spark, [finished]), lake)
+    extract(fetch_table(spark, captured_run("run-1")), lake)
     first_files = files_under(tmp_path)
 
-    broken_off = [finished, finished._replace(run_id="run-2"), Fetch(2, "run-2", page_offset=1, http_status=503)]
+    broken_off = [*captured_run("run-1"), *captured_run("run-2"), Fetch(2, "run-2", page_offset=1, http_status=503)]
     extract(fetch_table(spark, broken_off), lake)
     assert [run.status for run in lake.bronze.runs()] == ["success", "failed"]
 
-    resumed = Fetch(3, "run-2", page_offset=1, body=page_body([{"id": 2, "name": "B"}]))
+    resumed = Fetch(3, "run-2", page_offset=1, body=page_body([{"id": 2, "name": "B"}], total=2))
     extract(fetch_table(spark, [*broken_off, resumed]), lake)
     assert [run.status for run in lake.bronze.runs()] == ["success", "success"]
     stored = lake.bronze.read(GENRES, lake.bronze.runs())
@@ -113,6 +114,55 @@ def test_a_failed_run_can_be_completed_and_finished_runs_never_change(spark, tmp
     assert first_files.items() <= files_under(tmp_path).items()
 
 
+def test_a_run_that_lacks_records_or_a_collection_displaces_no_snapshot(spark, tmp_path):
+    lake, short = Lake(spark, str(tmp_path)), captured_run("run-3")
+    short[2] = short[2]._replace(body=page_body([], total=5000))
+    extract(fetch_table(spark, [*captured_run("run-1"), captured_run("run-2")[0], *short]), lake)
+    assert [run.status for run in lake.bronze.runs()] == ["success", "failed", "failed"]
+    assert [run.run_id for run in snapshots_of(lake.bronze.runs())] == ["run-1"]
+
+
+def test_the_lake_sets_the_size_of_bronze_files(spark, tmp_path):
+    genres = [{"id": number, "name": "Noir"} for number in range(1, 200)]
+    extract(fetch_table(spark, captured_run(genres=genres)[:1]), Lake(spark, str(tmp_path), max_file_size=2000))
+    files = [gzip.decompress(path.read_bytes()).splitlines(keepends=True) for path in tmp_path.rglob("part-*")]
+    assert sum(map(len, files)) == len(genres) and all(len(b"".join(lines[:-1])) < 2000 for lines in files)
+
+
+def test_a_replay_recovers_what_now_passes_once_and_leaves_the_original_run_alone(spark, tmp_path):
+    long_name, rating = {"id": 7, "name": "n" * 50}, {"movie_id": 2, "rating": 4, "timestamp": 5}
+    collections = {
+        "genres": [long_name, {"id": 8, "name": "n" * 51}, 5],
+        "movies": [{"id": 3, "title": "Fog", "release_date": "1995-10-30", "genres": [long_name]}, {"genres": [{}]}],
+        "ratings": [rating | {"userId": "1"}, rating | {"userId": 1, "user_id": None}, rating | {"user_id": 9}],
+    }
+    lake = Lake(spark, str(tmp_path))
+    extract(fetch_table(spark, captured_run(**collections)), lake)
+    runs, original = lake.bronze.runs(), files_under(tmp_path)
+    for _ in range(2):
+        assert [(each.schema_version, each.records_valid) for each in replay(lake, runs)] == [(2, 1)] * 3
+
+    assert original.items() <= files_under(tmp_path).items() and lake.bronze.runs() == runs
+    assert rows_of(replay_outcomes(lake, runs).where("run_id = 'run-1'").drop("run_id", "dataset", "message")) == [
+        (10, 0, "recovered", "7", None, None, None),
+        (10, 1, "kept", None, "name", "string_too_long", json.dumps("n" * 51)),
+        (10, 2, "kept", None, "record", "wrong_type", "5"),
+        (11, 0, "recovered", "3", None, None, None),
+        (11, 1, "kept", None, "genres.0.id", "missing", None),
+        (12, 0, "recovered", "1:2", None, None, None),
+        (12, 1, "kept", None, "user_id", "wrong_type", "null"),
+    ]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "empty_dir"])
+def test_every_quarantined_record_is_replayed(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    broken = [sql_rows(data_dir, each) for each in (extract_sql.BROKEN_CATALOG_FIELDS, extract_sql.BROKEN_RATING_FIELDS)]
+    outcomes = replay_quarantine(spark, data_dir).collect()
+    assert sorted(row[:2] for row in outcomes) == sorted({row[:2] for rows in broken for row in rows})
+    assert all(bool(row.row_key) != bool(row.message) for row in outcomes)
+
+
 def test_run_ids_sort_by_start_time():
     run_ids = [new_run_id(datetime(2025, 6, 1, 0, 0, second, tzinfo=UTC)) for second in range(20)]
     assert run_ids == sorted(set(run_ids))

@@ -4,6 +4,7 @@ import gzip
 import json
 import math
 import random
+import zlib
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from filmstrata.model import DIM_MOVIE, FACT_RATING
 from filmstrata.plans import archive, archive_sql, export, export_sql
 from filmstrata.session import small_table
+from filmstrata.sources.gzip_stream import BLOCK_BYTES, inflate
 from filmstrata.sources.legacy import import_table
-from filmstrata.sources.ndjson import MAX_FILE_SIZE, NdjsonScan, is_whole_gzip, write_ndjson, write_rotated
+from filmstrata.sources.ndjson import NdjsonScan, json_lines, write_ndjson, write_rotated
 from tests.support import lines_in, rows_of, sql_rows
 
 
@@ -35,9 +37,25 @@ def test_lines_are_compact_keep_nulls_and_come_back_exactly(spark, tmp_path):
     assert rows_of(NdjsonScan(spark, [str(tmp_path / "out")], schema).records().drop("file_path")) == rows
 
 
-def test_a_line_size_makes_a_task_start_new_files(spark, tmp_path):
-    write_ndjson(spark.range(10, numPartitions=1), str(tmp_path / "out"), line_size=MAX_FILE_SIZE / 4)
-    assert len(list(tmp_path.rglob("part-*.gz"))) == 3
+def test_the_size_of_a_line_is_known_without_building_it(spark):
+    schema = "id bigint, tags array<string>, rating decimal(2,1), at timestamp_ntz, raw string"
+    rows = [
+        (-7, ['é"\n', None], Decimal("-0.5"), datetime(1, 1, 1), "[1e400]"),
+        (2**62, [], Decimal("4.0"), datetime(2024, 3, 10, 2, 30, 0, 100), None),
+        (None,) * 5,
+    ]
+    for embedded in (None, "raw"):
+        for line, size in json_lines(small_table(spark, rows, schema), embedded=embedded).collect():
+            assert size == len(line) + 1 and json.loads(line)
+
+
+def test_the_cap_holds_when_short_rows_come_first_and_long_rows_last(spark, tmp_path):
+    rows = spark.range(3000, numPartitions=1).withColumn("text", F.expr("repeat('é', if(id < 2900, 0, id % 9 * 300))"))
+    write_ndjson(rows, str(tmp_path / "out"), max_file_size=10_000)
+    files = [gzip.decompress(path.read_bytes()).decode().splitlines(True) for path in tmp_path.rglob("*.ndjson.gz")]
+    assert all(lines and len("".join(lines[:-1])) < 10_000 for lines in files)
+    assert sorted(json.loads(line)["id"] for lines in files for line in lines) == list(range(3000))
+    assert len(files) <= 1 + 2 * sum(len(line) for lines in files for line in lines) / 10_000
 
 
 def test_rotation_holds_its_cap_for_uneven_lines_and_copies(spark, tmp_path):
@@ -52,7 +70,7 @@ def test_rotation_holds_its_cap_for_uneven_lines_and_copies(spark, tmp_path):
     for folder in tmp_path.iterdir():
         paths = sorted(folder.glob("part-*"))
         files = [gzip.decompress(path.read_bytes()).decode().splitlines(keepends=True) for path in paths]
-        assert [path.name for path in paths] == [f"part-{number:04d}.ndjson.gz" for number in range(len(paths))]
+        assert [path.name[-13:] for path in paths] == [f"{number:03d}.ndjson.gz" for number in range(len(paths))]
         assert all(lines and len("".join(lines[:-1])) < 700 for lines in files)
         assert len(files) <= 1 + 2 * sum(len(line) for lines in files for line in lines) / 700
         written = sorted(json.loads(line)["text"] for lines in files for line in lines)
@@ -77,8 +95,15 @@ def test_rotated_ratings_are_whole_and_in_few_bounded_files(spark, request, fold
 
 def test_gzip_check_sees_cuts_and_damage_and_allows_several_members():
     whole = gzip.compress(random.Random(1).randbytes(200_000))
-    assert is_whole_gzip(whole) and is_whole_gzip(whole + whole)
-    assert not any(map(is_whole_gzip, [b"", b"plain", whole[:-1], whole + b"junk", whole[:999] + b"!" + whole[1000:]]))
+    assert len(b"".join(inflate([whole[:9], whole[9:] + whole]))) == 400_000
+    for damaged in [b"", b"plain", whole[:-1], whole + b"junk", whole[:999] + b"!" + whole[1000:]]:
+        with pytest.raises(zlib.error):
+            list(inflate([damaged]))
+
+
+def test_a_file_is_inflated_in_bounded_steps():
+    sizes = [len(block) for block in inflate([gzip.compress(b"{}\n" * 20_000_000, 1)])]
+    assert sum(sizes) == 60_000_000 and max(sizes) == BLOCK_BYTES
 
 
 def test_unreadable_files_are_named_and_left_out_whole(spark, tmp_path):

@@ -51,9 +51,10 @@ def test_passing_failures_are_retried_three_times(spark):
         {0: [Response(404)]},
         {20: [Response(200, '{"data": [')]},
         {10: [Response(200, '{"data": [], "pagination": {"total": 25}}')]},
-        {0: [Response(200, '{"data": [{"id": 1}]}')]},
+        {0: [Response(200, '{"data": [], "pagination": {"total": 25}}')]},
+        {0: [Response(200, '{"data": [{"id": 1}]}', "</numbers?offset=0>")]},
     ],
-    ids=["four failures", "no retry", "cut off", "short page", "no total"],
+    ids=["four failures", "no retry", "cut off", "empty page", "empty first page", "no total and a looping link"],
 )
 def test_an_incomplete_collection_is_an_error(spark, failures):
     with pytest.raises(ServiceError):
@@ -69,6 +70,23 @@ def test_every_record_comes_once(spark, total, options):
     assert [row[0] for row in read_ids(spark, numbers(total, **options))] == list(range(1, total + 1))
 
 
+def test_what_a_short_page_leaves_out_is_fetched_afterwards(spark):
+    full = numbers(35)
+    assert [row[0] for row in read_ids(spark, lambda offset, limit: full(offset, 4 if offset == 10 else limit))] == list(
+        range(1, 36)
+    )
+
+
+def test_links_are_followed_where_no_total_is_announced(spark):
+    def linking(offset, limit):
+        """Page 0 is empty, the records lie at the offsets from 3 to 59, and pages are of uneven size."""
+        end = min(offset + limit - offset % 3 * (limit > 2), 60) if offset else 3
+        data = [{"id": index} for index in range(offset or end, end)]
+        return Response(200, json.dumps({"data": data}), f'</numbers?offset={end}>; rel="next"' if end < 60 else None)
+
+    assert [row[0] for row in read_ids(spark, linking)] == list(range(3, 60))
+
+
 def test_a_capture_resumes_with_the_pages_that_it_lacks(spark, tmp_path):
     def delivered_after(failures):
         source = PagedSource(numbers(65, failures), "/numbers", NO_WAIT, page_size=10, pages_per_wave=3)
@@ -87,8 +105,13 @@ def test_waits_double(monkeypatch):
     assert waits == [1, 2, 4]
 
 
-def test_a_signed_in_run_is_captured_and_extracted(spark, tmp_path):
-    collections = {"genres": numbers(2500), "movies": numbers(1), "ratings": numbers(0, {0: [Response(503)] * 4})}
+@pytest.mark.parametrize(
+    "ratings",
+    [numbers(0, {0: [Response(503)] * 4}), numbers(0, announced={0: 5000})],
+    ids=["given up", "fewer than announced"],
+)
+def test_a_signed_in_run_is_captured_and_extracted(spark, tmp_path, ratings):
+    collections = {"genres": numbers(2500), "movies": numbers(1), "ratings": ratings}
 
     def transport(request):
         url = urlsplit(request.full_url)

@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 from filmstrata.model import GENRES, MOVIES, RATINGS
 from filmstrata.operators.validation import is_valid, validate
+from filmstrata.plans.extract import extract
+from filmstrata.sources.exact_json import read_body
+from filmstrata.sources.files import write_table
+from filmstrata.sources.lake import Lake
 from filmstrata.sources.pages import read_records
-from tests.support import Fetch, fetch_table, plan_of
+from filmstrata.sources.tables import read_table
+from tests.support import Fetch, fetch_table, plan_of, rows_of, write_tables
 
 NUMBERS = [
     *"0 -0 -0.0 7 -7 7.0 7.50 4.5 4.55 5 5.1 -0.5 9.9 10 -10".split(),
@@ -23,6 +28,8 @@ NUMBERS = [
     *"4.500000000000000000000000 4.500000000000000000000001 123456789012345678901234567890".split(),
     *"20000000000 20000000001 20000000000.5 -20000000000 -20000000001 1.9999999 -0.0000001 1623191468250.9999".split(),
     *"253402300799999 253402300799999.9999 253402300800000 -62135596800000 -62135596800001".split(),
+    *"9007199254740993e0 9.007199254740993E+15 45000e-4 0e999 -1e400 1e-400 16231914682509999e-4".split(),
+    *[f"7.{'0' * 40}1", f"4.5{'0' * 40}1", f"7.{'0' * 40}", "12345678901234567890123456789012345678901", "9" * 1001],
 ]
 TEXTS = [
     *NUMBERS,
@@ -142,10 +149,15 @@ def check_in_python(record, collection, path=""):
 
 
 def check_in_spark(spark, collection, texts):
-    fetch = Fetch(1, endpoint=collection.endpoint, body=f'{{"data": [{",".join(texts)}]}}')
-    checked = validate(read_records(fetch_table(spark, [fetch]), collection.endpoint), collection.record)
-    rows = checked.orderBy("page_position").select(F.when(is_valid(), F.col("values")).alias("values"), "errors")
-    return [(row["values"], [tuple(each.values()) for each in row["errors"]]) for row in rows.toArrow().to_pylist()]
+    """Each record has a page of its own, so that it takes the reading that its own text calls for."""
+    fetches = [
+        Fetch(number, endpoint=collection.endpoint, page_offset=number, body=f'{{"data": [{text}]}}')
+        for number, text in enumerate(texts)
+    ]
+    checked = validate(read_records(fetch_table(spark, fetches).repartition(3), collection.endpoint), collection.record)
+    rows = checked.orderBy("fetch_id").select(F.when(is_valid(), F.col("values")).alias("values"), "errors")
+    found = rows.toArrow().to_pylist()
+    return [(row["values"], [(each["field_path"], each["error"]) for each in row["errors"]]) for row in found]
 
 
 def json_object(members):
@@ -202,8 +214,51 @@ def test_keys_are_case_sensitive_and_the_last_repeat_counts(spark):
     assert results == [({"id": 2, "name": "A"}, []), (None, [("id", "missing")])]
 
 
-def test_a_body_is_parsed_once_and_never_in_python(spark):
-    fetches = fetch_table(spark, [Fetch(1)]).repartition(2)
+def test_an_ordinary_body_is_parsed_once_without_a_shuffle_and_never_in_python(spark, tmp_path):
+    fetches = write_table(fetch_table(spark, [Fetch(1)]), str(tmp_path / "fetches"))
     plan = plan_of(validate(read_records(fetches, GENRES.endpoint), GENRES.record).where(is_valid()))
-    assert plan.count("parseJson") == 1
-    assert "Python" not in plan
+    down_to_first_scan = plan.partition("FileScan")[0]
+    assert down_to_first_scan.count("parseJson") == 1
+    assert not any(step in down_to_first_scan for step in ("Python", "Arrow", "Exchange", "Sort"))
+
+
+def test_no_size_or_depth_costs_a_page_and_quarantine_keeps_the_original_text(spark, tmp_path):
+    deep, long_id = "[" * 1100 + "]" * 1100, "12345678901234567890123456789012345678901"
+    offending = [deep, "9" * 1001, "1e400", long_id, f"7.{'0' * 40}1", f'"{"x" * 21_000_000}"']
+    harmless = [{"overview": offending[-1]}, {"extra": deep}, {"k" * 60_000: "1"}, {"revenue": "9007199254740993e0"}]
+    records = [json_object(VALID[MOVIES] | fields) for fields in [*({"id": text} for text in offending), *harmless]]
+    fetches = [
+        Fetch(n, endpoint=MOVIES.endpoint, page_offset=n, body=f'{{"data": [{json_object(VALID[MOVIES])},\n{text}]}}')
+        for n, text in enumerate(records)
+    ]
+    cut_off = [each._replace(run_id="cut", body=each.body[:-1]) for each in fetches[:3]]
+    lake = Lake(spark, str(tmp_path / "lake"))
+    stored = read_table(spark, write_tables(tmp_path, api_pages=fetches + cut_off), "api_pages")
+    manifests = sorted(extract(stored, lake, verify=False), key=lambda manifest: manifest.run_id)
+    assert [(each.status, each.records_valid, each.records_invalid) for each in manifests] == [
+        ("failed", 0, 0),
+        ("partial", len(records) + len(harmless), len(offending)),
+    ]
+
+    runs = [manifests[1].run]
+    accepted = lake.bronze.read(MOVIES, runs).agg(F.max(F.length("overview")), F.max("revenue"))
+    assert rows_of(accepted) == [(21_000_000, 2**53 + 1)]
+    refused = lake.quarantine.read(MOVIES, runs).select("fetch_id", "record", F.inline("validation_errors"))
+    assert rows_of(refused) == [
+        (number, record, "id", "wrong_type", "must be a whole number of 64 bits", value)
+        for number, (record, value) in enumerate(zip(records, offending))
+    ]
+
+
+def test_the_second_reading_accepts_exactly_what_json_does():
+    chance = random.Random(9)
+    body = '{"data": 1, "pagination": {"total": 2}, "data": [{"a": [1, -2.5, {"b": "\\u00e9\\"]"}], "c": null}, [], true]}'
+    for _ in range(5000):
+        at = chance.randrange(len(body))
+        text = body[:at] + chance.choice(["", *'[]{},:" 0\\\n']) + body[at + chance.randrange(2) :]
+        try:
+            data = json.loads(text).get("data")
+        except ValueError:
+            data = None
+        page = read_body(text)
+        assert (page and [json.loads(record) for record in page["records"]]) == (data if isinstance(data, list) else None)
