@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.functions.lists import format_key
 from filmstrata.operators.frames import union_by_name
-from filmstrata.operators.joins import lookup_join, missing_keys
+from filmstrata.operators.joins import flag_orphans, lookup_join, missing_keys
 from filmstrata.session import materialize
 
 
@@ -138,6 +140,34 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], values: Sequence[str]) ->
     return versions.groupBy(*key).agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
 
 
+def offending_keys(table: Table, rows: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """Each ``row_key`` of ``rows`` with every kind of rule that it breaks, and the ``row_count`` of rows that do.
+
+    Foreign keys are checked for those parent tables that are given.
+    """
+    key, broken = F.struct(*table.key), defaultdict(list)
+    for rule in table.row_rules():
+        broken[rule.name].append(rule.broken)
+    flagged = rows
+    for number, columns in enumerate(table.unique):
+        holders = rows.dropna(subset=list(columns)).groupBy(*columns).agg((F.min(key) != F.max(key)).alias("clash"))
+        flagged = lookup_join(flagged, holders.where("clash").toDF(*columns, f"_clash_{number}"), columns, "left")
+        broken["unique"].append(F.col(f"_clash_{number}"))
+    for attribute in table.foreign_keys:
+        if attribute.parent in parents:
+            flagged = flag_orphans(flagged, parent_keys(attribute, parents[attribute.parent]), [attribute.name])
+            flagged = flagged.withColumnRenamed("is_orphan", f"_orphan_{attribute.name}")
+            broken["foreign_key"].append(F.col(f"_orphan_{attribute.name}"))
+
+    bad_key = reduce(or_, map(F.isnull, table.key), (F.count("*") > 1) & F.lit(bool(table.value_columns)))
+    counts = {name: F.count_if(reduce(or_, conditions)) for name, conditions in broken.items()}
+    counts["primary_key"] = F.when(bad_key, F.count("*"))
+    by_key = flagged.groupBy(*table.key).agg(*(count.alias(name) for name, count in counts.items()))
+    offenders = by_key.where(reduce(or_, (F.col(name) > 0 for name in counts)))
+    found = offenders.unpivot(list(table.key), list(counts), "rule_name", "row_count").where("row_count > 0")
+    return found.select("rule_name", format_key(table.key).alias("row_key"), "row_count")
+
+
 def audit_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Every declared constraint of the given tables, with the number of stored rows that break it."""
     return union_by_name(

@@ -13,21 +13,24 @@ DELETED = "deleted"
 UNCHANGED = "unchanged"
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """The rows of ``stored`` after each batch row has replaced the row with its key, or been added.
 
     A batch row replaces all values, nulls included. Beside the table's columns the result has
     ``change``, ``batch_copies`` (how many batch rows hold the key; with several, the caller must
-    refuse the batch or accept any of them) and, on updated rows, ``previous_<column>``.
+    refuse the batch or accept any of them) and, on updated rows, ``previous_<column>``. The
+    ``carried`` columns belong to the stored rows alone, and pass through without being compared.
     """
-    values = [name for name in stored.columns if name not in key]
+    columns = [name for name in stored.columns if name not in carried]
+    values = [name for name in columns if name not in key]
     incoming = F.col("_incoming")
     both = stored.withColumn("_incoming", F.lit(False)).unionByName(
-        batch.select(*stored.columns, F.lit(True).alias("_incoming"))
+        batch.select(*columns, F.lit(True).alias("_incoming")), allowMissingColumns=True
     )
     sides = both.groupBy(*key).agg(
         F.count_if(incoming).alias("batch_copies"),
         F.bool_and(incoming).alias("_is_new"),
+        *[F.max(name).alias(name) for name in carried],
         *[F.max(F.when(~incoming, F.col(name))).alias(f"_old_{name}") for name in values],
         *[F.max(F.when(incoming, F.col(name))).alias(f"_new_{name}") for name in values],
     )

@@ -177,6 +177,12 @@ def check_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_tables({table: read_table(spark, data_dir, table.name) for table in STAR})
 
 
+def check_external_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that break each constraint in the warehouse of another tool, which shares our bridge."""
+    names = {table: f"external_{table.name}" if table.value_columns else table.name for table in STAR}
+    return audit_tables({table: read_table(spark, data_dir, name) for table, name in names.items()})
+
+
 def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every plain column of every bronze run, to spot runs that lost or changed data."""
     return column_profiles(_bronze_tables(spark, data_dir))

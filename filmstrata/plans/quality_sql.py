@@ -76,14 +76,14 @@ _STORED_RULES = {
         "primary_key(movie_id genre_id)": "count(movie_id & genre_id) OVER (PARTITION BY movie_id, genre_id) <> 1",
         "not_null(movie_id)": "movie_id IS NULL",
         "not_null(genre_id)": "genre_id IS NULL",
-        "foreign_key(movie_id)": "movie_id NOT IN (SELECT id FROM dim_movie)",
-        "foreign_key(genre_id)": "genre_id NOT IN (SELECT id FROM dim_genre)",
+        "foreign_key(movie_id)": "movie_id NOT IN (SELECT id FROM dim_movie WHERE id IS NOT NULL)",
+        "foreign_key(genre_id)": "genre_id NOT IN (SELECT id FROM dim_genre WHERE id IS NOT NULL)",
     },
     "fact_rating": {
         "primary_key(user_id movie_id)": "count(user_id & movie_id) OVER (PARTITION BY user_id, movie_id) <> 1",
         **{f"not_null({name})": f"{name} IS NULL" for name in ("user_id", "movie_id", "rating", "rated_at")},
         "range(rating)": "rating NOT BETWEEN 0 AND 5",
-        "foreign_key(movie_id)": "movie_id NOT IN (SELECT id FROM dim_movie)",
+        "foreign_key(movie_id)": "movie_id NOT IN (SELECT id FROM dim_movie WHERE id IS NOT NULL)",
     },
 }
 
@@ -94,6 +94,12 @@ STORED_VIOLATIONS = " UNION ALL ".join(
     for rule, broken in rules.items()
 )
 
+EXTERNAL_VIOLATIONS = f"""
+WITH dim_genre AS (FROM external_dim_genre), dim_movie AS (FROM external_dim_movie),
+     fact_rating AS (FROM external_fact_rating)
+{STORED_VIOLATIONS}
+"""
+
 _PLAIN_COLUMNS = {
     "genres": ["id", "name"],
     "movies": ["id", "title", "release_date", "original_language", "overview", "revenue"],

@@ -1,8 +1,8 @@
 """Parquet tables that change atomically, one or several at a time.
 
 Data is written to a new folder that no reader knows. It becomes visible when a numbered commit
-document, which lists the folders of every table, is created. A job that stops before that leaves
-the tables as they were, and a reader that holds a commit sees all tables as of one moment.
+document, which lists the folders or files of every table, is created. A job that stops before that
+leaves the tables as they were, and a reader that holds a commit sees all tables as of one moment.
 """
 
 from __future__ import annotations
@@ -101,7 +101,8 @@ class TableStore:
         newest = self.head().version
         commits = map(self.at, range(max(newest - kept_versions, 0) + 1, newest + 1))
         listed = {folder for commit in commits for folders in commit.tables.values() for folder in folders}
-        in_use = listed | {folder.rpartition("/")[0] for folder in listed}
+        depth = self.root.count("/") + 3
+        in_use = {"/".join(path.split("/")[:depth]) for path in listed}
         return [folder for folder in self.files.glob(f"{self.root}/*/{'[0-9a-f]' * 32}") if folder not in in_use]
 
     def _commit_path(self, version: int) -> str:

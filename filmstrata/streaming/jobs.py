@@ -2,7 +2,6 @@
 
 None of the jobs uses a watermark. Ratings arrive months late and must still count, so each job's
 state is either small by nature or kept in stored tables, where it can grow without limit.
-A fixed table that a job is given, such as the known movies, counts as it was when the job was made.
 """
 
 from __future__ import annotations

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from operator import call
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filmstrata.functions.lists import distinct_ids
 from filmstrata.functions.ratings import rating_totals
 from filmstrata.functions.text import parse_iso_date
 from filmstrata.model import BRIDGE_MOVIE_GENRE, DIM_MOVIE, FACT_RATING
 from filmstrata.operators.frames import first_per_key, union_by_name
 from filmstrata.operators.joins import flag_orphans, lookup_join
-from filmstrata.plans.load import screen_ratings
-from filmstrata.session import cached, estimated_bytes, scratch_folder
-from filmstrata.sources.files import Files, read_parquet
-from filmstrata.sources.runs import FINISHED
+from filmstrata.operators.merge import UNCHANGED, UPDATED
+from filmstrata.plans.clean import genre_links
+from filmstrata.plans.load import latest_ratings, screen_ratings
+from filmstrata.session import concurrently, estimated_bytes, materialize, scratch_folder, scratch_scope
+from filmstrata.sources.files import Files, empty_table, partition_folder, read_parquet
+from filmstrata.sources.keyed import ChangeSet, KeyedTable
+from filmstrata.sources.runs import FINISHED, list_runs
 from filmstrata.sources.store import Commit
-from filmstrata.sources.tables import read_table, table_path
+from filmstrata.sources.tables import SCHEMAS, read_table, table_path
 from filmstrata.streaming.backfill import backfill
 from filmstrata.streaming.jobs import LayeredTable, StreamJob, TableJob
 
@@ -29,22 +33,28 @@ _INPUT_BYTES_PER_STATE_PARTITION = 256 << 20
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """Per user and movie the rating with the latest time, then the highest."""
-    latest = ratings.groupBy(*FACT_RATING.key).agg(F.max(F.struct("rated_at", "rating")).alias("latest"))
-    return latest.select(*FACT_RATING.key, "latest.rating", "latest.rated_at")
+def _newer_rows(table: KeyedTable, base: Commit, batch: DataFrame, is_newer: Column) -> ChangeSet:
+    """The changes that a batch with unique keys makes, if a row replaces a stored one only when it ``is_newer``."""
+    near = table.near(batch, base)
+    merged = table.compare(table.located(base) if near is None else near, batch)
+    change = F.when((F.col("change") == UPDATED) & ~is_newer, UNCHANGED).otherwise(F.col("change"))
+    return table.record(merged.withColumn("change", change))
 
 
 class RatingUpserts(TableJob):
     """Keeps each user's latest rating of every movie, and sets rows that break the fact table's rules aside.
 
-    ``initial`` names a Parquet fact table to start from, which is read in place.
+    After every batch the folder is a warehouse whose fact table has one row per key. ``movies`` reads
+    the known movies, anew for each batch. ``initial`` names a Parquet fact table to start from, which
+    is read in place.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, movies: DataFrame, initial: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, movies: Callable[[], DataFrame], initial: str | None = None
+    ) -> None:
         super().__init__(spark, folder)
         self.movies = movies
-        self.facts = LayeredTable(self.store, FACT_RATING.name, FACT_RATING.schema, latest_ratings)
+        self.facts = KeyedTable(self.store, FACT_RATING.name, FACT_RATING.schema, FACT_RATING.key)
         self.rejects = LayeredTable(
             self.store, "rejected_ratings", f"run_id string, {FACT_RATING.schema}, reasons string"
         )
@@ -52,9 +62,15 @@ class RatingUpserts(TableJob):
             self.store.publish(head, {self.facts.name: [self.store.files.absolute(initial)]})
 
     def apply(self, batch: DataFrame, base: Commit) -> dict[str, list[str]]:
-        screened = screen_ratings(batch, self.movies)
+        screened = screen_ratings(batch, self.movies())
         accepted, rejected = screened.where("reasons = ''"), screened.where("reasons != ''")
-        return self.facts.add(base, latest_ratings(accepted)) | self.rejects.add(base, rejected)
+        is_newer = F.expr("rated_at > previous_rated_at or rated_at = previous_rated_at and rating > previous_rating")
+        steps = [
+            lambda: self.facts.stage(base, _newer_rows(self.facts, base, latest_ratings(accepted), is_newer)),
+            lambda: self.rejects.add(base, rejected),
+        ]
+        facts, rejects = concurrently(self.spark, call, steps)
+        return facts | rejects
 
     def read(self) -> DataFrame:
         return self.facts.read()
@@ -63,45 +79,61 @@ class RatingUpserts(TableJob):
 class MovieUpserts(TableJob):
     """Keeps a movie dimension and its genre bridge: per movie, the first record of the newest finished run.
 
-    Bridge rows carry the version of their movie's record, and only those of the winning version
-    count. A record without genres leaves a row without a genre, which displaces the older rows.
+    After every batch the folder is a warehouse with one row per movie, and with the bridge rows of
+    just those records. ``run_log`` reads the runs, anew for each batch. The records of a run that has
+    not finished are held back, and enter with the first batch or `catch_up` after it has.
     """
 
-    _VERSION = "run_id string, seq bigint"
+    _HELD = "held_records"
 
-    def __init__(self, spark: SparkSession, folder: str, run_log: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, run_log: Callable[[], DataFrame]) -> None:
         super().__init__(spark, folder)
-        self.finished_runs = run_log.where(F.col("status").isin(*FINISHED)).select("run_id")
-        self.movies = LayeredTable(
-            self.store, DIM_MOVIE.name, f"{DIM_MOVIE.schema}, {self._VERSION}", self._newest_records
-        )
-        self.links = LayeredTable(
-            self.store, BRIDGE_MOVIE_GENRE.name, f"{BRIDGE_MOVIE_GENRE.schema}, {self._VERSION}", self._newest_links
-        )
-
-    @staticmethod
-    def _newest_records(records: DataFrame) -> DataFrame:
-        return first_per_key(records, ["id"], [F.desc("run_id"), "seq"])
-
-    @staticmethod
-    def _newest_links(links: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy("movie_id").orderBy(F.desc("run_id"), "seq"))
-        return links.withColumn("age", age).where("age = 1").drop("age").distinct()
+        self.run_log = run_log
+        self.movies = KeyedTable(self.store, DIM_MOVIE.name, f"{DIM_MOVIE.schema}, run_id string, seq bigint", ["id"])
+        self.links = KeyedTable(self.store, BRIDGE_MOVIE_GENRE.name, BRIDGE_MOVIE_GENRE.schema, BRIDGE_MOVIE_GENRE.key)
 
     def apply(self, batch: DataFrame, base: Commit) -> dict[str, list[str]]:
-        with cached(self._newest_records(lookup_join(batch, self.finished_runs, ["run_id"], "left_semi"))) as records:
-            movies = records.withColumn("release_date", parse_iso_date(F.col("release_date"))).drop("genres")
-            genre_id = F.explode_outer(distinct_ids(F.col("genres"))).alias("genre_id")
-            links = records.select(F.col("id").alias("movie_id"), genre_id, "run_id", "seq")
-            return self.movies.add(base, movies) | self.links.add(base, links)
-
-    def bridge(self, commit: Commit | None = None) -> DataFrame:
-        return self.links.read(commit).select(*BRIDGE_MOVIE_GENRE.columns).dropna()
+        finished = self._finished_runs()
+        is_finished, due = F.col("run_id").isin(finished), self._due(base, finished)
+        unfinished = self.store.stage(self._HELD, batch.where(~is_finished).withColumn("run", F.col("run_id")), ["run"])
+        held = [path for path in base.tables.get(self._HELD, []) if path not in due]
+
+        released = read_parquet(self.spark, SCHEMAS["bronze_movies"], *due)
+        records = first_per_key(union_by_name([released, batch.where(is_finished)]), ["id"], [F.desc("run_id"), "seq"])
+        records = materialize(records.withColumn("release_date", parse_iso_date(F.col("release_date"))), "records")
+        is_newer = F.expr("run_id > previous_run_id or run_id = previous_run_id and seq < previous_seq")
+        winners = _newer_rows(self.movies, base, records, is_newer)
+
+        def relink() -> dict[str, list[str]]:
+            changed = winners.rows.select(F.col("id").alias("movie_id"))
+            stored, wanted = (
+                lookup_join(links, changed, ["movie_id"], "left_semi")
+                for links in (self.links.located(base), genre_links(records))
+            )
+            return self.links.stage(base, self.links.record(self.links.replace(stored, wanted)))
+
+        movies, links = concurrently(self.spark, call, [partial(self.movies.stage, base, winners), relink])
+        return movies | links | {self._HELD: [*held, *self.store.files.glob(f"{unfinished}/run=*")]}
+
+    def catch_up(self, *streams: DataFrame) -> None:
+        super().catch_up(*streams)
+        if self._due(base := self.store.head(), self._finished_runs()):
+            with scratch_scope(self.spark):
+                self.store.publish(base, self.apply(empty_table(self.spark, SCHEMAS["bronze_movies"]), base))
+
+    def _finished_runs(self) -> list[str]:
+        return [run.run_id for run in list_runs(self.run_log()) if run.status in FINISHED]
+
+    def _due(self, base: Commit, finished: list[str]) -> list[str]:
+        """The folders of held records whose run has finished."""
+        names = {partition_folder("run", run_id) for run_id in finished}
+        return [path for path in base.tables.get(self._HELD, []) if path.rpartition("/")[2] in names]
 
     def read(self) -> DataFrame:
         """Every movie with the run that it comes from, and its bridge rows as ``genre_ids``."""
         commit = self.store.head()
-        genres = self.bridge(commit).groupBy(F.col("movie_id").alias("id")).agg(F.collect_list("genre_id").alias("ids"))
+        links = self.links.read(commit).groupBy(F.col("movie_id").alias("id"))
+        genres = links.agg(F.collect_list("genre_id").alias("ids"))
         genre_ids = F.concat_ws(",", F.sort_array("ids").cast("array<string>")).alias("genre_ids")
         return self.movies.read(commit).join(genres, "id", "left").select(*DIM_MOVIE.columns, genre_ids, "run_id")
 
@@ -186,14 +218,15 @@ class RatingsAwaitingMovies(TableJob):
 
 def stream_upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact table current from a stream of ratings, so that each user's latest rating of a movie wins."""
-    movies, facts = read_table(spark, data_dir, "dim_movie"), table_path(data_dir, "fact_rating")
+    movies, facts = partial(read_table, spark, data_dir, "dim_movie"), table_path(data_dir, "fact_rating")
     job = RatingUpserts(spark, scratch_folder(spark, "rating-upserts"), movies, facts)
     return backfill(job, read_table(spark, data_dir, "bronze_ratings"))
 
 
 def stream_upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a silver movie dimension and its genre bridge current from a stream of movie records."""
-    job = MovieUpserts(spark, scratch_folder(spark, "movie-upserts"), read_table(spark, data_dir, "ingest_runs"))
+    run_log = partial(read_table, spark, data_dir, "ingest_runs")
+    job = MovieUpserts(spark, scratch_folder(spark, "movie-upserts"), run_log)
     return backfill(job, read_table(spark, data_dir, "bronze_movies"))
 
 

@@ -8,7 +8,7 @@ import pytest
 from filmstrata.model import BRIDGE_MOVIE_GENRE, FACT_RATING
 from filmstrata.plans import archive, gold, history, page_audits, serve
 from filmstrata.plans.clean import cleaned_rows
-from filmstrata.plans.load import load_newest, open_warehouse
+from filmstrata.plans.load import latest_ratings, load_newest, open_warehouse
 from filmstrata.session import scratch_folder
 from filmstrata.sources.runs import read_snapshots
 from filmstrata.sources.tables import read_table, read_tables
@@ -46,9 +46,9 @@ def test_the_change_feed_is_one_shuffle_without_a_join(spark, small_dir):
 
 
 def test_the_page_audit_shuffles_counts_and_not_records(spark, small_dir):
-    below_last_shuffle = plan_of(page_audits.page_completeness_audit(spark, small_dir)).rpartition("Exchange")[2]
-    shuffled_columns = re.search(r"Project \[(.*)", below_last_shuffle)[1]
-    assert not re.search(r"(^|, | AS )(data|body|document)#\d+(,|\])", shuffled_columns)
+    plan = plan_of(page_audits.page_completeness_audit(spark, small_dir))
+    shuffled_columns = re.search(r"Project \[(.*)", plan.rpartition("WindowGroupLimit")[2])[1]
+    assert not re.search(r"(^|, | AS )(data|body|_page)#\d+(,|\])", shuffled_columns)
 
 
 def test_only_the_newest_run_is_listed(spark, small_dir):
@@ -56,9 +56,14 @@ def test_only_the_newest_run_is_listed(spark, small_dir):
     assert files and all(read_snapshots(spark, small_dir)[-1].run_id in path for path in files)
 
 
-def test_the_changes_of_a_load_are_found_by_folder(spark, small_dir):
-    changes = load_newest(open_warehouse(spark, small_dir), small_dir, FACT_RATING).changes
-    assert re.search(r"PartitionFilters: \[[^]]*unchanged", plan_of(changes))
+def test_the_changes_of_a_load_are_read_without_the_table(spark, small_dir):
+    load = load_newest(open_warehouse(spark, small_dir), small_dir, FACT_RATING)
+    assert load.changes.count() == load.rows_inserted + load.rows_updated > 0
+    assert set(load.changes.inputFiles()).isdisjoint(load.stored.inputFiles())
+
+
+def test_the_latest_ratings_are_found_by_hashing(spark, small_dir):
+    assert "Sort" not in plan_of(latest_ratings(read_table(spark, small_dir, "fact_rating")))
 
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):

@@ -3,16 +3,18 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from filmstrata.model import FACT_RATING, GENRES
+from filmstrata.model import BRIDGE_MOVIE_GENRE, DIM_MOVIE, FACT_RATING, GENRES
 from filmstrata.session import small_table
 from filmstrata.sources.pages import FETCH_SCHEMA
 from filmstrata.sources.tables import SCHEMAS, read_table, read_tables, table_path
+from filmstrata.sources.warehouse import Warehouse
 from filmstrata.streaming import gold_sql, pages_sql, silver_sql
 from filmstrata.streaming.backfill import backfill
 from filmstrata.streaming.gold import DailyGenreRatings, RatingSessions
@@ -26,12 +28,12 @@ NOON = datetime(2024, 3, 9, 12)
 # Per job: its further arguments, the tables that it streams, and where it must end up.
 JOBS = {
     RatingUpserts: (
-        lambda spark, folder: [read_table(spark, folder, "dim_movie"), table_path(folder, "fact_rating")],
+        lambda spark, folder: [partial(read_table, spark, folder, "dim_movie"), table_path(folder, "fact_rating")],
         ["bronze_ratings"],
         silver_sql.LATEST_RATINGS,
     ),
     MovieUpserts: (
-        lambda spark, folder: read_tables(spark, folder, "ingest_runs"),
+        lambda spark, folder: [partial(read_table, spark, folder, "ingest_runs")],
         ["bronze_movies"],
         silver_sql.NEWEST_MOVIES,
     ),
@@ -87,7 +89,8 @@ def test_crashes_and_compaction_do_not_change_the_result(spark, awkward_dir, tmp
 
     assert_matches_sql(backfill(job, *read_tables(spark, awkward_dir, *inputs), instalments=4), awkward_dir, statement)
     assert crashes == [2, 3]
-    assert all(len(layers) < 4 for layers in job.store.head().tables.values())
+    layered = [table.name for table in vars(job).values() if isinstance(table, LayeredTable)]
+    assert all(len(job.store.head().tables[name]) < 4 for name in layered)
 
 
 def test_an_earlier_fetch_that_arrives_late_displaces_the_records_of_its_page(spark, tmp_path):
@@ -118,14 +121,44 @@ def test_a_late_rating_joins_two_sessions(spark, tmp_path):
 
 
 def test_an_older_rating_never_wins_and_rejects_keep_their_reasons(spark, tmp_path):
-    job = RatingUpserts(spark, str(tmp_path / "job"), small_table(spark, [(1,)], "id bigint"))
+    movies = [(1,)]
+    job = RatingUpserts(spark, str(tmp_path / "job"), lambda: small_table(spark, movies, "id bigint"))
     deliver(job, [("a", 0, 1, 1, Decimal("1.0"), NOON)], SCHEMAS["bronze_ratings"])
     older, unknown = ("b", 0, 1, 1, Decimal("5.0"), NOON - timedelta(days=200)), ("b", 0, 1, 2, Decimal("5.0"), None)
     deliver(job, [older, unknown], SCHEMAS["bronze_ratings"])
-    assert rows_of(job.read()) == [(1, 1, Decimal("1.0"), NOON)]
+    assert rows_of(Warehouse(spark, job.folder).read(FACT_RATING)) == [(1, 1, Decimal("1.0"), NOON)]
     rejected = job.rejects.read().select("movie_id", "reasons")
     assert rows_of(rejected) == [(2, "not_null(rated_at),foreign_key(movie_id)")]
 
+    movies.append((2,))
+    deliver(job, [("c", 0, 1, movie_id, Decimal("2.0"), NOON) for movie_id in (1, 2)], SCHEMAS["bronze_ratings"])
+    assert rows_of(Warehouse(spark, job.folder).read(FACT_RATING)) == [(1, n, Decimal("2.0"), NOON) for n in (1, 2)]
+
+
+def test_movies_wait_for_their_run_and_then_replace_their_stored_rows(spark, tmp_path):
+    runs = [("a", NOON.date(), NOON, NOON, "success")]
+    job = MovieUpserts(spark, str(tmp_path / "job"), lambda: small_table(spark, runs, SCHEMAS["ingest_runs"]))
+
+    def stored_after(*records):
+        rows = [
+            (seq, run_id, movie_id, run_id, None, None, None, None, [{"id": genre} for genre in genres])
+            for seq, (run_id, movie_id, genres) in enumerate(records)
+        ]
+        deliver(job, rows, SCHEMAS["bronze_movies"])
+        return stored()
+
+    def stored():
+        movies, bridge = Warehouse(spark, job.folder).read_all([DIM_MOVIE, BRIDGE_MOVIE_GENRE])
+        return rows_of(movies.select("id", "title")), rows_of(bridge)
+
+    first = [(1, "a"), (2, "a"), (3, "a")], [(1, 7), (1, 8), (2, 7), (3, 7)]
+    assert stored_after(("a", 1, [7, 8]), ("a", 2, [7]), ("a", 3, [7])) == first
+    assert stored_after(("b", 1, [8, 9]), ("b", 2, [])) == first
+
+    runs.append(("b", NOON.date(), NOON, NOON, "partial"))
+    job.catch_up(read_inbox(spark, f"{job.folder}-inbox", SCHEMAS["bronze_movies"]))
+    assert stored() == ([(1, "b"), (2, "b"), (3, "a")], [(1, 8), (1, 9), (3, 7)])
+
 
 def test_the_rating_log_only_grows(spark, tmp_path):
     first, second = [(1, 1, Decimal(stars), NOON) for stars in ("1.0", "9.9")]

@@ -12,8 +12,17 @@ from pyspark.sql import functions as F
 from filmstrata.model import BRIDGE_MOVIE_GENRE, DIM_GENRE, DIM_MOVIE, FACT_RATING, STAR
 from filmstrata.plans import clean_sql
 from filmstrata.plans.clean import write_silver
-from filmstrata.plans.gold import MovieTotals, publish_rating_mart
-from filmstrata.plans.load import catch_up_ratings, load, load_sql_database, load_warehouse, open_warehouse
+from filmstrata.plans.gold import MovieTotals, publish_rating_mart, publish_reports
+from filmstrata.plans.load import (
+    catch_up_ratings,
+    load,
+    load_database,
+    load_refusal_keys,
+    load_sql_database,
+    load_warehouse,
+    open_warehouse,
+)
+from filmstrata.plans.repair import MERGED_MOVIES, MERGED_MOVIES_SCHEMA, merge_movies
 from filmstrata.session import small_table
 from filmstrata.sources.sql_database import (
     DIALECTS,
@@ -79,6 +88,7 @@ def test_a_refusal_names_its_rule_and_changes_nothing(spark, warehouse, caplog,
     result = warehouse.load(table, small_table(spark, batch, table.schema))
     assert (result.outcome, list(result.violations)) == ("refused", [rule])
     assert f"{table.name}: batch refused, it breaks {rule}" in caplog.text
+    assert {row.rule_name for row in result.find_offenders().collect()} == {rule.partition("(")[0]}
     assert warehouse.store.head() == before
     assert warehouse.store.files.glob(f"{warehouse.store.root}/{table.name}/*") == []
 
@@ -91,6 +101,48 @@ def test_loading_twice_leaves_the_same_tables(spark, warehouse):
             assert rows_of(warehouse.read(table)) == sorted(merged(table, STORED[table], ACCEPTED[table]))
 
 
+def test_loads_and_deletes_write_only_the_files_that_they_change(spark, warehouse):
+    def files():
+        return set(warehouse.read(FACT_RATING).inputFiles())
+
+    def written():
+        return warehouse.store.files.glob(f"{warehouse.store.root}/*/*/part-*")
+
+    many = [rating(user_id, 1) for user_id in range(3, 5000)]
+    warehouse.file_bytes = 4000
+    warehouse.load(FACT_RATING, small_table(spark, many, FACT_RATING.schema))
+    warehouse.file_bytes, before, stored = 1 << 20, files(), written()
+    assert len(before) > 8
+
+    for idle in ([], many[:5]):
+        warehouse.load(FACT_RATING, small_table(spark, idle, FACT_RATING.schema))
+    warehouse.delete(STAR, {DIM_MOVIE: small_table(spark, [(77,)], "id bigint")})
+    assert written() == stored and files() == before
+
+    warehouse.load(FACT_RATING, small_table(spark, [rating(3, 1, "0.5")], FACT_RATING.schema))
+    assert len(before - files()) == len(files() - before) == 1
+    warehouse.delete(STAR, {FACT_RATING: small_table(spark, many[-1:], FACT_RATING.schema)})
+    assert len(before - files()) == 2
+    assert rows_of(warehouse.read(FACT_RATING)) == [*STORED[FACT_RATING], rating(3, 1, "0.5"), *many[1:-1]]
+    assert warehouse.store.unlisted_folders() == []
+
+
+def test_merged_movies_hand_over_their_genres_and_ratings_once(spark, warehouse):
+    warehouse.load(DIM_MOVIE, small_table(spark, [movie(3)], DIM_MOVIE.schema))
+    warehouse.load(FACT_RATING, small_table(spark, [rating(1, 3, "4.5")], FACT_RATING.schema))
+    before = warehouse.store.head().version
+    for ids in ([2, 3], [0, 1, 2], [0, 1, 2]):
+        merge_movies(warehouse, small_table(spark, [(each, 0) for each in ids], "id bigint, cluster_id bigint"))
+
+    assert warehouse.store.head().version == before + 2
+    assert [rows_of(rows) for rows in warehouse.read_all(STAR)[1:]] == [
+        STORED[DIM_MOVIE][:1],
+        [(1, 1), (1, 2)],
+        [rating(1, 1, "4.5"), rating(2, 1)],
+    ]
+    assert rows_of(warehouse.store.read(MERGED_MOVIES, MERGED_MOVIES_SCHEMA)) == [(2, 1), (3, 1)]
+
+
 def test_a_sql_database_keeps_the_same_rules(spark):
     with configured_database(spark) as database:
         for table, rows in STORED.items():
@@ -209,6 +261,24 @@ def test_the_mart_is_replaced_and_not_doubled(spark, warehouse, tmp_path):
     assert all("/rating_year=2024/" in path for path in second.inputFiles())
 
 
+def test_a_stop_while_reports_are_written_leaves_all_the_old_ones(spark, warehouse, tmp_path, monkeypatch):
+    gold = TableStore(spark, str(tmp_path / "gold"))
+    scorecard = publish_reports(warehouse, gold)["movie_scorecard"]
+    published, stage = gold.head(), gold.stage
+
+    def stopping(name, rows):
+        if name == "user_retention":
+            raise InterruptedError
+        return stage(name, rows)
+
+    warehouse.load(FACT_RATING, small_table(spark, [rating(9, 1)], FACT_RATING.schema))
+    monkeypatch.setattr(gold, "stage", stopping)
+    with pytest.raises(InterruptedError):
+        publish_reports(warehouse, gold)
+    assert gold.head() == published and len(gold.unlisted_folders()) == len(published.tables) - 1
+    assert rows_of(gold.read("movie_scorecard", scorecard.schema.toDDL())) == rows_of(scorecard)
+
+
 def breaks_a_rule(table, batch, result, tables):
     def repeats(values):
         return max(Counter(values).values(), default=0) > 1
@@ -229,7 +299,25 @@ def breaks_a_rule(table, batch, result, tables):
     return repeats(row[:2] for row in batch) or any(not 0 <= row[2] <= 5 for row in batch)
 
 
-def report_in_python(data_dir, tables):
+def offenders_in_python(table, batch, tables):
+    def key(row):
+        return ":".join(map(str, row[: len(table.key)]))
+
+    arriving = Counter(map(key, batch))
+    rows = batch + [row for row in tables[table] if table.checked_whole and key(row) not in arriving]
+    holders = Counter(value for value, _ in {(row[1:3], row[0]) for row in rows if None not in row[1:3]})
+    for row in rows:
+        broken = {"primary_key": arriving[key(row)] > 1}
+        if table.checked_whole:
+            lengths = [(row[1], 20)] if table is DIM_GENRE else [(row[1], 200), (row[3], 50)]
+            too_long = any(len(text or "") > limit for text, limit in lengths)
+            broken |= {"not_null": row[1] is None, "max_length": too_long, "unique": holders[row[1:3]] > 1}
+        broken["range"] = table is FACT_RATING and not 0 <= row[2] <= 5
+        broken["foreign_key"] = table is BRIDGE_MOVIE_GENRE and row[1] not in dict(tables[DIM_GENRE])
+        yield from ((rule, key(row)) for rule, breaks in broken.items() if breaks)
+
+
+def report_in_python(data_dir, tables, offenders=None):
     statements = [
         clean_sql.SILVER_GENRES,
         clean_sql.SILVER_MOVIES,
@@ -245,6 +333,8 @@ def report_in_python(data_dir, tables):
             result = merged(table, before, batch)
             outcome = "skipped" if stopped else "refused" if breaks_a_rule(table, batch, result, tables) else "loaded"
             stopped = outcome != "loaded"
+            if outcome == "refused" and offenders is not None:
+                offenders.update((day, table.name, *each) for each in offenders_in_python(table, batch, tables))
             after = tables[table] = before if stopped else result
             inserted = len(after) - len(before)
             report.append(
@@ -260,6 +350,13 @@ def test_the_load_report_equals_loading_row_by_row(spark, request, folder):
     assert rows_of(load_warehouse(spark, data_dir)) == report_in_python(data_dir, stored)
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
+def test_refusals_name_the_keys_that_checking_row_by_row_finds(spark, request, folder):
+    data_dir, offenders = request.getfixturevalue(folder), Counter()
+    report_in_python(data_dir, {table: sql_rows(data_dir, f"FROM {table.name}") for table in STAR}, offenders)
+    assert rows_of(load_refusal_keys(spark, data_dir)) == sorted((*each, count) for each, count in offenders.items())
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_the_sql_load_report_equals_loading_row_by_row(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -273,3 +370,11 @@ def test_a_second_call_does_not_set_the_warehouse_back(spark, awkward_dir):
     loaded = warehouse.store.head()
     assert {(line.snapshot_date, line.outcome) for line in load(silver, warehouse)} == {(newest, "loaded")}
     assert warehouse.store.head() == loaded
+
+
+def test_a_second_sql_load_replays_no_snapshot(spark, awkward_dir, monkeypatch):
+    silver = write_silver(spark, awkward_dir)
+    with configured_database(spark) as database:
+        assert {line.outcome for line in load_database(silver, database, silver.snapshots()[-1:])} == {"loaded"}
+        monkeypatch.setattr(database, "upsert", lambda *_: pytest.fail("a snapshot was loaded again"))
+        assert {line.snapshot_date for line in load_database(silver, database)} == {silver.snapshots()[-1].snapshot_date}
