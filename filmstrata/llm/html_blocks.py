@@ -37,13 +37,13 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``parent`` is the nearest enclosing element that is not inline. Attribute values are in lower case."""
+    """``parent`` is the nearest enclosing element that is not inline. Tags and attribute names are in lower case."""
 
     tag: str
     attributes: dict[str, str]
@@ -112,7 +112,7 @@ def text_blocks(html: str) -> tuple[list[Element], list[Block]]:
 
 
 def _element(tag: str, attribute_text: str, outer: Element) -> Element:
-    attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text.lower())}
+    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
     is_hidden = (
         tag in _UNSEEN
         or "hidden" in attributes

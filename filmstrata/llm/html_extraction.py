@@ -4,7 +4,7 @@
 2. The ratios of a path are fused into one weight, which each of its text nodes gets per character.
 3. Scores are smoothed along the tree, so that a heading or a short list shares the score of the
    paragraphs beside it.
-4. The nodes whose smoothed score comes near the best of the page are its content.
+4. The paths whose smoothed score comes near the best of the page hold its content.
 """
 
 from __future__ import annotations
@@ -31,12 +31,14 @@ _FURNITURE_WORDS = frozenset(
 )
 # Classes such as "has-sidebar" or "tag-social" describe an element's setting, not the element.
 _SETTING_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|category|tag)[-_]\S*")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+[a-z0-9]*|[A-Z]+")
 _PUNCTUATION = ".,;:!?。，、！？،।"
 
 # Elements that only shape the text of the element around them.
 _TEXT_TAGS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre ul".split()
 )
+_BOX_TAGS = frozenset("article div section table td".split())
 _TYPICAL_NODE_LENGTH = 40
 _LANDMARK_BOOST = 4
 _MAX_LINK_SHARE = 0.5
@@ -67,37 +69,40 @@ def main_text(html: str, threshold: float = 0.8, decay: float = 0.5) -> str:
     articles = _enclosing_articles(elements)
     furniture = _furniture(elements, articles)
     blocks = [block for block in blocks if block.element not in furniture]
-    weights = _path_weights(elements, blocks)
-    blocks = [block for block in blocks if weights[block.element]]
-    if not blocks:
-        return ""
+    paths, nodes = _tag_paths(elements), defaultdict(list)
+    for block in blocks:
+        nodes[paths[block.element]].append(block)
+    weights = {path: _fuse(members) for path, members in nodes.items()}
+    blocks = [block for block in blocks if weights[paths[block.element]]]
 
-    boosts, scores = _landmark_boosts(elements, blocks, articles), Counter()
+    headline, story = _story(elements, blocks, articles)
+    boosts, scores = _landmark_boosts(elements, story, articles), Counter()
     for block in blocks:
-        scores[block.element] += len(block.text) * weights[block.element] * boosts[block.element]
+        scores[block.element] += len(block.text) * weights[paths[block.element]] * boosts[block.element]
     for element in reversed(elements[1:]):
         is_part = element.tag in _TEXT_TAGS or articles[element.parent] is not None
         scores[element.parent] += scores[element] * (1 if is_part else decay)
+    in_story = {story}
     for element in elements[1:]:
         scores[element] = max(scores[element], scores[element.parent])
+        if element.parent in in_story:
+            in_story.add(element)
+    scores[headline] = max(scores[element] for element in in_story)
 
     least = threshold * max(scores.values())
-    return " ".join(block.text for block in blocks if scores[block.element] >= least)
+    content = {paths[block.element] for block in blocks if scores[block.element] >= least}
+    return " ".join(block.text for block in blocks if paths[block.element] in content)
 
 
-def _path_weights(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
-    """For each element with text, the fused ratios of its tag path: 0 for lists of links, near 1 for prose."""
+def _tag_paths(elements: list[Element]) -> dict[Element | None, int]:
+    """A number for each element's path of tags, classes and ids. Boxes without a name are told apart by position."""
     numbers: dict[tuple, int] = {}
     paths: dict[Element | None, int] = {None: -1}
-    for element in elements:
-        step = (paths[element.parent], element.tag, element.attributes.get("class"))
+    for position, element in enumerate(elements):
+        name = element.attributes.get("class", "") + element.attributes.get("id", "")
+        step = (paths[element.parent], element.tag, name or (position if element.tag in _BOX_TAGS else None))
         paths[element] = numbers.setdefault(step, len(numbers))
-
-    nodes = defaultdict(list)
-    for block in blocks:
-        nodes[paths[block.element]].append(block)
-    fused = {path: _fuse(members) for path, members in nodes.items()}
-    return {block.element: fused[paths[block.element]] for block in blocks}
+    return paths
 
 
 def _fuse(nodes: list[Block]) -> float:
@@ -114,7 +119,7 @@ def _enclosing_articles(elements: list[Element]) -> dict[Element | None, Element
     """For each element, the outermost element around it, or itself, that is marked as an article."""
     articles: dict[Element | None, Element | None] = {None: None}
     for element in elements:
-        is_article = element.tag == "article" or element.attributes.get("itemprop") == "articlebody"
+        is_article = element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
         articles[element] = articles[element.parent] or (element if is_article else None)
     return articles
 
@@ -137,7 +142,7 @@ def _furniture(elements: list[Element], articles: dict) -> set[Element]:
     furniture, article_headers = set(), set()
     for element in elements:
         names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
-        words = {element.tag, *re.findall("[a-z0-9]+", _SETTING_CLASS.sub("", names))}
+        words = {element.tag, *(word.lower() for word in _NAME_WORD.findall(_SETTING_CLASS.sub("", names)))}
         is_header = bool(words & _HEADER_WORDS) and element.tag not in ("html", "body")
         if (
             element.parent in furniture
@@ -152,12 +157,8 @@ def _furniture(elements: list[Element], articles: dict) -> set[Element]:
     return furniture
 
 
-def _landmark_boosts(elements: list[Element], blocks: list[Block], articles: dict) -> dict[Element | None, int]:
-    """A factor for each element that grows with every landmark on its path.
-
-    Landmarks are articles, the main part, and the smallest element that holds the first headline
-    together with several times as much other text.
-    """
+def _story(elements: list[Element], blocks: list[Block], articles: dict) -> tuple[Element | None, Element | None]:
+    """The first headline, and the smallest element that holds it together with several times as much other text."""
     lengths = Counter()
     for block in blocks:
         lengths[block.element] += len(block.text)
@@ -166,7 +167,11 @@ def _landmark_boosts(elements: list[Element], blocks: list[Block], articles: dic
     story = headline = next((block.element for block in blocks if block.element.tag == "h1"), None)
     while story and lengths[story] < 3 * lengths[headline] and articles[story] is not story:
         story = story.parent
+    return headline, story
+
 
+def _landmark_boosts(elements: list[Element], story: Element | None, articles: dict) -> dict[Element | None, int]:
+    """A factor for each element that grows with every landmark on its path: the story, an article, the main part."""
     boosts: dict[Element | None, int] = {None: 1}
     for element in elements:
         landmarks = (element is story) + (articles[element] is element) + _is_main(element)
