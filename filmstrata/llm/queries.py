@@ -36,9 +36,13 @@ def production_mix(docs: DataFrame, carry: Sequence[Column | str]) -> Mix:
     return mix_sources(docs, repeating_weights(3, 1, 2), volume=1.5, max_epochs=2, carry=carry)
 
 
+def piece_model_file(folder: str | None = None) -> str:
+    """The path of `PIECE_MODEL` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
 def production_vocabulary(folder: str | None = None) -> Vocabulary:
-    """The vocabulary of `PIECE_MODEL` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    return load_vocabulary(piece_model_file(folder))
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
