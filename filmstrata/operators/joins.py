@@ -74,7 +74,7 @@ class Salting:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         # A salt starts from its key's hash and leads the join keys, so sorting rarely needs the keys themselves.
         self.keys = ["_salt", *keys]
-        self._key_hash = F.hash(*[F.col(name).try_cast(rows.schema[name].dataType.toNullable()) for name in keys])
+        self._key_hash = F.hash(*[F.col(name).try_cast(rows.schema.toNullable()[name].dataType) for name in keys])
         slots = 2 * shuffle_partitions(rows.sparkSession)
 
         hashes = rows.select(self._key_hash.alias("_key_hash"))
