@@ -4,6 +4,7 @@ import gzip
 import json
 import math
 import random
+import re
 import zlib
 from collections import defaultdict
 from datetime import date, datetime
@@ -70,7 +71,7 @@ def test_rotation_holds_its_cap_for_uneven_lines_and_copies(spark, tmp_path):
     for folder in tmp_path.iterdir():
         paths = sorted(folder.glob("part-*"))
         files = [gzip.decompress(path.read_bytes()).decode().splitlines(keepends=True) for path in paths]
-        assert [path.name[-13:] for path in paths] == [f"{number:03d}.ndjson.gz" for number in range(len(paths))]
+        assert all(re.fullmatch(r"part-\d{5}-.*-c\d{3}\.ndjson\.gz", path.name) for path in paths)
         assert all(lines and len("".join(lines[:-1])) < 700 for lines in files)
         assert len(files) <= 1 + 2 * sum(len(line) for lines in files for line in lines) / 700
         written = sorted(json.loads(line)["text"] for lines in files for line in lines)
