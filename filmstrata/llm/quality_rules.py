@@ -91,6 +91,8 @@ RULES = (
     Rule("overlong_words", lambda of: of["word_chars"] > 25 * of["n_words"]),
     Rule("repeated_lines", lambda of: 2 * of["n_dup_lines"] > F.size(F.split(of["text"], "\n"))),
 )
+# The measures that several of these rules use, and that are best reported so as to be computed once.
+SHARED_MEASURES = ("n_words", "word_chars")
 
 
 class Profile(NamedTuple):
@@ -107,21 +109,24 @@ def judge_quality(
 
     ``rejected_by`` is the first rule of the cascade that rejects the document. The order comes from
     timings on about ``sample_rows`` documents, so if several rules apply, reruns may name another.
-    Reported measures are computed for every document and cost the rules nothing. Only ``text`` is
-    read, whole, with null as empty, which the default rules reject as too short. Repeated rows get
-    the same verdict, and an empty table gives an empty result.
+    With no sample the rules keep their given order, and ``docs`` is read only once. Reported measures
+    are computed for every document and cost the rules nothing.
+
+    Only ``text`` is read, whole, with null as empty, which the default rules reject as too short.
+    Repeated rows get the same verdict, and an empty table gives an empty result.
     """
     measures = {"text": text_of()} | {name: measure(text_of()).cast("bigint") for name, measure in MEASURES.items()}
     reported = {name: measures[name] for name in report}
     measures |= {name: F.col(name) for name in report}
     conditions = {rule.name: rule.rejects(measures) for rule in rules}
 
-    rejected_by = F.lit(None).cast("string")
-    if conditions:
+    order = list(conditions)
+    if order and sample_rows:
         sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
         order = cascade_order(profile_rules(sample.withColumns(reported), conditions))
-        rejected_by = F.coalesce(*(F.when(conditions[name], name) for name in order))
-    judged = docs.withColumns(reported).withColumn("rejected_by", rejected_by)
+    rejected_by = F.coalesce(*(F.when(conditions[name], name) for name in order), F.lit(None).cast("string"))
+    # Behind a generator, a filter on the verdict cannot make Spark repeat the reported measures in every rule.
+    judged = docs.withColumns(reported).withColumn("rejected_by", F.explode(F.array(rejected_by)))
     return judged.withColumn("kept", F.isnull("rejected_by"))
 
 

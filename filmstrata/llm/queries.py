@@ -18,7 +18,7 @@ from filmstrata.llm.piece_encoding import encode_texts
 from filmstrata.llm.piece_lattice import Vocabulary, load_vocabulary
 from filmstrata.llm.ppm import train_ppm
 from filmstrata.llm.quality_classifier import classify_quality
-from filmstrata.llm.quality_rules import REPETITIVE, TOO_SHORT, judge_quality
+from filmstrata.llm.quality_rules import REPETITIVE, RULES, SHARED_MEASURES, TOO_SHORT, judge_quality
 from filmstrata.llm.text_models import score_texts, train_word_baseline
 from filmstrata.llm.url_filter import UrlRule, judge_urls, learn_templates
 
@@ -95,10 +95,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is worth crawling: by `URL_RULES`, or else by the pages of its template.
 
-    A page that has HTML is labelled by its content: it is bad if the quality rules reject its main text.
+    A page that has HTML is labelled by its content: it is bad if the quality rules reject its main
+    text. Repetition is not held against it, as headlines and teasers repeat the article.
     """
     pages = read_corpus(spark, data_dir, "pages")
-    fetched = judge_quality(extract_main_text(pages.where("html is not null").select("url", "html")))
+    texts = extract_main_text(pages.where("html is not null").select("url", "html"))
+    fetched = judge_quality(texts, [rule for rule in RULES if rule != REPETITIVE], SHARED_MEASURES, sample_rows=0)
     tree = learn_templates(fetched, ~F.col("kept"))
     return judge_urls(pages.select("page_id", "url"), tree, URL_RULES).drop("url")
 
