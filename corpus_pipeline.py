@@ -16,7 +16,7 @@ from filmstrata.llm.corpus import keep_chosen, other_columns, read_corpus, store
 from filmstrata.llm.exact_dedup import exact_duplicates
 from filmstrata.llm.jaccard_join import jaccard_components
 from filmstrata.llm.piece_encoding import encode_texts
-from filmstrata.llm.quality_rules import judge_quality
+from filmstrata.llm.quality_rules import SHARED_MEASURES, judge_quality
 from filmstrata.llm.queries import production_mix, production_vocabulary
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -28,7 +28,8 @@ def _whole_row(docs: DataFrame) -> Column:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass all quality rules. Empty ones go; repeated rows stay or go together."""
-    return judge_quality(docs.select("text", _whole_row(docs))).where("kept").select("document.*")
+    judged = judge_quality(docs.select("text", _whole_row(docs)), report=SHARED_MEASURES)
+    return judged.where("kept").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
