@@ -53,8 +53,9 @@ def read_pages(fetches: DataFrame) -> DataFrame:
     are parsed where they lie. Only the other pages are shuffled to pick a fetch.
     """
     answered, tag = F.col("http_status").eqNullSafe(200), F.pmod(F.hash(*PAGE_KEY), F.lit(_PAGE_TAGS))
-    unclear = fetches.groupBy(*PAGE_KEY).agg(F.count_if(answered).alias("answers")).where("answers != 1")
-    marked = fetches.join(F.broadcast(unclear.select(tag.alias("_tag")).distinct()), tag == F.col("_tag"), "left")
+    keys = fetches.select(tag.alias("_tag"), *PAGE_KEY, "http_status").repartition("_tag").groupBy("_tag", *PAGE_KEY)
+    unclear = keys.agg(F.count_if(answered).alias("answers")).where("answers != 1").select("_tag").distinct()
+    marked = fetches.join(F.broadcast(unclear), tag == F.col("_tag"), "left")
     is_plain = F.when(F.isnotnull("_tag"), False).when(answered, parses_exactly(F.col("body")))
 
     plain = _contents(marked.where(is_plain).drop("_tag"), _first_reading(F.col("body")))

@@ -109,7 +109,7 @@ def test_loads_and_deletes_write_only_the_files_that_they_change(spark, warehous
         return warehouse.store.files.glob(f"{warehouse.store.root}/*/*/part-*")
 
     many = [rating(user_id, 1) for user_id in range(3, 5000)]
-    warehouse.file_bytes = 4000
+    warehouse.file_bytes = 1500
     warehouse.load(FACT_RATING, small_table(spark, many, FACT_RATING.schema))
     warehouse.file_bytes, before, stored = 1 << 20, files(), written()
     assert len(before) > 8
