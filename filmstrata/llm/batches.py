@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from filmstrata.llm.corpus import other_columns, text_of
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 Measure = Callable[[pa.Array], Sequence]
 
@@ -27,6 +27,7 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
         starts = run_starts(offsets_of(sizes)[:-1] // limit)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def map_values(rows: DataFrame, source: str, value: Column, measure: Measure, schema: str, limit: int) -> DataFrame:

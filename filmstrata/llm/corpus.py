@@ -23,7 +23,11 @@ SCHEMAS = {
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_DROP_USED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Shuffle files go as soon as their query has ended, and texts reach Python in small batches.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": 12 << 20,
+}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -76,7 +80,7 @@ def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     @wraps(operator)
     def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
         spark, caller = rows.sparkSession, copy_context()
-        with session_settings(spark, _DROP_USED_SHUFFLES), scratch_scope(spark):
+        with session_settings(spark, _FRUGAL_SETTINGS), scratch_scope(spark):
             return caller.run(materialize, operator(rows, *arguments, **options), "result")
 
     return run

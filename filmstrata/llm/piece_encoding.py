@@ -47,7 +47,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> Da
     def measure(texts: pa.Array) -> list:
         return _encode(texts, _restored(shared.value), n_best)
 
-    encoded = map_texts(docs, "text", measure, _ENCODED_SCHEMA, 2 * CHUNK_BYTES)
+    encoded = map_texts(docs, "text", measure, _ENCODED_SCHEMA, 4 * CHUNK_BYTES)
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
