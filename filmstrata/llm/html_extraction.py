@@ -158,13 +158,14 @@ def _furniture(elements: list[Element], articles: dict) -> set[Element]:
 
 
 def _story(elements: list[Element], blocks: list[Block], articles: dict) -> tuple[Element | None, Element | None]:
-    """The first headline, and the smallest element that holds it together with several times as much other text."""
+    """The longest headline, and the smallest element that holds it together with several times as much other text."""
     lengths = Counter()
     for block in blocks:
         lengths[block.element] += len(block.text)
     for element in reversed(elements):
         lengths[element.parent] += lengths[element]
-    story = headline = next((block.element for block in blocks if block.element.tag == "h1"), None)
+    headlines = (block.element for block in blocks if block.element.tag == "h1")
+    story = headline = max(headlines, key=lengths.get, default=None)
     while story and lengths[story] < 3 * lengths[headline] and articles[story] is not story:
         story = story.parent
     return headline, story

@@ -53,7 +53,8 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -
     lines whose estimate is near the threshold are counted exactly, and those have few sites.
     """
     margin = math.ceil(min_sites * _DOUBT * 1.04 / math.sqrt(2**sketch_bits))
-    spread = occurrences.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
+    spread = occurrences.groupBy("line").agg(estimate.alias("sites"))
     likely = materialize(spread.where(F.col("sites") >= min_sites - margin), "spread")
 
     is_certain = F.col("sites") > min_sites + margin

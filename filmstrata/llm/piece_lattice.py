@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from filmstrata.llm.batches import list_array, ranges
+from filmstrata.llm.batches import list_array
 
 # Scores are whole millionths of a natural log probability, so sums are exact in any order.
 SCORE_UNIT = 1e-6

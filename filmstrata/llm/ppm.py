@@ -67,7 +67,8 @@ def _suffixes(grams: DataFrame, order: int) -> DataFrame:
     """Each gram once per ``depth``, with its ``symbol`` and the ``context`` of that many bytes."""
     before = F.shiftright("unit", 8)
     contexts = F.array(*(before % _ALPHABET**depth for depth in range(order + 1)))
-    return grams.select("*", (F.col("unit") % _ALPHABET).alias("symbol"), F.posexplode(contexts).alias("depth", "context"))
+    symbol = (F.col("unit") % _ALPHABET).alias("symbol")
+    return grams.select("*", symbol, F.posexplode(contexts).alias("depth", "context"))
 
 
 @stored_result

@@ -2,7 +2,8 @@
 
 EXACT_COPY_GROUPS = r"""
 WITH bare AS (
-    SELECT doc_id, length(coalesce(text, '')) AS size, regexp_replace(coalesce(text, ''), '[ \x09-\x0D]', '', 'g') AS key
+    SELECT doc_id, length(coalesce(text, '')) AS size,
+           regexp_replace(coalesce(text, ''), '[ \x09-\x0D]', '', 'g') AS key
     FROM documents
 )
 SELECT doc_id, first_value(doc_id) OVER best AS keep_id, count(*) OVER (PARTITION BY key) AS group_size,

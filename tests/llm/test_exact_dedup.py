@@ -15,7 +15,7 @@ def in_python(rows):
     for doc_id, text, *_ in rows:
         groups["".join(words_of(text))].append((-len(text or ""), doc_id is None, doc_id))
     ranked = [sorted(group) for group in groups.values()]
-    return in_order((each[2], group[0][2], len(group), not place) for group in ranked for place, each in enumerate(group))
+    return in_order((each[2], group[0][2], len(group), not n) for group in ranked for n, each in enumerate(group))
 
 
 def test_texts_that_part_at_every_depth_are_grouped_as_in_python(spark, no_broadcast):

@@ -65,7 +65,8 @@ def test_markup_is_read_as_a_browser_shows_it(html, expected):
 
 def test_odd_rows_and_clashing_columns(spark):
     cases = [(1, None, ""), (None, "", ""), *[(3, "<p>🏮</p>", "🏮")] * 2, (4, PARAGRAPHS * 3000, STORY[9:] * 3000)]
-    pages = small_table(spark, [(page_id, html, "old") for page_id, html, _ in cases], "id int, html string, text string")
+    rows = [(page_id, html, "old") for page_id, html, _ in cases]
+    pages = small_table(spark, rows, "id int, html string, text string")
     extracted = extract_main_text(with_clashing_columns(pages))
     expected = in_order((page_id, text.strip(), len(text.strip()), "extra") for page_id, _, text in cases)
     assert rows_of(extracted.select("id", "text", "n_chars", "row")) == expected

@@ -56,7 +56,8 @@ def test_components_and_link_counts_equal_comparing_all_pairs(spark, width, thre
 
 
 def test_copies_are_found_across_panels_without_broadcasts(spark, no_broadcast):
-    texts = spark.range(9000, numPartitions=2).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', id div 2 || '') AS text")
+    numbers = spark.range(9000, numPartitions=2)
+    texts = numbers.selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', id div 2 || '') AS text")
     result = rows_of(jaccard_components(texts).select("doc_id", "component_id", "n_links"))
     paired = [(n, n, 0) if (n ^ 1) % 3 == 0 else (n, n & ~1, 1) for n in range(9000)]
     assert result == [(n, 0, 2999) if n % 3 == 0 else paired[n] for n in range(9000)]

@@ -29,7 +29,8 @@ def in_python(rows, min_sites):
 @pytest.mark.parametrize("rows", [[*odd_documents(), *NOTICES], []], ids=["odd", "empty"])
 def test_cleaning_equals_python_on_odd_rows_and_with_clashing_columns(spark, no_broadcast, rows):
     cleaned = remove_shared_lines(with_clashing_columns(documents(spark, rows)), min_sites=2)
-    assert rows_of(cleaned.select("doc_id", "text", "n_lines", "n_removed", "positions")) == in_order(in_python(rows, 2))
+    found = rows_of(cleaned.select("doc_id", "text", "n_lines", "n_removed", "positions"))
+    assert found == in_order(in_python(rows, 2))
 
 
 def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):

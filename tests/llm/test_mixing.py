@@ -20,7 +20,8 @@ def test_what_exceeds_a_limit_is_shared_again_until_nothing_does():
 def test_the_flow_is_the_largest_and_cheapest_of_all(seed):
     chance = random.Random(seed)
     patterns = [("a", "b"), ("a",), ("b", "c"), ("c",)]
-    capacities, quotas = {each: chance.randint(1, 2) for each in patterns}, {name: chance.randint(0, 5) for name in "abc"}
+    capacities = {each: chance.randint(1, 2) for each in patterns}
+    quotas = {name: chance.randint(0, 5) for name in "abc"}
     arcs = [(pattern, source) for pattern in patterns for source in pattern]
 
     def merit(amounts):

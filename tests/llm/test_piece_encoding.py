@@ -11,7 +11,8 @@ from tests.llm.support import documents, needs_tokenizers, odd_documents, prose,
 from tests.support import in_order, rows_of
 
 # A made-up vocabulary with many tied paths, in which "c" exists only within a longer piece.
-PIECES = {"▁": -2, "a": -2, "b": -2, "é": -3, "▁a": -3, "ab": -3, "ba": -3, "aba": -4.5, "▁▁": -3.25, "bc": -1, "aé": -6}
+PIECES = {"▁": -2, "a": -2, "b": -2, "é": -3}
+PIECES |= {"▁a": -3, "ab": -3, "ba": -3, "aba": -4.5, "▁▁": -3.25, "bc": -1, "aé": -6}
 IDS = {piece.replace("▁", " "): 256 + number for number, piece in enumerate(PIECES)}
 SCORES = dict(zip(IDS.values(), PIECES.values())) | dict.fromkeys(range(256), -16)
 TOY = Vocabulary(dict(zip(IDS.values(), PIECES.items())), range(256), 256 + len(PIECES))
@@ -46,7 +47,8 @@ def test_the_paths_are_the_n_best_and_all_spell_the_text(spark, n_best):
         assert [score for score, _ in paths] == pytest.approx(best_scores(text, n_best))
         assert round_trip and len({tuple(ids) for _, ids in paths}) == len(paths)
         for score, ids in paths:
-            assert b"".join(map(spelling.get, ids)).decode() == text and sum(map(SCORES.get, ids)) == pytest.approx(score)
+            assert b"".join(map(spelling.get, ids)).decode() == text
+            assert sum(map(SCORES.get, ids)) == pytest.approx(score)
 
 
 @needs_tokenizers

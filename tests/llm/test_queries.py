@@ -40,7 +40,8 @@ def test_result_matches_sql(spark, small_dir, query, statement):
 def test_the_main_text_of_each_sample_page_is_its_article(spark, small_dir):
     expected = []
     for page_id, url, page in sql_rows(small_dir, "FROM pages"):
-        text = " ".join(words_of(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0]))))
+        article = re.search("(?s)<article>.*</article>", page)[0]
+        text = " ".join(words_of(html.unescape(re.sub("<[^>]*>", " ", article))))
         expected.append((page_id, url, text, len(text)))
     assert rows_of(queries.page_main_texts(spark, small_dir)) == expected
 
@@ -58,7 +59,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, small_dir
 
 def test_quality_verdicts_follow_the_base_rules_and_the_labels(spark, small_dir):
     labelled = sql_rows(small_dir, "SELECT doc_id, text, quality FROM documents LEFT JOIN labels USING (doc_id)")
-    for (doc_id, text, quality), found in zip(labelled, rows_of(queries.quality_verdicts(spark, small_dir)), strict=True):
+    verdicts = rows_of(queries.quality_verdicts(spark, small_dir))
+    for (doc_id, text, quality), found in zip(labelled, verdicts, strict=True):
         measures = measures_in_python(text)
         base_failed = measures[0] < 10 or 100 * measures[4] > 20 * measures[0]
         assert found[:-1] == (doc_id, *measures, base_failed)
@@ -66,10 +68,12 @@ def test_quality_verdicts_follow_the_base_rules_and_the_labels(spark, small_dir)
 
 
 def test_language_models_learn_only_from_documents_that_are_not_held_out(spark, small_dir):
-    docs = [(n, zlib.crc32(b"%d" % n) % 5 == 1, text) for n, text in sql_rows(small_dir, "SELECT #1, #2 FROM documents")]
+    texts = sql_rows(small_dir, "SELECT doc_id, text FROM documents")
+    docs = [(doc_id, zlib.crc32(b"%d" % doc_id) % 5 == 1, text) for doc_id, text in texts]
     training = [text for _, held_out, text in docs if not held_out]
     (baseline, tokens), model = baseline_in_python(training), ppm_in_python(training, 4)
-    for (doc_id, held_out, text), row in zip(docs, rows_of(queries.language_model_scores(spark, small_dir)), strict=True):
+    scores = rows_of(queries.language_model_scores(spark, small_dir))
+    for (doc_id, held_out, text), row in zip(docs, scores, strict=True):
         n_tokens, n_known, base_score = baseline(text)
         assert row == pytest.approx((doc_id, held_out, n_tokens, n_known, tokens, base_score, model(text)), rel=1e-9)
 

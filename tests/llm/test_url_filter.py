@@ -40,7 +40,8 @@ def test_similar_branches_merge_and_impure_templates_are_blocked(spark):
     sections = {"news": 10, "sport": 10, "arts": 10, "food": 10, "cars": 10, "tips": 10}
     rows = [(f"https://a.test/{name}/{n}.html", n % every == 0) for name, every in sections.items() for n in range(60)]
     rows += [(f"https://a.test/tag/{slug}", True) for slug in SYLLABLES] + [("https://a.test/once/more/here", True)]
-    rows += [(f"https://spam.test/{n}/offer", True) for n in range(30)] + [("https://b.test/tag/ba", None), (None, True)]
+    rows += [(f"https://spam.test/{n}/offer", True) for n in range(30)]
+    rows += [("https://b.test/tag/ba", None), (None, True)]
     tree = learn_templates(with_clashing_columns(pages(spark, rows)), F.col("is_bad"))
 
     expected = {
