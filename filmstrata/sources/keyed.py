@@ -86,8 +86,8 @@ class KeyedTable:
         measured, is_change = Observation(), F.col("change") != UNCHANGED
         conditions = {change: F.col("change") == change for change in _CHANGES} | dict(also_counted or {})
         counts = [F.count_if(holds).alias(name) for name, holds in conditions.items()]
-        observed = compared.observe(measured, F.collect_set(F.when(is_change, F.col("file_tag"))).alias("tags"), *counts)
-        rows = materialize(observed.where(is_change), "changes")
+        tags = F.collect_set(F.when(is_change, F.col("file_tag"))).alias("tags")
+        rows = materialize(compared.observe(measured, tags, *counts).where(is_change), "changes")
         found = Counter(measured.get)
         return ChangeSet(rows, found, frozenset(found.pop("tags")))
 

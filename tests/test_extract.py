@@ -157,7 +157,8 @@ def test_a_replay_recovers_what_now_passes_once_and_leaves_the_original_run_alon
 @pytest.mark.parametrize("folder", ["small_dir", "empty_dir"])
 def test_every_quarantined_record_is_replayed(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    broken = [sql_rows(data_dir, each) for each in (extract_sql.BROKEN_CATALOG_FIELDS, extract_sql.BROKEN_RATING_FIELDS)]
+    statements = extract_sql.BROKEN_CATALOG_FIELDS, extract_sql.BROKEN_RATING_FIELDS
+    broken = [sql_rows(data_dir, statement) for statement in statements]
     outcomes = replay_quarantine(spark, data_dir).collect()
     assert sorted(row[:2] for row in outcomes) == sorted({row[:2] for rows in broken for row in rows})
     assert all(bool(row.row_key) != bool(row.message) for row in outcomes)

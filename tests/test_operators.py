@@ -221,4 +221,5 @@ def test_most_similar_equals_comparing_all_pairs(spark, giants, basket_size):
     )
     degrees = memberships.groupBy("user").agg(F.count("*").alias("degree"))
     assert heavy_users(degrees, min_degree=45) == list(range(giants))
-    assert rows_of(most_similar(memberships, 4, 2, basket_size, min_heavy_degree=45, block_rows=32)) == in_order(expected)
+    nearest = most_similar(memberships, 4, 2, basket_size, min_heavy_degree=45, block_rows=32)
+    assert rows_of(nearest) == in_order(expected)

@@ -72,9 +72,8 @@ def test_every_record_comes_once(spark, total, options):
 
 def test_what_a_short_page_leaves_out_is_fetched_afterwards(spark):
     full = numbers(35)
-    assert [row[0] for row in read_ids(spark, lambda offset, limit: full(offset, 4 if offset == 10 else limit))] == list(
-        range(1, 36)
-    )
+    rows = read_ids(spark, lambda offset, limit: full(offset, 4 if offset == 10 else limit))
+    assert [row[0] for row in rows] == list(range(1, 36))
 
 
 def test_links_are_followed_where_no_total_is_announced(spark):

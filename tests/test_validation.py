@@ -252,7 +252,8 @@ def test_no_size_or_depth_costs_a_page_and_quarantine_keeps_the_original_text(sp
 
 def test_the_second_reading_accepts_exactly_what_json_does():
     chance = random.Random(9)
-    body = '{"data": 1, "pagination": {"total": 2}, "data": [{"a": [1, -2.5, {"b": "\\u00e9\\"]"}], "c": null}, [], true]}'
+    body = '{"data": 1, "pagination": {"total": 2}, '
+    body += '"data": [{"a": [1, -2.5, {"b": "\\u00e9\\"]"}], "c": null}, [], true]}'
     for _ in range(5000):
         at = chance.randrange(len(body))
         text = body[:at] + chance.choice(["", *'[]{},:" 0\\\n']) + body[at + chance.randrange(2) :]
@@ -261,4 +262,4 @@ def test_the_second_reading_accepts_exactly_what_json_does():
         except ValueError:
             data = None
         page = read_body(text)
-        assert (page and [json.loads(record) for record in page["records"]]) == (data if isinstance(data, list) else None)
+        assert (page and list(map(json.loads, page["records"]))) == (data if isinstance(data, list) else None)

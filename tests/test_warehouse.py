@@ -377,4 +377,5 @@ def test_a_second_sql_load_replays_no_snapshot(spark, awkward_dir, monkeypatch):
     with configured_database(spark) as database:
         assert {line.outcome for line in load_database(silver, database, silver.snapshots()[-1:])} == {"loaded"}
         monkeypatch.setattr(database, "upsert", lambda *_: pytest.fail("a snapshot was loaded again"))
-        assert {line.snapshot_date for line in load_database(silver, database)} == {silver.snapshots()[-1].snapshot_date}
+        report = load_database(silver, database)
+        assert {line.snapshot_date for line in report} == {silver.snapshots()[-1].snapshot_date}
