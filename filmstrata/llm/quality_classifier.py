@@ -38,16 +38,19 @@ _CHARACTER_CLASSES = (
     "()[]{}\"'`/@+-",
 )
 _CLASS_MEMBERS = np.array([[chr(code) in members for code in range(256)] for members in _CHARACTER_CLASSES], float)
-_FEATURES = len(_CHARACTER_CLASSES) + 7
+_STATISTICS = len(_CHARACTER_CLASSES) + 7
+_WORD_BUCKETS = 256
+_FEATURES = _STATISTICS + _WORD_BUCKETS
 
 _STEPS, _LEARNING_RATE, _WEIGHT_PENALTY = 400, 0.05, 3.0
 _SCORE_BINS = 200
 
 
 class QualityModel(NamedTuple):
-    """A linear model of how far each feature lies from its ``centre`` among trusted documents, in units of ``spread``.
+    """A linear model of how far each feature lies from its ``centre`` among trusted documents.
 
-    ``prior`` is the estimated share of good documents in the corpus that it has learnt from.
+    The statistics are measured in units of their ``spread``, and also enter squared, so that either
+    extreme can be bad. ``prior`` is the estimated share of good documents in the corpus.
     """
 
     centre: np.ndarray
@@ -56,35 +59,41 @@ class QualityModel(NamedTuple):
     prior: float
 
     def inputs(self, features: np.ndarray) -> np.ndarray:
-        deviation = np.arcsinh((features - self.centre) / self.spread / 3)
-        return np.column_stack((np.ones(len(features)), deviation, deviation**2))
+        statistics, vocabulary = np.hsplit(features - self.centre, [_STATISTICS])
+        deviation = np.arcsinh(statistics / self.spread / 3)
+        return np.column_stack((np.ones(len(features), np.float32), deviation, deviation**2, 2 * vocabulary))
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         return _sigmoid((self.inputs(features) * self.weights).sum(axis=1))
 
 
 def text_features(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``features``: statistics of the whole text that hold for any language. Null is empty."""
-    return map_texts(docs, "text", lambda texts: [list(map(_features, texts.to_pylist()))], "features array<float>")
+    """Replace ``text`` by its ``features``, packed as 16-bit floats. Null counts as empty.
+
+    They are statistics of the whole text that hold for any language, and the shares of its words by hash.
+    """
+    return map_texts(docs, "text", lambda texts: [list(map(_features, texts.to_pylist()))], "features binary")
 
 
-def _features(text: bytes) -> list[float]:
+def _features(text: bytes) -> bytes:
     words, lines = text.lower().split(), text.split(b"\n")
     size, n_words = max(len(text), 1), max(len(words), 1)
     shares = _CLASS_MEMBERS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / size
-    return [
-        *np.sqrt(shares),
+    hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+    statistics = [
         math.log(n_words),
         1 / math.sqrt(n_words),
         math.log(size / n_words),
-        len(set(words)) / n_words,
-        sum(map(eq, words, words[1:])) / n_words,
+        (1 + np.count_nonzero(np.diff(np.sort(hashes)))) / n_words,
+        np.count_nonzero(np.diff(hashes) == 0) / n_words,
         1 - len(set(lines)) / len(lines),
         min(len(zlib.compress(text, 1)) / size, 1.0),
     ]
+    vocabulary = np.bincount(hashes % _WORD_BUCKETS, minlength=_WORD_BUCKETS) / n_words
+    return np.concatenate((np.sqrt(shares), statistics, np.sqrt(vocabulary))).astype(np.float16).tobytes()
 
 
-def classify_quality(docs: DataFrame, trusted: DataFrame, max_fit_rows: int = 20_000) -> DataFrame:
+def classify_quality(docs: DataFrame, trusted: DataFrame, max_fit_rows: int = 10_000) -> DataFrame:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, and replace every ``text`` by its ``score``.
 
     The score, from 0 to 1, estimates the chance that a document is of the trusted kind. It depends on
@@ -106,27 +115,26 @@ def score_features(measured: DataFrame, model: QualityModel) -> DataFrame:
     return _map_features(measured, lambda features: [model.scores(features)], "score double")
 
 
-def fit_quality_model(measured: DataFrame, max_fit_rows: int = 20_000) -> QualityModel:
+def fit_quality_model(measured: DataFrame, max_fit_rows: int = 10_000) -> QualityModel:
     """Fit a model to rows with ``features``, a flag ``trusted`` and a 64-bit hash ``draw``.
 
     All rows, trusted or not, make up the unlabelled set. Weights are fitted on the ``max_fit_rows``
-    trusted and the ``max_fit_rows`` unlabelled rows with the smallest draws. The scale of the features
-    and the class prior come from all rows.
+    trusted and the ``max_fit_rows`` unlabelled rows with the smallest draws. The class prior comes
+    from all rows.
     """
-    trusted = measured.where("trusted")
-    features = [F.col("features")[number] for number in range(_FEATURES)]
-    centre, spread = trusted.agg(F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))).first()
-    blank = np.zeros(2 * _FEATURES + 1)
-    if centre[0] is None:
-        return QualityModel(np.zeros(_FEATURES), np.ones(_FEATURES), blank, 0.5)
-    # Rounding hides the order in which the sums were taken.
-    model = QualityModel(np.round(centre, 5), np.round(spread, 5) + 0.005, blank, 0.5)
 
     def sample(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        table = rows.select("draw", "features").orderBy("draw").limit(max_fit_rows).toArrow()
-        return model.inputs(_matrix(table["features"].combine_chunks())), table["draw"].to_numpy() % 2
-
-    (positives, positive_half), (unlabelled, unlabelled_half) = sample(trusted), sample(measured)
+        (last,) = rows.select("draw").orderBy("draw").limit(max_fit_rows).agg(F.max("draw")).first()
+        chosen = rows.where(F.col("draw") <= F.lit(last)).select("draw", "features").orderBy("draw")
+        table = chosen.limit(max_fit_rows).toArrow()
+        return _matrix(table["features"]), table["draw"].to_numpy() % 2
+
+    (positives, positive_half), (unlabelled, unlabelled_half) = sample(measured.where("trusted")), sample(measured)
+    blank = np.zeros(1 + _STATISTICS + _FEATURES)
+    if not len(positives):
+        return QualityModel(np.zeros(_FEATURES), np.ones(_STATISTICS), blank, 0.5)
+    model = QualityModel(positives.mean(axis=0), positives[:, :_STATISTICS].std(axis=0) + 0.005, blank, 0.5)
+    positives, unlabelled = model.inputs(positives), model.inputs(unlabelled)
     rankers = [
         model._replace(weights=_tell_apart(positives[positive_half != half], unlabelled[unlabelled_half != half]))
         for half in (0, 1)
@@ -161,14 +169,17 @@ def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
 
 
 def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The risk on bad rows is that on all rows less the good rows' part. Where it turns negative, it is led back."""
+    """The risk on bad rows is that on all rows less the good rows' part. Where it turns negative, it is led back.
+
+    The risk is taken per good row, so that the penalty does not outweigh a small class.
+    """
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         (on_all, all_slope), (on_good, good_slope) = _loss(unlabelled, weights, -1), _loss(positives, weights, -1)
         bad_slope = all_slope - prior * good_slope
         return prior * _loss(positives, weights, 1)[1] + bad_slope if on_all >= prior * on_good else -bad_slope
 
-    return _descend(gradient, positives)
+    return _descend(lambda weights: gradient(weights) / prior, positives)
 
 
 def _loss(inputs: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
@@ -182,7 +193,7 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], positives: np.ndarray
     weights, mean, square = np.zeros((3, positives.shape[1]))
     penalty = np.append(0, np.full(len(weights) - 1, _WEIGHT_PENALTY / max(len(positives), 1) + 1e-3))
     for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + penalty * weights
+        slope = gradient(weights.astype(np.float32)) + penalty * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights = weights - _LEARNING_RATE * (1 - step / _STEPS) * direction
@@ -193,8 +204,8 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _matrix(features: pa.ListArray) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(-1, _FEATURES)
+def _matrix(features: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(features.to_pylist()), np.float16).reshape(-1, _FEATURES).astype(np.float32)
 
 
 def _map_features(measured: DataFrame, compute: Callable[[np.ndarray], list], schema: str) -> DataFrame:
