@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -50,7 +51,7 @@ class KeyedTable:
     key: Sequence[str]
     file_bytes: int = FILE_BYTES
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
