@@ -69,6 +69,12 @@ def other_columns(rows: DataFrame, *names: str) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.drop(*names).columns]
 
 
+def unpacked(rows: DataFrame, row: str, *results: Column | str) -> DataFrame:
+    """The fields of the struct ``row``, then ``results``, in which no name can be mistaken for such a field."""
+    packed = rows.select(F.col(row).alias("fields"), F.struct(*results).alias("results"))
+    return packed.select("fields.*", "results.*")
+
+
 def row_key() -> Column:
     """What tells documents apart even if ids repeat. It sorts by ``doc_id``, with null last."""
     return F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))

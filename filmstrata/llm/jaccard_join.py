@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.corpus import other_columns, row_key, stored_result, text_of
+from filmstrata.llm.corpus import other_columns, row_key, stored_result, text_of, unpacked
 from filmstrata.llm.incidence import shared_incidence
 from filmstrata.operators.components import connected_components
 from filmstrata.operators.joins import lookup_join
@@ -60,8 +60,9 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     members = candidates.select("payload", "size", "row_no", "signature")
     judged = lookup_join(members, _linked_nodes(nodes, bound, block_rows), ["signature"], "left")
     judged = judged.unionByName(rows.where("signature is null").select(*members.columns), allowMissingColumns=True)
-    return judged.select(
-        "payload.row.*",
+    return unpacked(
+        judged,
+        "payload.row",
         F.col("size").alias("n_shingles"),
         F.coalesce("leader.key.doc_id", "payload.key.doc_id").alias("component_id"),
         F.coalesce("links", F.lit(0)).alias("n_links"),

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.corpus import let, other_columns, row_key, stored_result, text_of
+from filmstrata.llm.corpus import let, other_columns, row_key, stored_result, text_of, unpacked
 from filmstrata.operators.joins import lookup_join
 from filmstrata.session import materialize
 
@@ -37,8 +37,9 @@ def remove_shared_lines(
         return F.array_join(F.transform(positions, lambda position: lines[position]), "\n")
 
     lines = F.split("text", "\n")
-    return marked.select(
-        "row.*",
+    return unpacked(
+        marked,
+        "row",
         F.when(F.isnull("positions"), F.col("text")).otherwise(let(lines, remaining)).alias("text"),
         F.size(lines).cast("bigint").alias("n_lines"),
         F.size(removed).cast("bigint").alias("n_removed"),

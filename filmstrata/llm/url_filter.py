@@ -13,7 +13,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.corpus import other_columns, text_of
+from filmstrata.llm.corpus import other_columns, text_of, unpacked
 from filmstrata.operators.joins import lookup_join
 from filmstrata.session import materialize
 
@@ -102,8 +102,9 @@ def judge_urls(
     shapes = materialize(lookup_join(shapes, tree.hosts, ["host"], "left"), "url-shapes")
 
     rule, bad_share = _longest_rule(rules), F.coalesce("bad_share", "host_share")
-    return lookup_join(parsed, shapes, ["host", "segments"]).select(
-        "row.*",
+    return unpacked(
+        lookup_join(parsed, shapes, ["host", "segments"]),
+        "row",
         "host",
         "path",
         rule["name"].alias("rule"),

@@ -16,7 +16,7 @@ SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu é".split()
 # Names that the operators use for their results or along the way.
 CLASHING = (
     "row key kept size rank payload group level rest digit pattern draw bucket positions features trusted row_no "
-    "unit count score n_words rejected_by segments template ids signature node document"
+    "unit count score n_words rejected_by segments template ids signature node document leader links host_share"
 ).split()
 
 
