@@ -59,7 +59,8 @@ def test_scores_equal_those_in_python_on_odd_rows_and_with_clashing_columns(spar
     (baseline, expected_tokens), model = baseline_in_python(texts), ppm_in_python(texts, order)
     expected = in_order((doc_id, "extra", *baseline(text), model(text)) for doc_id, text, _ in odd_documents())
     found = rows_of(scored.select("doc_id", "unit", "n_tokens", "n_known", "base_score", "score"))
-    assert tokens == expected_tokens and found == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert tokens == expected_tokens and [row[:4] for row in found] == [row[:4] for row in expected]
+    assert [row[4:] for row in found] == [pytest.approx(row[4:], rel=1e-9) for row in expected]
 
 
 def test_the_probabilities_after_any_context_add_up_to_one(spark):
