@@ -103,7 +103,7 @@ def capture_service(
         source = PagedSource(service.fetcher(endpoint), endpoint, service.retry, connections=connections)
         return source.capture(lake.spark, run_id, lake.capture_folder(run_id, collection))
 
-    return union_by_name(map(capture, COLLECTIONS))
+    return union_by_name(concurrently(lake.spark, capture, COLLECTIONS, 1 if connections else None))
 
 
 def ingest(fetches: DataFrame, lake: Lake, collections: Sequence[Collection], verify: bool = True) -> list[Manifest]:
