@@ -60,7 +60,7 @@ def shared_incidence(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
 
     # Sorting gives a task that runs again the same panels, in whatever order its rows arrive.
     sent = docs.select("text", "payload").sortWithinPartitions("payload.key").mapInArrow(scatter, message)
-    answered = sent.repartitionById(blocks, "block").groupBy("block").applyInArrow(_keep_shared, message)
+    answered = sent.repartitionById(partitions, "block").groupBy("block").applyInArrow(_keep_shared, message)
     schema = StructType.fromDDL(_ROW_SCHEMA).add("payload", payload)
     return answered.groupBy("panel").applyInArrow(lambda answers: _panel_rows(answers, threshold), schema)
 
