@@ -15,7 +15,7 @@ from filmstrata.functions.lists import format_entries
 from filmstrata.model import COLLECTIONS, GENRES, MOVIES, RATINGS, Collection
 from filmstrata.operators.frames import union_by_name
 from filmstrata.operators.validation import is_valid, validate
-from filmstrata.session import concurrently, materialize, scratch_folder, scratch_scope
+from filmstrata.session import concurrently, estimated_bytes, materialize, scratch_folder, scratch_scope
 from filmstrata.sources.lake import Lake, Manifest
 from filmstrata.sources.pages import PAGE_KEY, page_records, read_pages, record_text, traversal_totals
 from filmstrata.sources.runs import FAILED, PARTIAL, SUCCESS, Run, new_run_id, rows_of_runs, worst_status
@@ -25,6 +25,10 @@ from filmstrata.sources.tables import read_table
 _INGEST_ORDER = ("seq", "fetch_id", "page_position")
 _NOTHING = Row(given_up=0, valid=0, invalid=0, unexpected_fields=[])
 
+# A capture of up to 64 MB is often one row group, which one task would validate alone. Only such a one is spread.
+_CAPTURE_BYTES_PER_TASK = 256 << 10
+_SMALL_CAPTURE_TASKS = 256
+
 log = logging.getLogger(__name__)
 
 Period = tuple[datetime, datetime]
@@ -112,10 +116,13 @@ def ingest(fetches: DataFrame, lake: Lake, collections: Sequence[Collection], ve
     run_dates: dict[str, date] = {}
     for run_id, _, started_at, _ in activity:
         run_dates[run_id] = min(run_dates.get(run_id, date.max), started_at.date())
+    tasks = estimated_bytes(fetches) // _CAPTURE_BYTES_PER_TASK
 
     def ingest_one(collection: Collection) -> list[Manifest]:
         def records_of(runs: Sequence[Run]) -> DataFrame:
             pages = read_pages(fetches.where(own_fetches & F.col("run_id").isin([run.run_id for run in runs])))
+            if 1 < tasks <= _SMALL_CAPTURE_TASKS:
+                pages = pages.repartition(min(tasks, lake.spark.sparkContext.defaultParallelism), *PAGE_KEY)
             return page_records(rows_of_runs(pages, runs), keep_empty_pages=True)
 
         own_fetches = F.col("endpoint") == collection.endpoint

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 
 # No record schema looks deeper into a record than this.
 _RECORD_DEPTH = 8
@@ -33,7 +34,10 @@ def read_body(body: str | None) -> dict[str, object] | None:
     """
     page, total, records, parts, announced = None, None, [], [], None
     try:
-        for path, start, end in _values(body or "", 2 + _RECORD_DEPTH):
+        # Most such bodies are merely cut off, which the standard parser finds much sooner.
+        with suppress(RecursionError):
+            json.loads(body or "", parse_int=len, parse_float=len, object_pairs_hook=len)
+        for path, start, end in _values(body, 2 + _RECORD_DEPTH):
             if path[:1] == ("data",) and len(path) > 1:
                 parts.append((path[2:], start, end))
                 if len(path) == 2:

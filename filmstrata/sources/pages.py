@@ -8,6 +8,7 @@ object with a ``data`` array. Of the fetches that deliver a page, the earliest o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -58,7 +59,7 @@ def read_pages(fetches: DataFrame) -> DataFrame:
     marked = fetches.join(F.broadcast(unclear), tag == F.col("_tag"), "left")
     is_plain = F.when(F.isnotnull("_tag"), False).when(answered, parses_exactly(F.col("body")))
 
-    plain = _contents(marked.where(is_plain).drop("_tag"), _first_reading(F.col("body")))
+    plain = _contents(marked.where(is_plain).drop("_tag"), _first_reading())
     others = open_bodies(marked.where(~is_plain).drop("_tag").withColumn("body", F.when(answered, F.col("body"))))
     return plain.unionByName(first_per_key(others, PAGE_KEY, [F.desc("delivered"), answered.desc(), "fetch_id"]))
 
@@ -87,11 +88,12 @@ def open_bodies(rows: DataFrame) -> DataFrame:
         F.col("_again.verbatim").alias("verbatim"),
         parse_int64(F.col("_again.total")).alias("total"),
     )
-    either = F.when(F.isnull("_again"), _first_reading(body)).otherwise(second_reading)
+    either = F.when(F.isnull("_again"), _first_reading()).otherwise(second_reading)
     return _contents(sorted_out.mapInArrow(read_again, schema), either).drop("_again")
 
 
-def _first_reading(body: Column) -> Column:
+@cache
+def _first_reading() -> Column:
     def contents(document: Column) -> Column:
         return F.struct(
             as_elements(document["data"]).alias("data"),
@@ -99,7 +101,7 @@ def _first_reading(body: Column) -> Column:
             as_strict_integer(document["total"]).alias("total"),
         )
 
-    return bind(parse_document(body, data="data", total="pagination.total"), contents)
+    return bind(parse_document(F.col("body"), data="data", total="pagination.total"), contents)
 
 
 def _contents(rows: DataFrame, reading: Column) -> DataFrame:
