@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.text import matches
-from filmstrata.operators.joins import lookup_join
+from filmstrata.operators.joins import fits_broadcast, lookup_join
 from filmstrata.operators.ordering import Ordered, with_positions
 from filmstrata.session import materialize
 
@@ -112,10 +112,13 @@ def _join_ranges(requests: DataFrame, numbered: DataFrame, total: int) -> DataFr
 
     blocks = F.sequence(block_of(start), block_of(start + count - 1), F.lit(_BLOCK_ROWS))
     wanted = requests.withColumn("_block", F.explode(F.when(count > 0, blocks)))
-    offered = requested_rows(numbered, total, wanted.select("_block")).withColumn("_block", block_of(F.col("position")))
+    offered = numbered.withColumn("_block", block_of(F.col("position")))
+    if fits_broadcast(offered):
+        served = wanted.join(F.broadcast(offered), "_block")
+    else:
+        served = lookup_join(wanted, requested_rows(offered, total, wanted.select("_block")), ["_block"])
     return (
-        lookup_join(wanted, offered, ["_block"])
-        .where((place >= 0) & (place < count))
+        served.where((place >= 0) & (place < count))
         .withColumn("page_position", place.cast("int"))
         .drop("_block", "_first", "_total", "position")
     )
