@@ -97,17 +97,19 @@ def parent_keys(attribute: Attribute, parent_rows: DataFrame) -> DataFrame:
     return parent_rows.select(F.col(key).alias(attribute.name))
 
 
-def parents_first(tables: Iterable[Table]) -> list[Table]:
-    """The tables in an order in which each comes after those it points to."""
+def generations(tables: Iterable[Table]) -> Iterator[list[Table]]:
+    """The tables in groups, of which each points only to tables of the groups before it."""
     graph = {table: [attribute.parent for attribute in table.foreign_keys] for table in tables}
-    given = list(graph)
     sorter = TopologicalSorter(graph)
     sorter.prepare()
-    ordered: list[Table] = []
     while ready := sorter.get_ready():
-        ordered += [table for table in given if table in ready]
+        yield [table for table in graph if table in ready]
         sorter.done(*ready)
-    return ordered
+
+
+def parents_first(tables: Iterable[Table]) -> list[Table]:
+    """The tables in an order in which each comes after those it points to."""
+    return [table for generation in generations(tables) for table in generation]
 
 
 def count_rule_violations(rows: DataFrame, table: Table, by: Sequence[str] = ()) -> DataFrame:
