@@ -50,9 +50,10 @@ def extract_source(lake: Lake, movies: DataFrame, genres: DataFrame, ratings: Da
 
 
 def extract_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the rows of the raw CSV exports into bronze, and report on each collection."""
+    """Validate the rows of the raw CSV exports into bronze, and report on each collection that has any."""
     movies = materialize(readable_movies(parse_movies(read_table(spark, data_dir, "movie_csv"))), "source-movies")
     ratings = readable_ratings(parse_ratings(read_table(spark, data_dir, "rating_csv"))).distinct()
     lake = Lake(spark, scratch_folder(spark, "lake"))
     extract_source(lake, movies, genre_dictionary(movies), ratings)
-    return lake.bronze.manifests().select("dataset", "status", "records_valid", "records_invalid")
+    filled = lake.bronze.manifests().where("records_valid + records_invalid > 0")
+    return filled.select("dataset", "status", "records_valid", "records_invalid")
