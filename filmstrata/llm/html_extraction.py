@@ -23,15 +23,16 @@ from filmstrata.llm.html_blocks import Block, Element, text_blocks
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _HEADER_WORDS = frozenset("banner header logo masthead topbar".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert breadcrumb breadcrumbs byline comment commentlist "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot "
-    "footer form gdpr login menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright cta dialog disclaimer discussion "
+    "disqus feedback foot footer form gdpr legal login menu meta modal nav navbar navigation newsletter notice "
+    "overlay pager pagination popular popup promo rail recommended related replies reply respond responses search "
+    "share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar trending widget".split()
 )
 # Classes such as "has-sidebar" or "tag-social" describe an element's setting, not the element.
 _SETTING_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|category|tag)[-_]\S*")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+[a-z0-9]*|[A-Z]+")
+# The words of a name such as "readerComments2". Generated names, with digits among their letters, have none.
+_NAME_WORD = re.compile("(?<![0-9])([A-Z]?[a-z]+|[A-Z]+)[0-9]*(?![a-z0-9])|[a-z0-9]+")
 _PUNCTUATION = ".,;:!?。，、！？،।"
 
 # Elements that only shape the text of the element around them.
@@ -39,6 +40,7 @@ _TEXT_TAGS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre ul".split()
 )
 _BOX_TAGS = frozenset("article div section table td".split())
+_PAGE_TAGS = ("", "html", "body")
 _TYPICAL_NODE_LENGTH = 40
 _LANDMARK_BOOST = 4
 _MAX_LINK_SHARE = 0.5
@@ -79,19 +81,36 @@ def main_text(html: str, threshold: float = 0.8, decay: float = 0.5) -> str:
     boosts, scores = _landmark_boosts(elements, story, articles), Counter()
     for block in blocks:
         scores[block.element] += len(block.text) * weights[paths[block.element]] * boosts[block.element]
+    _smooth(scores, elements, articles, decay)
+    if story:
+        _lift_opening(scores, elements, headline, story)
+
+    least = threshold * max(scores.values(), default=0)
+    content = {paths[block.element] for block in blocks if scores[block.element] >= least}
+    return " ".join(block.text for block in blocks if paths[block.element] in content)
+
+
+def _smooth(scores: Counter, elements: list[Element], articles: dict, decay: float) -> None:
+    """Pass scores up the tree, in full from mere parts of a text; then let each element inherit the best above it."""
     for element in reversed(elements[1:]):
-        is_part = element.tag in _TEXT_TAGS or articles[element.parent] is not None
+        is_section = element.tag == "section" and element.parent.tag not in _PAGE_TAGS
+        is_part = element.tag in _TEXT_TAGS or is_section or articles[element.parent] is not None
         scores[element.parent] += scores[element] * (1 if is_part else decay)
-    in_story = {story}
     for element in elements[1:]:
         scores[element] = max(scores[element], scores[element.parent])
+
+
+def _lift_opening(scores: Counter, elements: list[Element], headline: Element, story: Element) -> None:
+    """Give the headline, and the lead paragraphs beside it, the best score of their story."""
+    in_story, opening = {story}, [headline]
+    for element in elements[1:]:
         if element.parent in in_story:
             in_story.add(element)
-    scores[headline] = max(scores[element] for element in in_story)
-
-    least = threshold * max(scores.values())
-    content = {paths[block.element] for block in blocks if scores[block.element] >= least}
-    return " ".join(block.text for block in blocks if paths[block.element] in content)
+        if element.parent is headline.parent and element.tag in _TEXT_TAGS and element.parent.tag not in _PAGE_TAGS:
+            opening.append(element)
+    best = max(scores[element] for element in in_story)
+    for element in opening:
+        scores[element] = best
 
 
 def _tag_paths(elements: list[Element]) -> dict[Element | None, int]:
@@ -143,7 +162,7 @@ def _furniture(elements: list[Element], articles: dict) -> set[Element]:
     for element in elements:
         names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
         words = {element.tag, *(word.lower() for word in _NAME_WORD.findall(_SETTING_CLASS.sub("", names)))}
-        is_header = bool(words & _HEADER_WORDS) and element.tag not in ("html", "body")
+        is_header = bool(words & _HEADER_WORDS) and element.tag not in _PAGE_TAGS
         if (
             element.parent in furniture
             or element.tag in _FURNITURE_TAGS

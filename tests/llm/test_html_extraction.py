@@ -32,6 +32,10 @@ LAYOUTS = {
     "inside a form": f"""<form><div class="menu">{LINKS}</div><div><h1>Fog lifts</h1>{PARAGRAPHS}</div></form>""",
     "boxes as paragraphs": f"""<div>{LINKS}</div><div><h1>Fog lifts</h1><div class="t">{ONE}</div>
         <div class="t">{TWO}</div><div class="t">{THREE}</div></div><div>All rights reserved.</div>""",
+    "lead and body": f"""<div class="ad3f9"><h1>Fog</h1><p class="lead">lifts</p><div class="x9ad">{PARAGRAPHS}
+        <div class="ad2">{OTHER}</div></div></div><div><p>{OTHER}</p></div>""",
+    "sections": f"""<main><section><h2>Fog</h2><ul><li>lifts</ul></section><section>{PARAGRAPHS}</section></main>
+        <section><p>{OTHER}</p></section>""",
     "two parts": f"""<div class="w"><div class="t"><h1>Fog lifts</h1><p>{ONE}<p>{TWO}</div><div class="z">Buy now</div>
         <div class="t"><p>{THREE}</div></div><div class="e">All rights reserved.</div>""",
 }
