@@ -23,7 +23,7 @@ _SHORT_DECIMAL = r"[+-]?[0-9]{1,19}(?:\.[0-9]{1,19})?"
 # A number with an exponent or more than 38 digits, which a variant would hold as a double.
 _INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE])"
 # A document below this size can exceed neither the parser's limit for strings nor a variant's for itself.
-_SAFE_DOCUMENT_BYTES = 2 << 20
+_SAFE_DOCUMENT_BYTES = 16 << 20
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
