@@ -42,7 +42,7 @@ _TEXT_TAGS = frozenset(
 _BOX_TAGS = frozenset("article div section table td".split())
 _PAGE_TAGS = ("", "html", "body")
 _TYPICAL_NODE_LENGTH = 40
-_LANDMARK_BOOST = 4
+_LANDMARK_BOOST = 8
 _MAX_LINK_SHARE = 0.5
 
 
@@ -191,9 +191,13 @@ def _story(elements: list[Element], blocks: list[Block], articles: dict) -> tupl
 
 
 def _landmark_boosts(elements: list[Element], story: Element | None, articles: dict) -> dict[Element | None, int]:
-    """A factor for each element that grows with every landmark on its path: the story, an article, the main part."""
+    """A factor for each element that grows with every landmark on its path: the story, an article, the main part.
+
+    An article that is also the story counts once more.
+    """
     boosts: dict[Element | None, int] = {None: 1}
     for element in elements:
-        landmarks = (element is story) + (articles[element] is element) + _is_main(element)
+        is_story, is_article = element is story, articles[element] is element
+        landmarks = is_story + is_article + (is_story and is_article) + _is_main(element)
         boosts[element] = min(boosts[element.parent] * _LANDMARK_BOOST**landmarks, _LANDMARK_BOOST**3)
     return boosts

@@ -59,9 +59,10 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>a</p><script>never closed <p>b", "a"),
         ("</div></p>no markup &#" + "9" * 5000 + ";", "no markup \ufffd"),
         (f"<nav>{LINKS}</nav><footer>Only furniture.</footer>", ""),
+        (f"<div>{OTHER}</div><article><h1>Fog.</h1><p>It lifts, at last.</article>", "Fog. It lifts, at last."),
         ("<div>" * 20_000 + "deep" + "<a" * 20_000, "deep"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup_is_read_as_a_browser_shows_it(html, expected):
     assert main_text(html) == expected
