@@ -9,7 +9,7 @@ on the lattices of those alone.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import islice, pairwise
 
 import numpy as np
@@ -42,11 +42,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> Da
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
-    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
-
-    def measure(texts: pa.Array) -> list:
-        return _encode(texts, _restored(shared.value), n_best)
-
+    measure = partial(_encode, vocabulary=vocabulary, n_best=n_best)
     encoded = map_texts(docs, "text", measure, _ENCODED_SCHEMA, 4 * CHUNK_BYTES)
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
@@ -73,13 +69,6 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
-def _restored(state: dict) -> Vocabulary:
-    """A vocabulary from its broadcast fields; a broadcast cannot hold a class that executors lack."""
-    vocabulary = Vocabulary.__new__(Vocabulary)
-    vars(vocabulary).update(state)
-    return vocabulary
-
-
 def _decode(ids: pa.ListArray, spellings: pa.BinaryArray) -> list[bytes]:
     offsets = ids.offsets.to_numpy()
     pieces = list_array(offsets - offsets[0], spellings.take(ids.flatten()).fill_null(b""))
