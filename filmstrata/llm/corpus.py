@@ -23,6 +23,8 @@ SCHEMAS = {
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BITMAP_WORDS = 1 << 21
+
 # Shuffle files go as soon as their query has ended, and texts reach Python in small batches.
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -95,16 +97,24 @@ def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
 def keep_chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``docs``, with all their columns, that a duplicate finder marks as ``kept``.
 
-    Of rows that are equal in id and text, of which the finder keeps one, the least as JSON stays.
+    Of rows that are equal in id and text, of which the finder keeps one, the least as JSON stays. A bitmap
+    of bounded size clears most rows where they lie; only those that it suspects are looked up exactly.
     """
     marked = choose(docs.select("doc_id", "text", row_key().alias("key")))
     verdicts = marked.groupBy("key").agg(F.max("kept").alias("one_stays"), F.min("kept").alias("all_stay"))
     losses = materialize(verdicts.where("not all_stay").drop("all_stay"), "losses")
 
+    word, bit = F.pmod(F.xxhash64("key"), F.lit(_BITMAP_WORDS)).alias("word"), F.expr("shiftleft(1L, hash(key) & 63)")
+    bitmap = materialize(losses.groupBy(word).agg(F.bit_or(bit).alias("bits")), "bitmap")
     keyed = docs.select(row_key().alias("key"), F.struct(*other_columns(docs)).alias("row"))
-    kept = lookup_join(keyed, losses.select("key"), ["key"], "left_anti").select("row")
+    keyed = keyed.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    is_suspect = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    suspects = keyed.where(is_suspect).select("key", "row")
+
+    acquitted = lookup_join(suspects, losses.select("key"), ["key"], "left_anti")
+    kept = keyed.where(~is_suspect).select("row").union(acquitted.select("row"))
     repeated = losses.where("one_stays").select("key")
     if not repeated.isEmpty():
-        copies = lookup_join(keyed, repeated, ["key"], "left_semi")
+        copies = lookup_join(suspects, repeated, ["key"], "left_semi")
         kept = kept.union(copies.groupBy("key").agg(F.min_by("row", F.to_json("row"))).drop("key"))
     return kept.select("row.*")
