@@ -50,7 +50,14 @@ def train_ppm(docs: DataFrame, order: int = 4) -> TextModel:
         "count",
         F.log10(F.col("count") / (F.col("total") + F.size("followers"))).alias("score"),
     )
-    return TextModel(units, known, lambda grams: _walk(materialize(grams, "grams"), trie, order))
+
+    def values_of(grams: DataFrame) -> DataFrame:
+        """Only the grams that training has never seen need an escape, and so a walk through the trie."""
+        found = materialize(grams.join(known.drop("count").hint("merge"), "unit", "left"), "grams")
+        unseen = found.where("score is null").select("unit")
+        return found.where("score is not null").unionByName(_walk(unseen, trie, order))
+
+    return TextModel(units, known, values_of)
 
 
 def _grams(texts: pa.Array, order: int) -> pa.ListArray:

@@ -23,6 +23,8 @@ from filmstrata.operators.joins import lookup_join
 from filmstrata.session import materialize
 
 _COUNTS_PER_TASK = 1 << 20
+# A rarer unit is cheaper to look up where it occurs than to send to every worker.
+_MIN_BROADCAST_COUNT = 4
 
 Units = Callable[[pa.Array], pa.ListArray]
 
@@ -108,6 +110,7 @@ def score_texts(docs: DataFrame, models: Sequence[TextModel], broadcast_units: i
 
 def _commonest(known: DataFrame, limit: int) -> pd.DataFrame:
     """The values of at most ``limit`` of the commonest units, found from a histogram of their counts."""
+    known = known.where(F.col("count") >= _MIN_BROADCAST_COUNT)
     grade = F.floor(8 * F.log2("count"))
     histogram = sorted(known.groupBy(grade).agg(F.count("*")).collect(), reverse=True)
     fitting = sum(units <= limit for units in accumulate(units for _, units in histogram))
