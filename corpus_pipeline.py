@@ -8,6 +8,7 @@ read whole, null counts as the empty text, and no documents in give no documents
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words link with nothing, and all stay.
     """
-    return keep_chosen(docs, jaccard_components)
+    return keep_chosen(docs, partial(jaccard_components, count_links=False))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

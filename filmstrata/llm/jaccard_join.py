@@ -24,11 +24,15 @@ from filmstrata.session import materialize
 
 _ENTRIES_PER_BLOCK = 1 << 19
 _COLUMNS_PER_STEP = 2048
+# Up to this many blocks, a band has too few tiles for a trial pass to pay.
+_FEW_BLOCKS = 4
 _RESULTS = ("n_shingles", "component_id", "n_links", "kept")
 
 
 @stored_result
-def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_rows: int = 1024) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_rows: int = 1024, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words are compared with A-Z in lower case, and shingles by a 52-bit hash. Returns every row with
@@ -42,7 +46,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8,
 
     Rows of one size with the same shared shingles are multiplied as one, so copies, and pages of one
     template, cost one row. A group of n otherwise different near copies takes (n / ``block_rows``)
-    squared tiles of bounded size, since all its links are counted.
+    squared tiles of bounded size, since all its links are counted. Without ``count_links`` it takes
+    n / ``block_rows`` tiles; ``n_links`` is then null, and all other results are the same.
     """
     bound = Fraction(threshold).limit_denominator(1_000_000)
     if width < 1 or not 0 < bound <= 1:
@@ -58,14 +63,14 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     nodes = materialize(nodes.withColumn("node", F.col("first.row_no")), "nodes")
 
     members = candidates.select("payload", "size", "row_no", "signature")
-    judged = lookup_join(members, _linked_nodes(nodes, bound, block_rows), ["signature"], "left")
+    judged = lookup_join(members, _linked_nodes(nodes, bound, block_rows, count_links), ["signature"], "left")
     judged = judged.unionByName(rows.where("signature is null").select(*members.columns), allowMissingColumns=True)
     return unpacked(
         judged,
         "payload.row",
         F.col("size").alias("n_shingles"),
         F.coalesce("leader.key.doc_id", "payload.key.doc_id").alias("component_id"),
-        F.coalesce("links", F.lit(0)).alias("n_links"),
+        F.when(F.lit(count_links), F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce(F.col("leader.row_no") == F.col("row_no"), F.lit(True)).alias("kept"),
     )
 
@@ -75,11 +80,13 @@ def _is_link(overlap: Column | np.ndarray, both_sizes: Column | np.ndarray, boun
 
 
 @stored_result
-def _linked_nodes(nodes: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
-    """For each ``signature`` whose rows have ``links``: how many each has, and the ``leader`` of their component."""
-    tiles = _tiles(nodes, bound, block_rows).groupBy("tile")
-    found = tiles.applyInArrow(lambda tile: _multiply(tile, bound), "node bigint, root bigint, links bigint")
-    found = materialize(found, "links")
+def _linked_nodes(nodes: DataFrame, bound: Fraction, block_rows: int, count_links: bool) -> DataFrame:
+    """For each ``signature`` whose rows have ``links``: how many were found, and the ``leader`` of their component."""
+    placed = _cut_into_blocks(_bands(nodes), block_rows)
+    if count_links or placed.where(F.col("blocks") > _FEW_BLOCKS).isEmpty():
+        found = _links(nodes, _block_pairs(placed, bound), bound)
+    else:
+        found = _spanning_links(nodes, placed, bound, block_rows)
     outward = found.groupBy("node").agg(F.sum("links").alias("outward"))
     components = connected_components(found.select("node", "root"))
 
@@ -97,22 +104,44 @@ def _linked_nodes(nodes: DataFrame, bound: Fraction, block_rows: int) -> DataFra
     return lookup_join(linked, leaders, ["component"]).select("signature", "links", "leader")
 
 
-def _tiles(nodes: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
-    """The matrix rows of every ``tile`` that may hold a link, each marked ``is_left``, ``is_right`` or both.
+def _spanning_links(nodes: DataFrame, placed: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
+    """All `_links` but those between rows that are known to be connected.
 
-    A row joins the band of the smallest row that it meets in a prefix column. A band is cut into as
-    many blocks as keep their rows and entries bounded.
+    The blocks of a large band are first multiplied with its first block alone. Where that connects
+    more than a block of rows, they move to a band with a negative number, which need not meet itself.
     """
+    last_partner = F.when(F.col("block") == 0, F.col("blocks") - 1).otherwise(0)
+    trials = placed.where(F.col("blocks") > _FEW_BLOCKS).withColumn("other_band", F.col("band"))
+    tried = _links(nodes, trials.withColumn("other_block", F.explode(F.sequence(F.lit(0), last_partner))), bound)
+
+    members = materialize(connected_components(tried.select("node", "root")), "members")
+    large = members.groupBy("component").count().where(F.col("count") > block_rows).select("component")
+    connected = lookup_join(members, large, ["component"], "left_semi")
+    band = F.coalesce(-1 - F.col("component"), "band").alias("band")
+    moved = materialize(placed.join(connected, "node", "left").select("node", "size", "prefix", band), "bands")
+    return tried.union(_links(nodes, _block_pairs(_cut_into_blocks(moved, block_rows), bound), bound))
+
+
+def _bands(nodes: DataFrame) -> DataFrame:
+    """Each row that meets another in a ``prefix`` column, with the smallest row that it meets as its ``band``."""
     prefixes = nodes.select("node", "size", F.explode("prefix").alias("column"))
     meetings = prefixes.groupBy("column").agg(F.min("node").alias("smallest"), F.count("*").alias("rows"))
     meetings = materialize(meetings.where("rows > 1").drop("rows"), "meetings")
     met = lookup_join(prefixes, meetings, ["column"]).groupBy("node", "size")
-    met = materialize(met.agg(F.min("smallest").alias("band"), F.collect_list("column").alias("prefix")), "bands")
+    return materialize(met.agg(F.min("smallest").alias("band"), F.collect_list("column").alias("prefix")), "bands")
+
 
+def _cut_into_blocks(banded: DataFrame, block_rows: int) -> DataFrame:
+    """Give each row a ``block``. A band has as many ``blocks`` as keep their rows and entries bounded."""
     blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _ENTRIES_PER_BLOCK))
-    bands = materialize(met.groupBy("band").agg(F.least(blocks, F.count("*")).alias("blocks")), "band-sizes")
-    met = materialize(lookup_join(met, bands, ["band"]), "banded")
-    entries = met.select("node", "size", "band", "blocks", F.explode("prefix").alias("column"))
+    bands = materialize(banded.groupBy("band").agg(F.least(blocks, F.count("*")).alias("blocks")), "band-sizes")
+    placed = materialize(lookup_join(banded, bands, ["band"]), "banded")
+    return placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+
+
+def _block_pairs(placed: DataFrame, bound: Fraction) -> DataFrame:
+    """Each row once for every ``other_block`` of an ``other_band`` in which its own band may have a link."""
+    entries = placed.select("node", "size", "band", "blocks", F.explode("prefix").alias("column"))
     reach = entries.groupBy("column", "band", "blocks").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     reach = materialize(reach, "reach")
 
@@ -120,20 +149,25 @@ def _tiles(nodes: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
     sizes_fit = (F.col("most") * bound.denominator >= F.col("other_least") * bound.numerator) & (
         F.col("other_most") * bound.denominator >= F.col("least") * bound.numerator
     )
-    partners = lookup_join(reach, other, ["column"]).where(sizes_fit).select("band", "other_band", "other_blocks")
-    partners = materialize(partners.distinct(), "partners")
+    is_open = (F.col("band") >= 0) | (F.col("band") != F.col("other_band"))
+    partners = lookup_join(reach, other, ["column"]).where(sizes_fit & is_open)
+    partners = materialize(partners.select("band", "other_band", "other_blocks").distinct(), "partners")
+    paired = lookup_join(placed.select("node", "band", "block"), partners, ["band"])
+    return paired.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
 
-    placed = met.select("node", "band", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-    paired = lookup_join(placed, partners, ["band"])
-    paired = paired.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+
+def _links(nodes: DataFrame, block_pairs: DataFrame, bound: Fraction) -> DataFrame:
+    """Send the matrix rows to their tiles, each marked ``is_left``, ``is_right`` or both, and `_multiply` those."""
     own, partner = F.array("band", "block"), F.array("other_band", "other_block")
-    seats = paired.select(
+    seats = block_pairs.select(
         "node",
         F.concat(F.least(own, partner), F.greatest(own, partner)).alias("tile"),
         (own <= partner).alias("is_left"),
         (own >= partner).alias("is_right"),
     )
-    return seats.join(nodes.select("node", "size", "weight", "columns").hint("merge"), "node")
+    tiles = seats.join(nodes.select("node", "size", "weight", "columns").hint("merge"), "node").groupBy("tile")
+    found = tiles.applyInArrow(lambda tile: _multiply(tile, bound), "node bigint, root bigint, links bigint")
+    return materialize(found, "links")
 
 
 def _multiply(tile: pa.Table, bound: Fraction) -> pa.Table:

@@ -3,6 +3,7 @@ from fractions import Fraction
 
 import pytest
 
+from filmstrata.llm import jaccard_join
 from filmstrata.llm.jaccard_join import jaccard_components
 from tests.llm.support import documents, lower_words_of, odd_documents, prose, with_clashing_columns
 from tests.support import in_order, rows_of
@@ -55,6 +56,26 @@ def test_components_and_link_counts_equal_comparing_all_pairs(spark, width, thre
     assert rows_of(result.select(RESULT)) == by_all_pairs(rows, width, Fraction(threshold))
 
 
+def test_without_link_counts_a_large_group_takes_few_tiles_and_loses_no_member(spark, monkeypatch):
+    chance, texts = random.Random(7), [text for _, text in tangled_documents()]
+    for number in range(320):
+        # The last twenty drift away from the group, each from the one before.
+        words = (texts[-1] if number >= 300 else prose("hot", 300)).split()
+        for position in chance.sample(range(len(words)), 5 if number >= 300 else 2):
+            words[position] = f"w{number}"
+        texts.append(" ".join(words))
+    rows, tiles, find_links = list(enumerate(texts)), [], jaccard_join._links
+
+    def counting(nodes, block_pairs, bound):
+        tiles.append(block_pairs.select("band", "block", "other_band", "other_block").distinct().count())
+        return find_links(nodes, block_pairs, bound)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    result = jaccard_components(documents(spark, rows), block_rows=6, count_links=False)
+    assert rows_of(result.select(RESULT)) == [(*row[:3], None, row[4]) for row in by_all_pairs(rows, 5, Fraction(4, 5))]
+    assert sum(tiles) < (300 / 6) ** 2 / 2
+
+
 def test_copies_are_found_across_panels_without_broadcasts(spark, no_broadcast):
     numbers = spark.range(9000, numPartitions=2)
     texts = numbers.selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', id div 2 || '') AS text")
