@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -17,6 +18,12 @@ _INLINE = frozenset(
 )
 _RAW = "script|style|title|textarea|noscript|noframes|iframe"
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PAGE_TAGS = ("", "html", "body")
+
+MAX_LINK_SHARE = 0.5
+_LONGEST_LABEL = 60
+_SENTENCE_ENDS = tuple(".!?。！？।")
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -50,6 +57,7 @@ class Element:
     parent: Element | None = None
     is_hidden: bool = False
     is_link: bool = False
+    has_field: bool = False
 
     @property
     def block(self) -> Element:
@@ -61,6 +69,36 @@ class Block(NamedTuple):
     text: str
     link_share: float
 
+    @property
+    def is_link(self) -> bool:
+        return self.link_share > MAX_LINK_SHARE
+
+    @property
+    def is_prose(self) -> bool:
+        """Whether this is running text, rather than a link, a heading or a short label."""
+        is_label = len(self.text) <= _LONGEST_LABEL and not self.text.endswith(_SENTENCE_ENDS)
+        return not (is_label or self.is_link or self.element.tag in HEADINGS)
+
+
+def subtree_totals(
+    elements: list[Element], blocks: list[Block], measure: Callable[[Block], int]
+) -> dict[Element | None, int]:
+    """The sum of a measure over the blocks inside each element, and under None that of the whole page."""
+    totals = dict.fromkeys([None, *elements], 0)
+    for block in blocks:
+        totals[block.element] += measure(block)
+    for element in reversed(elements):
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def with_descendants(elements: list[Element], outer: Iterable[Element]) -> set[Element]:
+    found = set(outer)
+    for element in elements if found else ():
+        if element.parent in found:
+            found.add(element)
+    return found
+
 
 def text_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The block elements of a page and its visible blocks of text, both in page order."""
@@ -99,6 +137,8 @@ def text_blocks(html: str) -> tuple[list[Element], list[Block]]:
                 end_block()
                 while (ended := stack[-1].block.tag) == "p" or ended in _ENDS.get(tag, ()):
                     close(ended)
+            if tag == "input" and "hidden" not in markup["attributes"]:
+                stack[-1].block.has_field = True
             if tag in ("a", "body"):
                 close("a" if tag == "a" else "head")
             if tag not in _VOID and not (tag != "a" and markup["attributes"].endswith("/")):

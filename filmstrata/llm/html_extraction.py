@@ -9,30 +9,27 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import dropwhile, pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.llm.batches import map_texts
-from filmstrata.llm.html_blocks import Block, Element, text_blocks
-
-# The tags, and the words in classes, ids and roles, by which pages name what surrounds their article.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_HEADER_WORDS = frozenset("banner header logo masthead topbar".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright cta dialog disclaimer discussion "
-    "disqus feedback foot footer form gdpr legal login menu meta modal nav navbar navigation newsletter notice "
-    "overlay pager pagination popular popup promo rail recommended related replies reply respond responses search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar trending widget".split()
+from filmstrata.llm.html_blocks import (
+    HEADINGS,
+    MAX_LINK_SHARE,
+    PAGE_TAGS,
+    Block,
+    Element,
+    subtree_totals,
+    text_blocks,
+    with_descendants,
 )
-# Classes such as "has-sidebar" or "tag-social" describe an element's setting, not the element.
-_SETTING_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|category|tag)[-_]\S*")
-# The words of a name such as "readerComments2". Generated names, with digits among their letters, have none.
-_NAME_WORD = re.compile("(?<![0-9])([A-Z]?[a-z]+|[A-Z]+)[0-9]*(?![a-z0-9])|[a-z0-9]+")
+from filmstrata.llm.html_furniture import is_article, is_main, is_named_content, without_furniture
+
 _PUNCTUATION = ".,;:!?。，、！？،।"
 
 # Elements that only shape the text of the element around them.
@@ -40,10 +37,8 @@ _TEXT_TAGS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre ul".split()
 )
 _BOX_TAGS = frozenset("article div section table td".split())
-_PAGE_TAGS = ("", "html", "body")
 _TYPICAL_NODE_LENGTH = 40
 _LANDMARK_BOOST = 8
-_MAX_LINK_SHARE = 0.5
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.8, decay: float = 0.5) -> DataFrame:
@@ -67,21 +62,25 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.8, decay: float = 0
 
 def main_text(html: str, threshold: float = 0.8, decay: float = 0.5) -> str:
     """The main text of one page; see `extract_main_text`."""
-    elements, blocks = text_blocks(html)
-    articles = _enclosing_articles(elements)
-    furniture = _furniture(elements, articles)
-    blocks = [block for block in blocks if block.element not in furniture]
+    elements, visible = text_blocks(html)
+    in_content = with_descendants(elements, filter(is_named_content, elements))
+    blocks = [
+        block._replace(link_share=0.0) if block.element.tag == "h1" and block.element in in_content else block
+        for block in without_furniture(elements, visible)
+    ]
     paths, nodes = _tag_paths(elements), defaultdict(list)
     for block in blocks:
         nodes[paths[block.element]].append(block)
     weights = {path: _fuse(members) for path, members in nodes.items()}
     blocks = [block for block in blocks if weights[paths[block.element]]]
 
-    headline, story = _story(elements, blocks, articles)
-    boosts, scores = _landmark_boosts(elements, story, articles), Counter()
+    frames = _frames(elements, visible) if len(blocks) < len(visible) else set()
+    headline, story = _story(elements, blocks, frames)
+    boosts, scores = _landmark_boosts(elements, story, in_content), Counter()
     for block in blocks:
         scores[block.element] += len(block.text) * weights[paths[block.element]] * boosts[block.element]
-    _smooth(scores, elements, articles, decay)
+    _smooth(scores, elements, _text_parts(elements, blocks, story, frames), frames, decay)
+    _lift_headings(scores, blocks)
     if story:
         _lift_opening(scores, elements, headline, story)
 
@@ -90,27 +89,53 @@ def main_text(html: str, threshold: float = 0.8, decay: float = 0.5) -> str:
     return " ".join(block.text for block in blocks if paths[block.element] in content)
 
 
-def _smooth(scores: Counter, elements: list[Element], articles: dict, decay: float) -> None:
-    """Pass scores up the tree, in full from mere parts of a text; then let each element inherit the best above it."""
+def _frames(elements: list[Element], visible: list[Block]) -> set[Element]:
+    """The elements that hold the whole page, menus and all. That two boxes lie in one of them tells nothing."""
+    counts = subtree_totals(elements, visible, lambda block: 1)
+    inner = with_descendants(elements, (each for each in elements if is_article(each) or is_main(each)))
+    return {element for element in elements if counts[element] == counts[None]} - inner
+
+
+def _text_parts(elements: list[Element], blocks: list[Block], story: Element | None, frames: set) -> set[Element]:
+    """The elements that are mere parts of the text around them, such as sections and boxes used as paragraphs."""
+    in_article = with_descendants(elements, filter(is_article, elements))
+    in_story = with_descendants(elements, {story} - {None} - frames)
+    counts, with_text = subtree_totals(elements, blocks, lambda block: 1), {block.element for block in blocks}
+    parts, paragraphs = set(), defaultdict(list)
+    for element in elements[1:]:
+        is_section = element.tag == "section" and (element.parent.tag not in PAGE_TAGS or element.parent is story)
+        if element.tag in _TEXT_TAGS or is_section or element.parent in in_article:
+            parts.add(element)
+        elif element.tag == "div" and counts[element] == 1 and (element in with_text or element in in_story):
+            paragraphs[element.parent, element.attributes.get("class")].append(element)
+    return parts.union(*(boxes for (parent, _), boxes in paragraphs.items() if len(boxes) > 1 + (parent in frames)))
+
+
+def _smooth(scores: Counter, elements: list[Element], parts: set, frames: set, decay: float) -> None:
+    """Pass scores up the tree, in full from mere parts of a text; then let each element inherit the best above it.
+
+    A frame shares scores only with the text that stands directly in it.
+    """
     for element in reversed(elements[1:]):
-        is_section = element.tag == "section" and element.parent.tag not in _PAGE_TAGS
-        is_part = element.tag in _TEXT_TAGS or is_section or articles[element.parent] is not None
-        scores[element.parent] += scores[element] * (1 if is_part else decay)
+        scores[element.parent] += scores[element] * (1 if element in parts else decay * (element.parent not in frames))
     for element in elements[1:]:
-        scores[element] = max(scores[element], scores[element.parent])
+        if element in parts or element.tag == "table" or element.parent not in frames:
+            scores[element] = max(scores[element], scores[element.parent])
+
+
+def _lift_headings(scores: Counter, blocks: list[Block]) -> None:
+    """Let a heading share the score of the text in the box that stands right after it."""
+    for text, heading in pairwise(block.element for block in reversed(blocks)):
+        if heading.tag in HEADINGS and text.parent and heading.parent in (text.parent, text.parent.parent):
+            scores[heading] = max(scores[heading], scores[text])
 
 
 def _lift_opening(scores: Counter, elements: list[Element], headline: Element, story: Element) -> None:
     """Give the headline, and the lead paragraphs beside it, the best score of their story."""
-    in_story, opening = {story}, [headline]
+    scores[headline] = max(scores[element] for element in with_descendants(elements, [story]))
     for element in elements[1:]:
-        if element.parent in in_story:
-            in_story.add(element)
-        if element.parent is headline.parent and element.tag in _TEXT_TAGS and element.parent.tag not in _PAGE_TAGS:
-            opening.append(element)
-    best = max(scores[element] for element in in_story)
-    for element in opening:
-        scores[element] = best
+        if element.parent is headline.parent and element.tag in _TEXT_TAGS and element.parent.tag not in PAGE_TAGS:
+            scores[element] = scores[headline]
 
 
 def _tag_paths(elements: list[Element]) -> dict[Element | None, int]:
@@ -128,76 +153,49 @@ def _fuse(nodes: list[Block]) -> float:
     text = "".join(node.text for node in nodes)
     link_share = sum(len(node.text) * node.link_share for node in nodes) / len(text)
     text_ratio, punctuation_ratio = len(text) / len(nodes), sum(map(text.count, _PUNCTUATION)) / len(nodes)
-    if link_share > _MAX_LINK_SHARE:
+    if link_share > MAX_LINK_SHARE:
         return 0.0
     by_length = text_ratio / (text_ratio + _TYPICAL_NODE_LENGTH)
     return (1 - link_share) * by_length * (punctuation_ratio + 0.5) / (punctuation_ratio + 2)
 
 
-def _enclosing_articles(elements: list[Element]) -> dict[Element | None, Element | None]:
-    """For each element, the outermost element around it, or itself, that is marked as an article."""
-    articles: dict[Element | None, Element | None] = {None: None}
-    for element in elements:
-        is_article = element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
-        articles[element] = articles[element.parent] or (element if is_article else None)
-    return articles
-
-
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
-
-
-def _furniture(elements: list[Element], articles: dict) -> set[Element]:
-    """The elements on paths that the page itself names as something other than its article.
+def _story(elements: list[Element], blocks: list[Block], frames: set) -> tuple[Element | None, Element | None]:
+    """The longest headline, and the smallest element that holds it together with several times as much other text.
 
-    A name does not count on a wrapper of the headline or the main part. Of an article's own header,
-    the headline stays.
+    A box with any prose is enough if only frames lie beyond it. A heading in a box without prose is
+    the name of the site, and no headline, if the prose after it opens with a heading of its own.
     """
-    wrappers = set()
-    for element in reversed(elements):
-        if element in wrappers or element.tag in ("h1", "body") or _is_main(element):
-            wrappers.update((element, element.parent))
-
-    furniture, article_headers = set(), set()
-    for element in elements:
-        names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
-        words = {element.tag, *(word.lower() for word in _NAME_WORD.findall(_SETTING_CLASS.sub("", names)))}
-        is_header = bool(words & _HEADER_WORDS) and element.tag not in _PAGE_TAGS
-        if (
-            element.parent in furniture
-            or element.tag in _FURNITURE_TAGS
-            or (is_header and not articles[element])
-            or (element not in wrappers and (words & _FURNITURE_WORDS or element.parent in article_headers))
-            or (element not in wrappers and element.tag == "article" and articles[element] is not element)
-        ):
-            furniture.add(element)
-        elif is_header and element in wrappers:
-            article_headers.add(element)
-    return furniture
-
-
-def _story(elements: list[Element], blocks: list[Block], articles: dict) -> tuple[Element | None, Element | None]:
-    """The longest headline, and the smallest element that holds it together with several times as much other text."""
-    lengths = Counter()
-    for block in blocks:
-        lengths[block.element] += len(block.text)
-    for element in reversed(elements):
-        lengths[element.parent] += lengths[element]
+    lengths = subtree_totals(elements, blocks, lambda block: len(block.text))
+    prose = subtree_totals(elements, blocks, lambda block: block.is_prose)
     headlines = (block.element for block in blocks if block.element.tag == "h1")
     story = headline = max(headlines, key=lengths.get, default=None)
-    while story and lengths[story] < 3 * lengths[headline] and articles[story] is not story:
+    while story and not is_article(story) and not (prose[story] and lengths[story] >= 3 * lengths[headline]):
+        if story.parent in frames and story is not headline and story not in frames:
+            if prose[story] or lengths[story] >= lengths[None] / 2:
+                break
+            if any(one.element.tag in HEADINGS - {"h1"} and other.is_prose for one, other in _opening_pairs(blocks)):
+                return None, None
         story = story.parent
     return headline, story
 
 
-def _landmark_boosts(elements: list[Element], story: Element | None, articles: dict) -> dict[Element | None, int]:
+def _opening_pairs(blocks: list[Block]) -> Iterator[tuple[Block, Block]]:
+    """Neighbouring blocks from the first headline up to the first prose after it."""
+    from_headline = dropwhile(lambda block: block.element.tag != "h1", blocks)
+    return takewhile(lambda pair: not pair[0].is_prose, pairwise(from_headline))
+
+
+def _landmark_boosts(elements: list[Element], story: Element | None, in_content: set) -> dict[Element | None, int]:
     """A factor for each element that grows with every landmark on its path: the story, an article, the main part.
 
-    An article that is also the story counts once more.
+    An article that is also the story counts once more. A box that is only named like these counts
+    if it lies in no other.
     """
+    in_article = with_descendants(elements, filter(is_article, elements))
     boosts: dict[Element | None, int] = {None: 1}
     for element in elements:
-        is_story, is_article = element is story, articles[element] is element
-        landmarks = is_story + is_article + (is_story and is_article) + _is_main(element)
-        boosts[element] = min(boosts[element.parent] * _LANDMARK_BOOST**landmarks, _LANDMARK_BOOST**3)
+        is_story, opens_article = element is story, element in in_article and element.parent not in in_article
+        is_marked = opens_article or is_main(element) or (element in in_content and element.parent not in in_content)
+        landmarks = is_story + is_marked + (is_story and opens_article)
+        boosts[element] = min(boosts[element.parent] * _LANDMARK_BOOST**landmarks, _LANDMARK_BOOST**5)
     return boosts

@@ -12,6 +12,12 @@ STORY = f"Fog lifts {ONE} {TWO} {THREE}"
 PARAGRAPHS = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Read more about topic {n}, now</a>' for n in range(9)) + "</ul>"
 COMMENTS = f'<div class="x7"><p>{OTHER}</p></div>' * 5
+HEADLINE, SUBHEAD = "<h1>Fog lifts</h1>", "<h2>Fog lifts</h2>"
+
+
+def thread(tag, count):
+    return "".join(f'<{tag}><b>reader {n}</b><p>{OTHER}</p><a href="#r">Reply</a></{tag}>' for n in range(count))
+
 
 LAYOUTS = {
     "semantic": f"""<html><head><title>Site</title></head><body><header><h1>Site name</h1></header><nav>{LINKS}</nav>
@@ -38,6 +44,30 @@ LAYOUTS = {
         <section><p>{OTHER}</p></section>""",
     "two parts": f"""<div class="w"><div class="t"><h1>Fog lifts</h1><p>{ONE}<p>{TWO}</div><div class="z">Buy now</div>
         <div class="t"><p>{THREE}</div></div><div class="e">All rights reserved.</div>""",
+    "header of a post": f"""<div>{LINKS}</div><div><header class="entry-header">{HEADLINE}<p>By someone</p></header>
+        <div>{PARAGRAPHS}</div></div>""",
+    "header in the main part": f"<header>{LINKS}</header><main><header>{HEADLINE}</header>{PARAGRAPHS}</main>",
+    "linked headline": f'<nav>{LINKS}</nav><article><h1><a href="/fog">Fog lifts</a></h1>{PARAGRAPHS}</article>',
+    "site name as headline": f"""<div><h1>The Daily Paper</h1>{LINKS}</div><div>{SUBHEAD}{PARAGRAPHS}</div>
+        <div>{thread("div", 4)}</div><div>All rights reserved.</div>""",
+    "form without a headline": f'<form><div class="menu">{LINKS}</div><div>{SUBHEAD}{PARAGRAPHS}</div></form>',
+    "wrapper named after its sidebar": f"""<nav>{LINKS}</nav><div class="layout sidebar-right">
+        <article>{SUBHEAD}{PARAGRAPHS}</article><div class="sidebar"><p>{OTHER}</p></div></div>""",
+    "wrapper named after its header": f'<div class="header-fixed">{LINKS}<main>{HEADLINE}{PARAGRAPHS}</main></div>',
+    "comments as articles": f"<article>{SUBHEAD}{PARAGRAPHS}</article><div>{thread('article', 12)}</div>",
+    "comments as a list": f"<div>{LINKS}</div><div>{SUBHEAD}{PARAGRAPHS}</div><ol>{thread('li', 30)}</ol>",
+    "comments in the article": f"<article>{HEADLINE}{PARAGRAPHS}<div><h3>Views</h3>{thread('div', 4)}</div></article>",
+    "links and a field in the article": f"""<article>{HEADLINE}{PARAGRAPHS}<div><h3>Read also</h3>{LINKS}</div>
+        <div><p>Get our letter.</p><input name="address"></div></article>""",
+    "headline above columns": f"<div>{HEADLINE}<div>{PARAGRAPHS}</div><div><p>{OTHER}</p>{LINKS}</div></div>",
+    "straight in the body": f"""<body><div><p>We use cookies, as all do.</p></div><div>{LINKS}</div>
+        {HEADLINE}{PARAGRAPHS}<div><p>All rights reserved.</p></div>""",
+    "uneven boxes as paragraphs": f"""<div>{LINKS}</div><div><h1>Fog</h1><div><p>lifts</p></div>
+        <div><p>{ONE} {TWO}</p></div><div>{THREE}</div></div><div>All rights reserved.</div>""",
+    "nested list in the text": f"""<div>{LINKS}</div><div><h1>Fog lifts</h1><p>{ONE}</p>
+        <ul><li>{TWO.replace(" ", "<p>", 1)}<li>{THREE.replace(" ", "<p>", 1)}</ul></div>""",
+    "heading above its box": f"<div>{LINKS}</div><div>{SUBHEAD}<div>{PARAGRAPHS}</div></div>",
+    "heading with an anchor": f'<article><h1>Fog</h1><h2 id="search-and-rescue">lifts</h2>{PARAGRAPHS}</article>',
 }
 
 
