@@ -1,5 +1,7 @@
 """Main text extraction. All pages, and the broken markup in them, are made up."""
 
+import random
+
 import pytest
 
 from filmstrata.llm.html_extraction import extract_main_text, main_text
@@ -98,6 +100,18 @@ def test_markup_is_read_as_a_browser_shows_it(html, expected):
     assert main_text(html) == expected
 
 
+def test_any_tag_soup_gives_its_own_words_in_page_order():
+    tags = "a article body div form h1 h2 header li main nav ol p section table td tr".split()
+    markup = [f"<{end}{tag}>" for tag in tags for end in ("", "/")]
+    markup += ['<a href="/">', "<input>", '<div class="ad">', '<div class="post">', "<div hidden>"]
+    chance = random.Random(0)
+    for _ in range(5000):
+        texts = (f" {number}{chance.choice(['', '.'])} " for number in range(chance.randrange(60)))
+        html = "".join(text if chance.random() < 0.35 else chance.choice(markup) for text in texts)
+        numbers = [int(word.rstrip(".")) for word in main_text(html).split()]
+        assert numbers == sorted(set(numbers))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     cases = [(1, None, ""), (None, "", ""), *[(3, "<p>🏮</p>", "🏮")] * 2, (4, PARAGRAPHS * 3000, STORY[9:] * 3000)]
     rows = [(page_id, html, "old") for page_id, html, _ in cases]
