@@ -12,7 +12,7 @@ from filmstrata.operators.frames import top_per_key, union_by_name
 from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.ordering import Ordered, with_positions
 from filmstrata.operators.overlap import most_similar
-from filmstrata.session import materialize
+from filmstrata.session import TASK_BYTES, in_bounded_tasks, materialize
 from filmstrata.sources.tables import read_table
 
 LIST_LENGTH = 10
@@ -24,6 +24,8 @@ _POPULARITY_WEIGHT = 0.3
 _EVIDENCE_UNIT = 1e-9
 # A very active user needs much of the chart; its positions are listed this many at a time.
 _CHART_STEP = 4096
+# What a pair of movies, or of a user and a candidate, takes in a hash table.
+_PAIR_BYTES = 100
 
 
 class CompanionModel(NamedTuple):
@@ -46,16 +48,27 @@ def similar_by_audience(ratings: DataFrame, count: int = LIST_LENGTH, min_shared
     return nearest.toDF("movie_id", "place", "other_movie_id", "shared_users", "similarity")
 
 
-def recommend(ratings: DataFrame, count: int = LIST_LENGTH, model: CompanionModel = CompanionModel()) -> DataFrame:
+def recommend(
+    ratings: DataFrame, count: int = LIST_LENGTH, model: CompanionModel = CompanionModel(), task_bytes: int = TASK_BYTES
+) -> DataFrame:
     """For every user the ``count`` best movies that they have not rated; fewer only if those run out.
 
     A movie scores by how often it is a companion of the user's own movies, plus a little for being
     popular. The most popular movies are candidates for everyone, so every list fills. Each rating
     brings a bounded number of companions and candidates, so the work is linear in the ratings.
+    It is cut into tasks that each hold about ``task_bytes`` of those, which changes no list.
     """
-    total = ratings.count()
+    total, user_count = ratings.agg(F.count("*"), F.approx_count_distinct("user_id")).first()
+    pairs = max(total * 2 * model.reach, total * (model.per_movie + 2) + user_count * count)
+    held_bytes = pairs * _PAIR_BYTES
+    return in_bounded_tasks(ratings.sparkSession, lambda: _lists(ratings, total, count, model), held_bytes, task_bytes)
+
+
+def _lists(ratings: DataFrame, total: int, count: int, model: CompanionModel) -> DataFrame:
     users = materialize(ratings.groupBy("user_id").agg(F.count("*").alias("degree")), "user-degrees")
-    history = lookup_join(ratings, users, ["user_id"])
+    history = lookup_join(ratings.select("user_id", "movie_id"), users, ["user_id"])
+    # Each rating is about to become many offers. Ranges are even, whatever the input's files and the longest history.
+    history = materialize(history.repartitionByRange("user_id", "movie_id"), "histories")
     shares = ratings.groupBy("movie_id").agg((F.count("*") / max(total, 1)).alias("popularity"))
     chart = with_positions(shares, [F.desc("popularity"), "movie_id"])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import uuid
@@ -38,6 +39,9 @@ DEFAULT_SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# How much one task should sort or group, as rows in memory. Files and shuffles may be many times smaller.
+TASK_BYTES = 128 << 20
+
 _scratch_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -68,6 +72,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+def in_bounded_tasks(
+    spark: SparkSession, job: Callable[[], DataFrame], held_bytes: int, task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """The result of a ``job`` that sorts or groups ``held_bytes``, about ``task_bytes`` in each task.
+
+    Spark sizes tasks by their compressed input, whatever that unfolds to. Here the job's shuffles get
+    as many tasks as its memory calls for, and so do its scans, as far as their row groups allow.
+    """
+    tasks = math.ceil(held_bytes / task_bytes)
+    if tasks <= 1:
+        return job()
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+    }
+    with session_settings(spark, settings):
+        return materialize(job(), "result")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,9 +11,9 @@ import pytest
 
 from filmstrata.learning.biases import predict_ratings
 from filmstrata.learning.genres import predict_missing_genres
-from filmstrata.learning.recommend import count_meetings, recommend_movies
+from filmstrata.learning.recommend import count_meetings, recommend, recommend_movies
 from filmstrata.learning.segments import segment_users_by_taste
-from tests.support import rows_of, sql_rows, write_tables
+from tests.support import rows_of, sql_rows, task_counts, write_tables
 
 TRAINING_TIME, HELD_OUT_TIME = datetime(2024, 1, 1, 0, 0, 1), datetime(2024, 1, 1, 0, 0, 5, 999999)
 
@@ -89,6 +89,18 @@ def test_lists_are_short_only_when_movies_run_out(spark, request, no_broadcast,
     checked_lists(spark, request.getfixturevalue(folder))
 
 
+def test_candidates_are_ranked_in_as_many_tasks_as_their_memory_calls_for(spark):
+    ratings = spark.range(2000).selectExpr(
+        "if(id < 400, 0, id div 8) AS user_id", "id * 37 % 601 AS movie_id", "id AS rated_at"
+    )
+    expected, settings = rows_of(recommend(ratings)), spark.conf.getAll
+    with task_counts(spark) as tasks:
+        lists = recommend(ratings, task_bytes=100_000)
+    assert tasks[-1] >= 24
+    assert rows_of(lists) == expected
+    assert lists.sparkSession is spark and spark.conf.getAll == settings
+
+
 def test_most_held_out_genres_are_found(spark, medium_dir):
     links = set(sql_rows(medium_dir, "FROM bridge_movie_genre"))
     labelled = {movie for movie, _ in links}
