@@ -28,9 +28,9 @@ _UNHASHABLE_TYPE = re.compile(r"\b(?:map<|variant\b)")
 
 
 def decoded_bytes(rows: DataFrame) -> int:
-    """The memory that a small table takes as rows in a hash table. One task reads it."""
+    """The memory that a table takes as rows in a hash table."""
     size = _ROW_BYTES + _value_bytes(F.struct("*"), rows.schema)
-    return rows.coalesce(1).agg(F.sum(size)).collect()[0][0] or 0
+    return rows.agg(F.sum(size)).collect()[0][0] or 0
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
@@ -52,7 +52,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     File sizes can only rule a table out, as compression may hide any amount. One that they let pass is measured.
     """
     limit = broadcast_limit(rows.sparkSession)
-    return estimated_bytes(rows) <= limit and decoded_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit and decoded_bytes(rows.coalesce(1)) <= limit
 
 
 def _computed_once(lookup: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmstrata.operators.frames import first_per_key
-from filmstrata.operators.joins import fits_broadcast
+from filmstrata.operators.joins import decoded_bytes, fits_broadcast
 from filmstrata.operators.merge import DELETED, INSERTED, UNCHANGED, UPDATED, upsert
-from filmstrata.session import estimated_bytes, materialize
+from filmstrata.session import TASK_BYTES, estimated_bytes, materialize
 from filmstrata.sources.files import read_parquet
 from filmstrata.sources.store import Commit, TableStore
 
@@ -43,7 +43,7 @@ class ChangeSet(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of a `TableStore`, written in files of about ``file_bytes``."""
+    """A table of a `TableStore`, written in files of about ``file_bytes``, or as much as a task should sort."""
 
     store: TableStore
     name: str
@@ -101,7 +101,8 @@ class KeyedTable:
         rows = changes.rows.select(*self.columns, "change")
         rows = rows.unionByName(read_parquet(spark, self.schema, *touched), allowMissingColumns=True)
 
-        files = math.ceil(estimated_bytes(rows) / self.file_bytes)
+        # One task sorts all rows of a file, and compression may hide any number of them.
+        files = math.ceil(max(estimated_bytes(rows) / self.file_bytes, decoded_bytes(rows) / TASK_BYTES))
         clustered = rows.repartitionByRange(files, *self.key) if files > 1 else rows.coalesce(1)
         newest = first_per_key(clustered, self.key, [F.isnull("change")]).where(~F.col("change").eqNullSafe(DELETED))
         return {self.name: [*kept, self.store.stage(self.name, newest.select(*self.columns))]}

@@ -127,6 +127,15 @@ def test_loads_and_deletes_write_only_the_files_that_they_change(spark, warehous
     assert warehouse.store.unlisted_folders() == []
 
 
+def test_a_batch_that_compresses_well_is_not_sorted_by_one_task(spark, warehouse):
+    one = small_table(spark, [rating(3, 1)], FACT_RATING.schema).drop("user_id")
+    batch = spark.range(3, 2_000_003).toDF("user_id").crossJoin(one)
+    assert warehouse.load(FACT_RATING, batch).rows_inserted == 2_000_000
+    files = warehouse.read(FACT_RATING).selectExpr("input_file_name() AS file").groupBy("file").count()
+    sizes = [size for _, size in files.collect()]
+    assert sum(sizes) == 2_000_000 + len(STORED[FACT_RATING]) and max(sizes) < 1_500_000
+
+
 def test_merged_movies_hand_over_their_genres_and_ratings_once(spark, warehouse):
     warehouse.load(DIM_MOVIE, small_table(spark, [movie(3)], DIM_MOVIE.schema))
     warehouse.load(FACT_RATING, small_table(spark, [rating(1, 3, "4.5")], FACT_RATING.schema))
