@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.functions.lists import constant_list, format_key
@@ -13,10 +13,10 @@ from filmstrata.model import COLLECTIONS, DIM_GENRE, DIM_MOVIE, FACT_RATING, GEN
 from filmstrata.operators.components import connected_components
 from filmstrata.operators.constraints import Table, audit_tables, count_rule_violations, repeated_keys, shared_values
 from filmstrata.operators.frames import union_by_name
-from filmstrata.operators.joins import lookup_join, missing_keys
+from filmstrata.operators.joins import decoded_bytes, lookup_join, missing_keys
 from filmstrata.plans.clean import cleaned_rows, genre_links
 from filmstrata.plans.prepare import parse_ratings, readable_ratings
-from filmstrata.session import materialize
+from filmstrata.session import TASK_BYTES, in_bounded_tasks, materialize
 from filmstrata.sources.runs import read_snapshots
 from filmstrata.sources.tables import read_table, read_tables
 
@@ -97,22 +97,27 @@ def missing_parents(bronze: BronzeTables, stored_genres: DataFrame, stored_movie
     )
 
 
-def column_profiles(bronze: BronzeTables) -> DataFrame:
-    """Per run, dataset and plain column: rows, nulls, exact distinct values and the longest text."""
+def column_profiles(bronze: BronzeTables, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Per run, dataset and plain column: rows, nulls, exact distinct values and the longest text.
 
-    def profile(column: str, is_text: bool) -> Column:
-        return F.struct(
+    Each column is grouped on its own, in tasks that hold about ``task_bytes`` even if no value repeats.
+    """
+
+    def profile(rows: DataFrame, column: str, is_text: bool) -> DataFrame:
+        values = rows.groupBy(*_RUN_AND_DATASET, column).agg(F.count("*").alias("_copies"))
+        return values.groupBy(*_RUN_AND_DATASET).agg(
             F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(column)).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
+            F.sum("_copies").alias("row_count"),
+            F.sum(F.when(F.isnull(column), F.col("_copies")).otherwise(0)).alias("null_count"),
+            F.count(column).alias("distinct_count"),
             (F.max(F.length(column)) if is_text else F.lit(None).cast("int")).alias("max_length"),
         )
 
     def profiles(rows: DataFrame, table: Table) -> DataFrame:
-        columns = [profile(name, kind == "string") for name, kind in rows.dtypes if name in table.columns]
-        by_run = rows.groupBy(*_RUN_AND_DATASET).agg(F.array(*columns).alias("profiles"))
-        return by_run.select(*_RUN_AND_DATASET, F.inline("profiles"))
+        is_text = {name: kind == "string" for name, kind in rows.dtypes if name in table.columns}
+        held_bytes = decoded_bytes(rows.select("run_id", *is_text))
+        columns = [profile(rows, *each) for each in is_text.items()]
+        return in_bounded_tasks(rows.sparkSession, lambda: union_by_name(columns), held_bytes, task_bytes)
 
     return _per_dataset(bronze, profiles)
 

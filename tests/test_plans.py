@@ -5,14 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from filmstrata.model import BRIDGE_MOVIE_GENRE, FACT_RATING
-from filmstrata.plans import archive, gold, history, page_audits, serve
+from filmstrata.model import BRIDGE_MOVIE_GENRE, FACT_RATING, GENRES
+from filmstrata.plans import archive, gold, history, page_audits, quality, serve
 from filmstrata.plans.clean import cleaned_rows
 from filmstrata.plans.load import latest_ratings, load_newest, open_warehouse
 from filmstrata.session import scratch_folder
 from filmstrata.sources.runs import read_snapshots
 from filmstrata.sources.tables import read_table, read_tables
-from tests.support import plan_of
+from tests.support import plan_of, rows_of, task_counts
 
 
 def shuffles(frame):
@@ -66,6 +66,15 @@ def test_the_latest_ratings_are_found_by_hashing(spark, small_dir):
     assert "Sort" not in plan_of(latest_ratings(read_table(spark, small_dir, "fact_rating")))
 
 
+def test_distinct_values_are_counted_in_as_many_tasks_as_their_memory_calls_for(spark):
+    name = "if(id < 2900, lpad(id % 700, 900, 'x'), null) AS name"
+    genres = spark.range(3000).selectExpr("'a' AS run_id", "id", name)
+    with task_counts(spark) as tasks:
+        profiles = rows_of(quality.column_profiles({GENRES: genres}, task_bytes=100_000))
+    assert max(tasks) >= 27
+    assert profiles == [("a", "genres", "id", 3000, 0, 3000, None), ("a", "genres", "name", 3000, 100, 700, 900)]
+
+
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
