@@ -14,7 +14,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,6 +42,8 @@ DEFAULT_SQL_SETTINGS = {
 # How much one task should sort or group, as rows in memory. Files and shuffles may be many times smaller.
 TASK_BYTES = 128 << 20
 
+_OPEN_FOLDERS = 64
+
 _scratch_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -93,6 +95,30 @@ def in_bounded_tasks(
         return materialize(job(), "result")
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """``rows`` in a copy of their session. Its ``settings`` hold for all that is made of them, and for no other job."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        for name, value in settings.items():
+            copy.conf.set(name, str(value))
+        return copy.table(view)
+    finally:
+        # The public dropTempView would also take ``rows`` out of the cache.
+        spark._jsparkSession.sessionState().catalog().dropTempView(view)
+
+
+def folder_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A partitioned writer whose tasks keep a file open in each folder, instead of first sorting all their rows.
+
+    Only a task that meets `_OPEN_FOLDERS` folders sorts the rest of its rows.
+    """
+    if partition_by:
+        rows = with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FOLDERS})
+    return rows.write.partitionBy(*partition_by)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

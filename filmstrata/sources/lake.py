@@ -28,6 +28,7 @@ from filmstrata.model import STAR, Collection
 from filmstrata.operators.constraints import Table
 from filmstrata.operators.frames import conform, union_by_name
 from filmstrata.operators.validation import ERROR_LIST
+from filmstrata.session import folder_writer
 from filmstrata.sources.files import Files, empty_table, partition_folder
 from filmstrata.sources.ndjson import MAX_FILE_SIZE, NdjsonScan, write_ndjson
 from filmstrata.sources.runs import FINISHED, Run
@@ -200,7 +201,7 @@ class Silver:
         dated = conform(rows.withColumnRenamed("snapshot_date", "date"), f"{table.schema}, date date")
         folders = [f"{table.name}/date={day}" for day in dates]
         with self.files.staged_for(self.root, folders) as staging:
-            dated.write.parquet(f"{staging}/{table.name}", partitionBy="date", compression="snappy")
+            folder_writer(dated, ["date"]).parquet(f"{staging}/{table.name}", compression="snappy")
             for folder in folders:
                 if not self.files.exists(f"{staging}/{folder}"):
                     empty_table(self.spark, table.schema).write.parquet(f"{staging}/{folder}", compression="snappy")

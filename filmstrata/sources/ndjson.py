@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 from filmstrata.functions.json_values import ANY_STRING_LENGTH, KEEP_NULLS
 from filmstrata.functions.times import format_iso_timestamp, parse_iso_timestamp
 from filmstrata.operators.joins import lookup_join
-from filmstrata.session import concurrently, materialize
+from filmstrata.session import concurrently, folder_writer, materialize
 from filmstrata.sources.files import Files, empty_table, partition_folder
 from filmstrata.sources.gzip_stream import STORED_BYTES, inflated_blocks
 
@@ -132,7 +132,7 @@ def _write_lines(
     tiers = list(_tiers(sorted(grades, reverse=True), cap))
     for tier, shorter in zip(tiers, [*(each[0].longest for each in tiers[1:]), 0]):
         own = lines if len(tiers) == 1 else lines.where(F.col("size").between(shorter + 1, tier[0].longest))
-        writer = own.select(*partition_by, "line").write.mode("append").partitionBy(*partition_by)
+        writer = folder_writer(own.select(*partition_by, "line"), partition_by).mode("append")
         writer.options(**_LINE_SINK, maxRecordsPerFile=_lines_per_file(tier, cap)).csv(folder)
 
 

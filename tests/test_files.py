@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.model import DIM_MOVIE, FACT_RATING
 from filmstrata.plans import archive, archive_sql, export, export_sql
-from filmstrata.session import small_table
+from filmstrata.session import session_settings, small_table
 from filmstrata.sources.gzip_stream import BLOCK_BYTES, inflate
 from filmstrata.sources.legacy import import_table
 from filmstrata.sources.ndjson import NdjsonScan, json_lines, write_ndjson, write_rotated
@@ -59,6 +59,17 @@ def test_the_cap_holds_when_short_rows_come_first_and_long_rows_last(spark, tmp_
     assert len(files) <= 1 + 2 * sum(len(line) for lines in files for line in lines) / 10_000
 
 
+def test_lines_go_to_their_folders_as_they_come_without_being_sorted(spark, tmp_path):
+    rows = spark.range(2000, numPartitions=1).withColumn("run", F.expr("if(id < 1000, 'z', 'a')"))
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": 0}):
+        write_ndjson(rows, str(tmp_path / "out"), ["run"], max_file_size=500)
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    folders = [tmp_path / "out" / f"run={run}" for run in "za"]
+    first, second = (min(path.stat().st_mtime_ns for path in folder.glob("part-*")) for folder in folders)
+    assert first < second
+    assert [json.loads(line)["id"] for folder in folders for line in lines_in(folder)] == list(range(2000))
+
+
 def test_rotation_holds_its_cap_for_uneven_lines_and_copies(spark, tmp_path):
     chance = random.Random(2)
     rows = [("uneven", "é" * chance.choice([0, 3, 50, 900])) for _ in range(120)]
